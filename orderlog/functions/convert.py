@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from orderlog.schema import BIGINT, INTEGER, MONEY, TEXT, TIME, UUID, Field
 
-UUID_SHAPE = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-UUID_PATTERN = rf"^{UUID_SHAPE}\z"
+UUID_PATTERN = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 WHOLE_NUMBER_PATTERN = r"^[+-]?\d+\z"
 NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
-# Group 1 is the local date and time, group 2 the zone.
+USUAL_TIME_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}\+00:00\z"
+# Group 1 is the local date and time, group 2 the offset from UTC.
 ISO_8601_PATTERN = (
     r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?\z"
+    r"(?:Z|([+-](?:0\d|1[0-7])(?::?[0-5]\d)?))?\z"
 )
 
 
@@ -45,8 +45,8 @@ def to_rounded_integer(text: Column) -> Column:
 def to_utc_time(text: Column) -> Column:
     """ISO-8601 text as a UTC time with microseconds. Text without a zone is UTC already."""
     local = F.regexp_extract(text, ISO_8601_PATTERN, 1).try_cast(TIME)
-    zone = F.coalesce(F.nullif(F.regexp_extract(text, ISO_8601_PATTERN, 2), F.lit("")), F.lit("Z"))
-    return F.when(text.endswith("+00:00"), local).otherwise(
+    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, ISO_8601_PATTERN, 2))
+    return F.when(text.rlike(USUAL_TIME_PATTERN), text.try_cast(TIME)).otherwise(
         F.convert_timezone(zone, F.lit("UTC"), local)
     )
 
@@ -61,6 +61,6 @@ _CONVERSIONS = {
 }
 
 
-def typed(struct: str, field: Field) -> Column:
-    """The text of ``field`` in the column ``struct``, as the field's declared type."""
-    return _CONVERSIONS[field.type](F.col(f"{struct}.{field.name}")).alias(field.name)
+def typed(text: Column, field: Field) -> Column:
+    """``text`` as the declared type of ``field``, under its name."""
+    return _CONVERSIONS[field.type](text).alias(field.name)

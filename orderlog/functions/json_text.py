@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,27 +27,43 @@ _KINDS = {
 
 
 def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add the column ``name``: ``text`` as ``data_type``, or null if it is anything but that.
-
-    ``from_json`` ignores whatever follows the first value, so the text is parsed inside a list,
-    which must end up with one element and be followed by a closing mark.
-
-    The parse runs in a one-row ``explode``. Catalyst does not push filters through it, and so
-    cannot copy the parse into every condition on the result.
-    """
-    schema = f"found array<{data_type}>, closed boolean, error string"
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(wrapped, schema, _STRICT))))
-    whole = f"{name}.closed AND {name}.error IS NULL AND size({name}.found) = 1"
-    return parsed.withColumn(name, F.expr(f"CASE WHEN {whole} THEN {name}.found[0] END"))
+    """Add the column ``name``: ``text`` as ``data_type``, or null if it is anything but that."""
+    return rows.select("*", F.explode(_parsed_once(text, data_type)).alias(name))
 
 
 def with_json_fields(
     rows: DataFrame, name: str, text: Column, fields: Iterable[str], field_type: str = "string"
 ) -> DataFrame:
     """Add a struct of top-level fields; it is null unless ``text`` is one complete object."""
+    return with_json(rows, name, text, _struct_of(fields, field_type))
+
+
+def with_json_columns(rows: DataFrame, prefix: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Like ``with_json_fields``, but with one text column ``prefix + field`` per field."""
+    parsed = _parsed_once(text, _struct_of(fields, "string"))
+    return rows.select("*", F.inline(parsed).alias(*(prefix + field for field in fields)))
+
+
+def _struct_of(fields: Iterable[str], field_type: str) -> str:
     members = ", ".join(f"`{field.replace('`', '``')}`: {field_type}" for field in fields)
-    return with_json(rows, name, text, f"struct< {members} >")
+    return f"struct< {members} >"
+
+
+def _parsed_once(text: Column, data_type: str) -> Column:
+    """The parsed value, or null, as the only element of an array to explode.
+
+    Catalyst does not push filters through an explode, and so cannot copy the parse into every
+    condition on its result. ``from_json`` ignores whatever follows the first value, so the text
+    is parsed inside a list, which must have one element and be followed by a closing mark.
+    """
+
+    def if_whole(parsed: Column) -> Column:
+        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["found"]) == 1)
+        return F.when(whole, parsed["found"][0])
+
+    schema = f"found array<{data_type}>, closed boolean, error string"
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), if_whole)
 
 
 def json_kind(variant: Column) -> Column:

@@ -86,5 +86,5 @@ def last_changes(audit_log: DataFrame) -> DataFrame:
 def with_order_image(entries: DataFrame, image: str, *fields: str) -> DataFrame:
     """Replace the JSON column ``image`` by the named order columns; unreadable ones are null."""
     parsed = with_json_fields(entries, "_image", F.col(image), fields)
-    columns = [typed("_image", field) for field in ORDERS.pick(*fields)]
+    columns = [typed(F.col(f"_image.{field.name}"), field) for field in ORDERS.pick(*fields)]
     return parsed.select("*", *columns).drop("_image", image)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from orderlog.functions.json_text import LOSSLESS
 
@@ -48,67 +48,72 @@ def in_order(
     at a group's ends. ``order_by`` must be unique within a group. The rows are read several
     times, so stage them first if they are costly to compute.
     """
-    row_count = rows.count() if row_count is None else row_count
-    slices = slice_count(rows, row_count)
-    sliced = _with_slices(rows, group_by, order_by, slices, row_count)
-    within = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
+    points = rows.select(*group_by, *order_by)
+    group_hash = F.xxhash64(F.lit(0), *group_by)
+    cuts, cut_groups = _cuts(points, group_hash, rows.count() if row_count is None else row_count)
+    sliced = _with_slice(rows, points.schema, cuts)
 
     # Per added column: its value within the slice, and what the rest of the group contributes.
     local, carried = {}, {}
+    within = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
     across = Window.partitionBy(*group_by).orderBy("_slice")
-    place = F.struct(*order_by)
+    place = F.struct(*order_by) if len(order_by) > 1 else F.col(*order_by)
     if number:
         local[number] = F.row_number().over(within).cast("bigint")
         carried[number] = F.sum(F.count("*")).over(across) - F.count("*")
     if previous:
         local["previous"] = F.lag(F.struct(*previous)).over(within)
-        carried["previous"] = F.lag(F.max_by(F.struct(*previous), place)).over(across)
+        last_row = F.struct(*(F.max_by(name, place).alias(name) for name in previous))
+        carried["previous"] = F.lag(last_row).over(across)
     if following:
         local["following"] = F.lead(F.struct(*following)).over(within)
-        carried["following"] = F.lead(F.min_by(F.struct(*following), place)).over(across)
+        first_row = F.struct(*(F.min_by(name, place).alias(name) for name in following))
+        carried["following"] = F.lead(first_row).over(across)
 
     result = sliced.withColumns(local)
-    if slices > 1:
+    if cuts:
         piece = F.struct("_slice", *group_by)
         summary = (
-            sliced.filter("_at_cut")
+            sliced.withColumn("_group", group_hash)
+            .filter(f"_group IN ({', '.join(f'{value}L' for value in cut_groups)})")
             .groupBy("_slice", *group_by)
             .agg(*(value.alias(name) for name, value in carried.items()))
             .select(piece.alias("_piece"), F.struct(*carried).alias("_carried"))
         )
         mended = {name: F.coalesce(name, f"_carried.{name}") for name in carried}
         if number:
-            mended[number] = F.col(number) + F.coalesce(f"_carried.{number}", F.lit(0))
+            mended[number] = F.col(number) + F.zeroifnull(f"_carried.{number}")
         result = result.join(F.broadcast(summary), piece == F.col("_piece"), "left")
         result = result.withColumns(mended)
     return result.select(*rows.columns, *local)
 
 
-def _with_slices(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], slices: int, row_count: int
-) -> DataFrame:
-    """Add ``_slice``, which rises with the sort order, and whether a cut touches the group."""
-    if slices == 1:
-        return rows.withColumn("_slice", F.lit(0))
-    point = F.struct(*group_by, *order_by)
-    cuts = _cut_points(rows.select(*group_by, *order_by), slices, row_count)
+def _cuts(points: DataFrame, group_hash: Column, row_count: int) -> tuple[list[str], set[int]]:
+    """Evenly spaced points of the sort order, as JSON, and the hashes of their groups.
 
-    def step_if_passed(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
+    They are fetched once, so that every task and every retry slices alike.
+    """
+    slices = slice_count(points, row_count)
+    if slices == 1:
+        return [], set()
+    sample = points.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+    sampled = F.struct(F.struct(*points.columns).alias("point"), group_hash.alias("group"))
+    evenly_spaced = F.filter(
+        F.sort_array(F.collect_list(sampled)), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
+    )
+    cuts = sample.agg(F.inline(evenly_spaced)).select(F.to_json("point", LOSSLESS), "group").collect()
+    return [point for point, _ in cuts], {group for _, group in cuts}
 
-    halving_steps = F.lit([2**power for power in reversed(range(slices.bit_length() + 1))])
-    sliced = rows.withColumn("_slice", F.aggregate(halving_steps, F.lit(0), step_if_passed))
-    if not group_by:
-        return sliced.withColumn("_at_cut", F.lit(True))
-    bounds = [F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))]
-    groups = [F.struct(*(cut[name].alias(name) for name in group_by)) for cut in bounds]
-    return sliced.withColumn("_at_cut", F.array_contains(F.array(*groups), F.struct(*group_by)))
 
+def _with_slice(rows: DataFrame, point_type: StructType, cuts: list[str]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row, by a binary search.
 
-def _cut_points(points: DataFrame, slices: int, row_count: int) -> Column:
-    """About ``slices`` sorted points, as a literal so that every task and retry sees the same."""
-    sample = points.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
-    in_sequence = F.sort_array(F.collect_list(F.struct("*")))
-    evenly_spaced = F.filter(in_sequence, lambda _, index: index % SAMPLES_PER_SLICE == 0)
-    text = sample.agg(F.to_json(evenly_spaced, LOSSLESS)).first()[0]
-    return F.from_json(F.lit(text), ArrayType(points.schema), LOSSLESS)
+    Each step is a plain projection, which Spark compiles; a loop in ``aggregate`` it would not.
+    """
+    point, so_far = F.struct(*point_type.names), F.col("_slice")
+    sliced = rows.withColumn("_slice", F.lit(0))
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        middles = F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]")
+        middle = F.get(F.from_json(middles, ArrayType(point_type), LOSSLESS), so_far)
+        sliced = sliced.withColumn("_slice", so_far * 2 + F.when(middle <= point, 1).otherwise(0))
+    return sliced

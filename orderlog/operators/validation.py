@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.convert import typed
-from orderlog.functions.json_text import with_json_fields
+from orderlog.functions.json_text import with_json_columns
 from orderlog.schema import ROUTES, TEXT, Route
 
 BAD_ENVELOPE = "bad_envelope"
@@ -26,13 +26,13 @@ def validate(events: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """
     fields = {field.name: field for route in ROUTES for field in route.fields}
     routed = F.col("event_type").isin([route.event_type for route in routes])
-    parsed = with_json_fields(events, "_given", F.when(routed, F.col("payload")), fields)
+    parsed = with_json_columns(events, "given_", F.when(routed, F.col("payload")), list(fields))
     cases = [f"WHEN NOT well_formed THEN '{BAD_ENVELOPE}'"]
     cases += [f"WHEN event_type = '{route.event_type}' THEN {_reason(route)}" for route in routes]
     return (
-        parsed.select("*", *(typed("_given", field) for field in fields.values()))
+        parsed.select("*", *(typed(F.col(f"given_{name}"), field) for name, field in fields.items()))
         .withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
-        .drop("_given")
+        .select(*events.columns, *fields, "reason")
     )
 
 
@@ -40,7 +40,7 @@ def _reason(route: Route) -> str:
     """SQL for the first broken rule of one event type. A null value passes its check."""
     broken = {
         BAD_VALUE: [
-            f"_given.{field.name} IS NOT NULL AND {field.name} IS NULL"
+            f"given_{field.name} IS NOT NULL AND {field.name} IS NULL"
             for field in route.fields
             if field.type != TEXT
         ],

@@ -32,7 +32,7 @@ from orderlog.schema import (
     Table,
 )
 from orderlog.sources.feed import parse_events
-from orderlog.sources.tables import read_table, table_path, working_copy
+from orderlog.sources.tables import read_for_parsing, table_path, working_copy
 from orderlog.storage.scratch import Scratch
 
 _MONEY_COLUMNS = {ORDERS: "total", ORDER_ITEMS: "extended_price", PAYMENTS: "amount"}
@@ -46,20 +46,20 @@ def money_in(table: Table) -> Column:
 def _after_ingest(spark: SparkSession, data_dir: str, table: Table, *given: Table) -> DataFrame:
     """Ingest the feed into ``table`` alone, starting from the ``given`` tables, and read it back."""
     store = working_copy(spark, data_dir, *given)
-    ingest(store, read_table(spark, data_dir, FEED_LINES), [table])
+    ingest(store, read_for_parsing(spark, data_dir, FEED_LINES), [table])
     return store.read(table)
 
 
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed envelope of every event in the captured text."""
-    return parse_events(read_table(spark, data_dir, FEED_LINES)).drop("line")
+    return parse_events(read_for_parsing(spark, data_dir, FEED_LINES)).drop("line")
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole feed to all tables; one row per table with its growth and its money."""
     store = working_copy(spark, data_dir, *STORED_TABLES)
     before = store.snapshot()
-    ingest(store, read_table(spark, data_dir, FEED_LINES))
+    ingest(store, read_for_parsing(spark, data_dir, FEED_LINES))
     after = store.snapshot()
 
     def described(table: Table) -> DataFrame:
@@ -141,14 +141,14 @@ def audit_trail_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def atomic_batch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each run's events in all-or-nothing batches of 50; one row per batch."""
     store = working_copy(spark, data_dir)
-    landing.land_in_batches(store, read_table(spark, data_dir, FEED_LINES))
+    landing.land_in_batches(store, read_for_parsing(spark, data_dir, FEED_LINES))
     return landing.landing_report(store.snapshot())
 
 
 def strict_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest without a quarantine, retrying to the feed's end; one row per batch of 50 events."""
     store = working_copy(spark, data_dir, *STORED_TABLES)
-    strict.ingest_strict(store, read_table(spark, data_dir, FEED_LINES), retries=None)
+    strict.ingest_strict(store, read_for_parsing(spark, data_dir, FEED_LINES), retries=None)
     return store.read(strict.STRICT_BATCHES)
 
 
@@ -161,7 +161,7 @@ def custom_event_processors(spark: SparkSession, data_dir: str) -> DataFrame:
     processors.register("loyalty_points_earned", into=scores)(customer_scores.loyalty_points)
     processors.register(FEEDBACK_SUBMITTED, into=scores)(customer_scores.recommendation_scores)
     store = working_copy(spark, data_dir, EVENTS_RAW)
-    recovery.replay_raw_log(store.read(EVENTS_RAW), store, processors)
+    recovery.replay_raw_log(read_for_parsing(spark, data_dir, EVENTS_RAW), store, processors)
     return (
         store.read(scores)
         .groupBy("event_type", "customer_id")
@@ -171,7 +171,8 @@ def custom_event_processors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the polled pages add to the raw log."""
-    store, pages = working_copy(spark, data_dir, EVENTS_RAW), read_table(spark, data_dir, FEED_PAGES)
+    store = working_copy(spark, data_dir, EVENTS_RAW)
+    pages = read_for_parsing(spark, data_dir, FEED_PAGES)
     return backfill.backfill_from_pages(store, pages, Scratch(spark))
 
 

@@ -27,7 +27,7 @@ from orderlog.schema import (
     ROUTES,
     Route,
 )
-from orderlog.sources.tables import read_table, working_copy
+from orderlog.sources.tables import read_for_parsing, read_table, working_copy
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.warehouse import VIEWS, WAREHOUSE_TABLES, Warehouse
 
@@ -66,7 +66,7 @@ def raw_log_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = {"before": store.read(EVENTS_RAW)}
     recovery.reset_raw_log(store)
     stages["after_reset"] = store.read(EVENTS_RAW)
-    ingest(store, read_table(spark, data_dir, FEED_LINES), [EVENTS_RAW])
+    ingest(store, read_for_parsing(spark, data_dir, FEED_LINES), [EVENTS_RAW])
     stages["after_reload"] = store.read(EVENTS_RAW)
     return union_all(
         raw_log.selectExpr(
@@ -82,7 +82,7 @@ def raw_log_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four order tables from the raw log alone; one row per table."""
     raw_log, store = read_table(spark, data_dir, EVENTS_RAW), working_copy(spark, data_dir)
-    recovery.replay_raw_log(raw_log, store)
+    recovery.replay_raw_log(read_for_parsing(spark, data_dir, EVENTS_RAW), store)
     refused = store.read(REJECTED_EVENTS)
 
     def described(route: Route) -> DataFrame:
@@ -110,7 +110,7 @@ def _before_and_after_feed(
 ) -> tuple[DataFrame, DataFrame]:
     store = working_copy(spark, data_dir, *summary.sources)
     before = refresh(store, [summary])
-    ingest(store, read_table(spark, data_dir, FEED_LINES), summary.sources)
+    ingest(store, read_for_parsing(spark, data_dir, FEED_LINES), summary.sources)
     return summary.read(before), summary.read(refresh(store, [summary]))
 
 

@@ -13,7 +13,7 @@ from orderlog.queries.results import figure, one_row
 from orderlog.reports import estimates, feed_checks, log_reading, monitoring
 from orderlog.schema import AUDIT_LOG, EVENTS_RAW, FEED_LINES, FEED_PAGES, ORDERS, PAYMENTS
 from orderlog.sources.feed import RUN_EVENTS, RUN_TIME, parse_events
-from orderlog.sources.tables import read_table, read_tables
+from orderlog.sources.tables import read_for_parsing, read_table, read_tables
 from orderlog.storage.scratch import Scratch
 
 UNTIPPED_CARD_PAYMENTS = {"method": "charge_card", "tip": 0}
@@ -48,22 +48,23 @@ def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The throughput of each reader run."""
-    return feed_checks.run_summary(read_table(spark, data_dir, FEED_LINES))
+    return feed_checks.run_summary(read_for_parsing(spark, data_dir, FEED_LINES))
 
 
 def lost_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames that announced an event but delivered no readable one."""
-    return feed_checks.lost_frames(read_table(spark, data_dir, FEED_LINES), Scratch(spark))
+    return feed_checks.lost_frames(read_for_parsing(spark, data_dir, FEED_LINES), Scratch(spark))
 
 
 def resume_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feed events a resume from the latest stored offset would take, skip or lose."""
-    return feed_checks.resume_position_check(*read_tables(spark, data_dir, FEED_LINES, EVENTS_RAW))
+    lines = read_for_parsing(spark, data_dir, FEED_LINES)
+    return feed_checks.resume_position_check(lines, read_table(spark, data_dir, EVENTS_RAW))
 
 
 def bounded_run_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured backlog as successive runs of at most 5,000 events or 300 seconds."""
-    events = parse_events(read_table(spark, data_dir, FEED_LINES))
+    events = parse_events(read_for_parsing(spark, data_dir, FEED_LINES))
     return split_into_runs(events, RUN_EVENTS, RUN_TIME, Scratch(spark))
 
 

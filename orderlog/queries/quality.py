@@ -16,7 +16,7 @@ from orderlog.schema import (
     PAYMENTS,
     STORED_TABLES,
 )
-from orderlog.sources.tables import read_table, read_tables
+from orderlog.sources.tables import read_for_parsing, read_table, read_tables
 from orderlog.storage.scratch import Scratch
 
 
@@ -59,7 +59,7 @@ def event_routing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields of each event type, by JSON kind."""
-    return log_checks.payload_field_drift(read_table(spark, data_dir, EVENTS_RAW))
+    return log_checks.payload_field_drift(read_for_parsing(spark, data_dir, EVENTS_RAW))
 
 
 def raw_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def orders_as_of(
 
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every order, with its validity period and previous total."""
-    return audit.change_history(read_table(spark, data_dir, AUDIT_LOG), Scratch(spark))
+    return audit.change_history(read_for_parsing(spark, data_dir, AUDIT_LOG), Scratch(spark))
 
 
 def audit_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.business import TOLERANCE, is_paid, line_price, order_total, sales_tax
-from orderlog.functions.convert import UUID_SHAPE, to_uuid
+from orderlog.functions.convert import to_uuid
 from orderlog.functions.numbers import or_zero
 from orderlog.schema import MONEY_SUM
 
@@ -39,7 +39,7 @@ def requested_order_metrics(requests: DataFrame, items: DataFrame) -> DataFrame:
 
 def single_order_metrics(items: DataFrame, order_id: str) -> DataFrame:
     """``order_metrics`` for one id, with the filter pushed into the scan. Always one row."""
-    if not re.fullmatch(UUID_SHAPE, order_id):
+    if not re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", order_id.lower()):
         raise ValueError(f"not a UUID: {order_id!r}")
     wanted = F.lit(order_id.lower())
     metrics = items.filter(F.col("order_id") == wanted).agg(*_line_metrics())

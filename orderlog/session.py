@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these settings; speed does.
 SETTINGS = {
@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -45,6 +46,12 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
     return [future.result() for future in running]
 
 
+def spread(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Share out a file scan that would leave most cores idle, ahead of costly per-row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def runs_in_tasks(function: Callable) -> Callable:
     """Send a function's code along with its tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlog.functions.convert import to_utc_time, to_uuid, to_whole_number
 from orderlog.functions.json_text import with_json_fields
 from orderlog.schema import FEED_LINES
+from orderlog.session import spread
 from orderlog.storage.files import SharedPath
 
 DATA_PREFIX = "data: "
@@ -36,7 +37,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The captured lines in a Parquet file or folder."""
     if not SharedPath(spark, path).exists():
         raise FeedUnavailable(f"no captured feed at {path}")
-    return spark.read.schema(FEED_LINES.schema).parquet(path)
+    return spread(spark.read.schema(FEED_LINES.schema).parquet(path), "line_no")
 
 
 def after_prefix(prefix: str) -> Column:
@@ -50,25 +51,28 @@ def with_envelope(rows: DataFrame, text: Column) -> DataFrame:
     ``is_event`` tells whether the text is one complete, non-empty object. A field that is absent
     or cannot be converted is null, and ``well_formed`` tells whether the required ones are there.
     """
-    with_text = rows.withColumn("_text", text)
-    parsed = with_json_fields(with_text, "_event", F.col("_text"), ENVELOPE_FIELDS)
-    return parsed.select(
-        *rows.columns,
-        (F.col("_event").isNotNull() & F.col("_text").rlike(_STARTS_WITH_A_FIELD)).alias("is_event"),
-        to_whole_number(F.col("_event.offset")).alias("event_offset"),
-        to_uuid(F.col("_event.event_id")).alias("event_id"),
-        "_event.event_type",
-        to_utc_time(F.col("_event.ts")).alias("ts"),
-        "_event.partition_key",
-        F.coalesce(_requoted_payload("_text"), "_event.payload", F.lit("{}")).alias("payload"),
-    ).withColumn("well_formed", F.expr(WELL_FORMED))
-
-
-def _requoted_payload(text: str) -> Column:
-    """``from_json`` strips the quotes off a payload that is a string. This rare path keeps them."""
-    payload = F.try_variant_get(F.try_parse_json(text), "$.payload", "variant")
-    suspect = F.col(text).rlike(_QUOTED_PAYLOAD) & F.col("_event.payload").isNotNull()
-    return F.when(suspect, F.to_json(payload))
+    has_fields = F.col("_event.offset").isNotNull() | text.rlike(_STARTS_WITH_A_FIELD)
+    return (
+        with_json_fields(rows, "_event", text, ENVELOPE_FIELDS)
+        .select(
+            *rows.columns,
+            (F.col("_event").isNotNull() & has_fields).alias("is_event"),
+            to_whole_number(F.col("_event.offset")).alias("event_offset"),
+            to_uuid(F.col("_event.event_id")).alias("event_id"),
+            "_event.event_type",
+            to_utc_time(F.col("_event.ts")).alias("ts"),
+            "_event.partition_key",
+            _payload_json(text, F.col("_event.payload")).alias("payload"),
+        )
+        .withColumn("well_formed", F.expr(WELL_FORMED))
+    )
+
+
+def _payload_json(event: Column, parsed: Column) -> Column:
+    """``from_json`` strips the quotes off a payload that is a string; those few are read again."""
+    exact = F.try_variant_get(F.try_parse_json(event), "$.payload", "variant")
+    requoted = F.when(parsed.isNotNull() & event.rlike(_QUOTED_PAYLOAD), F.to_json(exact))
+    return F.coalesce(requoted, parsed, F.lit("{}"))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:

@@ -36,9 +36,9 @@ class Replay:
         self._spark = rows.sparkSession
         self._waiting, self._inbox = scratch.new_path("waiting"), scratch.new_path("inbox")
         splits = rows.rdd.getNumPartitions()
-        files = batches * splits
         if order_by:
-            rows = rows.repartitionByRange(max(files, 1), *order_by)
+            files = max(splits, batches * self._spark.sparkContext.defaultParallelism)
+            rows = rows.repartitionByRange(files, *order_by)
         elif splits < batches:
             rows = rows.repartition(batches)
         rows.write.parquet(self._waiting)

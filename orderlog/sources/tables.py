@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlog.schema import Table
+from orderlog.session import spread
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Store
 
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table whose JSON is about to be parsed, on all cores even if it is a single file."""
+    return spread(read_table(spark, data_dir, table), *table.key)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
 
