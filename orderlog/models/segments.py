@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlog.functions.business import DAYPARTS, SERVICE_TYPES, is_location_code
@@ -28,10 +28,11 @@ def location_segments(orders: DataFrame, scratch: Scratch, segments: int = 3) ->
         .agg(*(share.alias(name) for name, share in shares.items()))
         .filter(is_location_code(F.col("location_code")))
         .repartition(1)
-        .sortWithinPartitions("location_code")
+        .sortWithinPartitions("location_code"),
+        different=F.size(F.collect_set(F.struct(*shares))),
     )
-    if not profiles.count:
-        return profiles.rows.withColumn("segment", F.lit(0))
+    if profiles.observed["different"] <= segments:
+        return profiles.rows.withColumn("segment", F.dense_rank().over(Window.orderBy(*shares)) - 1)
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(profiles.rows)
     starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(STARTS)]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.functions.json_text import json_object, with_json_fields
+from orderlog.functions.json_text import json_object, with_json, with_json_fields
 from orderlog.operators.ordered import in_order
 from orderlog.reports.estimates import daily_visit_sketches
 from orderlog.reports.log_reading import DEFAULT_PAGE_SIZE, check_page_size
@@ -53,21 +53,23 @@ def export_pages(raw_log: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_
     Returns the index of the pages: each one's cursors, size and time range.
     """
     check_page_size(page_size)
-    checked = with_json_fields(raw_log.filter("event_offset > 0"), "object", F.col("payload"), [])
-    events = checked.select("event_offset", "ts", _event_json().alias("json"))
-    offsets = raw_log.filter("event_offset > 0").select("event_offset", "ts")
-    paged = in_order(offsets, ["event_offset"], number="place", previous=["event_offset"])
-    paged = paged.withColumn("page_no", F.expr(f"(place - 1) div {page_size} + 1"))
-
-    listed = F.sort_array(F.collect_list(F.struct("event_offset", "json")))["json"]
-    body = F.format_string(
-        '{"events":[%s],"next_since":%d}', F.array_join(listed, ","), F.max("event_offset")
+    exported = raw_log.filter("event_offset > 0")
+    paged = in_order(
+        exported.select("event_offset", "ts"),
+        ["event_offset"],
+        number="place",
+        previous=["event_offset"],
+    ).withColumn("page_no", F.expr(f"(place - 1) div {page_size} + 1"))
+
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("event_offset", "json")))["json"], ",")
+    body = F.concat(
+        F.lit('{"events":['), listed, F.lit('],"next_since":'), F.max("event_offset"), F.lit("}")
     )
-    pages = events.join(paged.drop("ts"), "event_offset").groupBy("page_no").agg(body.alias("body"))
-    pages.select("body").write.text(folder)
+    events = _as_json(exported).join(paged, "event_offset")
+    events.groupBy("page_no").agg(body.alias("body")).select("body").write.text(folder)
 
     return paged.groupBy("page_no").agg(
-        F.min(F.coalesce("previous.event_offset", F.lit(0))).alias("since"),
+        F.min(F.zeroifnull("previous.event_offset")).alias("since"),
         F.max("event_offset").alias("next_since"),
         F.count("*").alias("event_count"),
         F.min("ts").alias("min_ts"),
@@ -75,12 +77,20 @@ def export_pages(raw_log: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_
     )
 
 
-def _event_json() -> Column:
-    """An object payload is spliced in as stored. Unreadable text is kept as a JSON string."""
+def _as_json(raw_log: DataFrame) -> DataFrame:
+    """Each event as ``json`` on one line.
+
+    An object payload is spliced in as stored. The rare others are written anew, and unreadable
+    text as a JSON string, so that it cannot break its page.
+    """
+    payload, is_object = F.col("payload"), F.col("object").isNotNull()
+    checked = with_json_fields(raw_log, "object", payload, [])
+    checked = with_json(checked, "other", F.when(~is_object, payload), "variant")
+
     envelope = [F.col("event_offset").alias("offset"), "event_id", "event_type", "ts", "partition_key"]
-    on_one_line = F.replace(F.replace("payload", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    fields = F.substr(json_object(*envelope), F.lit(2))
-    other = F.coalesce(F.try_parse_json("payload"), F.col("payload").cast("variant"))
-    return F.when(
-        F.col("object").isNotNull(), F.concat(F.lit('{"payload":'), on_one_line, F.lit(","), fields)
-    ).otherwise(json_object(*envelope, other.alias("payload")))
+    one_line = F.replace(F.replace(payload, F.lit("\n")), F.lit("\r"))
+    spliced = F.concat(
+        F.lit('{"payload":'), one_line, F.lit(","), F.substr(json_object(*envelope), F.lit(2))
+    )
+    rewritten = json_object(*envelope, F.coalesce("other", payload.cast("variant")).alias("payload"))
+    return checked.select("event_offset", F.when(is_object, spliced).otherwise(rewritten).alias("json"))

@@ -100,13 +100,23 @@ SUMMARIES = (HOURLY_SALES, DAILY_SALES, MENU_PERFORMANCE, SATISFACTION_SUMMARY)
 def refresh(store: Store, summaries: Sequence[Summary] = SUMMARIES) -> Snapshot:
     """Update the summaries whose sources changed, all in one commit, and return the new state."""
     now = store.snapshot()
-    changes, marks = [], {}
-    for summary in summaries:
-        then = store.snapshot(now.marks.get(summary.mark, 0))
-        if any(then.parts(source) != now.parts(source) for source in summary.sources):
-            changes.append(replace(summary.table, _current_totals(summary, then, now)))
-            marks[summary.mark] = now.version
-    return store.commit(now, changes, marks) if changes else now
+    stale = [summary for summary in summaries if not is_current(store, now, summary)]
+    if not stale:
+        return now
+    changes = [
+        replace(summary.table, _current_totals(summary, _last_refreshed(store, now, summary), now))
+        for summary in stale
+    ]
+    return store.commit(now, changes, {summary.mark: now.version for summary in stale})
+
+
+def is_current(store: Store, now: Snapshot, summary: Summary) -> bool:
+    then = _last_refreshed(store, now, summary)
+    return all(then.parts(source) == now.parts(source) for source in summary.sources)
+
+
+def _last_refreshed(store: Store, now: Snapshot, summary: Summary) -> Snapshot:
+    return store.snapshot(now.marks.get(summary.mark, 0))
 
 
 def _current_totals(summary: Summary, then: Snapshot, now: Snapshot) -> DataFrame:

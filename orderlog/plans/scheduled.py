@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from orderlog.plans.ingest import ingest
+from orderlog.plans.compaction import compact
+from orderlog.plans.ingest import INGEST_TABLES, ingest
 from orderlog.plans.refresh import refresh
 from orderlog.plans.retention import RETENTION_DAYS, expire_raw_log
 from orderlog.plans.retry import RETRIES, RETRY_DELAY, with_retries
 from orderlog.reports.monitoring import ingest_health, warn_if_silent
 from orderlog.reports.quality import quality_report
-from orderlog.schema import EVENTS_RAW, ORDER_ITEMS, ORDERS, PAYMENTS
+from orderlog.schema import EVENTS_RAW, ORDER_ITEMS, ORDERS, PAYMENTS, RAW_LOG_REFUSALS
 from orderlog.session import run_together
 from orderlog.sources.feed import read_feed
 from orderlog.storage.store import Snapshot, Store
@@ -65,6 +66,7 @@ def scheduled_run(
 
     now = now or health.last_ingestion
     deleted = task("cleanup", partial(expire_raw_log, store, now, retention_days)) if now else 0
+    task("compaction", partial(compact, store, [*INGEST_TABLES, RAW_LOG_REFUSALS]))
     return RunReport(
         events_processed=events_processed,
         **quality,

@@ -113,7 +113,7 @@ def _failed_batches(
             .agg(F.min("created_line").alias("exists_from"))
         )
         early = lookup(unstored, created, "order_id", "left").filter(
-            "exists_from IS NULL OR line_no < exists_from"
+            "coalesce(line_no < least(exists_from, created_line), true)"
         )
         known, rounds = failed.count, rounds + 1
         failed = scratch.stage(

@@ -14,6 +14,7 @@ from orderlog.operators.processors import Processors
 from orderlog.plans import backfill, landing, recovery, scheduled, strict
 from orderlog.plans.ingest import INGEST_TABLES, ingest
 from orderlog.queries.results import one_row
+from orderlog.reports.quarantine import triage
 from orderlog.schema import (
     AUDIT_LOG,
     EVENT_STAGING,
@@ -25,6 +26,7 @@ from orderlog.schema import (
     MONEY,
     MONEY_SUM,
     ORDER_ITEMS,
+    ORDER_TABLES,
     ORDERS,
     PAYMENTS,
     REJECTED_EVENTS,
@@ -92,6 +94,13 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("line_no", "event_type", "reason")
 
 
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refused events, each with what it takes to get its record stored after all."""
+    store, filled = working_copy(spark, data_dir, *ORDER_TABLES), (REJECTED_EVENTS, *ORDER_TABLES)
+    ingest(store, read_for_parsing(spark, data_dir, FEED_LINES), filled)
+    return triage(*map(store.snapshot().read, filled))
+
+
 def raw_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log after the feed, with each offset and each event id once."""
     return _after_ingest(spark, data_dir, EVENTS_RAW, EVENTS_RAW)

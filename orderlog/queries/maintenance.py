@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from orderlog.operators.keyed import union_all
 from orderlog.plans import deletion, recovery, retention
 from orderlog.plans.ingest import ingest
-from orderlog.plans.refresh import HOURLY_SALES, MENU_PERFORMANCE, Summary, refresh
+from orderlog.plans.refresh import (
+    DAILY_SALES,
+    HOURLY_SALES,
+    MENU_PERFORMANCE,
+    SATISFACTION_SUMMARY,
+    Summary,
+    refresh,
+)
 from orderlog.queries.ingest import money_in
 from orderlog.queries.results import figure
 from orderlog.reports.monitoring import last_ingestion
@@ -23,6 +30,7 @@ from orderlog.schema import (
     ORDER_DELETIONS,
     ORDER_MONEY,
     ORDER_TABLES,
+    ORDERS,
     REJECTED_EVENTS,
     ROUTES,
     Route,
@@ -108,7 +116,7 @@ def order_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def _before_and_after_feed(
     spark: SparkSession, data_dir: str, summary: Summary
 ) -> tuple[DataFrame, DataFrame]:
-    store = working_copy(spark, data_dir, *summary.sources)
+    store = working_copy(spark, data_dir, ORDERS, *summary.sources)
     before = refresh(store, [summary])
     ingest(store, read_for_parsing(spark, data_dir, FEED_LINES), summary.sources)
     return summary.read(before), summary.read(refresh(store, [summary]))
@@ -134,3 +142,13 @@ def menu_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     change = (F.col("total_revenue") - F.zeroifnull("before")).cast(MONEY_SUM)
     compared = after.join(before.selectExpr(*key, "total_revenue AS before"), key, "left")
     return compared.select(*after.columns, change.alias("revenue_change"))
+
+
+def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily sales refreshed after the feed, old days corrected for late payments."""
+    return _before_and_after_feed(spark, data_dir, DAILY_SALES)[1]
+
+
+def satisfaction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored satisfaction summary refreshed with the feed's new answers."""
+    return _before_and_after_feed(spark, data_dir, SATISFACTION_SUMMARY)[1]

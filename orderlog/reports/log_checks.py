@@ -4,29 +4,24 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlog.functions.business import is_location_code
 from orderlog.functions.json_text import json_kind, with_json, with_json_fields
 from orderlog.functions.numbers import percentage
 from orderlog.operators import audit
-from orderlog.operators.keyed import lookup, union_all
+from orderlog.operators.keyed import lookup
 from orderlog.operators.ordered import in_order
+from orderlog.operators.routing import by_route, stored_records
 from orderlog.schema import ROUTES
 
 log = logging.getLogger(__name__)
 
 
-def _by_route(value) -> Column:
-    """``value(route)`` for the route of the row's event type; null for other types."""
-    cases = [F.when(F.col("event_type") == route.event_type, value(route)) for route in ROUTES]
-    return F.coalesce(*cases)
-
-
 def routing_report(raw_log: DataFrame) -> DataFrame:
     """Each event type in the log, with the table it is routed to, if any."""
-    target = _by_route(lambda route: route.table.name)
+    target = by_route(lambda route: route.table.name)
     return raw_log.groupBy("event_type").agg(
         target.alias("target_table"),
         target.isNotNull().alias("known"),
@@ -122,13 +117,10 @@ def missing_records(
     events = with_json_fields(routed, "fields", F.col("payload"), keys).select(
         "event_offset",
         "event_type",
-        F.lower(_by_route(lambda route: F.col("fields")[route.table.key[0]])).alias("row_id"),
+        F.lower(by_route(lambda route: F.col("fields")[route.table.key[0]])).alias("row_id"),
         F.lower("fields.order_id").alias("order_id"),
     )
-    records = union_all(
-        rows.select(F.lit(route.event_type).alias("event_type"), F.col(key).alias("row_id"))
-        for route, key, rows in zip(ROUTES, keys, (orders, items, payments, feedback))
-    )
+    records = stored_records(orders, items, payments, feedback)
     deleted = (
         audit.order_changes(audit_log)
         .filter(F.col("operation") == audit.DELETE)

@@ -1,3 +1,6 @@
+-- The name under which the audit trail knows the orders table.
+CREATE VIEW IF NOT EXISTS {analytics}.orders AS SELECT * FROM {analytics}.order_headers;
+
 CREATE OR REPLACE VIEW {analytics}.hourly_sales AS
 SELECT timestampadd(HOUR, hour(order_ts), CAST(to_date(order_ts) AS timestamp_ntz)) AS hour,
        location_code, service_type, count(*) AS order_count,

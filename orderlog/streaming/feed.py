@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from orderlog.functions.times import MICROS_PER_SECOND, epoch_micros
 from orderlog.operators.processors import Processors
+from orderlog.plans.compaction import compact
 from orderlog.plans.ingest import INGEST_TABLES, ingest
 from orderlog.plans.refresh import Summary, refresh
-from orderlog.schema import EVENT_COLUMNS, EVENTS_RAW, FEED_LINES, Table
+from orderlog.schema import EVENT_COLUMNS, EVENTS_RAW, FEED_LINES, RAW_LOG_REFUSALS, Table
 from orderlog.sources.feed import parse_events
 from orderlog.storage.store import Store, append
 from orderlog.streaming.job import LARGE_STATE, StreamJob, exactly_once
@@ -41,6 +42,7 @@ def ingest_stream(
     def apply(batch: DataFrame, _batch_id: int) -> int:
         events = ingest(store, batch, tables, processors)
         refresh(store, summaries)
+        compact(store, [*tables, RAW_LOG_REFUSALS, *(processors.tables if processors else ())])
         return events
 
     return StreamJob(lines, apply, checkpoint)

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlog.plans.compaction import compact
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Change, Snapshot, Store
 
@@ -129,5 +130,6 @@ def exactly_once(store: Store, checkpoint: str, plan: BatchPlan) -> BatchSink:
         with Scratch(store.spark) as scratch:
             changes, marks = plan(batch, base, scratch)
             store.commit(base, changes, marks | {mark: batch_id})
+        compact(store, {change.table for change in changes})
 
     return sink

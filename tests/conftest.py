@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import os
 from pathlib import Path
 
@@ -7,8 +8,10 @@ import pytest
 
 from orderlog.operators import ordered
 from orderlog.session import build_session
+from orderlog.storage.files import SharedPath
 from orderlog.storage.scratch import Scratch
-from orderlog.storage.store import Store
+from orderlog.storage.store import Store, append
+from tests.samples import Hostile, frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +36,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return str(write_tables(tmp_path_factory.mktemp("hostile"), Hostile(seed=1).tables()))
+
+
+@pytest.fixture(params=["realistic", "hostile", "empty"])
+def folder(request, tmp_path) -> str:
+    """Each kind of data folder in turn. The hostile one is also worked in tiny slices."""
+    if request.param == "realistic":
+        return str(request.getfixturevalue("data_root") / "sf0.01")
+    if request.param == "hostile":
+        request.getfixturevalue("tiny_slices")
+        return request.getfixturevalue("hostile_dir")
+    return str(write_tables(tmp_path / "empty", {}))
+
+
 @pytest.fixture
 def scratch(spark):
     with Scratch(spark) as folder:
@@ -44,8 +63,57 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def stocked(spark, store):
+    """Gives the store after loading it with rows by table."""
+
+    def load(rows: dict) -> Store:
+        changes = [append(table, frame(spark, table, some)) for table, some in rows.items()]
+        store.commit(store.snapshot(), changes)
+        return store
+
+    return load
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """``crash(n)`` makes the n-th commit from now fail, just before or just after it is visible."""
+
+    def arm(at_commit: int = 1, after: bool = False) -> None:
+        publish, calls = SharedPath.publish_text, itertools.count(1)
+
+        def failing(path: SharedPath, text: str) -> None:
+            fails = next(calls) == at_commit
+            if after or not fails:
+                publish(path, text)
+            if fails:
+                raise OSError("made-up outage")
+
+        monkeypatch.setattr(SharedPath, "publish_text", failing)
+
+    return arm
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Make a few dozen rows take the paths that billions would."""
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 3)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of a test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
