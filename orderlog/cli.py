@@ -20,15 +20,15 @@ from orderlog.plans.scheduled import scheduled_run
 from orderlog.plans.strict import ingest_strict
 from orderlog.reports.monitoring import store_status
 from orderlog.session import build_session
-from orderlog.sources.capture import numbered_lines
+from orderlog.sources.capture import numbered_lines, read_capture
 from orderlog.sources.feed import read_feed
-from orderlog.sources.inbox import stream_inbox
+from orderlog.sources.inbox import file_stream, stream_inbox
 from orderlog.sources.tables import read_table, table_path
 from orderlog.storage.files import SharedPath
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Store
 from orderlog.storage.warehouse import WAREHOUSE_TABLES, Warehouse
-from orderlog.streaming.feed import ingest_stream
+from orderlog.streaming.feed import ingest_stream, ingest_text_stream
 
 Options = argparse.Namespace
 
@@ -44,7 +44,7 @@ def load(store: Warehouse, options: Options) -> DataFrame:
 def ingest_feed(store: Warehouse, options: Options) -> DataFrame:
     """Apply the unread lines of a captured feed."""
     if options.text:
-        lines = numbered_lines(store.spark, options.path, Scratch(store.spark))
+        lines = numbered_lines(read_capture(store.spark.read, options.path), Scratch(store.spark))
     else:
         lines = read_feed(store.spark, options.path)
     (ingest_strict if options.strict else ingest)(store, lines)
@@ -58,8 +58,13 @@ def run(store: Warehouse, options: Options) -> dict:
 
 def stream(store: Warehouse, options: Options) -> dict | None:
     """Ingest feed files as they arrive in a folder: those there now, or for good with --every."""
-    lines = stream_inbox(store.spark, options.path, schema.FEED_LINES.schema, options.batch_files)
-    job = ingest_stream(lines, store, options.checkpoint or f"{store.root}/checkpoints/feed")
+    spark, checkpoint = store.spark, options.checkpoint or f"{store.root}/checkpoints/feed"
+    if options.text:
+        text = read_capture(file_stream(spark, options.batch_files), options.path)
+        job = ingest_text_stream(text, store, checkpoint)
+    else:
+        lines = stream_inbox(spark, options.path, schema.FEED_LINES.schema, options.batch_files)
+        job = ingest_stream(lines, store, checkpoint)
     if options.every:
         return job.start(processingTime=options.every).awaitTermination()
     max_time = None if options.max_seconds is None else timedelta(seconds=options.max_seconds)
@@ -143,7 +148,7 @@ _COMMANDS = {
     "load": (load, "path"),
     "ingest": (ingest_feed, "path --text --strict"),
     "run": (run, "path --days"),
-    "stream": (stream, "path --checkpoint --batch-files --every --max-events --max-seconds"),
+    "stream": (stream, "path --text --checkpoint --batch-files --every --max-events --max-seconds"),
     "backfill-pages": (backfill_pages, "path"),
     "drain-staging": (drain_staging, ""),
     "delete-orders": (delete_orders, "path"),

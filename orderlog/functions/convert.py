@@ -1,7 +1,8 @@
 """Strict conversions from JSON field text to column types. Text that does not fit gives null.
 
-Spark's casts are lenient (they read ``2025`` as a time, for one), so each cast is guarded by a
-pattern.
+Spark's casts are lenient (they read ``2025`` as a time, for one), so each is guarded by a pattern.
+Every function takes the name of a text column. They are written as SQL because a batch needs some
+thirty of them, and building those call by call would take longer than a small batch does.
 """
 
 from __future__ import annotations
@@ -22,33 +23,36 @@ ISO_8601_PATTERN = (
 )
 
 
-def to_uuid(text: Column) -> Column:
+def to_uuid(text: str) -> Column:
     """8-4-4-4-12 hex digits in any case, returned in lower case."""
-    return F.when(text.rlike(UUID_PATTERN), F.lower(text))
+    return _if_matches(text, UUID_PATTERN, f"lower({text})")
 
 
-def to_whole_number(text: Column, data_type: str = BIGINT) -> Column:
+def to_whole_number(text: str, data_type: str = BIGINT) -> Column:
     """An integer written without fraction or exponent."""
-    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast(data_type))
+    return _if_matches(text, WHOLE_NUMBER_PATTERN, f"try_cast({text} AS {data_type})")
 
 
-def to_money(text: Column) -> Column:
+def to_money(text: str) -> Column:
     """Any number, rounded to cents with halves away from zero."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(MONEY))
+    return _if_matches(text, NUMBER_PATTERN, f"try_cast({text} AS {MONEY})")
 
 
-def to_rounded_integer(text: Column) -> Column:
+def to_rounded_integer(text: str) -> Column:
     """Any number, rounded to a 32-bit integer with halves away from zero."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(10,0)").try_cast(INTEGER))
+    return _if_matches(text, NUMBER_PATTERN, f"try_cast(try_cast({text} AS decimal(10,0)) AS int)")
 
 
-def to_utc_time(text: Column) -> Column:
+def to_utc_time(text: str) -> Column:
     """ISO-8601 text as a UTC time with microseconds. Text without a zone is UTC already."""
-    local = F.regexp_extract(text, ISO_8601_PATTERN, 1).try_cast(TIME)
-    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, ISO_8601_PATTERN, 2))
-    return F.when(text.rlike(USUAL_TIME_PATTERN), text.try_cast(TIME)).otherwise(
-        F.convert_timezone(zone, F.lit("UTC"), local)
-    )
+    local, offset = (f"regexp_extract({text}, r'{ISO_8601_PATTERN}', {group})" for group in (1, 2))
+    any_form = f"convert_timezone('UTC' || {offset}, 'UTC', try_cast({local} AS {TIME}))"
+    return _if_matches(text, USUAL_TIME_PATTERN, f"try_cast({text} AS {TIME})", any_form)
+
+
+def _if_matches(text: str, pattern: str, value: str, otherwise: str | None = None) -> Column:
+    fallback = f"ELSE {otherwise}" if otherwise else ""
+    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} {fallback} END")
 
 
 _CONVERSIONS = {
@@ -57,10 +61,10 @@ _CONVERSIONS = {
     INTEGER: to_rounded_integer,
     BIGINT: to_whole_number,
     TIME: to_utc_time,
-    TEXT: lambda text: text,
+    TEXT: F.expr,
 }
 
 
-def typed(text: Column, field: Field) -> Column:
+def typed(text: str, field: Field) -> Column:
     """``text`` as the declared type of ``field``, under its name."""
     return _CONVERSIONS[field.type](text).alias(field.name)

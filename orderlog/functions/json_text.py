@@ -38,7 +38,9 @@ def with_json_fields(
     return with_json(rows, name, text, _struct_of(fields, field_type))
 
 
-def with_json_columns(rows: DataFrame, prefix: str, text: Column, fields: Sequence[str]) -> DataFrame:
+def with_json_columns(
+    rows: DataFrame, prefix: str, text: Column, fields: Sequence[str]
+) -> DataFrame:
     """Like ``with_json_fields``, but with one text column ``prefix + field`` per field."""
     parsed = _parsed_once(text, _struct_of(fields, "string"))
     return rows.select("*", F.inline(parsed).alias(*(prefix + field for field in fields)))
@@ -70,7 +72,7 @@ def json_kind(variant: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
     spark_type = F.substring_index(F.schema_of_variant(variant), "<", 1)
     kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
-    return F.when(variant.isNull(), "null").otherwise(F.coalesce(kinds[spark_type], F.lit("number")))
+    return F.coalesce(F.when(variant.isNull(), "null"), kinds[spark_type], F.lit("number"))
 
 
 def json_object(*columns: Column | str) -> Column:

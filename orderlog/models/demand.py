@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ WEEKLY_DECAY = 0.85
 # How many orders' worth of evidence the chain's profile and the product of profiles are given.
 PROFILE_PRIOR_ORDERS = 20
 HOUR_PRIOR_ORDERS = 30
-# The trend is fitted to this many recent weeks, and may move the level by this much at most.
-TREND_WEEKS = 12
+# The chain's pattern comes from this many weeks; its trend moves the level by this much at most.
+RECENT_WEEKS = 12
 MAX_GROWTH = 0.25
 
 
@@ -34,7 +35,8 @@ def forecast_demand(orders: DataFrame, start: datetime, scratch: Scratch) -> Dat
     counts = scratch.stage(
         orders.groupBy("location_code", start_of_hour("order_ts").alias("hour"))
         .count()
-        .withColumns({"week": F.floor(hours / HOURS_PER_WEEK), "slot": F.pmod(hours, HOURS_PER_WEEK)})
+        .withColumn("week", F.floor(hours / HOURS_PER_WEEK))
+        .withColumn("slot", F.pmod(hours, HOURS_PER_WEEK))
         .filter("week <= 0")
     ).rows
     past = counts.filter("week < 0")
@@ -46,43 +48,51 @@ def forecast_demand(orders: DataFrame, start: datetime, scratch: Scratch) -> Dat
         .agg(weeks_open.alias("weeks"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
     )
+    weight = F.pow(WEEKLY_DECAY, -1 - F.col("week"))
     by_slot = counts.groupBy("location_code", "slot").agg(
-        F.sum(F.when(F.col("week") < 0, F.col("count") * _weight())).alias("seen"),
+        F.sum(F.when(F.col("week") < 0, F.col("count") * weight)).alias("seen"),
         F.sum(F.when(F.col("week") == 0, F.col("count"))).alias("actual_orders"),
     )
-    slots = grid.join(by_slot, ["location_code", "slot"], "left").fillna(0, ["seen", "actual_orders"])
-
-    chain_total = past.agg(F.sum(F.col("count") * _weight())).scalar()
-    slots = slots.withColumns(
-        {"day": F.expr("slot div 24"), "hour_of_day": F.pmod("slot", 24), "chain_total": chain_total}
+    slots = (
+        grid.join(by_slot, ["location_code", "slot"], "left")
+        .fillna(0, ["seen", "actual_orders"])
+        .withColumns({"day": F.expr("int(slot div 24)"), "hour_of_day": F.pmod("slot", 24)})
     )
-    smooth = F.zeroifnull(_seen("location_code") * _share("day") * _share("hour_of_day"))
+
+    by_day, by_hour, growth = _chain_pattern(past)
+    smooth = _seen() * _share("day", by_day) * _share("hour_of_day", by_hour)
     correction = (F.col("seen") + HOUR_PRIOR_ORDERS) / (F.col("smooth") + HOUR_PRIOR_ORDERS)
     return slots.withColumn("smooth", smooth).select(
         "location_code",
         F.timestamp_add("HOUR", "slot", moment(start)).alias("hour"),
         "actual_orders",
-        (F.col("smooth") * correction / F.col("weeks") * _growth(past)).alias("forecast_orders"),
+        (F.col("smooth") * correction / F.col("weeks") * growth).alias("forecast_orders"),
     )
 
 
-def _weight() -> Column:
-    return F.pow(WEEKLY_DECAY, -1 - F.col("week"))
+def _chain_pattern(past: DataFrame) -> tuple[list[float], list[float], float]:
+    """The chain's recent shares by weekday and by hour, and the growth to expect next week."""
+    counts = np.zeros((RECENT_WEEKS, HOURS_PER_WEEK))
+    recent = past.filter(F.col("week") >= -RECENT_WEEKS).groupBy("week", "slot").sum("count")
+    for week, slot, count in recent.collect():
+        counts[week, slot] = count
+    week_shape = counts.sum(axis=0).reshape(7, 24) + 1 / HOURS_PER_WEEK
+    week_shape /= week_shape.sum()
 
+    growth, weeks = 1.0, np.flatnonzero(counts.any(axis=1))
+    if len(weeks) > 2:
+        totals = counts[weeks].sum(axis=1)
+        trend = np.polyval(np.polyfit(weeks, totals, 1), RECENT_WEEKS)
+        lately = np.average(totals, weights=WEEKLY_DECAY ** (RECENT_WEEKS - weeks))
+        growth = float(np.clip(trend / lately, 1 - MAX_GROWTH, 1 + MAX_GROWTH))
+    return week_shape.sum(axis=1).tolist(), week_shape.sum(axis=0).tolist(), growth
 
-def _seen(*keys: str) -> Column:
-    return F.sum("seen").over(Window.partitionBy(*keys))
 
+def _seen(*periods: str) -> Column:
+    return F.sum("seen").over(Window.partitionBy("location_code", *periods))
 
-def _share(period: str) -> Column:
-    """The share of a location's orders that falls on this weekday or hour of the day."""
-    prior = F.try_divide(_seen(period), "chain_total") * PROFILE_PRIOR_ORDERS
-    return (_seen("location_code", period) + prior) / (_seen("location_code") + PROFILE_PRIOR_ORDERS)
 
-
-def _growth(past: DataFrame) -> Column:
-    """The chain's linear trend at the forecast week, relative to its weighted recent level."""
-    weekly = past.filter(F.col("week") >= -TREND_WEEKS).groupBy("week").agg(F.sum("count").alias("n"))
-    level = F.sum(F.col("n") * _weight()) / F.sum(_weight())
-    growth = F.coalesce(F.regr_intercept("n", "week") / level, F.lit(1.0))
-    return weekly.agg(F.greatest(F.least(growth, F.lit(1 + MAX_GROWTH)), F.lit(1 - MAX_GROWTH))).scalar()
+def _share(period: str, chain_shares: list[float]) -> Column:
+    """The share of a location's orders that falls on this weekday or hour of the day."""
+    prior = F.get(F.lit(chain_shares), period) * PROFILE_PRIOR_ORDERS
+    return (_seen(period) + prior) / (_seen() + PROFILE_PRIOR_ORDERS)

@@ -36,7 +36,8 @@ def rank_payments(
 ) -> DataFrame:
     """Every payment with its ``score``, its strongest signal as ``reason``, and its rank from 1."""
     signals = scratch.stage(_signals(payments, orders, items))
-    norm = F.struct(*(F.percentile_approx(name, _PERCENTILES, 500).alias(name) for name in MIN_SPREAD))
+    sketches = [F.percentile_approx(name, _PERCENTILES, 500).alias(name) for name in MIN_SPREAD]
+    norm = F.struct(*sketches)
     groups = signals.rows.groupBy("group").agg(
         F.when(F.count("*") >= MIN_GROUP_PAYMENTS, norm).alias("norm")
     )

@@ -1,4 +1,4 @@
-"""The tip to expect on an order: its subtotal times a rate learned per service type and location."""
+"""The tip to expect: an order's subtotal times a rate learned per service type and location."""
 
 from __future__ import annotations
 
@@ -30,8 +30,9 @@ def score_tips(orders: DataFrame, learn_before: datetime, scratch: Scratch) -> D
     )
     is_past = F.col("order_ts") < moment(learn_before)
     rate = F.least(ratio("tip", "subtotal"), F.lit(MAX_RATE))
+    outlets = usable.filter(is_past).groupBy("outlet")
     learned = scratch.stage(
-        usable.filter(is_past).groupBy("outlet").agg(F.sum(rate).alias("rates"), F.count("*").alias("n")),
+        outlets.agg(F.sum(rate).alias("rates"), F.count("*").alias("n")),
         chain_rate=ratio(F.sum("rates"), F.sum("n")),
     )
     services = learned.rows.groupBy("outlet.service_type").agg(

@@ -52,13 +52,17 @@ def ingest_entries(folded: DataFrame, accepted: DataFrame, new_payments: DataFra
         "order_id", *ORDER_MONEY, "received_at AS updated_at", "line_no"
     )
     updated = lookup(payments, folded.filter("was_paid").select(*header), "order_id")
+
+    def entries(rows: DataFrame, table: Table, operation: str, time: str, step: int) -> DataFrame:
+        entry = entry_columns(table, operation, F.col(time))
+        return rows.select("line_no", F.lit(step).alias("step"), *entry)
+
     return union_all(
-        rows.select("line_no", F.lit(step).alias("step"), *entry_columns(table, change, F.col(time)))
-        for rows, table, change, time, step in (
-            (created, ORDERS, INSERT, "created_at", 0),
-            (updated, ORDERS, UPDATE, "updated_at", 0),
-            (new_payments, PAYMENTS, INSERT, "processed_at", 1),
-        )
+        [
+            entries(created, ORDERS, INSERT, "created_at", step=0),
+            entries(updated, ORDERS, UPDATE, "updated_at", step=0),
+            entries(new_payments, PAYMENTS, INSERT, "processed_at", step=1),
+        ]
     )
 
 
@@ -86,5 +90,5 @@ def last_changes(audit_log: DataFrame) -> DataFrame:
 def with_order_image(entries: DataFrame, image: str, *fields: str) -> DataFrame:
     """Replace the JSON column ``image`` by the named order columns; unreadable ones are null."""
     parsed = with_json_fields(entries, "_image", F.col(image), fields)
-    columns = [typed(F.col(f"_image.{field.name}"), field) for field in ORDERS.pick(*fields)]
+    columns = [typed(f"_image.{field.name}", field) for field in ORDERS.pick(*fields)]
     return parsed.select("*", *columns).drop("_image", image)

@@ -27,5 +27,5 @@ def _scores(events: DataFrame, field: str) -> DataFrame:
     return parsed.filter("fields.customer_id IS NOT NULL").select(
         "event_type",
         F.lower("fields.customer_id").alias("customer_id"),
-        to_whole_number(F.col("fields")[field], INTEGER).alias("score"),
+        to_whole_number(f"fields.{field}", INTEGER).alias("score"),
     )

@@ -1,6 +1,6 @@
-"""Following links over any number of steps, in a logarithmic number of join rounds.
+"""Following links over any number of steps, in a logarithmic number of passes.
 
-Every round is written to scratch, so plans stay short and a lost executor costs one round at most.
+Every pass is written to scratch, so plans stay short and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from orderlog.operators.keyed import lookup, union_all
 from orderlog.storage.scratch import Scratch
 
+JUMPS_PER_PASS = 4
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For edges ``(a, b)``: each linked ``node`` and its ``component``, named after one member.
 
-    Each round merges every node with a neighbour, which shrinks the graph geometrically; a hub
-    and all its leaves merge at once. The merges are then chained, from the last round back.
+    Each pass merges every node with a neighbour, which shrinks the graph geometrically; a hub
+    and all its leaves merge at once. The merges are then chained, from the last pass back.
     """
     merges = []
     graph = scratch.stage(_simplified(edges))
     while graph.count:
-        merged = scratch.stage(_merge_round(graph.rows, seed=len(merges))).rows
+        merged = scratch.stage(_merge_pass(graph.rows, seed=len(merges))).rows
         merges.append(merged)
         contracted = graph.rows
         for end in ("a", "b"):
@@ -41,7 +43,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_round(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_pass(edges: DataFrame, seed: int) -> DataFrame:
     """Each node picks its neighbour of least hash, and joins that one or that one's pick."""
     both_ways = edges.union(edges.select("b", "a"))
     picks = both_ways.groupBy(F.col("a").alias("node")).agg(
@@ -56,19 +58,22 @@ def _merge_round(edges: DataFrame, seed: int) -> DataFrame:
 def chain_ends(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For acyclic links ``(node, target)``, one per node: each node's last ``target`` and ``hops``.
 
-    Each round, an unfinished node adds the path of the node it has reached, doubling its reach.
+    An unfinished node jumps along the known path of the node it has reached, so every pass
+    multiplies its reach.
     """
     finished = []
     paths = links.selectExpr("node", "target", "1L AS hops", "false AS done")
     while True:
         ahead = union_all([paths, *finished]).selectExpr("node AS target", "struct(*) AS ahead")
         finished.append(paths.filter("done"))
-        extended = lookup(paths.filter("NOT done"), ahead, "target", "left").selectExpr(
-            "node",
-            "coalesce(ahead.target, target) AS target",
-            "hops + coalesce(ahead.hops, 0) AS hops",
-            "coalesce(ahead.done, true) AS done",
-        )
+        extended = paths.filter("NOT done")
+        for _ in range(JUMPS_PER_PASS):
+            extended = lookup(extended, ahead, "target", "left").selectExpr(
+                "node",
+                "coalesce(ahead.target, target) AS target",
+                "hops + coalesce(ahead.hops, 0) AS hops",
+                "coalesce(ahead.done, true) AS done",
+            )
         staged = scratch.stage(extended, unfinished=F.expr("count_if(NOT done)"))
         paths = staged.rows
         if not staged.observed["unfinished"]:

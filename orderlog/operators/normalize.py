@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlog.operators.keyed import first_by_key, narrow_to_batch
 from orderlog.operators.validation import NO_ORDER
-from orderlog.schema import (
-    ORDER_CREATED,
-    ORDER_MONEY,
-    ORDERS,
-    PAYMENT_CAPTURED,
-    REJECTED_EVENTS,
-    Route,
-)
+from orderlog.schema import ORDER_CREATED, ORDER_MONEY, PAYMENT_CAPTURED, REJECTED_EVENTS, Route
 
 ORDER_HEADER = ("visit_id", "service_type", "order_ts", "location_code")
 # Conditions on the rows of ``fold_orders``.

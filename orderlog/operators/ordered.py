@@ -101,7 +101,8 @@ def _cuts(points: DataFrame, group_hash: Column, row_count: int) -> tuple[list[s
     evenly_spaced = F.filter(
         F.sort_array(F.collect_list(sampled)), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
     )
-    cuts = sample.agg(F.inline(evenly_spaced)).select(F.to_json("point", LOSSLESS), "group").collect()
+    chosen = sample.agg(F.inline(evenly_spaced))
+    cuts = chosen.select(F.to_json("point", LOSSLESS), "group").collect()
     return [point for point, _ in cuts], {group for _, group in cuts}
 
 

@@ -2,47 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.operators.keyed import first_by_key, narrow_to_batch
+from orderlog.operators.keyed import broadcast_if_few, narrow_to_batch
 from orderlog.schema import EVENT_COLUMNS
+from orderlog.storage.scratch import Scratch
+
+LOADED, KNOWN_OFFSET, KNOWN_ID = "loaded", "known_offset", "known_id"
 
 
-def admission(
+def with_outcome(
     events: DataFrame,
-    arrival: Sequence[str],
+    arrival: Column,
     batch_size: int,
     raw_log: DataFrame,
-    closed_offsets: DataFrame | None = None,
+    scratch: Scratch,
+    closed: DataFrame | None = None,
 ) -> DataFrame:
-    """The first arrival of every new offset, and whether it is ``admitted``.
+    """Add each well-formed event's ``outcome``; ``arrival`` is their unique order.
 
-    It is not if its event id is stored or belongs to an earlier one of these events. Events whose
-    offset is stored, in ``closed_offsets`` or taken by an earlier arrival give no row. Only keys
-    are shuffled, never payloads; the ``arrival`` columns identify the events.
+    It is 'known_offset' if the offset is stored, among the ``closed`` ones, or came earlier. Of
+    the other events it is 'known_id' if the id is stored or came earlier, and else 'loaded'.
     """
-    keys = events.select(*arrival, "event_offset", "event_id")
     offsets = raw_log.select("event_offset")
-    if closed_offsets is not None:
-        offsets = offsets.unionByName(closed_offsets.select("event_offset"))
-    offsets = narrow_to_batch(offsets, keys, "event_offset", batch_size)
-    ids = narrow_to_batch(raw_log.select("event_id"), keys, "event_id", batch_size)
+    if closed is not None:
+        offsets = offsets.union(closed.select("event_offset"))
+
+    judged = events.withColumn("outcome", F.lit(LOADED))
+    for key, stored, outcome in (
+        ("event_offset", offsets, KNOWN_OFFSET),
+        ("event_id", raw_log.select("event_id"), KNOWN_ID),
+    ):
+        still_in = F.col("outcome") == LOADED
+        stored = narrow_to_batch(stored, events, key, batch_size)
+        contested = scratch.stage(_contested_keys(judged.filter(still_in), stored, key, arrival))
+        lost = still_in & F.col("contested") & ~arrival.eqNullSafe(F.col("winner"))
+        judged = judged.join(broadcast_if_few(contested.rows, contested.count), key, "left").select(
+            *events.columns, F.when(lost, outcome).otherwise(F.col("outcome")).alias("outcome")
+        )
+    return judged
 
-    kept = first_by_key(keys, "event_offset", arrival).join(offsets, "event_offset", "left_anti")
-    admitted = first_by_key(kept, "event_id", arrival).join(ids, "event_id", "left_anti")
-    flags = admitted.select(*arrival, F.lit(True).alias("admitted"))
-    return kept.join(flags, list(arrival), "left").fillna({"admitted": False})
 
+def _contested_keys(events: DataFrame, stored: DataFrame, key: str, arrival: Column) -> DataFrame:
+    """The events' keys that occur more than once, with the ``winner``'s arrival; null if stored.
 
-def admitted_events(events: DataFrame, verdicts: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    return events.join(verdicts.filter("admitted").select(*arrival), list(arrival), "left_semi")
+    These are normally few. The events then pass through without their payloads being shuffled,
+    and reach the log in their original order, which keeps its files prunable by offset and time.
+    """
+    claims = events.select(key, arrival.alias("arrival")).unionByName(stored, True)
+    return (
+        claims.groupBy(key)
+        .agg(
+            F.min("arrival").alias("first"),
+            F.count("arrival").alias("new"),
+            F.count("*").alias("n"),
+        )
+        .filter("new > 0 AND n > 1")
+        .selectExpr(key, "true AS contested", "CASE WHEN new = n THEN first END AS winner")
+    )
 
 
-def as_raw_rows(events: DataFrame, ingested_at: Column) -> DataFrame:
-    return events.select(
+def as_raw_rows(judged: DataFrame, ingested_at: Column) -> DataFrame:
+    """The log rows of the events whose outcome is 'loaded'."""
+    return judged.filter(F.col("outcome") == LOADED).select(
         *EVENT_COLUMNS, ingested_at.alias("ingested_at"), F.current_user().alias("ingested_by")
     )
 

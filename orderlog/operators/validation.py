@@ -30,7 +30,7 @@ def validate(events: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     cases = [f"WHEN NOT well_formed THEN '{BAD_ENVELOPE}'"]
     cases += [f"WHEN event_type = '{route.event_type}' THEN {_reason(route)}" for route in routes]
     return (
-        parsed.select("*", *(typed(F.col(f"given_{name}"), field) for name, field in fields.items()))
+        parsed.select("*", *(typed(f"given_{name}", field) for name, field in fields.items()))
         .withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
         .select(*events.columns, *fields, "reason")
     )

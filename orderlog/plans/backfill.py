@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.times import moment, utc_now
-from orderlog.operators.raw_log import admission, admitted_events, as_raw_rows
+from orderlog.operators.raw_log import LOADED, as_raw_rows, with_outcome
 from orderlog.schema import EVENT_COLUMNS, EVENT_STAGING, EVENTS_RAW, FEED_PAGES, Table
 from orderlog.sources.feed import WELL_FORMED
 from orderlog.sources.pages import read_pages
@@ -34,14 +34,14 @@ def backfill_from_pages(store: Store, pages: DataFrame, scratch: Scratch) -> Dat
         unreadable=F.expr("count_if(NOT readable)"),
     )
     events = entries.rows.filter("well_formed")
-    verdicts = scratch.stage(admission(events, arrival, entries.count, base.read(EVENTS_RAW))).rows
-    added = admitted_events(events, verdicts, arrival)
+    judged = with_outcome(events, F.struct(*arrival), entries.count, base.read(EVENTS_RAW), scratch)
 
-    changes = [append(EVENTS_RAW, as_raw_rows(added, F.col("fetched_at")))]
+    changes = [append(EVENTS_RAW, as_raw_rows(judged, F.col("fetched_at")))]
     if unreadable := entries.observed["unreadable"]:
         log.warning("skipped %d unreadable pages; see %s", unreadable, UNREADABLE_PAGES.name)
         changes.append(upsert(UNREADABLE_PAGES, entries.rows.filter("NOT readable")))
     store.commit(base, changes)
+    added = judged.filter(F.col("outcome") == LOADED)
     return added.select(*EVENT_COLUMNS, *arrival, F.col("fetched_at").alias("ingested_at"))
 
 
@@ -50,21 +50,14 @@ def drain_staging(store: Store, scratch: Scratch, now: datetime | None = None) -
 
     Returns each pending row's outcome: 'incomplete', 'known_offset', 'known_id' or 'loaded'.
     """
-    base, arrival = store.snapshot(), ["staging_id"]
+    base = store.snapshot()
     pending = base.read(EVENT_STAGING).filter("processed IS NULL OR processed = false")
-    pending_count = pending.count()
+    count = pending.count()
     complete = pending.filter(WELL_FORMED).fillna({"payload": "{}"})
-    verdicts = scratch.stage(admission(complete, arrival, pending_count, base.read(EVENTS_RAW))).rows
-    if pending_count:
-        loaded = as_raw_rows(admitted_events(complete, verdicts, arrival), moment(now or utc_now()))
+    judged = with_outcome(complete, F.col("staging_id"), count, base.read(EVENTS_RAW), scratch)
+    if count:
+        loaded = as_raw_rows(judged, moment(now or utc_now()))
         processed = pending.withColumn("processed", F.lit(True))
         store.commit(base, [append(EVENTS_RAW, loaded), upsert(EVENT_STAGING, processed)])
-    outcome = (
-        F.when(~F.expr(WELL_FORMED), "incomplete")
-        .when(F.col("admitted").isNull(), "known_offset")
-        .when(F.col("admitted"), "loaded")
-        .otherwise("known_id")
-    )
-    return pending.join(verdicts.select(*arrival, "admitted"), arrival, "left").select(
-        "staging_id", "event_offset", outcome.alias("outcome")
-    )
+    incomplete = pending.filter(f"NOT ({WELL_FORMED})").withColumn("outcome", F.lit("incomplete"))
+    return judged.union(incomplete).select("staging_id", "event_offset", "outcome")

@@ -61,7 +61,8 @@ def export_pages(raw_log: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_
         previous=["event_offset"],
     ).withColumn("page_no", F.expr(f"(place - 1) div {page_size} + 1"))
 
-    listed = F.array_join(F.sort_array(F.collect_list(F.struct("event_offset", "json")))["json"], ",")
+    in_sequence = F.sort_array(F.collect_list(F.struct("event_offset", "json")))
+    listed = F.array_join(in_sequence["json"], ",")
     body = F.concat(
         F.lit('{"events":['), listed, F.lit('],"next_since":'), F.max("event_offset"), F.lit("}")
     )
@@ -87,10 +88,11 @@ def _as_json(raw_log: DataFrame) -> DataFrame:
     checked = with_json_fields(raw_log, "object", payload, [])
     checked = with_json(checked, "other", F.when(~is_object, payload), "variant")
 
-    envelope = [F.col("event_offset").alias("offset"), "event_id", "event_type", "ts", "partition_key"]
+    envelope = [F.expr("event_offset AS offset"), "event_id", "event_type", "ts", "partition_key"]
     one_line = F.replace(F.replace(payload, F.lit("\n")), F.lit("\r"))
     spliced = F.concat(
         F.lit('{"payload":'), one_line, F.lit(","), F.substr(json_object(*envelope), F.lit(2))
     )
-    rewritten = json_object(*envelope, F.coalesce("other", payload.cast("variant")).alias("payload"))
-    return checked.select("event_offset", F.when(is_object, spliced).otherwise(rewritten).alias("json"))
+    other = F.coalesce("other", payload.cast("variant")).alias("payload")
+    text = F.when(is_object, spliced).otherwise(json_object(*envelope, other))
+    return checked.select("event_offset", text.alias("json"))

@@ -7,12 +7,12 @@ below that number are skipped from then on, which makes a rerun harmless.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.operators import audit, normalize, raw_log
@@ -34,7 +34,7 @@ from orderlog.schema import (
     Table,
 )
 from orderlog.session import run_together
-from orderlog.sources.feed import parse_events
+from orderlog.sources.feed import parse_events, read_feed
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Change, Snapshot, Store, append, upsert
 
@@ -98,27 +98,38 @@ class Update:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
+def ingest_feed(spark: SparkSession, feed_path: str, store_root: str) -> int:
+    """Apply the feed captured at ``feed_path`` to all tables of the store at ``store_root``."""
+    return ingest(Store(spark, store_root), read_feed(spark, feed_path))
+
+
 def ingest(
     store: Store,
     lines: DataFrame,
     tables: Collection[Table] = INGEST_TABLES,
     processors: Processors | None = None,
+    marks: Mapping[str, Any] | None = None,
 ) -> int:
     """Apply the lines that the store has not seen, and return how many events they held.
 
     Successive calls must bring rising line numbers; within a call, row order does not matter.
     ``tables`` narrows the job. Give one store the same tables every time, since all but the raw
-    log share a read position.
+    log share a read position. The caller's own ``marks`` are committed with the batch.
     """
     base = store.snapshot()
     targets = Targets(tables, processors or Processors())
     with Scratch(store.spark) as scratch:
         batch = stage_batch(scratch, parse_events(unread_lines(base, lines, targets)), targets)
         if batch.size:
-            commit_batch(store, base, batch, targets, scratch)
+            commit_batch(store, base, batch, targets, scratch, Update(marks=dict(marks or {})))
         return batch.size
 
 
+def last_line(snapshot: Snapshot) -> int:
+    """The greatest line number that was applied to any table, or 0."""
+    return max(snapshot.marks.get(mark) or 0 for mark in (RAW_LOG_POSITION, ORDERS_POSITION))
+
+
 def unread_lines(base: Snapshot, lines: DataFrame, targets: Targets) -> DataFrame:
     positions = [base.marks.get(mark) for mark in _steps(targets)]
     return lines if None in positions else lines.filter(F.col("line_no") > min(positions))
@@ -139,27 +150,22 @@ def stage_batch(scratch: Scratch, events: DataFrame, targets: Targets) -> Batch:
 
 
 def commit_batch(
-    store: Store,
-    base: Snapshot,
-    batch: Batch,
-    targets: Targets,
-    scratch: Scratch,
-    also: Collection[Change] = (),
+    store: Store, base: Snapshot, batch: Batch, targets: Targets, scratch: Scratch, also: Update
 ) -> None:
-    """Commit all effects of a staged batch, and the changes in ``also``, as one."""
+    """Commit all effects of a staged batch, and whatever is in ``also``, as one."""
     steps = {
         mark: partial(step, base, batch.after(base.marks.get(mark)), targets, scratch)
         for mark, step in _steps(targets).items()
         if base.marks.get(mark) is None or base.marks[mark] < batch.last_line
     }
-    total = Update(list(also), dict.fromkeys(steps, batch.last_line))
+    total = Update(list(also.changes), also.marks | dict.fromkeys(steps, batch.last_line))
     for update in run_together(store.spark, list(steps.values())):
         total.changes += update.changes
         total.marks |= update.marks
     store.commit(base, total.changes, total.marks)
 
 
-def _steps(targets: Targets) -> dict:
+def _steps(targets: Targets) -> dict[str, Callable[..., Update]]:
     """The independent halves of ingest that ``targets`` calls for, by their position mark."""
     steps = {}
     if EVENTS_RAW in targets.tables:
@@ -172,18 +178,16 @@ def _steps(targets: Targets) -> dict:
 
 
 def _raw_log_update(base: Snapshot, batch: Batch, _: Targets, scratch: Scratch) -> Update:
-    """Refusals are kept so that their offsets stay unfilled, wherever batches happen to end."""
+    """Events refused for a repeated id are listed in a table.
+
+    Besides reporting them, it keeps their offsets unfilled wherever batches happen to end.
+    """
     events = batch.events.filter("well_formed")
-    stored, refused = base.read(EVENTS_RAW), base.read(RAW_LOG_REFUSALS)
-    verdicts = scratch.stage(
-        raw_log.admission(events, ["line_no"], batch.size, stored, refused),
-        refused=F.expr("count_if(NOT admitted)"),
-    )
-    added = raw_log.admitted_events(events, verdicts.rows, ["line_no"])
-    update = Update([append(EVENTS_RAW, raw_log.as_raw_rows(added, F.col("received_at")))])
-    if verdicts.observed["refused"]:
-        update.changes.append(append(RAW_LOG_REFUSALS, verdicts.rows.filter("NOT admitted")))
-    return update
+    stored, closed = base.read(EVENTS_RAW), base.read(RAW_LOG_REFUSALS)
+    judged = raw_log.with_outcome(events, F.col("line_no"), batch.size, stored, scratch, closed)
+    added = raw_log.as_raw_rows(judged, F.col("received_at"))
+    refused = judged.filter(F.col("outcome") == raw_log.KNOWN_ID)
+    return Update([append(EVENTS_RAW, added), append(RAW_LOG_REFUSALS, refused)])
 
 
 def dispatch_update(base: Snapshot, batch: Batch, targets: Targets, scratch: Scratch) -> Update:

@@ -7,16 +7,18 @@ this mode suit clean feeds only.
 
 from __future__ import annotations
 
+import itertools
 import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlog.operators.graph import chain_ends
 from orderlog.operators.keyed import lookup, union_all
 from orderlog.operators.ordered import in_order
 from orderlog.operators.validation import NO_ORDER
-from orderlog.plans.ingest import Targets, commit_batch, stage_batch, unread_lines
+from orderlog.plans.ingest import Targets, Update, commit_batch, stage_batch, unread_lines
 from orderlog.plans.retry import RETRIES
 from orderlog.schema import BIGINT, EVENTS_RAW, ORDER_CREATED, ORDERS, STORED_TABLES, TEXT, Table
 from orderlog.sources.feed import BATCH_SIZE, parse_events
@@ -24,6 +26,7 @@ from orderlog.storage.scratch import Scratch, Staged
 from orderlog.storage.store import Snapshot, Store, append
 
 REPEATED_EVENT_ID = "repeated_event_id"
+PASSES_PER_SHORTCUT = 8
 
 STRICT_BATCHES = Table.of(
     "strict_batches",
@@ -72,10 +75,11 @@ def ingest_strict(
             report = report.filter(F.col("attempt_no") <= retries + 1)
         reached = scratch.stage(report, last_line=F.max("last_line_no"))
 
-        committed = events.join(reached.rows.filter("status = 'committed'"), "batch_no", "left_semi")
+        committed = events.join(reached.rows.filter("reason IS NULL"), "batch_no", "left_semi")
         kept = scratch.stage(feed.events.join(committed, "line_no", "left_semi"))
         batch = replace(feed, events=kept.rows, size=kept.count, **reached.observed)
-        commit_batch(store, base, batch, targets, scratch, [append(STRICT_BATCHES, reached.rows)])
+        record = Update([append(STRICT_BATCHES, reached.rows)])
+        commit_batch(store, base, batch, targets, scratch, record)
 
     if retries is not None and failed.count > retries:
         raise RetriesExhausted(f"{retries + 1} batches were rolled back by line {batch.last_line}")
@@ -88,8 +92,8 @@ def _failed_batches(
 ) -> Staged:
     """The first ``violation`` of every batch that fails.
 
-    Each round adds the batches whose orders were lost with those found before. The n-th failure
-    depends on earlier ones only, so a limit on retries is also a limit on rounds.
+    Each pass adds the batches whose orders were lost with those found before. The n-th failure
+    depends on earlier ones only, so a limit on retries is also a limit on passes.
     """
     valid = events.filter("reason IS NULL")
     own = scratch.stage(
@@ -105,24 +109,41 @@ def _failed_batches(
     )
     unstored = scratch.stage(lookup(mentions, base.read(ORDERS), "order_id", "left_anti")).rows
 
-    failed, rounds = own, 0
-    while True:
-        created = (
-            unstored.join(failed.rows, "batch_no", "left_anti")
-            .groupBy("order_id")
-            .agg(F.min("created_line").alias("exists_from"))
-        )
+    failed = own
+    for passes in itertools.count(1):
+        alive = unstored.join(failed.rows, "batch_no", "left_anti")
+        if passes % PASSES_PER_SHORTCUT == 0:
+            alive = alive.join(_chained_to(failed.rows, unstored, scratch), "batch_no", "left_anti")
+        created = alive.groupBy("order_id").agg(F.min("created_line").alias("exists_from"))
         early = lookup(unstored, created, "order_id", "left").filter(
             "coalesce(line_no < least(exists_from, created_line), true)"
         )
-        known, rounds = failed.count, rounds + 1
+        known = failed.count
         failed = scratch.stage(
             _first_violations(own.rows, early.withColumn("reason", F.lit(NO_ORDER)))
         )
-        if failed.count == known or (retries is not None and rounds > retries):
+        if failed.count == known or (retries is not None and passes > retries):
             return failed
 
 
+def _chained_to(failed: DataFrame, mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Batches at the end of a chain from a failed one, each needing an order only the last made.
+
+    One lost order can doom any number of batches in a row; this finds them without a pass each.
+    """
+    creators = mentions.filter("created_line IS NOT NULL").groupBy("order_id")
+    sole = creators.agg(F.when(F.count("*") == 1, F.max("batch_no")).alias("creator"))
+    links = (
+        lookup(mentions.join(failed, "batch_no", "left_anti"), sole, "order_id")
+        .filter("creator < batch_no")
+        .groupBy(F.col("batch_no").alias("node"))
+        .agg(F.max("creator").alias("target"))
+    )
+    ends = chain_ends(scratch.stage(links).rows, scratch)
+    doomed = lookup(ends, failed.selectExpr("batch_no AS target"), "target", "left_semi")
+    return doomed.selectExpr("node AS batch_no")
+
+
 def _repeated_ids(events: DataFrame, raw_log: DataFrame) -> DataFrame:
     """Events under a new offset whose id is stored, or first came under another offset."""
     new = events.join(raw_log, "event_offset", "left_anti")
@@ -153,5 +174,7 @@ def _batch_report(events: DataFrame, failed: DataFrame, batch_count: int) -> Dat
         .join(failed.withColumnRenamed("line_no", "violation_line_no"), "batch_no", "left")
         .withColumn("status", F.expr("if(reason IS NULL, 'committed', 'rolled_back')"))
     )
-    ranked = in_order(batches, ["batch_no"], group_by=["status"], number="nth", row_count=batch_count)
+    ranked = in_order(
+        batches, ["batch_no"], group_by=["status"], number="nth", row_count=batch_count
+    )
     return ranked.withColumn("attempt_no", F.expr("if(reason IS NULL, batch_no - nth + 1, nth)"))

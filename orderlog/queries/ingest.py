@@ -5,15 +5,14 @@ from __future__ import annotations
 from dataclasses import asdict
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.operators import customer_scores
-from orderlog.operators.keyed import union_all
 from orderlog.operators.processors import Processors
 from orderlog.plans import backfill, landing, recovery, scheduled, strict
-from orderlog.plans.ingest import INGEST_TABLES, ingest
-from orderlog.queries.results import one_row
+from orderlog.plans.ingest import INGEST_TABLES, ingest, ingest_feed
+from orderlog.queries.results import one_row, tally
 from orderlog.reports.quarantine import triage
 from orderlog.schema import (
     AUDIT_LOG,
@@ -24,7 +23,6 @@ from orderlog.schema import (
     FEEDBACK,
     FEEDBACK_SUBMITTED,
     MONEY,
-    MONEY_SUM,
     ORDER_ITEMS,
     ORDER_TABLES,
     ORDERS,
@@ -37,16 +35,9 @@ from orderlog.sources.feed import parse_events
 from orderlog.sources.tables import read_for_parsing, table_path, working_copy
 from orderlog.storage.scratch import Scratch
 
-_MONEY_COLUMNS = {ORDERS: "total", ORDER_ITEMS: "extended_price", PAYMENTS: "amount"}
-
-
-def money_in(table: Table) -> Column:
-    """The sum that a table's money is checked by; null for tables without money."""
-    return F.expr(f"CAST(sum({_MONEY_COLUMNS.get(table, 'NULL')}) AS {MONEY_SUM})")
-
 
 def _after_ingest(spark: SparkSession, data_dir: str, table: Table, *given: Table) -> DataFrame:
-    """Ingest the feed into ``table`` alone, starting from the ``given`` tables, and read it back."""
+    """Starting from the ``given`` tables, ingest the feed into ``table`` alone and read it."""
     store = working_copy(spark, data_dir, *given)
     ingest(store, read_for_parsing(spark, data_dir, FEED_LINES), [table])
     return store.read(table)
@@ -61,23 +52,18 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole feed to all tables; one row per table with its growth and its money."""
     store = working_copy(spark, data_dir, *STORED_TABLES)
     before = store.snapshot()
-    ingest(store, read_for_parsing(spark, data_dir, FEED_LINES))
+    ingest_feed(spark, table_path(data_dir, FEED_LINES), store.root)
     after = store.snapshot()
-
-    def described(table: Table) -> DataFrame:
-        return after.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            before.read(table).agg(F.count("*")).scalar().alias("rows_before"),
-            F.count("*").alias("rows_after"),
-            money_in(table).alias("money_after"),
-        )
-
-    return union_all(map(described, INGEST_TABLES)).selectExpr(
+    counted = {
+        table: {"rows_before": before.read(table), "rows_after": after.read(table)}
+        for table in INGEST_TABLES
+    }
+    return tally(spark, counted).selectExpr(
         "table_name",
         "rows_before",
         "rows_after - rows_before AS rows_added",
         "rows_after",
-        "money_after",
+        "money AS money_after",
     )
 
 

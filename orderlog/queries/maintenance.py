@@ -19,8 +19,7 @@ from orderlog.plans.refresh import (
     Summary,
     refresh,
 )
-from orderlog.queries.ingest import money_in
-from orderlog.queries.results import figure
+from orderlog.queries.results import figure, tally
 from orderlog.reports.monitoring import last_ingestion
 from orderlog.schema import (
     AUDIT_LOG,
@@ -33,7 +32,6 @@ from orderlog.schema import (
     ORDERS,
     REJECTED_EVENTS,
     ROUTES,
-    Route,
 )
 from orderlog.sources.tables import read_for_parsing, read_table, working_copy
 from orderlog.storage.scratch import Scratch
@@ -92,18 +90,15 @@ def raw_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_log, store = read_table(spark, data_dir, EVENTS_RAW), working_copy(spark, data_dir)
     recovery.replay_raw_log(read_for_parsing(spark, data_dir, EVENTS_RAW), store)
     refused = store.read(REJECTED_EVENTS)
-
-    def described(route: Route) -> DataFrame:
-        of_type = F.count_if(F.col("event_type") == route.event_type)
-        return store.read(route.table).agg(
-            F.lit(route.table.name).alias("table_name"),
-            raw_log.agg(of_type).scalar().alias("events_read"),
-            refused.agg(of_type).scalar().alias("events_refused"),
-            F.count("*").alias("row_count"),
-            money_in(route.table).alias("money"),
-        )
-
-    return union_all(map(described, ROUTES))
+    counted = {
+        route.table: {
+            "events_read": raw_log.filter(F.col("event_type") == route.event_type),
+            "events_refused": refused.filter(F.col("event_type") == route.event_type),
+            "row_count": store.read(route.table),
+        }
+        for route in ROUTES
+    }
+    return tally(spark, counted)
 
 
 def order_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def low_rating_model(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 10, 27)
 ) -> DataFrame:
     """Each recent survey answer with the risk of a low rating that its order was given."""
-    features = low_rating.order_features(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS))
-    feedback = read_table(spark, data_dir, FEEDBACK)
+    *described_by, feedback = read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS, FEEDBACK)
+    features = low_rating.order_features(*described_by)
     return low_rating.score_low_ratings(feedback, features, learn_before, Scratch(spark))
 
 
@@ -43,4 +43,5 @@ def location_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payments, ranked for review from the most unusual down, each with its main reason."""
-    return rank_payments(*read_tables(spark, data_dir, PAYMENTS, ORDERS, ORDER_ITEMS), Scratch(spark))
+    tables = read_tables(spark, data_dir, PAYMENTS, ORDERS, ORDER_ITEMS)
+    return rank_payments(*tables, Scratch(spark))

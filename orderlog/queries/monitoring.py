@@ -64,7 +64,7 @@ def resume_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounded_run_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured backlog as successive runs of at most 5,000 events or 300 seconds."""
-    events = parse_events(read_for_parsing(spark, data_dir, FEED_LINES))
+    events = parse_events(read_for_parsing(spark, data_dir, FEED_LINES), payload=False)
     return split_into_runs(events, RUN_EVENTS, RUN_TIME, Scratch(spark))
 
 

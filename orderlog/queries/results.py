@@ -1,16 +1,19 @@
-"""Turning the figures that a job reports into a one-row DataFrame."""
+"""Turning the figures that a job reports into a small DataFrame."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.functions.times import moment
-from orderlog.schema import BIGINT, TIME
+from orderlog.schema import BIGINT, MONEY_SUM, ORDER_ITEMS, ORDERS, PAYMENTS, TIME, Table
+
+_MONEY_COLUMNS = {ORDERS: "total", ORDER_ITEMS: "extended_price", PAYMENTS: "amount"}
 
 
 def figure(value: int | str | datetime | None) -> Column:
@@ -25,3 +28,21 @@ def figure(value: int | str | datetime | None) -> Column:
 def one_row(spark: SparkSession, figures: Mapping[str, Any]) -> DataFrame:
     columns = [figure(value).alias(name) for name, value in figures.items()]
     return spark.range(1, numPartitions=1).select(*columns)
+
+
+def tally(spark: SparkSession, counted: Mapping[Table, Mapping[str, DataFrame]]) -> DataFrame:
+    """Per table, the row count of each named DataFrame, and the ``money`` in the last of them.
+
+    All are counted in one aggregation. A table keeps its row even if there is nothing to count.
+    """
+    names = F.explode(F.lit([table.name for table in counted])).alias("table_name")
+    marks = [spark.range(1).select(names).selectExpr("*", "'' AS figure", "NULL AS money")]
+    for table, frames in counted.items():
+        money = {list(frames)[-1]: _MONEY_COLUMNS.get(table, "NULL")}
+        marks += [
+            rows.selectExpr(f"'{table.name}'", f"'{name}'", money.get(name, "NULL"))
+            for name, rows in frames.items()
+        ]
+    counts = [F.expr(f"count_if(figure = '{name}') AS {name}") for name in frames]
+    total = F.sum("money").cast(MONEY_SUM).alias("money")
+    return reduce(DataFrame.union, marks).groupBy("table_name").agg(*counts, total)

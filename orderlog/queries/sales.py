@@ -38,7 +38,8 @@ def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_metrics_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item metrics for the ids in the deletion requests: a preview of what would go."""
-    return orders.requested_order_metrics(*read_tables(spark, data_dir, ORDER_DELETIONS, ORDER_ITEMS))
+    requests, items = read_tables(spark, data_dir, ORDER_DELETIONS, ORDER_ITEMS)
+    return orders.requested_order_metrics(requests, items)
 
 
 def daily_sales_local_time(
@@ -94,7 +95,8 @@ def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's group of orders by the same guests, and what the group spent."""
-    return guests.guest_order_groups(*read_tables(spark, data_dir, ORDERS, FEEDBACK), Scratch(spark))
+    tables = read_tables(spark, data_dir, ORDERS, FEEDBACK)
+    return guests.guest_order_groups(*tables, Scratch(spark))
 
 
 def approx_distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from orderlog.schema import (
 )
 from orderlog.sources.feed import RUN_EVENTS, RUN_TIME, parse_events
 from orderlog.sources.inbox import Replay
-from orderlog.sources.tables import read_table, read_tables, working_copy
+from orderlog.sources.tables import read_for_parsing, read_table, read_tables, working_copy
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Store
 from orderlog.streaming import feed, orders, raw_log
@@ -81,7 +81,8 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, store = read_table(spark, data_dir, FEED_LINES), working_copy(spark, data_dir)
     arriving = _replayed(lines, "received_at", "line_no")
     feed.deduplicate_stream(arriving, store, _checkpoint(store)).run()
-    received = parse_events(lines).filter("well_formed").selectExpr("event_id", "false AS passed")
+    events = parse_events(read_for_parsing(spark, data_dir, FEED_LINES), payload=False)
+    received = events.filter("well_formed").selectExpr("event_id", "false AS passed")
     passed = store.read(feed.DEDUPLICATED_EVENTS).selectExpr("event_id", "true AS passed")
     return (
         received.union(passed)
@@ -100,8 +101,8 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live count of events per minute of ingestion."""
-    store = working_copy(spark, data_dir)
-    events = read_table(spark, data_dir, EVENTS_RAW).select("event_offset", "event_type", "ingested_at")
+    store, log = working_copy(spark, data_dir), read_table(spark, data_dir, EVENTS_RAW)
+    events = log.select("event_offset", "event_type", "ingested_at")
     raw_log.ingest_rate_stream(_replayed(events), store, _checkpoint(store)).run()
     return raw_log.live_ingest_rate(store)
 
@@ -110,7 +111,8 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of more than five minutes in which nothing was ingested."""
     store = working_copy(spark, data_dir)
     events = read_table(spark, data_dir, EVENTS_RAW).select("ingested_at", "event_offset")
-    raw_log.silence_alert_stream(_replayed(events, *events.columns), store, _checkpoint(store)).run()
+    arriving = _replayed(events, "ingested_at", "event_offset")
+    raw_log.silence_alert_stream(arriving, store, _checkpoint(store)).run()
     return store.read(raw_log.SILENCE_ALERTS)
 
 
@@ -137,9 +139,10 @@ def stream_unpaid_orders(
     """The orders that no payment followed within the grace period."""
     store = working_copy(spark, data_dir)
     placed, paid = read_tables(spark, data_dir, ORDERS, PAYMENTS)
-    placed = _replayed(placed.select("order_id", "location_code", "order_ts"), "order_ts", "order_id")
-    paid = _replayed(paid.select("payment_id", "order_id", "processed_at"), "processed_at", "payment_id")
-    orders.unpaid_orders_stream(placed, paid, store, _checkpoint(store), grace).run()
+    placed = placed.select("order_id", "location_code", "order_ts")
+    paid = paid.select("payment_id", "order_id", "processed_at")
+    both = _replayed(placed, "order_ts", "order_id"), _replayed(paid, "processed_at", "payment_id")
+    orders.unpaid_orders_stream(*both, store, _checkpoint(store), grace).run()
     orders.close_unpaid_orders(store)
     return store.read(orders.UNPAID_ORDERS)
 

@@ -120,7 +120,8 @@ def frequent_item_sets(
         )
     # Half a basket less keeps floating-point rounding from raising the threshold.
     support = min(1.0, (needed - 0.5) / max(baskets.count, 1))
-    tasks = max(slice_count(whole, baskets.count), whole.sparkSession.sparkContext.defaultParallelism)
+    cores = whole.sparkSession.sparkContext.defaultParallelism
+    tasks = max(slice_count(whole, baskets.count), cores)
     model = FPGrowth(itemsCol="dishes", minSupport=support, numPartitions=tasks).fit(whole)
     return model.freqItemsets.filter((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), " | ").alias("item_set"),

@@ -11,14 +11,7 @@ from orderlog.operators.graph import chain_ends
 from orderlog.operators.keyed import lookup
 from orderlog.operators.ordered import in_order
 from orderlog.reports.monitoring import latest_offset
-from orderlog.sources.feed import (
-    BATCH_SIZE,
-    DATA_PREFIX,
-    ID_PREFIX,
-    after_prefix,
-    parse_events,
-    with_envelope,
-)
+from orderlog.sources.feed import BATCH_SIZE, ID_PREFIX, after_prefix, parse_events
 from orderlog.sources.pages import page_cursors
 from orderlog.storage.scratch import Scratch
 
@@ -28,16 +21,15 @@ ANNOUNCED_OFFSET_PATTERN = r"^[0-9]{1,18}\z"
 def run_summary(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Events, seconds, events per second and batches of each reader run."""
     seconds = seconds_between(F.min("received_at"), F.max("received_at")).cast("double")
-    events = F.count_if("is_event")
-    return (
-        with_envelope(lines, after_prefix(DATA_PREFIX))
-        .groupBy("run_id")
-        .agg(
-            events.alias("events_processed"),
-            seconds.alias("execution_time_seconds"),
-            F.coalesce(ratio(events, seconds), F.lit(0.0)).alias("events_per_second"),
-            F.ceil(events / batch_size).alias("batches_processed"),
-        )
+    spans = lines.groupBy("run_id").agg(seconds.alias("execution_time_seconds"))
+    counts = parse_events(lines, payload=False).groupBy("run_id").count()
+    events = F.zeroifnull("count")
+    return spans.join(counts, "run_id", "left").select(
+        "run_id",
+        events.alias("events_processed"),
+        "execution_time_seconds",
+        F.zeroifnull(ratio(events, "execution_time_seconds")).alias("events_per_second"),
+        F.ceil(events / batch_size).alias("batches_processed"),
     )
 
 
@@ -51,8 +43,8 @@ def lost_frames(lines: DataFrame, scratch: Scratch) -> DataFrame:
     starts = lines.filter(F.col("line").startswith(ID_PREFIX)).select(
         "line_no", "run_id", offset.alias("event_offset"), F.lit(False).alias("delivered")
     )
-    events = parse_events(lines).filter("well_formed").withColumn("delivered", F.lit(True))
-    marks = scratch.stage(starts.union(events.select(*starts.columns)))
+    events = parse_events(lines, payload=False).filter("well_formed")
+    marks = scratch.stage(starts.union(events.select(*starts.columns[:-1], F.lit(True))))
     lost = in_order(
         marks.rows, ["line_no"], group_by=["run_id"], following=["delivered"], row_count=marks.count
     ).filter("NOT delivered AND following.delivered IS NOT TRUE")
@@ -68,7 +60,7 @@ def lost_frames(lines: DataFrame, scratch: Scratch) -> DataFrame:
 def resume_position_check(lines: DataFrame, raw_log: DataFrame) -> DataFrame:
     """Which feed events resuming after the latest stored offset would take, skip or lose."""
     resume_offset = F.lit(latest_offset(raw_log)).cast("bigint")
-    events = parse_events(lines).filter("well_formed")
+    events = parse_events(lines, payload=False).filter("well_formed")
     stored = raw_log.select("event_offset", F.col("event_id").alias("stored_id"))
     verdict = (
         F.when(F.col("event_offset") > resume_offset, "new")

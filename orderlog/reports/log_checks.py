@@ -83,17 +83,17 @@ def location_key_check(raw_log: DataFrame, orders: DataFrame) -> DataFrame:
 def payload_field_drift(raw_log: DataFrame) -> DataFrame:
     """Each type's top-level payload fields by JSON kind, to spot new, lost or retyped fields."""
     objects = with_json(raw_log, "fields", F.col("payload"), "map<string, variant>")
-    # Of a repeated name the last value counts. The null name stands for the event itself, so
-    # that one pass also yields the number of events of each type.
-    entries = objects.filter("fields IS NOT NULL").selectExpr(
-        "event_type",
-        "event_offset",
-        "reverse(map_keys(fields)) AS names",
-        "reverse(map_values(fields)) AS values",
-        "explode(array_append(array_distinct(map_keys(fields)), NULL)) AS field",
+    # Of a repeated name the last value counts. An added null entry stands for the event itself,
+    # so that the same pass counts the events of each type.
+    entries = """CASE WHEN size(array_distinct(map_keys(fields))) = size(fields)
+        THEN map_entries(fields)
+        ELSE filter(map_entries(fields), (entry, index) ->
+            NOT array_contains(slice(map_keys(fields), index + 2, size(fields)), entry.key)) END"""
+    fields = objects.filter("fields IS NOT NULL").selectExpr(
+        "event_type", "event_offset", f"inline(array_append({entries}, NULL)) AS (field, value)"
     )
-    value = F.expr("get(values, CAST(array_position(names, field) AS int) - 1)")
-    counts = entries.groupBy("event_type", "field", json_kind(value).alias("value_kind")).agg(
+    kind = json_kind(F.col("value")).alias("value_kind")
+    counts = fields.groupBy("event_type", "field", kind).agg(
         F.count("*").alias("event_count"),
         F.min("event_offset").alias("first_offset"),
         F.max("event_offset").alias("last_offset"),

@@ -33,7 +33,7 @@ def order_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def requested_order_metrics(requests: DataFrame, items: DataFrame) -> DataFrame:
     """``order_metrics`` for each distinct UUID among typed-in ids, known or not."""
-    ids = requests.select(to_uuid(F.col("order_id")).alias("order_id")).dropna().distinct()
+    ids = requests.select(to_uuid("order_id").alias("order_id")).dropna().distinct()
     return order_metrics(ids, items)
 
 
@@ -63,7 +63,7 @@ def money_check(orders: DataFrame, items: DataFrame) -> DataFrame:
             "order_id",
             or_zero("mispriced_lines"),
             *(value.cast(MONEY_SUM).alias(f"expected_{name}") for name, value in expected.items()),
-            *(value.eqNullSafe(F.col(name)).alias(f"{name}_ok") for name, value in expected.items()),
+            *(F.equal_null(name, value).alias(f"{name}_ok") for name, value in expected.items()),
         )
     )
 

@@ -28,7 +28,8 @@ def triage(
     records = stored_records(orders, items, payments, feedback).selectExpr(
         "struct(event_type, row_id) AS record", "true AS is_stored"
     )
-    keyed = lookup(keyed.withColumn("record", F.struct("event_type", "row_id")), records, "record", "left")
+    keyed = keyed.withColumn("record", F.struct("event_type", "row_id"))
+    keyed = lookup(keyed, records, "record", "left")
     keyed = lookup(keyed, orders.selectExpr("order_id", "true AS has_order"), "order_id", "left")
     action = (
         F.when(F.col("is_stored"), "none")
@@ -36,5 +37,5 @@ def triage(
         .otherwise("repair")
     )
     return keyed.select(
-        "line_no", "event_type", F.col("refused_for").alias("reason"), "row_id", action.alias("action")
+        "line_no", "event_type", F.expr("refused_for AS reason"), "row_id", action.alias("action")
     )

@@ -25,7 +25,7 @@ def local_daily_sales(orders: DataFrame, zone: str) -> DataFrame:
 
 
 def sales_trend(orders: DataFrame) -> DataFrame:
-    """Daily revenue per location with its 7-day sum, month to date and change on the week before."""
+    """Daily revenue per location with its 7-day sum, month to date and weekly change."""
     days = daily_totals(orders).select(
         "location_code", F.to_date("day").alias("day"), F.col("total_revenue").alias("revenue")
     )
@@ -82,7 +82,8 @@ def top_items(orders: DataFrame, items: DataFrame, feedback: DataFrame, top: int
         F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count")
     )
     paid = orders.filter(is_paid()).select("order_id", "location_code")
-    ranking = Window.partitionBy("location_code").orderBy(F.desc("revenue"), "category", "item_name")
+    best_first = (F.desc("revenue"), "category", "item_name")
+    ranking = Window.partitionBy("location_code").orderBy(*best_first)
     return (
         lookup(dishes, paid.join(ratings, "order_id", "left"), "order_id")
         .groupBy("location_code", "category", "item_name")
@@ -94,7 +95,13 @@ def top_items(orders: DataFrame, items: DataFrame, feedback: DataFrame, top: int
         .withColumn("position", F.row_number().over(ranking))
         .filter(F.col("position") <= top)
         .select(
-            "location_code", "position", "category", "item_name", "revenue", "quantity", "avg_rating"
+            "location_code",
+            "position",
+            "category",
+            "item_name",
+            "revenue",
+            "quantity",
+            "avg_rating",
         )
     )
 

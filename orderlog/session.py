@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,7 +50,9 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Share out a file scan that would leave most cores idle, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    if scan.rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartition(cores, unique_column)
 
 
 def runs_in_tasks(function: Callable) -> Callable:

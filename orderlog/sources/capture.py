@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderlog.functions.times import from_epoch_micros
 from orderlog.operators.keyed import lookup
 from orderlog.operators.ordered import in_order
-from orderlog.schema import BIGINT, BOOLEAN, EVENT_COLUMNS, EVENTS_RAW, FEED_LINES, TEXT, Field, Table
+from orderlog.schema import (
+    BIGINT,
+    BOOLEAN,
+    EVENT_COLUMNS,
+    EVENTS_RAW,
+    FEED_LINES,
+    TEXT,
+    Field,
+    Table,
+)
 from orderlog.sources.feed import DATA_PREFIX, after_prefix, with_envelope
 from orderlog.storage.scratch import Scratch
 
@@ -22,7 +32,7 @@ CAPTURE_LANDING = Table(
         Field("well_formed", BOOLEAN),
         Field("dropped_line", TEXT),
         Field("byte_count", BIGINT),
-        Field("file_name", TEXT),
+        Field("file_path", TEXT),
         Field("kind", TEXT),
     ),
 )
@@ -30,15 +40,26 @@ CAPTURE_LANDING = Table(
 log = logging.getLogger(__name__)
 
 
+def read_capture(reader: DataFrameReader | DataStreamReader, text_dir: str) -> DataFrame:
+    """Each ``line`` with its file and block, through ``spark.read`` or ``spark.readStream``.
+
+    A line counts as received when its file was last written.
+    """
+    return reader.text(text_dir).select(
+        F.col("value").alias("line"),
+        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("received_at"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
+
+
 def load_capture(spark: SparkSession, text_dir: str, landing_dir: str) -> DataFrame:
     """Land the captured events in a new folder, and account for every line.
 
     Returns lines and bytes by event type and kind: 'event', 'dropped', 'blank' or 'other'.
     """
-    lines = spark.read.text(text_dir).select(
-        F.col("value").alias("line"),
-        F.octet_length("value").cast(BIGINT).alias("byte_count"),
-        "_metadata.file_name",
+    lines = read_capture(spark.read, text_dir).withColumn(
+        "byte_count", F.octet_length("line").cast(BIGINT)
     )
     is_data, is_event = F.col("line").startswith(DATA_PREFIX), F.col("is_event")
     landing = with_envelope(lines.filter(is_data), after_prefix(DATA_PREFIX)).withColumns(
@@ -64,21 +85,15 @@ def load_capture(spark: SparkSession, text_dir: str, landing_dir: str) -> DataFr
     )
 
 
-def numbered_lines(spark: SparkSession, text_dir: str, scratch: Scratch) -> DataFrame:
-    """The captured text as feed lines for ingest, numbered by file name and place in the file.
+def numbered_lines(text: DataFrame, scratch: Scratch, after: int = 0) -> DataFrame:
+    """The rows of ``read_capture`` as feed lines, numbered by file name and place in the file.
 
-    Each file is one run, received when it was last written. Numbers stay the same as long as new
-    files sort after the old ones, so ingesting the folder again applies only what was added.
+    Each file is one run. Numbers stay the same as long as new files sort after the old ones, so
+    ingesting a folder again applies only what was added.
     """
-    text = spark.read.text(text_dir).select(
-        F.col("value").alias("line"),
-        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("received_at"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    staged = scratch.stage(text)
-    place = ["file_path", "file_block_start", "read_order"]
-    lines = in_order(staged.rows, place, number="line_no", row_count=staged.count)
+    staged = scratch.stage(text.withColumn("read_order", F.monotonically_increasing_id()))
+    order = ["file_path", "file_block_start", "read_order"]
+    lines = in_order(staged.rows, order, number="place", row_count=staged.count)
     runs = in_order(staged.rows.select("file_path").distinct(), ["file_path"], number="run_id")
-    return lookup(lines, runs, "file_path").select(*FEED_LINES.columns)
+    numbered = lookup(lines, runs, "file_path").withColumn("line_no", F.col("place") + after)
+    return numbered.select(*FEED_LINES.columns)

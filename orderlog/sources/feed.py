@@ -19,7 +19,7 @@ ID_PREFIX = "id: "
 BATCH_SIZE = 50
 RUN_EVENTS = 5000
 RUN_TIME = timedelta(seconds=300)
-ENVELOPE_FIELDS = ("offset", "event_id", "event_type", "ts", "partition_key", "payload")
+HEADER_FIELDS = ("offset", "event_id", "event_type", "ts", "partition_key")
 WELL_FORMED = (
     "event_offset IS NOT NULL AND event_id IS NOT NULL"
     " AND event_type IS NOT NULL AND ts IS NOT NULL"
@@ -45,27 +45,27 @@ def after_prefix(prefix: str) -> Column:
     return F.when(F.col("line").startswith(prefix), F.substr("line", F.lit(len(prefix) + 1)))
 
 
-def with_envelope(rows: DataFrame, text: Column) -> DataFrame:
+def with_envelope(rows: DataFrame, text: Column, payload: bool = True) -> DataFrame:
     """Add the event columns read from the JSON in ``text``, keeping every row.
 
     ``is_event`` tells whether the text is one complete, non-empty object. A field that is absent
     or cannot be converted is null, and ``well_formed`` tells whether the required ones are there.
+    Leaving out the ``payload`` saves copying it.
     """
-    has_fields = F.col("_event.offset").isNotNull() | text.rlike(_STARTS_WITH_A_FIELD)
-    return (
-        with_json_fields(rows, "_event", text, ENVELOPE_FIELDS)
-        .select(
-            *rows.columns,
-            (F.col("_event").isNotNull() & has_fields).alias("is_event"),
-            to_whole_number(F.col("_event.offset")).alias("event_offset"),
-            to_uuid(F.col("_event.event_id")).alias("event_id"),
-            "_event.event_type",
-            to_utc_time(F.col("_event.ts")).alias("ts"),
-            "_event.partition_key",
-            _payload_json(text, F.col("_event.payload")).alias("payload"),
-        )
-        .withColumn("well_formed", F.expr(WELL_FORMED))
-    )
+    fields = (*HEADER_FIELDS, "payload") if payload else HEADER_FIELDS
+    has_fields = F.isnotnull("_event.offset") | text.rlike(_STARTS_WITH_A_FIELD)
+    columns = [
+        (F.isnotnull("_event") & has_fields).alias("is_event"),
+        to_whole_number("_event.offset").alias("event_offset"),
+        to_uuid("_event.event_id").alias("event_id"),
+        "_event.event_type",
+        to_utc_time("_event.ts").alias("ts"),
+        "_event.partition_key",
+    ]
+    if payload:
+        columns.append(_payload_json(text, F.col("_event.payload")).alias("payload"))
+    parsed = with_json_fields(rows, "_event", text, fields).select(*rows.columns, *columns)
+    return parsed.withColumn("well_formed", F.expr(WELL_FORMED))
 
 
 def _payload_json(event: Column, parsed: Column) -> Column:
@@ -75,10 +75,11 @@ def _payload_json(event: Column, parsed: Column) -> Column:
     return F.coalesce(requoted, parsed, F.lit("{}"))
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
+def parse_events(lines: DataFrame, payload: bool = True) -> DataFrame:
     """One row per line that carries an event, with the line's own columns; batch or stream.
 
     Other lines are dropped and never joined to their neighbours. Repeated events stay.
     """
     data_lines = lines.filter(F.col("line").startswith(DATA_PREFIX))
-    return with_envelope(data_lines, after_prefix(DATA_PREFIX)).filter("is_event").drop("is_event")
+    parsed = with_envelope(data_lines, after_prefix(DATA_PREFIX), payload)
+    return parsed.filter("is_event").drop("is_event")

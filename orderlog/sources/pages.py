@@ -47,4 +47,4 @@ def read_pages(pages: DataFrame) -> DataFrame:
 def page_cursors(pages: DataFrame) -> DataFrame:
     """The cursor each page was asked with and the one it answered, null if unreadable."""
     parsed = with_json_fields(pages, "page", F.col("body"), ["next_since"])
-    return parsed.select("since", to_whole_number(F.col("page.next_since")).alias("next_since"))
+    return parsed.select("since", to_whole_number("page.next_since").alias("next_since"))

@@ -60,7 +60,9 @@ class Scratch:
         path = self.new_path("stage")
         observation = Observation()
         figures = [value.alias(name) for name, value in aggregates.items()]
-        rows.observe(observation, F.expr("count(*) AS count"), *figures).write.parquet(path)
+        watched = rows.observe(observation, F.expr("count(*) AS count"), *figures)
+        # Without dictionaries the write is faster, and file sizes mislead the planner less.
+        watched.write.option("parquet.enable.dictionary", "false").parquet(path)
         observed = observation.get
         written = self.spark.read.schema(rows.schema).parquet(path)
         return Staged(written, observed.pop("count"), observed)

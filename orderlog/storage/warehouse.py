@@ -88,7 +88,8 @@ class Warehouse(Store):
             listed.append(f"CAST(array({ids}) AS array<string>) AS {table.name}")
             if new := [part for part in snapshot.parts(table) if part.id not in self._partitions]:
                 partitions = " ".join(f"PARTITION ({PART} = {_quoted(part.id)})" for part in new)
-                self.spark.sql(f"ALTER TABLE {self._parts_table(table)} ADD IF NOT EXISTS {partitions}")
+                name = self._parts_table(table)
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
                 self._partitions.update(part.id for part in new)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._committed} AS SELECT {', '.join(listed)}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from orderlog.functions.times import MICROS_PER_SECOND, epoch_micros
 from orderlog.operators.processors import Processors
 from orderlog.plans.compaction import compact
-from orderlog.plans.ingest import INGEST_TABLES, ingest
+from orderlog.plans.ingest import INGEST_TABLES, ingest, last_line
 from orderlog.plans.refresh import Summary, refresh
 from orderlog.schema import EVENT_COLUMNS, EVENTS_RAW, FEED_LINES, RAW_LOG_REFUSALS, Table
+from orderlog.sources.capture import numbered_lines
 from orderlog.sources.feed import parse_events
+from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Store, append
-from orderlog.streaming.job import LARGE_STATE, StreamJob, exactly_once
+from orderlog.streaming.job import LARGE_STATE, StreamJob, batch_mark, writing
 
 DEDUPLICATED_EVENTS = Table(
     "deduplicated_events", (*FEED_LINES.omit("line"), *EVENTS_RAW.pick(*EVENT_COLUMNS))
@@ -48,6 +51,26 @@ def ingest_stream(
     return StreamJob(lines, apply, checkpoint)
 
 
+def ingest_text_stream(text: DataFrame, store: Store, checkpoint: str) -> StreamJob:
+    """Apply plain capture files, from ``read_capture``, to all tables as they arrive.
+
+    Text has no line numbers, so each batch's lines are numbered on from the last line applied.
+    """
+    mark = batch_mark(checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> int:
+        base = store.snapshot()
+        if batch_id <= base.marks.get(mark, -1):
+            return 0
+        with Scratch(store.spark) as scratch:
+            lines = numbered_lines(batch, scratch, after=last_line(base))
+            events = ingest(store, lines, marks={mark: batch_id})
+        compact(store, [*INGEST_TABLES, RAW_LOG_REFUSALS])
+        return events
+
+    return StreamJob(text, apply, checkpoint)
+
+
 def deduplicate_stream(
     lines: DataFrame, store: Store, checkpoint: str, memory: timedelta = DEDUP_MEMORY
 ) -> StreamJob:
@@ -67,9 +90,7 @@ def deduplicate_stream(
         .dropDuplicatesWithinWatermark(["event_id", "salt"])
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    sink = exactly_once(
-        store, checkpoint, lambda batch, *_: ([append(DEDUPLICATED_EVENTS, batch)], {})
-    )
+    sink = writing(store, checkpoint, partial(append, DEDUPLICATED_EVENTS))
     # Ids expire with the next batch of data; an empty batch just for that would gain nothing.
     settings = LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     return StreamJob(passed, sink, checkpoint, settings=settings)

@@ -103,8 +103,9 @@ def _hold_until_stopped(spark: SparkSession) -> None:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves unset. A query copies them when it starts."""
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {key: value for key, value in (cores | settings).items() if not spark.conf.get(key, None)}
+    cores = str(spark.sparkContext.defaultParallelism)
+    wanted = {"spark.sql.shuffle.partitions": cores, **settings}
+    unset = {key: value for key, value in wanted.items() if not spark.conf.get(key, None)}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:
@@ -114,12 +115,17 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def batch_mark(checkpoint: str) -> str:
+    """The mark that holds the number of a stream's last committed batch."""
+    return f"last batch of {checkpoint}"
+
+
 def exactly_once(store: Store, checkpoint: str, plan: BatchPlan) -> BatchSink:
     """A sink that commits the changes and marks from ``plan`` together with the batch's number.
 
     Spark repeats a batch if it stopped before noting it as done; the number tells such a repeat.
     """
-    mark = f"last batch of {checkpoint}"
+    mark = batch_mark(checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         base = store.snapshot()
@@ -133,3 +139,8 @@ def exactly_once(store: Store, checkpoint: str, plan: BatchPlan) -> BatchSink:
         compact(store, {change.table for change in changes})
 
     return sink
+
+
+def writing(store: Store, checkpoint: str, change: Callable[[DataFrame], Change]) -> BatchSink:
+    """A sink that stores each batch as it is, exactly once."""
+    return exactly_once(store, checkpoint, lambda batch, _base, _scratch: ([change(batch)], {}))

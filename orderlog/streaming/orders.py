@@ -90,8 +90,8 @@ def revenue_stream(audit_log: DataFrame, store: Store, checkpoint: str) -> Strea
     """
 
     def plan(batch: DataFrame, base: Snapshot, scratch: Scratch):
-        last = audit.with_order_image(audit.last_changes(batch), "new_values", "location_code", "total")
-        arrived = scratch.stage(last)
+        last, fields = audit.last_changes(batch), ("location_code", "total")
+        arrived = scratch.stage(audit.with_order_image(last, "new_values", *fields))
         known = narrow_to_batch(base.read(_LAST_IMAGES), arrived.rows, "order_id", arrived.count)
         newer = arrived.rows.join(
             known.selectExpr("order_id", "struct(*) AS before"), "order_id", "left"
@@ -134,7 +134,7 @@ def unpaid_orders_stream(
     def plan(batch: DataFrame, base: Snapshot, scratch: Scratch):
         latest = {clock: F.max(epoch_micros(column)) for clock, column in _CLOCKS.items()}
         arrived = scratch.stage(batch, **latest)
-        clocks = {clock: _later(base.marks.get(clock), arrived.observed[clock]) for clock in _CLOCKS}
+        clocks = {mark: _later(base.marks.get(mark), arrived.observed[mark]) for mark in _CLOCKS}
         order_clock, payment_clock = (from_epoch_micros(F.lit(time)) for time in clocks.values())
 
         def with_arrivals(table: Table, time: str) -> DataFrame:
@@ -166,7 +166,8 @@ def close_unpaid_orders(store: Store) -> None:
 
 
 def _without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    in_time = lookup(payments, orders, "order_id").filter("processed_at BETWEEN order_ts AND deadline")
+    paired = lookup(payments, orders, "order_id")
+    in_time = paired.filter("processed_at BETWEEN order_ts AND deadline")
     counted = in_time.groupBy("order_id").count()
     return orders.join(counted, "order_id", "left").filter("count IS NULL")
 

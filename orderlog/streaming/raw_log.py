@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from orderlog.schema import (
 )
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Snapshot, Store, append, upsert
-from orderlog.streaming.job import LARGE_STATE, StreamJob, exactly_once
+from orderlog.streaming.job import LARGE_STATE, StreamJob, exactly_once, writing
 
 EVENTS_BY_MINUTE = Table.of(
     "events_by_minute",
@@ -70,7 +71,7 @@ def ingest_rate_stream(events: DataFrame, store: Store, checkpoint: str) -> Stre
         .groupBy(start_of_minute("ingested_at").alias("minute"), "event_type")
         .agg(F.count("*").alias("event_count"), F.max("event_offset").alias("last_offset"))
     )
-    sink = exactly_once(store, checkpoint, lambda batch, *_: ([upsert(EVENTS_BY_MINUTE, batch)], {}))
+    sink = writing(store, checkpoint, partial(upsert, EVENTS_BY_MINUTE))
     return StreamJob(counts, sink, checkpoint, "update")
 
 
@@ -119,7 +120,7 @@ def silence_alert_stream(
         )
         return [append(SILENCE_ALERTS, alerts)], {_LAST_HEARD: periods.observed["last"]}
 
-    times = events.filter("ingested_at IS NOT NULL").select(epoch_micros("ingested_at").alias("time"))
+    times = events.select(epoch_micros("ingested_at").alias("time")).dropna()
     return StreamJob(times, exactly_once(store, checkpoint, plan), checkpoint)
 
 
@@ -144,5 +145,5 @@ def order_progress_stream(events: DataFrame, store: Store, checkpoint: str) -> S
         .agg(*counts, F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .withColumn("stage", stage)
     )
-    sink = exactly_once(store, checkpoint, lambda batch, *_: ([upsert(ORDER_PROGRESS, batch)], {}))
+    sink = writing(store, checkpoint, partial(upsert, ORDER_PROGRESS))
     return StreamJob(progress, sink, checkpoint, "update", LARGE_STATE)

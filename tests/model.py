@@ -185,8 +185,9 @@ class Model:
             self.feedback.setdefault(row["feedback_id"], row | {"processed_at": now})
         elif kind == "payment_captured":
             money = {name: row.pop(name) for name in MONEY_FIELDS}
-            self.order_headers[order_id] = self.order_headers[order_id] | money | {"updated_at": now}
-            self.audit.append((line_no, "analytics.orders", "UPDATE", self.order_headers[order_id]))
+            order = self.order_headers[order_id] | money | {"updated_at": now}
+            self.order_headers[order_id] = order
+            self.audit.append((line_no, "analytics.orders", "UPDATE", order))
             if row["payment_id"] not in self.payments:
                 self.payments[row["payment_id"]] = row = row | {"processed_at": now}
                 self.audit.append((line_no, "analytics.payments", "INSERT", row))

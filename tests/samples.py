@@ -73,7 +73,8 @@ def item(order: int, key: int, **changes) -> tuple[str, dict]:
 
 def paid(order: int, key: int, **changes) -> tuple[str, dict]:
     payload = {"payment_id": uid(key), "order_id": uid(order), "method": "cash", "amount": 11.17}
-    return "payment_captured", payload | {"subtotal": 9, "tax": 1.17, "tip": 1, "total": 11.17} | changes
+    payload |= {"subtotal": 9, "tax": 1.17, "tip": 1, "total": 11.17}
+    return "payment_captured", payload | changes
 
 
 def rated(order: int, key: int, **changes) -> tuple[str, dict]:
@@ -163,9 +164,10 @@ class Hostile:
         order, key = self.order(), self.random.randrange(120)
         customer = self.pick(uid(7), uid(7).upper(), uid(8), None)
         points = self.pick(3, "4", 2.0, "x", 2**31, None)
+        zone, service = self.pick("", "Z", "-05:00", "+05:30"), self.pick("dine_in", "takeout")
         kind, payload = self.pick(
-            created(order, service_type=self.pick("dine_in", "takeout"), location_code=self.location()),
-            created(order, order_ts=self.time().isoformat() + self.pick("", "Z", "-05:00", "+05:30")),
+            created(order, service_type=service, location_code=self.location()),
+            created(order, order_ts=self.time().isoformat() + zone),
             item(order, key, item_name=self.dish(), qty=self.pick(1, "3", 2.5, 0.4)),
             item(order, key, unit_price=self.pick(1.005, "2.675", 0.004, 99999999.995, 1e3)),
             paid(order, key, total=self.pick(5, "7.125", None, -2), tip=self.pick(0, None, 1)),
@@ -183,15 +185,16 @@ class Hostile:
     def envelope(self) -> dict:
         number = self.random.randrange(400)
         fields = envelope(number, self.event(), partition_key=self.mostly(self.location(), None))
-        fields["offset"] = self.mostly(number, str(number), number + 400, None, 1.5, 2**63, share=0.1)
+        odd_offsets = (str(number), number + 400, None, 1.5, 2**63)
+        fields["offset"] = self.mostly(number, *odd_offsets, share=0.1)
         fields["event_id"] = self.mostly(fields["event_id"], uid(10**9 + 5).upper(), "x", share=0.1)
         fields["ts"] = self.mostly(self.time().isoformat(), None, "soon", share=0.03)
         return fields
 
     def line(self) -> str:
         text = json.dumps(self.envelope())
-        broken = (text[:-1], text[:40], text + "}", text + text, f"[{text}]", "{}", "null", '{"a":1}')
-        framing = (f"id: {self.random.randrange(400)}", "id: x", "", " \t", ": ping", f"data:{text}")
+        broken = (text[:-1], text[:40], text + "}", text * 2, f"[{text}]", "{}", "null", '{"a":1}')
+        framing = (f"id: {self.random.randrange(400)}", "id: x", "", " \t", ": hi", f"data:{text}")
         return self.mostly("data: " + self.mostly(text, *broken, share=0.1), *framing, share=0.3)
 
     def lines(self, count: int) -> list[tuple]:
@@ -208,8 +211,8 @@ class Hostile:
     def raw_event(self, offset: int, number: int) -> tuple:
         kind, payload = self.event()
         text = self.mostly(json.dumps(payload), "", '{"order_id": "', "{} x", share=0.05)
-        partition_key, ingested_at = self.mostly(self.location(), None), self.mostly(self.time(), None)
-        return offset, uid(10**9 + number), kind, self.time(), partition_key, text, ingested_at, "me"
+        key, ingested_at = self.mostly(self.location(), None), self.mostly(self.time(), None)
+        return offset, uid(10**9 + number), kind, self.time(), key, text, ingested_at, "me"
 
     def audit_entry(self, audit_id: int) -> tuple:
         image = created(0, location_code=self.mostly(self.location(), None))[1]
@@ -240,7 +243,8 @@ class Hostile:
             orders.append((uid(number), visit, service, self.time(), self.location(), *money))
         for number, staging_id in enumerate(self.keys(90)):
             key, dish = uid(number), (self.pick("soup", "Soup"), self.dish())
-            items.append((key, uid(self.order()), None, *dish, self.money(), self.pick(1, 2, -1), self.money()))
+            prices = (self.money(), self.pick(1, 2, -1), self.money())
+            items.append((key, uid(self.order()), None, *dish, *prices))
             provider, code, time = nullable("Bank", "A1", self.time())
             payments.append((key, uid(self.order()), "card", provider, self.money(), code, time))
             order, *scores = nullable(uid(self.order()), self.pick(1, 4, 9), self.pick(6, 7, 9))

@@ -10,7 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlog.operators import keyed
-from orderlog.operators.customer_scores import CUSTOMER_SCORES, loyalty_points, recommendation_scores
+from orderlog.operators.customer_scores import (
+    CUSTOMER_SCORES,
+    loyalty_points,
+    recommendation_scores,
+)
 from orderlog.operators.processors import Processors
 from orderlog.plans.ingest import INGEST_TABLES, ingest
 from orderlog.plans.landing import LANDED_EVENTS, land_in_batches
@@ -55,7 +59,8 @@ def image_of(text: str) -> dict:
 def assert_store_equals(store, model: Model) -> None:
     for table in (EVENTS_RAW, *ORDER_TABLES):
         rows = store.read(table).drop("payload", "ingested_by")
-        expected = [[row[name] for name in rows.columns] for row in getattr(model, table.name).values()]
+        modelled = getattr(model, table.name).values()
+        expected = [[row[name] for name in rows.columns] for row in modelled]
         assert_same_rows(rows.collect(), expected)
     rejected = store.read(REJECTED_EVENTS).select("line_no", "event_type", "reason")
     assert_same_rows(rejected.collect(), model.rejected)
@@ -64,7 +69,7 @@ def assert_store_equals(store, model: Model) -> None:
     trail = store.read(AUDIT_LOG).sort("audit_id").collect()
     assert len({row.audit_id for row in trail}) == len(trail)
     added = trail[sum(row.line_no is None for row in trail) :]
-    entries = [(row.line_no, row.table_name, row.operation, image_of(row.new_values)) for row in added]
+    entries = [(e.line_no, e.table_name, e.operation, image_of(e.new_values)) for e in added]
     assert entries == model.audit
     assert all(row.user_name and row.old_values is None for row in added)
 
@@ -156,7 +161,7 @@ def test_a_registered_processor_runs_instead_of_the_built_in(spark, store):
 
     ingest(store, frame(spark, FEED_LINES, lines), processors=processors)
 
-    assert sorted(row[1:] for row in store.read(CUSTOMER_SCORES).collect()) == [("a", 99), ("b", 12)]
+    assert dict(row[1:] for row in store.read(CUSTOMER_SCORES).collect()) == {"a": 99, "b": 12}
     tables = (EVENTS_RAW, ORDERS, FEEDBACK, REJECTED_EVENTS)
     assert [store.read(table).count() for table in tables] == [3, 1, 0, 0]
 

@@ -140,7 +140,8 @@ def test_deletion_cascades_unlinks_and_audits(spark, stocked, scratch):
     assert store.read(FEEDBACK).select("order_id", "comment").collect() == [(None, "fine")]
     entries = store.read(AUDIT_LOG).filter("operation = 'DELETE'").sort("audit_id").collect()
     assert [(row.audit_id, row.record_id) for row in entries] == [(71, uid(1)), (72, uid(1))]
-    assert [list(json.loads(row.old_values)) for row in entries] == [ORDERS.columns, PAYMENTS.columns]
+    imaged = [list(json.loads(row.old_values)) for row in entries]
+    assert imaged == [ORDERS.columns, PAYMENTS.columns]
     assert [row.new_values for row in entries] == [None, None]
 
 
@@ -168,8 +169,8 @@ def test_a_refresh_removes_emptied_groups_and_nulls_emptied_sums(spark, stocked)
     refresh(store, [HOURLY_SALES])
     lines = feed(paid(1, 3, tip=None), paid(2, 4, total=None))
     ingest(store, frame(spark, FEED_LINES, lines), [ORDERS])
-    hours = HOURLY_SALES.read(refresh(store, [HOURLY_SALES]))
-    assert hours.select("location_code", "order_count", "tip").collect() == [("LOC-ON-001", 1, None)]
+    [hour] = HOURLY_SALES.read(refresh(store, [HOURLY_SALES])).collect()
+    assert (hour.location_code, hour.order_count, hour.tip) == ("LOC-ON-001", 1, None)
 
 
 def test_publishing_facts_again_replaces_them(stocked):

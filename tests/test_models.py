@@ -31,13 +31,14 @@ def large(data_root) -> str:
 
 def test_tips_beat_the_mean(spark, large):
     [(mean,)] = fetch(large, f"SELECT avg(tip) {TIPPED} AND order_ts < '2025-11-03'")
-    tips, predicted = np.array([row[1:] for row in models.tip_model(spark, large).collect()], float).T
+    tips, predicted = np.array(models.tip_model(spark, large).drop("order_id").collect(), float).T
     assert np.abs(tips - predicted).mean() <= 0.4 * np.abs(tips - mean).mean()
 
 
 def test_risk_ranks_unsatisfied_guests_first(spark, large):
     rows = models.low_rating_model(spark, large).collect()
-    unhappy, happy = ([row.risk for row in rows if row.unsatisfied is side] for side in (True, False))
+    unhappy = [row.risk for row in rows if row.unsatisfied]
+    happy = [row.risk for row in rows if not row.unsatisfied]
     assert (np.sign(np.subtract.outer(unhappy, happy)).mean() + 1) / 2 >= 0.8
 
 
@@ -59,13 +60,15 @@ def test_segments_explain_most_of_the_difference_between_locations(spark, large)
         return ((points - points.mean(axis=0)) ** 2).sum()
 
     assert set(segments) == {0, 1, 2}
-    assert sum(scatter(profiles[segments == number]) for number in range(3)) <= scatter(profiles) / 4
+    within = sum(scatter(profiles[segments == number]) for number in range(3))
+    assert within <= scatter(profiles) / 4
 
 
 def test_predictions_ignore_the_held_out_answers(spark, data_root, scratch):
     folder = str(data_root / "sf0.01")
     orders, items, payments = read_tables(spark, folder, ORDERS, ORDER_ITEMS, PAYMENTS)
-    feedback, features = read_table(spark, folder, FEEDBACK), order_features(orders, items, payments)
+    feedback = read_table(spark, folder, FEEDBACK)
+    features = order_features(orders, items, payments)
     later = F.expr("order_ts >= TIMESTAMP_NTZ '2025-11-03'")
     retipped = orders.withColumn("tip", F.when(later, F.col("tip") * 3).otherwise(F.col("tip")))
     rerated = feedback.join(orders, "order_id").withColumn(
@@ -90,7 +93,8 @@ def test_every_recent_order_gets_a_tip(spark, folder):
 
 def test_every_recent_answer_gets_its_orders_risk(spark, folder):
     rows = models.low_rating_model(spark, folder).collect()
-    sql = """SELECT feedback_id, order_id, rating < 4 FROM feedback JOIN order_headers USING (order_id)
+    sql = """SELECT feedback_id, order_id, rating < 4
+             FROM feedback JOIN order_headers USING (order_id)
              WHERE rating IS NOT NULL AND order_ts >= '2025-10-27'"""
     assert_same_rows([row[:3] for row in rows], fetch(folder, sql))
     assert all(0 <= row.risk <= 1 for row in rows)
@@ -101,8 +105,10 @@ def test_every_known_location_gets_a_forecast_for_every_hour(spark, folder):
     rows = models.demand_forecast(spark, folder).collect()
     sql = """SELECT location_code, hour,
                     (SELECT count(*) FROM order_headers o
-                     WHERE o.location_code = k.location_code AND date_trunc('hour', order_ts) = hour)
-             FROM (SELECT DISTINCT location_code FROM order_headers WHERE order_ts < '2025-11-03') k,
+                     WHERE o.location_code = k.location_code
+                       AND date_trunc('hour', order_ts) = hour)
+             FROM (SELECT DISTINCT location_code FROM order_headers
+                   WHERE order_ts < '2025-11-03') k,
                   range(TIMESTAMP '2025-11-03', TIMESTAMP '2025-11-10', INTERVAL 1 HOUR) h(hour)"""
     assert_same_rows([row[:3] for row in rows], fetch(folder, sql))
     assert all(0 <= row.forecast_orders < math.inf for row in rows)
@@ -153,7 +159,8 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
         dear = number >= 60
         bill = Decimal(200 if dear or number == 0 else 10) + number % 3
         where = "LOC-ON-002" if dear else "LOC-ON-001"
-        tables[ORDERS].append(order_row(number, str(bill), subtotal=bill, tip=0, location_code=where))
+        order = order_row(number, str(bill), subtotal=bill, tip=0, location_code=where)
+        tables[ORDERS].append(order)
         tables[ORDER_ITEMS].append(item_row(number, number, extended_price=bill))
         tables[PAYMENTS].append(payment_row(number, number, amount=bill))
     tables[PAYMENTS][1]["processed_at"] = START + timedelta(days=3)

@@ -50,7 +50,8 @@ def test_connected_components_of_a_long_path_a_hub_and_noise(spark, scratch):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1200)]
     edges += [(chance.randrange(2000, 2300), chance.randrange(2000, 2300)) for _ in range(150)]
     labels = connected_components(frame(spark, EDGES, edges), scratch)
-    found = [sorted(row[1]) for row in labels.groupBy("component").agg(F.collect_list("node")).collect()]
+    groups = labels.groupBy("component").agg(F.collect_list("node")).collect()
+    found = [sorted(nodes) for _, nodes in groups]
     assert sorted(found) == [group for group in brute_force.components(edges) if len(group) > 1]
 
 

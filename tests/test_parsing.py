@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlog.functions import convert
 from orderlog.operators.validation import validate
 from orderlog.schema import FEED_LINES
-from orderlog.sources.capture import load_capture, numbered_lines
+from orderlog.sources.capture import load_capture, numbered_lines, read_capture
 from orderlog.sources.feed import parse_events
 from tests.samples import created, data_line, feed, frame, item, paid, rated, uid
 
@@ -53,7 +53,7 @@ def parsed(spark, *entries):
 @pytest.mark.parametrize("conversion", CONVERSIONS, ids=lambda function: function.__name__)
 def test_conversions(spark, conversion):
     texts = spark.range(1).select(F.explode(F.lit(list(CONVERSIONS[conversion]))).alias("text"))
-    assert dict(texts.select("text", conversion(F.col("text"))).collect()) == CONVERSIONS[conversion]
+    assert dict(texts.select("text", conversion("text")).collect()) == CONVERSIONS[conversion]
 
 
 def test_only_one_complete_non_empty_object_is_an_event(spark):
@@ -68,7 +68,7 @@ def test_only_one_complete_non_empty_object_is_an_event(spark):
 
 
 def test_unconvertible_fields_are_null_and_the_row_stays(spark):
-    line = 'data: {"Offset": 1, "event_id": "pending", "ts": 5, "event_type": " X", "payload": null}'
+    line = 'data: {"Offset": 1, "event_id": "soon", "ts": 5, "event_type": " X", "payload": null}'
     row = parsed(spark, line).first()
     assert (row.event_offset, row.event_id, row.ts) == (None, None, None)
     assert (row.event_type, row.payload, row.well_formed) == (" X", "{}", False)
@@ -117,7 +117,8 @@ def test_capture_files_are_landed_and_every_line_is_accounted_for(spark, tmp_pat
         ("other", "", 1, 5),
     ]
     assert spark.read.parquet(str(tmp_path / "landing/kind=event")).count() == 3
-    assert spark.read.parquet(str(tmp_path / "landing/kind=dropped")).first().dropped_line == "data: é"
+    dropped = spark.read.parquet(str(tmp_path / "landing/kind=dropped"))
+    assert dropped.first().dropped_line == "data: é"
     assert "dropped 1 unreadable" in caplog.text
 
 
@@ -126,6 +127,7 @@ def test_capture_lines_are_numbered_across_files_and_splits(spark, tmp_path, scr
     texts = [f"line {number}" for number in range(150)]
     (tmp_path / "1.txt").write_text("\n".join(texts[:30]))
     (tmp_path / "2.txt").write_text("\n".join(texts[30:]))
-    rows = numbered_lines(spark, str(tmp_path), scratch).sort("line_no").collect()
+    text = read_capture(spark.read, str(tmp_path))
+    rows = numbered_lines(text, scratch).sort("line_no").collect()
     assert [(row.line_no, row.line) for row in rows] == list(enumerate(texts, 1))
     assert [row.run_id for row in rows] == [1] * 30 + [2] * 120

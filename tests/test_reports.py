@@ -27,14 +27,16 @@ def test_guest_groups(spark, folder):
         f"""SELECT order_id, 'visit ' || visit_id FROM order_headers
             WHERE visit_id <> '{PLACEHOLDER_VISIT}'
             UNION ALL
-            SELECT order_id, 'guest ' || customer_id FROM feedback JOIN order_headers USING (order_id)
+            SELECT order_id, 'guest ' || customer_id
+            FROM feedback JOIN order_headers USING (order_id)
             WHERE customer_id <> '{PLACEHOLDER_CUSTOMER}'""",
     )
     expected = []
     for group in brute_force.components([*links, *zip(totals, totals)]):
         orders = [node for node in group if node in totals]
         spent = [totals[order] for order in orders if totals[order] is not None]
-        expected += [(order, orders[0], len(orders), sum(spent) if spent else None) for order in orders]
+        revenue = sum(spent) if spent else None
+        expected += [(order, orders[0], len(orders), revenue) for order in orders]
     assert_same_rows(sales.guest_order_groups(spark, folder).collect(), expected)
 
 
@@ -74,7 +76,7 @@ def test_a_huge_basket_counts_in_full(spark, tmp_path, monkeypatch, dishes_per_t
     lines += [(order, (order + step) % 600) for order in range(1, 601) for step in range(4)]
     tables = {
         ORDERS: [order_row(order) for order in range(601)],
-        ORDER_ITEMS: [item_row(order, key, f"dish {dish}") for key, (order, dish) in enumerate(lines)],
+        ORDER_ITEMS: [item_row(order, n, f"dish {dish}") for n, (order, dish) in enumerate(lines)],
     }
     folder = str(write_tables(tmp_path, tables))
     assert_matches_sql(sales.menu_item_pairs(spark, folder), folder, reference_sql("item_pairs"))
@@ -89,7 +91,7 @@ def test_visit_estimates_are_within_five_percent(spark, folder):
            FROM (SELECT *, date_trunc('week', order_ts)::DATE AS week FROM order_headers)
            GROUP BY GROUPING SETS ((week, location_code), (week))""",
     )
-    estimates = {row[:4]: row.visits for row in sales.approx_distinct_visits(spark, folder).collect()}
+    estimates = {row[:4]: row[4] for row in sales.approx_distinct_visits(spark, folder).collect()}
     assert set(estimates) == {row[:4] for row in exact}
     assert all(abs(estimates[row[:4]] - row[4]) <= max(2, row[4] / 20) for row in exact)
 

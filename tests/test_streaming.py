@@ -9,12 +9,18 @@ from pyspark.errors import StreamingQueryException
 
 from orderlog.queries import reference_sql, streams
 from orderlog.schema import AUDIT_LOG, EVENTS_RAW, FEED_LINES, FEEDBACK, ORDERS, PAYMENTS
+from orderlog.sources.capture import read_capture
 from orderlog.sources.inbox import Replay, stream_inbox
 from orderlog.sources.tables import read_table
 from orderlog.streaming import orders, raw_log
-from orderlog.streaming.feed import DEDUPLICATED_EVENTS, deduplicate_stream, ingest_stream
+from orderlog.streaming.feed import (
+    DEDUPLICATED_EVENTS,
+    deduplicate_stream,
+    ingest_stream,
+    ingest_text_stream,
+)
 from tests.compare import assert_matches_sql, fetch
-from tests.samples import START, created, data_line, feed, frame, order_row, payment_row, uid
+from tests.samples import START, created, data_line, feed, frame, order_row, paid, payment_row, uid
 
 HOUR = timedelta(hours=1)
 
@@ -28,7 +34,8 @@ class Inbox:
         self.stream = stream_inbox(spark, str(self.folder), table.schema, files_per_batch=1)
 
     def drop(self, rows) -> None:
-        frame(self.spark, self.table, rows).coalesce(1).write.mode("append").parquet(str(self.folder))
+        one_file = frame(self.spark, self.table, rows).coalesce(1)
+        one_file.write.mode("append").parquet(str(self.folder))
 
 
 @pytest.fixture
@@ -89,7 +96,9 @@ def test_failures_before_and_after_a_commit_change_nothing(
     given = []
     for table, order in inputs.items():
         rows = read_table(spark, hostile_dir, table)
-        given.append(Replay(rows, scratch, [order, *table.key], 4).deliver().stream if order else rows)
+        if order:
+            rows = Replay(rows, scratch, [order, *table.key], batches=4).deliver().stream
+        given.append(rows)
     job = build(*given, store, checkpoint)
     for after in (False, True):
         crash(2, after)
@@ -113,6 +122,23 @@ def test_runs_stop_at_their_limits_and_resume(spark, tmp_path, store, checkpoint
     assert outcomes == [(4, "max_events"), (2, "timeout"), (1, "end_of_input"), (0, "end_of_input")]
 
 
+def test_text_files_are_applied_once_across_a_failure(spark, tmp_path, store, checkpoint, crash):
+    (tmp_path / "text").mkdir()
+    text = read_capture(spark.readStream, str(tmp_path / "text"))
+    job = ingest_text_stream(text, store, checkpoint)
+
+    (tmp_path / "text" / "1.txt").write_text(f"id: 1\n{data_line(1, created(1))}\n\n")
+    job.run()
+    (tmp_path / "text" / "2.txt").write_text(f"id: 2\n{data_line(2, paid(1, 2))}\n\n")
+    crash(after=True)
+    with pytest.raises(StreamingQueryException):
+        job.run()
+    job.run()
+
+    trail = store.read(AUDIT_LOG).sort("audit_id").select("line_no", "operation")
+    assert trail.collect() == [(2, "INSERT"), (4, "UPDATE"), (4, "INSERT")]
+
+
 def test_ids_are_remembered_across_restarts_and_then_expire(spark, tmp_path, store, checkpoint):
     inbox = Inbox(spark, tmp_path, FEED_LINES)
     job = deduplicate_stream(inbox.stream, store, checkpoint)
@@ -124,7 +150,7 @@ def test_ids_are_remembered_across_restarts_and_then_expire(spark, tmp_path, sto
     ]
     passed = []
     for batch in arrivals:
-        inbox.drop([(n, 1, time, data_line(key, created(1))) for n, (key, time) in enumerate(batch)])
+        inbox.drop((n, 1, time, data_line(key, created(1))) for n, (key, time) in enumerate(batch))
         job.run()
         passed.append(sorted(row.event_offset for row in store.read(DEDUPLICATED_EVENTS).collect()))
     assert passed == [[1, 3], [1, 2, 3], [1, 2, 3], [1, 1, 2, 3]]
@@ -142,17 +168,18 @@ def test_copies_within_the_hour_pass_once_and_no_id_is_lost(spark, folder):
 
 
 def test_orders_are_flagged_only_once_payments_have_passed_them(spark, tmp_path, store, checkpoint):
-    placed, paid = Inbox(spark, tmp_path, ORDERS), Inbox(spark, tmp_path, PAYMENTS)
-    job = orders.unpaid_orders_stream(placed.stream, paid.stream, store, checkpoint)
+    placed, settled = Inbox(spark, tmp_path, ORDERS), Inbox(spark, tmp_path, PAYMENTS)
+    job = orders.unpaid_orders_stream(placed.stream, settled.stream, store, checkpoint)
 
     def flagged() -> list[str]:
         job.run()
         return [row.order_id for row in store.read(orders.UNPAID_ORDERS).collect()]
 
-    paid.drop([payment_row(1, 1, processed_at=START + 2 * HOUR), payment_row(3, 2, processed_at=None)])
+    at_the_deadline = payment_row(1, 1, processed_at=START + 2 * HOUR)
+    settled.drop([at_the_deadline, payment_row(3, 2, processed_at=None)])
     assert flagged() == []
     placed.drop([order_row(1), order_row(2), order_row(3), order_row(4, order_ts=START + 9 * HOUR)])
     assert flagged() == []
-    paid.drop([payment_row(n, n + 1, processed_at=START + n * HOUR) for n in (2, 3)])
+    settled.drop([payment_row(n, n + 1, processed_at=START + n * HOUR) for n in (2, 3)])
     assert flagged() == [uid(3)]
     assert sorted(row.order_id for row in after_closing(store).collect()) == [uid(3), uid(4)]

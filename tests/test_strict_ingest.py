@@ -58,6 +58,13 @@ def test_the_run_fails_when_retries_run_out_and_the_next_one_goes_on(store, line
     assert_only_clean_batches_are_stored(store)
 
 
+def test_a_long_cascade_of_lost_orders_is_followed_to_its_end(spark, store):
+    cascade = [event for n in range(1, 500) for event in (created(n), item(n - 1, n))]
+    ingest_strict(store, frame(spark, FEED_LINES, feed(*cascade, created(900))), 2, retries=None)
+    assert store.read(STRICT_BATCHES).filter("reason = 'no_order'").count() == 499
+    assert [row.order_id for row in store.read(ORDERS).collect()] == [uid(900)]
+
+
 def test_the_whole_feed_equals_playing_the_batches_one_by_one(spark, data_root):
     folder = data_root / "sf0.01"
     events = [row for row in fetch(folder, "FROM feed_lines ORDER BY 1") if read_event(row[3])]

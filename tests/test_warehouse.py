@@ -73,6 +73,7 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys, settings):
     assert json.loads(command("cleanup")) == {"deleted_events": 0}
     assert "unlinked" in command("delete-orders", data / "order_deletions.parquet")
     assert json.loads(command("compact"))["unused_folders"]
-    assert f"|{report['kept_events']} " in command("sql", "SELECT count(*) FROM raw_data.events_raw")
+    counted = command("sql", "SELECT count(*) FROM raw_data.events_raw")
+    assert f"|{report['kept_events']} " in counted
     command("reset-raw-log")
     assert Store(spark, str(root)).read(EVENTS_RAW).count() == 0
