@@ -42,9 +42,13 @@ def lookup(rows: DataFrame, unique: DataFrame, key: str, how: str = "inner") ->
     return rows.join(renamed, F.col(key) == F.col("_key"), how).drop("_key")
 
 
+def are_few(key_count: int) -> bool:
+    return key_count <= BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """Hint a broadcast if ``at_most``, a known bound on the row count, is small."""
-    return F.broadcast(keys) if at_most <= BROADCAST_KEYS else keys
+    return F.broadcast(keys) if are_few(at_most) else keys
 
 
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_size: int) -> DataFrame:
@@ -53,6 +57,6 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_size: i
     A small batch filters the stored table during its scan, so that the join which follows does
     not shuffle the whole table. A large batch leaves that work to the join.
     """
-    if batch_size > BROADCAST_KEYS:
+    if not are_few(batch_size):
         return stored
     return stored.join(F.broadcast(batch.select(key)), key, "left_semi")

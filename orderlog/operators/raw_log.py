@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.operators.keyed import broadcast_if_few, narrow_to_batch
+from orderlog.operators.keyed import are_few, broadcast_if_few, narrow_to_batch
 from orderlog.schema import EVENT_COLUMNS
 from orderlog.storage.scratch import Scratch
 
@@ -24,42 +24,49 @@ def with_outcome(
 
     It is 'known_offset' if the offset is stored, among the ``closed`` ones, or came earlier. Of
     the other events it is 'known_id' if the id is stored or came earlier, and else 'loaded'.
+
+    Normally few keys are contested. The events then pass through without a shuffle and reach the
+    log in their original order, which keeps its files prunable by offset and time.
     """
     offsets = raw_log.select("event_offset")
     if closed is not None:
         offsets = offsets.union(closed.select("event_offset"))
-
-    judged = events.withColumn("outcome", F.lit(LOADED))
-    for key, stored, outcome in (
+    rules = (
         ("event_offset", offsets, KNOWN_OFFSET),
         ("event_id", raw_log.select("event_id"), KNOWN_ID),
-    ):
-        still_in = F.col("outcome") == LOADED
+    )
+
+    judged, most_contested = events.withColumn("outcome", F.lit(LOADED)), 0
+    still_in = F.col("outcome") == LOADED
+    for key, stored, outcome in rules:
         stored = narrow_to_batch(stored, events, key, batch_size)
         contested = scratch.stage(_contested_keys(judged.filter(still_in), stored, key, arrival))
+        most_contested = max(most_contested, contested.count)
         lost = still_in & F.col("contested") & ~arrival.eqNullSafe(F.col("winner"))
         judged = judged.join(broadcast_if_few(contested.rows, contested.count), key, "left").select(
             *events.columns, F.when(lost, outcome).otherwise(F.col("outcome")).alias("outcome")
         )
-    return judged
+    if are_few(most_contested):
+        return judged
+    # The joins above will shuffle. Let only the keys take them, and move the payloads just once.
+    losers = scratch.stage(judged.filter(~still_in).select(arrival.alias("loser"), "outcome")).rows
+    marked = events.join(losers, arrival == F.col("loser"), "left")
+    return marked.drop("loser").fillna({"outcome": LOADED})
 
 
 def _contested_keys(events: DataFrame, stored: DataFrame, key: str, arrival: Column) -> DataFrame:
-    """The events' keys that occur more than once, with the ``winner``'s arrival; null if stored.
-
-    These are normally few. The events then pass through without their payloads being shuffled,
-    and reach the log in their original order, which keeps its files prunable by offset and time.
-    """
-    claims = events.select(key, arrival.alias("arrival")).unionByName(stored, True)
+    """The events' keys that occur more than once, with the ``winner``'s arrival; null if stored."""
+    claims = events.select(key, arrival.alias("arrival"))
     return (
-        claims.groupBy(key)
+        claims.unionByName(stored, allowMissingColumns=True)
+        .groupBy(key)
         .agg(
             F.min("arrival").alias("first"),
-            F.count("arrival").alias("new"),
-            F.count("*").alias("n"),
+            F.count("arrival").alias("arrivals"),
+            F.count("*").alias("claims"),
         )
-        .filter("new > 0 AND n > 1")
-        .selectExpr(key, "true AS contested", "CASE WHEN new = n THEN first END AS winner")
+        .filter("arrivals > 0 AND claims > 1")
+        .selectExpr(key, "true AS contested", "if(arrivals = claims, first, NULL) AS winner")
     )
 
 

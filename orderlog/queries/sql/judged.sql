@@ -1,12 +1,10 @@
 -- Expects relations "events" and "known_orders". Adds the "reason" to refuse an event, if any.
-WITH checked AS MATERIALIZED {{validated}}
 SELECT *,
        coalesce(flaw, CASE
            WHEN event_type IN ('order_item_added', 'payment_captured', 'feedback_submitted')
             AND order_id IS NOT NULL
-            AND NOT EXISTS (FROM known_orders k WHERE k.order_id = e.order_id)
-            AND NOT EXISTS (FROM checked c
-                            WHERE c.event_type = 'order_created' AND c.flaw IS NULL
-                              AND c.order_id = e.order_id AND c.line_no < e.line_no)
+            AND order_id NOT IN (SELECT order_id FROM known_orders)
+            AND NOT bool_or(event_type = 'order_created' AND flaw IS NULL)
+                    OVER (PARTITION BY order_id ORDER BY line_no)
            THEN 'no_order' END) AS reason
-FROM checked e
+FROM {{validated}}

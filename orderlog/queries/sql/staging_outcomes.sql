@@ -8,8 +8,9 @@ WITH pending AS (
 SELECT staging_id, event_offset,
        CASE WHEN NOT well_formed THEN 'incomplete'
             WHEN event_offset IN (SELECT event_offset FROM events_raw)
-              OR EXISTS (FROM pending e WHERE e.well_formed AND e.event_offset = p.event_offset
-                                          AND e.staging_id < p.staging_id) THEN 'known_offset'
+              OR staging_id > (SELECT min(staging_id) FROM pending
+                               WHERE well_formed AND event_offset = p.event_offset)
+                THEN 'known_offset'
             WHEN staging_id IN (SELECT staging_id FROM {{admitted}}) THEN 'loaded'
             ELSE 'known_id' END AS outcome
 FROM pending p

@@ -26,6 +26,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_NEVER_AGAIN = "100000 days"
+_BETWEEN_TRIGGERS = "Waiting for next trigger"
 _POLL_SECONDS = 0.05
 
 BatchSink = Callable[[DataFrame, int], int | None]
@@ -69,35 +71,42 @@ class StreamJob:
         """Work off the input that is there now, or stop after the batch that reaches a limit."""
         summary, started = RunSummary(), time.monotonic()
 
-        def within_limits(batch: DataFrame, batch_id: int) -> None:
-            elapsed = timedelta(seconds=time.monotonic() - started)
-            if max_events is not None and summary.events_processed >= max_events:
-                summary.stop_reason = MAX_EVENTS
-            elif max_time is not None and summary.batches_processed and elapsed > max_time:
-                summary.stop_reason = TIMEOUT
-            else:
-                summary.events_processed += self.sink(batch, batch_id) or 0
-                summary.batches_processed += 1
-                return
-            _hold_until_stopped(batch.sparkSession)
-
-        query = replace(self, sink=within_limits).start(availableNow=True)
-        try:
-            while summary.stop_reason == END_OF_INPUT and not query.awaitTermination(_POLL_SECONDS):
-                pass
-        finally:
-            query.stop()
+        def counting_sink(batch: DataFrame, batch_id: int) -> None:
+            summary.events_processed += self.sink(batch, batch_id) or 0
+            summary.batches_processed += 1
+
+        counted = replace(self, sink=counting_sink)
+        if max_events is None and max_time is None:
+            counted._run_available()
+        else:
+            while summary.stop_reason == END_OF_INPUT:
+                batches_before = summary.batches_processed
+                counted._run_one_batch()
+                if summary.batches_processed == batches_before:
+                    break
+                if max_events is not None and summary.events_processed >= max_events:
+                    summary.stop_reason = MAX_EVENTS
+                elif max_time is not None and time.monotonic() - started > max_time.total_seconds():
+                    summary.stop_reason = TIMEOUT
         summary.execution_time_seconds = time.monotonic() - started
         return summary
 
+    def _run_available(self) -> None:
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-def _hold_until_stopped(spark: SparkSession) -> None:
-    """Keep a batch from being marked done, so that the next run gets it.
-
-    Waiting on the JVM side lets ``stop`` interrupt the wait, which Spark takes as a clean end.
-    """
-    while True:
-        spark._jvm.Thread.sleep(60_000)
+    def _run_one_batch(self) -> None:
+        """Fire one trigger and stop while waiting for the next, so that no batch is cut off."""
+        query = self.start(processingTime=_NEVER_AGAIN)
+        try:
+            while query.status["message"] != _BETWEEN_TRIGGERS:
+                if query.awaitTermination(_POLL_SECONDS):
+                    break
+        finally:
+            query.stop()
 
 
 @contextmanager
