@@ -17,16 +17,16 @@ from orderlog.functions.times import utc_now
 from orderlog.plans import backfill, compaction, deletion, exports, recovery, retention
 from orderlog.plans.ingest import INGEST_TABLES, ingest
 from orderlog.plans.scheduled import scheduled_run
-from orderlog.plans.strict import ingest_strict
+from orderlog.plans.strict import RetriesExhausted, ingest_strict
 from orderlog.reports.monitoring import store_status
 from orderlog.session import build_session
 from orderlog.sources.capture import numbered_lines, read_capture
-from orderlog.sources.feed import read_feed
+from orderlog.sources.feed import FeedUnavailable, read_feed
 from orderlog.sources.inbox import file_stream, stream_inbox
 from orderlog.sources.tables import read_table, table_path
 from orderlog.storage.files import SharedPath
 from orderlog.storage.scratch import Scratch
-from orderlog.storage.store import Store
+from orderlog.storage.store import ConcurrentCommit, Store
 from orderlog.storage.warehouse import WAREHOUSE_TABLES, Warehouse
 from orderlog.streaming.feed import ingest_stream, ingest_text_stream
 
@@ -109,8 +109,10 @@ def reset_raw_log(store: Warehouse, options: Options) -> DataFrame:
 
 
 def replay(store: Warehouse, options: Options) -> dict:
-    """Rebuild the order tables from the raw log, into the store at the given path."""
+    """Rebuild the order tables from the raw log, into another store at the given path."""
     target = Store(store.spark, options.path)
+    if target.root == store.root:
+        raise SystemExit("replay into another store: orders older than the raw log would be lost")
     recovery.replay_raw_log(store.read(schema.EVENTS_RAW), target)
     return {table.name: target.read(table).count() for table in schema.ORDER_TABLES}
 
@@ -179,7 +181,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = options.handler(Warehouse(build_session(), options.store).set_up(), options)
+    try:
+        result = options.handler(Warehouse(build_session(), options.store).set_up(), options)
+    except (FeedUnavailable, RetriesExhausted, ConcurrentCommit) as error:
+        raise SystemExit(str(error)) from error
     if isinstance(result, DataFrame):
         result.show(options.rows, truncate=False)
     else:

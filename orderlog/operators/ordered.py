@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from orderlog.functions.json_text import LOSSLESS
 
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 50_000
 SLICES_PER_CORE = 8
@@ -111,10 +111,10 @@ def _with_slice(rows: DataFrame, point_type: StructType, cuts: list[str]) -> Dat
 
     Each step is a plain projection, which Spark compiles; a loop in ``aggregate`` it would not.
     """
-    point, so_far = F.struct(*point_type.names), F.col("_slice")
-    sliced = rows.withColumn("_slice", F.lit(0))
+    sliced = rows.withColumns({"_slice": F.lit(0), "_point": F.struct(*point_type.names)})
+    halve = F.expr("_slice * 2 + if(get(_middles, _slice) <= _point, 1, 0)")
     for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        middles = F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]")
-        middle = F.get(F.from_json(middles, ArrayType(point_type), LOSSLESS), so_far)
-        sliced = sliced.withColumn("_slice", so_far * 2 + F.when(middle <= point, 1).otherwise(0))
+        listed = F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]")
+        middles = F.from_json(listed, ArrayType(point_type), LOSSLESS)
+        sliced = sliced.withColumn("_middles", middles).withColumn("_slice", halve)
     return sliced

@@ -25,8 +25,8 @@ from orderlog.storage.scratch import Scratch
 
 # Entry maps composed in one task.
 FAN_IN = 128
-# A block spans at least this many full runs, which keeps the overlap between blocks small.
-RUNS_PER_BLOCK = 10
+# A block spans at least this many full runs, which limits the overlap between blocks.
+RUNS_PER_BLOCK = 2
 
 
 def split_into_runs(

@@ -53,21 +53,16 @@ def export_pages(raw_log: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_
     Returns the index of the pages: each one's cursors, size and time range.
     """
     check_page_size(page_size)
-    exported = raw_log.filter("event_offset > 0")
-    paged = in_order(
-        exported.select("event_offset", "ts"),
-        ["event_offset"],
-        number="place",
-        previous=["event_offset"],
-    ).withColumn("page_no", F.expr(f"(place - 1) div {page_size} + 1"))
+    events = raw_log.filter("event_offset > 0").select(*EVENT_COLUMNS)
+    numbered = in_order(events, ["event_offset"], number="place", previous=["event_offset"])
+    paged = numbered.withColumn("page_no", F.expr(f"(place - 1) div {page_size} + 1"))
 
     in_sequence = F.sort_array(F.collect_list(F.struct("event_offset", "json")))
     listed = F.array_join(in_sequence["json"], ",")
     body = F.concat(
         F.lit('{"events":['), listed, F.lit('],"next_since":'), F.max("event_offset"), F.lit("}")
     )
-    events = _as_json(exported).join(paged, "event_offset")
-    events.groupBy("page_no").agg(body.alias("body")).select("body").write.text(folder)
+    _as_json(paged).groupBy("page_no").agg(body.alias("body")).select("body").write.text(folder)
 
     return paged.groupBy("page_no").agg(
         F.min(F.zeroifnull("previous.event_offset")).alias("since"),
@@ -79,7 +74,7 @@ def export_pages(raw_log: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_
 
 
 def _as_json(raw_log: DataFrame) -> DataFrame:
-    """Each event as ``json`` on one line.
+    """Add each event as ``json`` on one line.
 
     An object payload is spliced in as stored. The rare others are written anew, and unreadable
     text as a JSON string, so that it cannot break its page.
@@ -95,4 +90,4 @@ def _as_json(raw_log: DataFrame) -> DataFrame:
     )
     other = F.coalesce("other", payload.cast("variant")).alias("payload")
     text = F.when(is_object, spliced).otherwise(json_object(*envelope, other))
-    return checked.select("event_offset", text.alias("json"))
+    return checked.select(*raw_log.columns, text.alias("json"))

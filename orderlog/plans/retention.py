@@ -20,6 +20,8 @@ def expire_raw_log(store: Store, now: datetime, days: float = RETENTION_DAYS) ->
 
     Rows exactly at the cutoff stay, as do rows without an ingestion time.
     """
+    if days < 0:
+        raise ValueError(f"retention must not be negative, got {days} days")
     expired = F.col("ingested_at") < moment(now - timedelta(days=days))
     return _delete_events(store, store.snapshot(), expired)
 

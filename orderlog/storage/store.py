@@ -133,12 +133,12 @@ class Snapshot:
             if part.path
         ]
         own = [self.path(table, part) for part in parts if not part.path]
-        reader = self.spark.read.schema(f"{table.schema}, {PART} string")
         if own:
+            reader = self.spark.read.schema(f"{table.schema}, {PART} string")
             scans.append(reader.option("basePath", f"{self.root}/{table.name}").parquet(*own))
         if not scans:
-            # A constant filter lets the optimizer drop the joins that this table takes part in.
-            return reader.parquet().filter("false")
+            nulls = [f"CAST(NULL AS {each.spark_type}) AS `{each.name}`" for each in table.fields]
+            return self.spark.range(1).selectExpr(*nulls, f"'' AS {PART}").limit(0)
         return reduce(DataFrame.unionByName, scans)
 
 

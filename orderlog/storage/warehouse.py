@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlog.schema import EVENT_STAGING, REJECTED_EVENTS, STORED_TABLES, Table
+from orderlog.storage.files import SharedPath
 from orderlog.storage.store import APPEND, DELETE, PART, Part, Snapshot, Store, append, revises
 
 WAREHOUSE_TABLES = (EVENT_STAGING, *STORED_TABLES)
@@ -45,10 +46,12 @@ class Warehouse(Store):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         absent = [table for table in _NAMED_TABLES if not self._is_declared(table)]
         for table in absent:
+            folder = f"{self.root}/{table.name}"
+            SharedPath(self.spark, folder).make_folder()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._parts_table(table)}"
                 f" ({table.schema}, {PART} string) USING parquet PARTITIONED BY ({PART})"
-                f" LOCATION {_quoted(f'{self.root}/{table.name}')}"
+                f" LOCATION {_quoted(folder)}"
             )
 
         base = self.snapshot()

@@ -75,5 +75,9 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys, settings):
     assert json.loads(command("compact"))["unused_folders"]
     counted = command("sql", "SELECT count(*) FROM raw_data.events_raw")
     assert f"|{report['kept_events']} " in counted
+    with pytest.raises(SystemExit, match="another store"):
+        command("replay", root)
+    with pytest.raises(ValueError, match="negative"):
+        command("cleanup", "--days", -1)
     command("reset-raw-log")
     assert Store(spark, str(root)).read(EVENTS_RAW).count() == 0
