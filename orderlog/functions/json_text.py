@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +71,12 @@ def _parsed_once(text: Column, data_type: str) -> Column:
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), if_whole)
 
 
+def may_spell(text: Column, *strings: str) -> Column:
+    """A cheap test that spares a parse: false only if the JSON holds none of the strings."""
+    plain = [json.dumps(string, ensure_ascii=False) for string in strings]
+    return reduce(or_, [text.contains(spelling) for spelling in (*plain, "\\")])
+
+
 def json_kind(variant: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
     spark_type = F.substring_index(F.schema_of_variant(variant), "<", 1)

@@ -10,7 +10,17 @@ from orderlog.operators.ordered import in_order
 from orderlog.reports.estimates import daily_visit_sketches
 from orderlog.reports.log_reading import DEFAULT_PAGE_SIZE, check_page_size
 from orderlog.reports.orders import order_facts
-from orderlog.schema import BIGINT, MONEY, MONEY_SUM, ORDER_TABLES, ORDERS, TEXT, UUID, Table
+from orderlog.schema import (
+    BIGINT,
+    EVENT_COLUMNS,
+    MONEY,
+    MONEY_SUM,
+    ORDER_TABLES,
+    ORDERS,
+    TEXT,
+    UUID,
+    Table,
+)
 from orderlog.storage.store import Store, replace
 
 ORDER_FACTS = Table.of(

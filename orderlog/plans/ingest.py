@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlog.functions.json_text import may_spell
 from orderlog.operators import audit, normalize, raw_log
 from orderlog.operators.keyed import broadcast_if_few
 from orderlog.operators.ordered import in_order
@@ -69,6 +70,10 @@ class Targets:
             if self.any_of(route.table, REJECTED_EVENTS, *also_needed_by.get(route, ()))
         ]
 
+    @property
+    def takes_every_type(self) -> bool:
+        return self.any_of(EVENTS_RAW, REJECTED_EVENTS)
+
     @property
     def event_types(self) -> list[str]:
         return [route.event_type for route in self.routes] + self.processors.event_types
@@ -131,13 +136,16 @@ def last_line(snapshot: Snapshot) -> int:
 
 
 def unread_lines(base: Snapshot, lines: DataFrame, targets: Targets) -> DataFrame:
+    """The lines past the read position, less those that plainly hold nothing for ``targets``."""
+    if not targets.takes_every_type:
+        lines = lines.filter(may_spell(F.col("line"), *targets.event_types))
     positions = [base.marks.get(mark) for mark in _steps(targets)]
     return lines if None in positions else lines.filter(F.col("line_no") > min(positions))
 
 
 def stage_batch(scratch: Scratch, events: DataFrame, targets: Targets) -> Batch:
     """Validate the events and write them to scratch, so that no JSON is parsed twice."""
-    if EVENTS_RAW not in targets.tables and REJECTED_EVENTS not in targets.tables:
+    if not targets.takes_every_type:
         events = events.filter(F.col("event_type").isin(targets.event_types))
     if targets.routes:
         events = validate(events, targets.routes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlog.plans import exports
-from orderlog.reports import baskets, estimates, guests, orders, sales, views
+from orderlog.reports import baskets, estimates, guests, item_sets, orders, sales, views
 from orderlog.schema import FEEDBACK, ORDER_DELETIONS, ORDER_ITEMS, ORDER_TABLES, ORDERS, PAYMENTS
 from orderlog.sources.tables import read_table, read_tables, working_copy
 from orderlog.storage.scratch import Scratch
@@ -90,7 +90,7 @@ def menu_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of dishes, of any size, that are often ordered together."""
-    return baskets.frequent_item_sets(_baskets(spark, data_dir))
+    return item_sets.frequent_item_sets(_baskets(spark, data_dir), Scratch(spark))
 
 
 def guest_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,6 @@ from orderlog.session import runs_in_tasks
 from orderlog.storage.scratch import Scratch
 
 DISHES_PER_TILE = 1024
-MIN_SUPPORT = Fraction("0.0005")
-MIN_BASKETS = 3
 
 _BASKETS_PER_PRODUCT = 4096
 
@@ -101,31 +97,3 @@ def _incidence(baskets: pa.Array, names: pa.Array) -> np.ndarray:
     dishes = pc.index_in(pc.list_flatten(baskets), names)
     matrix[pc.list_parent_indices(baskets).to_numpy(), dishes.to_numpy()] = 1
     return matrix
-
-
-def frequent_item_sets(
-    baskets: Baskets, min_support: Fraction = MIN_SUPPORT, min_baskets: int = MIN_BASKETS
-) -> DataFrame:
-    """All sets of two or more dishes that are in enough baskets, found by parallel FP-growth."""
-    needed = max(min_baskets, math.ceil(min_support * baskets.count))
-    whole = baskets.rows
-    if baskets.tiles > 1:
-        # Only frequent dishes matter, and the support bounds how many of those there can be.
-        frequent = baskets.dish_counts().filter(F.col("count") >= needed)
-        lines = whole.select("order_id", F.explode("dishes").alias("dish"))
-        whole = (
-            lookup(lines, frequent, "dish", "left")
-            .groupBy("order_id")
-            .agg(F.collect_list(F.when(F.col("count").isNotNull(), F.col("dish"))).alias("dishes"))
-        )
-    # Half a basket less keeps floating-point rounding from raising the threshold.
-    support = min(1.0, (needed - 0.5) / max(baskets.count, 1))
-    cores = whole.sparkSession.sparkContext.defaultParallelism
-    tasks = max(slice_count(whole, baskets.count), cores)
-    model = FPGrowth(itemsCol="dishes", minSupport=support, numPartitions=tasks).fit(whole)
-    return model.freqItemsets.filter((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), " | ").alias("item_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        ratio("freq", F.lit(baskets.count)).alias("support"),
-    )

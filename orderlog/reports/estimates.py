@@ -37,7 +37,13 @@ def weekly_visits(sketches: DataFrame) -> DataFrame:
 def _percentiles(value: Column, *percents: int) -> dict[str, Column]:
     """Aggregates named ``p50`` and so on, which all share one sketch."""
     found = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return {f"p{percent}": found[index] for index, percent in enumerate(percents)}
+
+    def unrounded(estimate: Column) -> Column:
+        """The sketch holds doubles, which could carry a huge value past the exact extremes."""
+        extremes = (F.max(value), F.min(value))
+        return F.coalesce(*(F.when(estimate.cast("double") == e, e) for e in extremes), estimate)
+
+    return {f"p{percent}": unrounded(found[index]) for index, percent in enumerate(percents)}
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
@@ -10,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.functions.json_text import json_kind, with_json_fields
+from orderlog.functions.json_text import json_kind, may_spell, with_json_fields
 from orderlog.operators.threshold import kth_greatest
 from orderlog.schema import EVENT_COLUMNS
 
@@ -70,8 +69,7 @@ def search_payloads(raw_log: DataFrame, pattern: Mapping[str, JsonScalar]) -> Da
     """
     payload = F.col("payload")
     for text in [*pattern, *(value for value in pattern.values() if isinstance(value, str))]:
-        spelled = json.dumps(text, ensure_ascii=False)
-        raw_log = raw_log.filter(payload.contains(spelled) | payload.contains("\\"))
+        raw_log = raw_log.filter(may_spell(payload, text))
     found = with_json_fields(raw_log, "fields", payload, pattern, "variant")
     for name, wanted in pattern.items():
         found = found.filter(_equals(F.col("fields")[name], wanted))

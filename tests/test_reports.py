@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from orderlog.queries import monitoring, quality, reference_sql, sales
-from orderlog.reports import baskets
+from orderlog.reports import baskets, item_sets
 from orderlog.reports.guests import PLACEHOLDER_CUSTOMER, PLACEHOLDER_VISIT
 from orderlog.reports.log_reading import read_page, search_payloads
 from orderlog.reports.orders import single_order_metrics
@@ -65,7 +65,9 @@ def assert_frequent_sets(spark, folder):
     assert_same_rows(sales.frequent_item_sets(spark, folder).collect(), expected)
 
 
-def test_frequent_item_sets(spark, folder):
+@pytest.mark.parametrize("largest", [0, item_sets.LARGEST_FOR_FP_GROWTH])
+def test_frequent_item_sets_by_either_method(spark, folder, monkeypatch, largest):
+    monkeypatch.setattr(item_sets, "LARGEST_FOR_FP_GROWTH", largest)
     assert_frequent_sets(spark, folder)
 
 
