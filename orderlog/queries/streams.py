@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,46 @@ from orderlog.schema import (
     ORDERS,
     PAYMENTS,
     STORED_TABLES,
+    Table,
 )
 from orderlog.sources.feed import RUN_EVENTS, RUN_TIME, parse_events
-from orderlog.sources.inbox import Replay
-from orderlog.sources.tables import read_for_parsing, read_table, read_tables, working_copy
+from orderlog.sources.inbox import Replay, stream_in_place
+from orderlog.sources.tables import read_for_parsing, read_table, table_path, working_copy
+from orderlog.storage.files import SharedPath
 from orderlog.storage.scratch import Scratch
-from orderlog.storage.store import Store
 from orderlog.streaming import feed, orders, raw_log
 from orderlog.streaming.job import END_OF_INPUT
 
+BATCHES = 2
 
-def _replayed(rows: DataFrame, *order_by: str, batches: int = 2) -> DataFrame:
-    return Replay(rows, Scratch(rows.sparkSession), order_by, batches).deliver().stream
 
+class _Playback(Scratch):
+    """A data folder's tables as streams, and a checkpoint, for the length of a ``with`` block."""
 
-def _checkpoint(store: Store) -> str:
-    return f"{store.root}/checkpoint"
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark)
+        self.data_dir = data_dir
+        self.checkpoint = self.new_path("checkpoint")
+
+    def replay(
+        self, table: Table, by: str, columns: Sequence[str] = (), batches: int = BATCHES
+    ) -> Replay:
+        """The table, or only the given ``columns`` and its key, in the order of ``by``."""
+        rows = read_table(self.spark, self.data_dir, table)
+        if columns:
+            rows = rows.select(*dict.fromkeys([*table.key, *columns]))
+        return Replay(rows, self, list(dict.fromkeys([by, *table.key])), batches)
+
+    def ordered(self, table: Table, by: str, columns: Sequence[str] = ()) -> DataFrame:
+        return self.replay(table, by, columns).deliver().stream
+
+    def unordered(self, table: Table, *columns: str) -> DataFrame:
+        """A table of many files is streamed where it lies; a single file is split first."""
+        path = table_path(self.data_dir, table)
+        if SharedPath(self.spark, path).is_folder():
+            return stream_in_place(self.spark, path, table.schema, BATCHES).select(*columns)
+        rows = read_table(self.spark, self.data_dir, table).select(*columns)
+        return Replay(rows, self, batches=BATCHES).deliver().stream
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +66,11 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every order with the number of its items, payments, answers and audit entries.
     """
     store = working_copy(spark, data_dir, *STORED_TABLES)
-    lines = _replayed(read_table(spark, data_dir, FEED_LINES), "line_no", batches=3)
-    job = feed.ingest_stream(lines, store, _checkpoint(store))
-    job.run(max_time=timedelta(0))
-    job.run()
+    with _Playback(spark, data_dir) as playback:
+        lines = playback.replay(FEED_LINES, "line_no", batches=3).deliver()
+        job = feed.ingest_stream(lines.stream, store, playback.checkpoint)
+        job.run(max_time=timedelta(0))
+        job.run()
 
     tables = store.snapshot()
     related = {
@@ -67,20 +93,23 @@ def stream_raw_log_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = working_copy(spark, data_dir, EVENTS_RAW)
     before = store.snapshot()
-    lines = Replay(read_table(spark, data_dir, FEED_LINES), Scratch(spark), ["line_no"])
-    job = feed.ingest_stream(lines.stream, store, _checkpoint(store), [EVENTS_RAW])
-    caught_up = False
-    while not (lines.finished and caught_up):
-        lines.deliver(batches=1)
-        caught_up = job.run(RUN_EVENTS, RUN_TIME).stop_reason == END_OF_INPUT
+    with _Playback(spark, data_dir) as playback:
+        lines = playback.replay(FEED_LINES, "line_no")
+        job = feed.ingest_stream(lines.stream, store, playback.checkpoint, [EVENTS_RAW])
+        caught_up = False
+        while not (lines.finished and caught_up):
+            lines.deliver(batches=1)
+            caught_up = job.run(RUN_EVENTS, RUN_TIME).stop_reason == END_OF_INPUT
     return store.snapshot().gained_since(before, EVENTS_RAW).drop("payload", "ingested_by")
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redeliveries with an hour's memory; per event id, the copies received and passed on."""
-    lines, store = read_table(spark, data_dir, FEED_LINES), working_copy(spark, data_dir)
-    arriving = _replayed(lines, "received_at", "line_no")
-    feed.deduplicate_stream(arriving, store, _checkpoint(store)).run()
+    store = working_copy(spark, data_dir)
+    with _Playback(spark, data_dir) as playback:
+        lines = playback.ordered(FEED_LINES, "received_at")
+        feed.deduplicate_stream(lines, store, playback.checkpoint).run()
+
     events = parse_events(read_for_parsing(spark, data_dir, FEED_LINES), payload=False)
     received = events.filter("well_formed").selectExpr("event_id", "false AS passed")
     passed = store.read(feed.DEDUPLICATED_EVENTS).selectExpr("event_id", "true AS passed")
@@ -94,42 +123,45 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales kept current straight from the feed, starting without stored orders."""
     store = working_copy(spark, data_dir)
-    lines = _replayed(read_table(spark, data_dir, FEED_LINES), "line_no")
-    feed.ingest_stream(lines, store, _checkpoint(store), [ORDERS], [HOURLY_SALES]).run()
+    with _Playback(spark, data_dir) as playback:
+        lines = playback.ordered(FEED_LINES, "line_no")
+        feed.ingest_stream(lines, store, playback.checkpoint, [ORDERS], [HOURLY_SALES]).run()
     return HOURLY_SALES.read(store.snapshot())
 
 
 def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live count of events per minute of ingestion."""
-    store, log = working_copy(spark, data_dir), read_table(spark, data_dir, EVENTS_RAW)
-    events = log.select("event_offset", "event_type", "ingested_at")
-    raw_log.ingest_rate_stream(_replayed(events), store, _checkpoint(store)).run()
+    store = working_copy(spark, data_dir)
+    with _Playback(spark, data_dir) as playback:
+        events = playback.unordered(EVENTS_RAW, "event_offset", "event_type", "ingested_at")
+        raw_log.ingest_rate_stream(events, store, playback.checkpoint).run()
     return raw_log.live_ingest_rate(store)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of more than five minutes in which nothing was ingested."""
     store = working_copy(spark, data_dir)
-    events = read_table(spark, data_dir, EVENTS_RAW).select("ingested_at", "event_offset")
-    arriving = _replayed(events, "ingested_at", "event_offset")
-    raw_log.silence_alert_stream(arriving, store, _checkpoint(store)).run()
+    with _Playback(spark, data_dir) as playback:
+        events = playback.ordered(EVENTS_RAW, "ingested_at", ["ingested_at"])
+        raw_log.silence_alert_stream(events, store, playback.checkpoint).run()
     return store.read(raw_log.SILENCE_ALERTS)
 
 
 def stream_order_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each order has come, from creation through items and payment to feedback."""
     store = working_copy(spark, data_dir)
-    events = read_table(spark, data_dir, EVENTS_RAW).select("event_type", "ts", "payload")
-    raw_log.order_progress_stream(_replayed(events), store, _checkpoint(store)).run()
+    with _Playback(spark, data_dir) as playback:
+        events = playback.unordered(EVENTS_RAW, "event_type", "ts", "payload")
+        raw_log.order_progress_stream(events, store, playback.checkpoint).run()
     return store.read(raw_log.ORDER_PROGRESS)
 
 
 def stream_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily satisfaction per location, from streamed feedback and the stored orders."""
-    store = working_copy(spark, data_dir)
-    feedback, stored = read_tables(spark, data_dir, FEEDBACK, ORDERS)
-    answers = _replayed(feedback.select("order_id", "rating", "nps", "created_ts"))
-    orders.satisfaction_stream(answers, stored, store, _checkpoint(store)).run()
+    store = working_copy(spark, data_dir, ORDERS)
+    with _Playback(spark, data_dir) as playback:
+        answers = playback.unordered(FEEDBACK, "order_id", "rating", "nps", "created_ts")
+        orders.satisfaction_stream(answers, store.read(ORDERS), store, playback.checkpoint).run()
     return orders.live_satisfaction(store)
 
 
@@ -138,11 +170,10 @@ def stream_unpaid_orders(
 ) -> DataFrame:
     """The orders that no payment followed within the grace period."""
     store = working_copy(spark, data_dir)
-    placed, paid = read_tables(spark, data_dir, ORDERS, PAYMENTS)
-    placed = placed.select("order_id", "location_code", "order_ts")
-    paid = paid.select("payment_id", "order_id", "processed_at")
-    both = _replayed(placed, "order_ts", "order_id"), _replayed(paid, "processed_at", "payment_id")
-    orders.unpaid_orders_stream(*both, store, _checkpoint(store), grace).run()
+    with _Playback(spark, data_dir) as playback:
+        placed = playback.ordered(ORDERS, "order_ts", ["location_code", "order_ts"])
+        paid = playback.ordered(PAYMENTS, "processed_at", ["order_id", "processed_at"])
+        orders.unpaid_orders_stream(placed, paid, store, playback.checkpoint, grace).run()
     orders.close_unpaid_orders(store)
     return store.read(orders.UNPAID_ORDERS)
 
@@ -150,8 +181,8 @@ def stream_unpaid_orders(
 def stream_audit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's order count and revenue, following the audit trail as a change stream."""
     store = working_copy(spark, data_dir)
-    entries = read_table(spark, data_dir, AUDIT_LOG).select(
-        "audit_id", "operation", "table_name", "record_id", "new_values"
-    )
-    orders.revenue_stream(_replayed(entries), store, _checkpoint(store)).run()
+    with _Playback(spark, data_dir) as playback:
+        columns = ("audit_id", "operation", "table_name", "record_id", "new_values")
+        entries = playback.unordered(AUDIT_LOG, *columns)
+        orders.revenue_stream(entries, store, playback.checkpoint).run()
     return store.read(orders.LOCATION_REVENUE)

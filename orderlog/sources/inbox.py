@@ -17,7 +17,8 @@ from orderlog.storage.scratch import Scratch
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes a folder's files oldest first; by default all new ones at once."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**limit)
+    # By default Spark skips, without a word, files a week older than the newest it has seen.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def stream_inbox(
@@ -26,6 +27,13 @@ def stream_inbox(
     return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
 
 
+def stream_in_place(spark: SparkSession, folder: str, schema: str, batches: int) -> DataFrame:
+    """A stored table's own files as a stream of about so many batches, in no particular order."""
+    batch_bytes = SharedPath(spark, folder).size() // batches + 1
+    reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(schema).parquet(folder)
+
+
 class Replay:
     """Feeds existing rows, unchanged, to a streaming job: to backfill it or to try it on history.
 

@@ -108,6 +108,13 @@ def test_failures_before_and_after_a_commit_change_nothing(
     assert_matches_sql(read(store), hostile_dir, reference_sql(result))
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, hostile_dir, tmp_path):
+    log = read_table(spark, hostile_dir, EVENTS_RAW).repartition(5)
+    log.write.parquet(str(tmp_path / "events_raw.parquet"))
+    result = streams.stream_ingest_rate(spark, str(tmp_path))
+    assert_matches_sql(result, hostile_dir, reference_sql("events_by_minute"))
+
+
 def test_runs_stop_at_their_limits_and_resume(spark, tmp_path, store, checkpoint):
     inbox, lines = Inbox(spark, tmp_path, FEED_LINES), feed(*map(created, range(7)))
     for start in (0, 2, 4, 6):
