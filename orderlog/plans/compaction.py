@@ -44,13 +44,16 @@ def _latest_small_parts(base: Snapshot, table: Table, small_bytes: float) -> lis
 
 
 def _merged(base: Snapshot, table: Table, parts: list[Part]) -> list[Change]:
-    """The live rows of ``parts``, preceded by the keys that they revised in older folders."""
+    """The live rows of the latest ``parts``, after the keys that they revised in older folders.
+
+    Most updates follow their row closely and are settled by the merge, so few such keys remain.
+    """
     rows = base.live_rows(table, parts).hint("rebalance")
     merged = Change(table, rows, retires=frozenset(part.id for part in parts))
-    revising = [part for part in parts if part.kind != APPEND]
-    if not revising or parts == base.parts(table):
+    older = base.parts(table)[: -len(parts)]
+    if not older or all(part.kind == APPEND for part in parts):
         return [merged]
-    return [delete(table, base.scan(table, revising).select(*table.key).distinct()), merged]
+    return [delete(table, base.revised_rows(table, older, parts)), merged]
 
 
 def unused_folders(store: Store, keep_versions: int = 1) -> list[str]:

@@ -7,6 +7,7 @@ below that number are skipped from then on, which makes a rerun harmless.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -30,6 +31,7 @@ from orderlog.schema import (
     PAYMENT_ROUTE,
     RAW_LOG_REFUSALS,
     REJECTED_EVENTS,
+    ROUTES,
     STORED_TABLES,
     Route,
     Table,
@@ -47,6 +49,8 @@ ORDERS_POSITION = "orders_line"
 AUDIT_SHIFT = "audit_id_shift"
 _AUDIT_ID_HEADROOM = 2**62
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -153,7 +157,15 @@ def stage_batch(scratch: Scratch, events: DataFrame, targets: Targets) -> Batch:
         events = events.drop("line")
     if EVENTS_RAW not in targets.tables and not targets.processors.event_types:
         events = events.drop("event_offset", "event_id", "ts", "partition_key", "payload")
-    staged = scratch.stage(events, first=F.min("line_no"), last=F.max("line_no"))
+    known = [*(route.event_type for route in ROUTES), *targets.processors.event_types]
+    staged = scratch.stage(
+        events,
+        first=F.min("line_no"),
+        last=F.max("line_no"),
+        unknown=F.count_if(~F.col("event_type").isin(known)),
+    )
+    if unknown := staged.observed["unknown"]:
+        log.warning("%d events have a type that no processor knows", unknown)
     return Batch(staged.rows, staged.count, staged.observed["first"], staged.observed["last"])
 
 

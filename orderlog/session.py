@@ -44,9 +44,10 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    in_callers_job_group = inheritable_thread_target(spark)
+    # Each thread needs its own copy of the caller's job properties, so wrap them one by one.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        running = [pool.submit(action) for action in inheriting]
     return [future.result() for future in running]
 
 

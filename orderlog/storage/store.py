@@ -115,8 +115,12 @@ class Snapshot:
 
     def lost_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that were updated or deleted since ``earlier``, as they were then."""
-        revising = [part for part in self.parts_since(earlier, table) if part.kind != APPEND]
-        before = self.live_rows(table, earlier.parts(table) if revising else [])
+        return self.revised_rows(table, earlier.parts(table), self.parts_since(earlier, table))
+
+    def revised_rows(self, table: Table, older: Sequence[Part], newer: Sequence[Part]) -> DataFrame:
+        """The rows, live in the ``older`` parts, that the ``newer`` ones update or delete."""
+        revising = [part for part in newer if part.kind != APPEND]
+        before = self.live_rows(table, older if revising else [])
         return self._join_revisions(table, before, revising, "left_semi").drop(PART)
 
     def _join_revisions(

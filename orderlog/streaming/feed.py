@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from orderlog.sources.capture import numbered_lines
 from orderlog.sources.feed import parse_events
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Store, append
-from orderlog.streaming.job import LARGE_STATE, StreamJob, batch_mark, writing
+from orderlog.streaming.job import LARGE_STATE, StreamJob, batch_marks, writing
 
 DEDUPLICATED_EVENTS = Table(
     "deduplicated_events", (*FEED_LINES.omit("line"), *EVENTS_RAW.pick(*EVENT_COLUMNS))
@@ -56,15 +55,15 @@ def ingest_text_stream(text: DataFrame, store: Store, checkpoint: str) -> Stream
 
     Text has no line numbers, so each batch's lines are numbered on from the last line applied.
     """
-    mark = batch_mark(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> int:
         base = store.snapshot()
-        if batch_id <= base.marks.get(mark, -1):
+        marks = batch_marks(base, "text_ingest", batch_id)
+        if marks is None:
             return 0
         with Scratch(store.spark) as scratch:
             lines = numbered_lines(batch, scratch, after=last_line(base))
-            events = ingest(store, lines, marks={mark: batch_id})
+            events = ingest(store, lines, marks=marks)
         compact(store, [*INGEST_TABLES, RAW_LOG_REFUSALS])
         return events
 
@@ -90,7 +89,7 @@ def deduplicate_stream(
         .dropDuplicatesWithinWatermark(["event_id", "salt"])
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    sink = writing(store, checkpoint, partial(append, DEDUPLICATED_EVENTS))
+    sink = writing(store, DEDUPLICATED_EVENTS, append)
     # Ids expire with the next batch of data; an empty batch just for that would gain nothing.
     settings = LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     return StreamJob(passed, sink, checkpoint, settings=settings)

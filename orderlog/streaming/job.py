@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlog.plans.compaction import compact
+from orderlog.schema import Table
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Change, Snapshot, Store
 
@@ -102,7 +103,7 @@ class StreamJob:
         """Fire one trigger and stop while waiting for the next, so that no batch is cut off."""
         query = self.start(processingTime=_NEVER_AGAIN)
         try:
-            while query.status["message"] != _BETWEEN_TRIGGERS:
+            while not query.lastProgress and query.status["message"] != _BETWEEN_TRIGGERS:
                 if query.awaitTermination(_POLL_SECONDS):
                     break
         finally:
@@ -124,32 +125,38 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
-def batch_mark(checkpoint: str) -> str:
-    """The mark that holds the number of a stream's last committed batch."""
-    return f"last batch of {checkpoint}"
+def batch_marks(base: Snapshot, job: str, batch_id: int) -> dict[str, Any] | None:
+    """The marks that record the running batch as applied, or None if the store has it already.
 
+    Spark repeats a batch if it stopped before noting it as done. Batch numbers only mean something
+    within one checkpoint, so a job cannot go on in the same store with another.
+    """
+    mark = f"{job}_batch"
+    stream_id = base.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    last_stream_id, last_batch_id = base.marks.get(mark, (stream_id, -1))
+    if last_stream_id != stream_id:
+        raise RuntimeError(f"{job} was filled under another checkpoint; use that or a new store")
+    return {mark: (stream_id, batch_id)} if batch_id > last_batch_id else None
 
-def exactly_once(store: Store, checkpoint: str, plan: BatchPlan) -> BatchSink:
-    """A sink that commits the changes and marks from ``plan`` together with the batch's number.
 
-    Spark repeats a batch if it stopped before noting it as done; the number tells such a repeat.
-    """
-    mark = batch_mark(checkpoint)
+def exactly_once(store: Store, result: Table, plan: BatchPlan) -> BatchSink:
+    """A sink that keeps ``result`` by committing the changes and marks that ``plan`` gives."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         base = store.snapshot()
-        if batch_id <= base.marks.get(mark, -1):
+        applied = batch_marks(base, result.name, batch_id)
+        if applied is None:
             # Stateful operators save their state only when the batch is evaluated.
             batch.write.format("noop").mode("append").save()
             return
         with Scratch(store.spark) as scratch:
             changes, marks = plan(batch, base, scratch)
-            store.commit(base, changes, marks | {mark: batch_id})
+            store.commit(base, changes, marks | applied)
         compact(store, {change.table for change in changes})
 
     return sink
 
 
-def writing(store: Store, checkpoint: str, change: Callable[[DataFrame], Change]) -> BatchSink:
-    """A sink that stores each batch as it is, exactly once."""
-    return exactly_once(store, checkpoint, lambda batch, _base, _scratch: ([change(batch)], {}))
+def writing(store: Store, table: Table, how: Callable[[Table, DataFrame], Change]) -> BatchSink:
+    """A sink that appends or upserts each batch as it is, exactly once."""
+    return exactly_once(store, table, lambda batch, _base, _scratch: ([how(table, batch)], {}))

@@ -74,7 +74,7 @@ def satisfaction_stream(
         totals = net_totals(LOCATION_SATISFACTION, [base.read(LOCATION_SATISFACTION), located])
         return [replace(LOCATION_SATISFACTION, totals)], {}
 
-    return StreamJob(feedback, exactly_once(store, checkpoint, plan), checkpoint)
+    return StreamJob(feedback, exactly_once(store, LOCATION_SATISFACTION, plan), checkpoint)
 
 
 def live_satisfaction(store: Store) -> DataFrame:
@@ -103,7 +103,7 @@ def revenue_stream(audit_log: DataFrame, store: Store, checkpoint: str) -> Strea
         )
         return [upsert(_LAST_IMAGES, newer), replace(LOCATION_REVENUE, totals)], {}
 
-    return StreamJob(audit_log, exactly_once(store, checkpoint, plan), checkpoint)
+    return StreamJob(audit_log, exactly_once(store, LOCATION_REVENUE, plan), checkpoint)
 
 
 def _revenue(images: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def unpaid_orders_stream(
     both = placed.select(*UNPAID_ORDERS.columns).unionByName(
         payments.select(*_EARLY_PAYMENTS.columns), allowMissingColumns=True
     )
-    return StreamJob(both, exactly_once(store, checkpoint, plan), checkpoint)
+    return StreamJob(both, exactly_once(store, UNPAID_ORDERS, plan), checkpoint)
 
 
 def close_unpaid_orders(store: Store) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +70,7 @@ def ingest_rate_stream(events: DataFrame, store: Store, checkpoint: str) -> Stre
         .groupBy(start_of_minute("ingested_at").alias("minute"), "event_type")
         .agg(F.count("*").alias("event_count"), F.max("event_offset").alias("last_offset"))
     )
-    sink = writing(store, checkpoint, partial(upsert, EVENTS_BY_MINUTE))
+    sink = writing(store, EVENTS_BY_MINUTE, upsert)
     return StreamJob(counts, sink, checkpoint, "update")
 
 
@@ -121,7 +120,7 @@ def silence_alert_stream(
         return [append(SILENCE_ALERTS, alerts)], {_LAST_HEARD: periods.observed["last"]}
 
     times = events.select(epoch_micros("ingested_at").alias("time")).dropna()
-    return StreamJob(times, exactly_once(store, checkpoint, plan), checkpoint)
+    return StreamJob(times, exactly_once(store, SILENCE_ALERTS, plan), checkpoint)
 
 
 def order_progress_stream(events: DataFrame, store: Store, checkpoint: str) -> StreamJob:
@@ -145,5 +144,5 @@ def order_progress_stream(events: DataFrame, store: Store, checkpoint: str) -> S
         .agg(*counts, F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .withColumn("stage", stage)
     )
-    sink = writing(store, checkpoint, partial(upsert, ORDER_PROGRESS))
+    sink = writing(store, ORDER_PROGRESS, upsert)
     return StreamJob(progress, sink, checkpoint, "update", LARGE_STATE)

@@ -145,6 +145,18 @@ def test_a_reused_offset_loses_its_raw_row_but_reaches_the_tables(spark, store):
     assert (store.read(EVENTS_RAW).count(), store.read(ORDERS).count()) == (1, 2)
 
 
+def test_an_unknown_type_is_kept_raw_and_warned_about(spark, store, caplog):
+    ingest(store, frame(spark, FEED_LINES, feed(("Order_Created", created(1)[1]))))
+    assert [store.read(table).count() for table in INGEST_TABLES] == [1, 0, 0, 0, 0, 0, 0]
+    assert "1 events have a type that no processor knows" in caplog.text
+
+
+def test_a_narrow_job_recognises_a_type_spelled_with_escapes(spark, store):
+    line = data_line(1, created(1)).replace("order_created", "order\\u005fcreated")
+    assert ingest(store, frame(spark, FEED_LINES, feed(line, item(1, 2))), [ORDERS]) == 1
+    assert store.read(ORDERS).count() == 1
+
+
 def test_audit_ids_fit_however_far_apart_the_lines_are(spark, store):
     events = [data_line(n, event) for n, event in enumerate([created(1), paid(1, 2), paid(1, 3)])]
     ingest(store, frame(spark, FEED_LINES, feed(*events, first_line=-(2**63), step=2**63 - 1)))

@@ -74,12 +74,15 @@ def test_compaction_keeps_the_rows(spark, store, write, small_bytes, parts_left)
     store.commit(store.snapshot(), [append(NOTES, large)])
     write(upsert, (1, "A"))
     write(delete, (1,), (2,))
-    write(append, (2, "again"))
+    write(append, (2, "again"), (-1, "new"))
+    write(upsert, (-1, "settled by the merge"))
     before = sorted(store.read(NOTES).collect())
 
     compact(store, [NOTES], max_parts=2, small_bytes=small_bytes)
 
-    assert len(store.snapshot().parts(NOTES)) == parts_left
+    compacted = store.snapshot()
+    assert len(compacted.parts(NOTES)) == parts_left
+    assert compacted.scan(NOTES, compacted.parts(NOTES)).filter("id = -1").count() == 1
     assert sorted(store.read(NOTES).collect()) == before
 
 

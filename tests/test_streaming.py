@@ -20,7 +20,18 @@ from orderlog.streaming.feed import (
     ingest_text_stream,
 )
 from tests.compare import assert_matches_sql, fetch
-from tests.samples import START, created, data_line, feed, frame, order_row, paid, payment_row, uid
+from tests.samples import (
+    START,
+    created,
+    data_line,
+    feed,
+    frame,
+    order_row,
+    paid,
+    payment_row,
+    raw_row,
+    uid,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -108,6 +119,14 @@ def test_failures_before_and_after_a_commit_change_nothing(
     assert_matches_sql(read(store), hostile_dir, reference_sql(result))
 
 
+def test_a_lost_checkpoint_is_refused_rather_than_miscounted(spark, tmp_path, store, scratch):
+    inbox = Inbox(spark, tmp_path, EVENTS_RAW)
+    inbox.drop([raw_row(1)])
+    raw_log.silence_alert_stream(inbox.stream, store, scratch.new_path("first")).run()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        raw_log.silence_alert_stream(inbox.stream, store, scratch.new_path("second")).run()
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, hostile_dir, tmp_path):
     log = read_table(spark, hostile_dir, EVENTS_RAW).repartition(5)
     log.write.parquet(str(tmp_path / "events_raw.parquet"))

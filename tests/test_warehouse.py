@@ -13,11 +13,11 @@ from orderlog.reports import views
 from orderlog.reports.monitoring import latest_offset
 from orderlog.reports.orders import single_order_metrics
 from orderlog.reports.quality import consistency_check
-from orderlog.schema import EVENTS_RAW, FEED_LINES, ORDER_DELETIONS, ORDER_TABLES
+from orderlog.schema import EVENTS_RAW, FEED_LINES, ORDER_DELETIONS, ORDER_TABLES, ORDERS
 from orderlog.storage.store import Store
 from orderlog.storage.warehouse import WAREHOUSE_TABLES, Warehouse
 from tests.compare import assert_same_rows
-from tests.samples import Hostile, frame, uid, write_tables
+from tests.samples import Hostile, created, data_line, frame, uid, write_tables
 
 
 def test_names_follow_every_commit(spark, tmp_path, scratch):
@@ -57,14 +57,28 @@ def test_a_prefix_must_be_a_plain_name(spark, tmp_path):
         Warehouse(spark, str(tmp_path), "a; b")
 
 
-def test_a_day_at_the_command_line(spark, tmp_path, capsys, settings):
+@pytest.fixture
+def command(tmp_path, capsys, settings):
+    """Runs a command on a store of the test's own, and gives what it printed."""
     settings({"spark.sql.session.timeZone": "UTC"})
-    data, root = write_tables(tmp_path / "data", Hostile(seed=6).tables()), tmp_path / "store"
 
-    def command(*arguments) -> str:
-        main(["--store", str(root), "--now", "2025-11-10T00:00:00", *map(str, arguments)])
+    def run(*arguments) -> str:
+        main(["--store", str(tmp_path / "store"), "--now", "2025-11-10", *map(str, arguments)])
         return capsys.readouterr().out
 
+    return run
+
+
+@pytest.mark.parametrize("name", ["ingest", "stream"])
+def test_plain_text_from_the_command_line(spark, tmp_path, command, name):
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text" / "capture.txt").write_text(f"id: 1\n{data_line(1, created(1))}\n\n")
+    command(name, tmp_path / "text", "--text")
+    assert Store(spark, str(tmp_path / "store")).read(ORDERS).first().order_id == uid(1)
+
+
+def test_a_day_at_the_command_line(spark, tmp_path, command):
+    data, root = write_tables(tmp_path / "data", Hostile(seed=6).tables()), tmp_path / "store"
     assert "|150 " in command("load", data)
     assert "loaded" in command("drain-staging")
     assert json.loads(command("backfill-pages", data / "feed_pages.parquet"))["added"] > 0
@@ -75,6 +89,8 @@ def test_a_day_at_the_command_line(spark, tmp_path, capsys, settings):
     assert json.loads(command("compact"))["unused_folders"]
     counted = command("sql", "SELECT count(*) FROM raw_data.events_raw")
     assert f"|{report['kept_events']} " in counted
+    assert json.loads(command("export-pages", tmp_path / "pages")) == {"pages": 1}
+    assert json.loads(command("replay", tmp_path / "rebuilt"))["order_headers"] > 0
     with pytest.raises(SystemExit, match="another store"):
         command("replay", root)
     with pytest.raises(ValueError, match="negative"):
