@@ -37,7 +37,7 @@ def load(store: Warehouse, options: Options) -> DataFrame:
     """Load the tables of a data folder into those of the store that were never written."""
     spark, folder = store.spark, options.path
     found = [t for t in WAREHOUSE_TABLES if SharedPath(spark, table_path(folder, t)).exists()]
-    store.set_up({table: read_table(spark, folder, table) for table in found})
+    store.load({table: read_table(spark, folder, table) for table in found})
     return status(store, options)
 
 
@@ -167,6 +167,7 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlog")
     parser.add_argument("--store", required=True, help="root folder of the store")
+    parser.add_argument("--prefix", default="", help="put before its database names in SQL")
     parser.add_argument("--now", type=datetime.fromisoformat, default=utc_now(), help="UTC")
     parser.add_argument("--rows", type=int, default=50, help="most result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -182,7 +183,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        result = options.handler(Warehouse(build_session(), options.store).set_up(), options)
+        result = options.handler(Warehouse(build_session(), options.store, options.prefix), options)
     except (FeedUnavailable, RetriesExhausted, ConcurrentCommit) as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, DataFrame):

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import itertools
 import logging
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.operators.graph import chain_ends
-from orderlog.operators.keyed import lookup, union_all
+from orderlog.operators.keyed import broadcast_if_few, lookup, union_all
 from orderlog.operators.ordered import in_order
 from orderlog.operators.validation import NO_ORDER
 from orderlog.plans.ingest import Targets, Update, commit_batch, stage_batch, unread_lines
@@ -70,13 +71,16 @@ def ingest_strict(
         ).rows
 
         failed = _failed_batches(events, base, retries, scratch)
-        report = _batch_report(events, failed.rows, -(-feed.size // batch_size))
+        batch_count = math.ceil(feed.size / batch_size)
+        report = _batch_report(events, failed.rows, batch_count)
         if retries is not None:
             report = report.filter(F.col("attempt_no") <= retries + 1)
         reached = scratch.stage(report, last_line=F.max("last_line_no"))
 
         committed = events.join(reached.rows.filter("reason IS NULL"), "batch_no", "left_semi")
-        kept = scratch.stage(feed.events.join(committed, "line_no", "left_semi"))
+        at_most = (batch_count - failed.count) * batch_size
+        clean_lines = broadcast_if_few(committed.select("line_no"), at_most)
+        kept = scratch.stage(feed.events.join(clean_lines, "line_no", "left_semi"))
         batch = replace(feed, events=kept.rows, size=kept.count, **reached.observed)
         record = Update([append(STRICT_BATCHES, reached.rows)])
         commit_batch(store, base, batch, targets, scratch, record)

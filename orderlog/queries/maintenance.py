@@ -40,9 +40,11 @@ from orderlog.storage.warehouse import VIEWS, WAREHOUSE_TABLES, Warehouse
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and load a warehouse twice over; count each table's and view's rows by SQL name."""
-    warehouse = Warehouse(spark, Scratch(spark).new_path("warehouse"), f"w{uuid.uuid4().hex[:12]}_")
+    root, prefix = Scratch(spark).new_path("warehouse"), f"w{uuid.uuid4().hex[:12]}_"
     given = {table: read_table(spark, data_dir, table) for table in WAREHOUSE_TABLES}
-    warehouse.set_up(given).set_up(given)
+    for _ in range(2):
+        warehouse = Warehouse(spark, root, prefix)
+        warehouse.load(given)
     objects = [(table.name, table.area, "table") for table in WAREHOUSE_TABLES]
     objects += [(view, "analytics", "view") for view in VIEWS]
     counts = [

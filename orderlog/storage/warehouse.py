@@ -26,7 +26,10 @@ _NAMED_TABLES = (*WAREHOUSE_TABLES, REJECTED_EVENTS)
 
 
 class Warehouse(Store):
-    """Jobs take a warehouse like any store. ``prefix`` is put before the three database names."""
+    """Opening one creates whatever the catalog lacks. Jobs take it like any store.
+
+    ``prefix`` is put before the three database names, for stores that share a catalog.
+    """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
@@ -36,45 +39,52 @@ class Warehouse(Store):
         self._committed = self.name_of("committed_parts")
         self._partitions: set[str] = set()
 
-    def name_of(self, name: str, area: str = "analytics") -> str:
-        return f"{self.databases[area]}.{name}"
-
-    def set_up(self, initial_rows: Mapping[Table, DataFrame] | None = None) -> Warehouse:
-        """Create what is absent, and load those tables that were never written. Safe to repeat."""
-        for area, database in self.databases.items():
-            location = _quoted(f"{self.root}/areas/{area}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        for area in AREAS:
+            self._create_area(area)
         absent = [table for table in _NAMED_TABLES if not self._is_declared(table)]
         for table in absent:
-            folder = f"{self.root}/{table.name}"
-            SharedPath(self.spark, folder).make_folder()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._parts_table(table)}"
-                f" ({table.schema}, {PART} string) USING parquet PARTITIONED BY ({PART})"
-                f" LOCATION {_quoted(folder)}"
-            )
+            self._create_parts_table(table)
+        self._show(self.snapshot())
+        self._create_views(absent)
+
+    def name_of(self, name: str, area: str = "analytics") -> str:
+        return f"{self.databases[area]}.{name}"
 
+    def load(self, rows: Mapping[Table, DataFrame]) -> None:
+        """Copy in existing rows, unchecked and unaudited, where a table was never written."""
         base = self.snapshot()
-        loads = [
-            append(table, rows)
-            for table, rows in (initial_rows or {}).items()
-            if table.name not in base.tables
-        ]
-        if loads:
+        if loads := [append(table, rows[table]) for table in rows if table.name not in base.tables]:
             self.commit(base, loads)
-        else:
-            self._show(base)
 
-        for table in absent:
+    def adopt(self, paths: Mapping[Table, str]) -> Snapshot:
+        """The catalog can only name files below the root, so a warehouse copies what it adopts."""
+        self.load({t: self.spark.read.schema(t.schema).parquet(paths[t]) for t in paths})
+        return self.snapshot()
+
+    def _create_area(self, area: str) -> None:
+        database = self.databases[area]
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {_quoted(self.root)}"
+            f" LOCATION {_quoted(f'{self.root}/areas/{area}')}"
+        )
+        if self.spark.catalog.getDatabase(database).description != self.root:
+            raise ValueError(f"the database {database} belongs to another store; give a prefix")
+
+    def _create_parts_table(self, table: Table) -> None:
+        folder = f"{self.root}/{table.name}"
+        SharedPath(self.spark, folder).make_folder()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._parts_table(table)} ({table.schema}, {PART} string)"
+            f" USING parquet PARTITIONED BY ({PART}) LOCATION {_quoted(folder)}"
+        )
+
+    def _create_views(self, tables: list[Table]) -> None:
+        for table in tables:
             name = self.name_of(table.name, table.area)
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {self._current_rows(table)}")
         definitions = resources.files(__package__).joinpath("warehouse.sql").read_text()
         for statement in definitions.format(**self.databases).split(";")[:-1]:
             self.spark.sql(statement)
-        return self
-
-    def adopt(self, paths: Mapping[Table, str]) -> Snapshot:
-        raise NotImplementedError("a warehouse holds its own files; pass the rows to set_up")
 
     def _publish(
         self, base: Snapshot, tables: Mapping[str, list[Part]], marks: Mapping[str, Any]

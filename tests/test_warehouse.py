@@ -23,13 +23,15 @@ from tests.samples import Hostile, created, data_line, frame, uid, write_tables
 def test_names_follow_every_commit(spark, tmp_path, scratch):
     tables = {table: frame(spark, table, rows) for table, rows in Hostile(seed=5).tables().items()}
     given = {table: tables[table] for table in WAREHOUSE_TABLES}
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"), "t_").set_up(given)
+    warehouse = Warehouse(spark, str(tmp_path / "it's here"), "t_")
+    warehouse.load(given)
     assert spark.table("t_analytics.orders").count() == 40
 
     ingest(warehouse, tables[FEED_LINES])
     delete_orders(warehouse, tables[ORDER_DELETIONS], scratch)
     version = warehouse.snapshot().version
-    assert warehouse.set_up(given).snapshot().version == version
+    Warehouse(spark, warehouse.root, "t_").load(given)
+    assert warehouse.snapshot().version == version
 
     orders, items, payments, feedback = map(warehouse.read, ORDER_TABLES)
     spark.catalog.setCurrentDatabase("t_analytics")
@@ -52,6 +54,12 @@ def test_names_follow_every_commit(spark, tmp_path, scratch):
     assert by_function == latest_offset(warehouse.read(EVENTS_RAW))
 
 
+def test_two_stores_cannot_share_their_names(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "one"), "shared_")
+    with pytest.raises(ValueError, match="another store"):
+        Warehouse(spark, str(tmp_path / "other"), "shared_")
+
+
 def test_a_prefix_must_be_a_plain_name(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path), "a; b")
@@ -63,7 +71,8 @@ def command(tmp_path, capsys, settings):
     settings({"spark.sql.session.timeZone": "UTC"})
 
     def run(*arguments) -> str:
-        main(["--store", str(tmp_path / "store"), "--now", "2025-11-10", *map(str, arguments)])
+        store = ("--store", tmp_path / "store", "--prefix", tmp_path.name, "--now", "2025-11-10")
+        main([*map(str, store + arguments)])
         return capsys.readouterr().out
 
     return run
@@ -87,7 +96,7 @@ def test_a_day_at_the_command_line(spark, tmp_path, command):
     assert json.loads(command("cleanup")) == {"deleted_events": 0}
     assert "unlinked" in command("delete-orders", data / "order_deletions.parquet")
     assert json.loads(command("compact"))["unused_folders"]
-    counted = command("sql", "SELECT count(*) FROM raw_data.events_raw")
+    counted = command("sql", f"SELECT count(*) FROM {tmp_path.name}raw_data.events_raw")
     assert f"|{report['kept_events']} " in counted
     assert json.loads(command("export-pages", tmp_path / "pages")) == {"pages": 1}
     assert json.loads(command("replay", tmp_path / "rebuilt"))["order_headers"] > 0
