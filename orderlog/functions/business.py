@@ -1,4 +1,4 @@
-"""The chain's business rules: prices, tax, dayparts, location codes and survey scores."""
+"""The chain's business rules: prices, tax, dayparts, location codes and feedback scores."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ TOLERANCE = Decimal("0.01")
 DAYPARTS = {"morning": (6, 10), "midday": (11, 14), "evening": (17, 22)}
 SERVICE_TYPES = ("dine_in", "takeout", "delivery")
 LOCATION_CODE_PATTERN = r"^LOC-ON-[0-9]{3}\z"
-# Survey thresholds: ratings run from 1 to 5, recommendation scores from 0 to 10.
+# Feedback thresholds: ratings run from 1 to 5, recommendation scores from 0 to 10.
 SATISFIED_FROM = 4
 PROMOTER_FROM = 9
 DETRACTOR_UP_TO = 6

@@ -1,4 +1,4 @@
-"""The risk that an order leaves its guest unsatisfied, known before the survey comes back."""
+"""The risk that an order leaves its guest unsatisfied, known before any feedback arrives."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ def loyalty_points(events: DataFrame) -> DataFrame:
 
 
 def recommendation_scores(events: DataFrame) -> DataFrame:
-    """The recommendation score of each survey answer, and nothing else of it."""
+    """The recommendation score of each feedback event, and nothing else of it."""
     return _scores(events, "nps")
 
 

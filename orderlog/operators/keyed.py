@@ -34,12 +34,13 @@ def _one_by_key(rows: DataFrame, key: str, choose, order: Sequence[str]) -> Data
 def lookup(rows: DataFrame, unique: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with at most one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
-    A side that was just grouped or joined by the key does not, so the join uses a copy of the
-    key that Spark does not know to be partitioned.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
+    no later step counts on the join's partitioning. Joining on a copy of the key ensures both,
+    as Spark cannot tell that the copy is partitioned like the key itself.
     """
-    renamed = unique.withColumn("_key", F.greatest(key, key)).drop(key)
-    return rows.join(renamed, F.col(key) == F.col("_key"), how).drop("_key")
+    copy = F.greatest(key, key)
+    renamed = unique.withColumn("_key", copy).drop(key)
+    return rows.join(renamed, copy == F.col("_key"), how).drop("_key")
 
 
 def are_few(key_count: int) -> bool:

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.times import epoch_micros, from_epoch_micros
-from orderlog.operators.keyed import lookup
 from orderlog.operators.ordered import in_order, slice_count
 from orderlog.session import runs_in_tasks
 from orderlog.storage.scratch import Scratch
@@ -54,7 +53,7 @@ def split_into_runs(
         exits = blocked.groupBy("block").applyInPandas(
             lambda block: _exits(block, size, *limits), "block bigint, exits array<int>"
         )
-        entered = lookup(blocked, _entries(scratch.stage(exits).rows, block_count), "block")
+        entered = blocked.join(_entries(scratch.stage(exits).rows, block_count), "block")
     else:
         entered = blocked.withColumn("entry", F.lit(0))
 

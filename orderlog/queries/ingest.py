@@ -54,11 +54,8 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.snapshot()
     ingest_feed(spark, table_path(data_dir, FEED_LINES), store.root)
     after = store.snapshot()
-    counted = {
-        table: {"rows_before": before.read(table), "rows_after": after.read(table)}
-        for table in INGEST_TABLES
-    }
-    return tally(spark, counted).selectExpr(
+    counted = {table: (before.read(table), after.read(table)) for table in INGEST_TABLES}
+    return tally(spark, ("rows_before", "rows_after"), counted).selectExpr(
         "table_name",
         "rows_before",
         "rows_after - rows_before AS rows_added",
@@ -108,7 +105,7 @@ def payments_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The survey answers after the feed; scores and the order link may be null."""
+    """The guests' answers after the feed; scores and the order link may be null."""
     return _after_ingest(spark, data_dir, FEEDBACK, ORDERS, FEEDBACK)
 
 

@@ -91,16 +91,11 @@ def raw_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four order tables from the raw log alone; one row per table."""
     raw_log, store = read_table(spark, data_dir, EVENTS_RAW), working_copy(spark, data_dir)
     recovery.replay_raw_log(read_for_parsing(spark, data_dir, EVENTS_RAW), store)
-    refused = store.read(REJECTED_EVENTS)
-    counted = {
-        route.table: {
-            "events_read": raw_log.filter(F.col("event_type") == route.event_type),
-            "events_refused": refused.filter(F.col("event_type") == route.event_type),
-            "row_count": store.read(route.table),
-        }
-        for route in ROUTES
-    }
-    return tally(spark, counted)
+    refused, counted = store.read(REJECTED_EVENTS), {}
+    for route in ROUTES:
+        own = F.col("event_type") == route.event_type
+        counted[route.table] = raw_log.filter(own), refused.filter(own), store.read(route.table)
+    return tally(spark, ("events_read", "events_refused", "row_count"), counted)
 
 
 def order_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:

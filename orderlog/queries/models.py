@@ -23,7 +23,7 @@ def tip_model(
 def low_rating_model(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 10, 27)
 ) -> DataFrame:
-    """Each recent survey answer with the risk of a low rating that its order was given."""
+    """Each recent guest answer with the risk of a low rating that its order was given."""
     *described_by, feedback = read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS, FEEDBACK)
     features = low_rating.order_features(*described_by)
     return low_rating.score_low_ratings(feedback, features, learn_before, Scratch(spark))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -30,19 +30,19 @@ def one_row(spark: SparkSession, figures: Mapping[str, Any]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
-def tally(spark: SparkSession, counted: Mapping[Table, Mapping[str, DataFrame]]) -> DataFrame:
-    """Per table, the row count of each named DataFrame, and the ``money`` in the last of them.
+def tally(
+    spark: SparkSession, names: Sequence[str], counted: Mapping[Table, Sequence[DataFrame]]
+) -> DataFrame:
+    """Per table, the row counts of its DataFrames under ``names``, and the last one's ``money``.
 
     All are counted in one aggregation. A table keeps its row even if there is nothing to count.
     """
-    names = F.explode(F.lit([table.name for table in counted])).alias("table_name")
-    marks = [spark.range(1).select(names).selectExpr("*", "'' AS figure", "NULL AS money")]
+    every_table = F.explode(F.lit([table.name for table in counted])).alias("table_name")
+    marks = [spark.range(1).select(every_table).selectExpr("*", "'' AS figure", "NULL AS money")]
     for table, frames in counted.items():
-        money = {list(frames)[-1]: _MONEY_COLUMNS.get(table, "NULL")}
-        marks += [
-            rows.selectExpr(f"'{table.name}'", f"'{name}'", money.get(name, "NULL"))
-            for name, rows in frames.items()
-        ]
-    counts = [F.expr(f"count_if(figure = '{name}') AS {name}") for name in frames]
+        for name, rows in zip(names, frames, strict=True):
+            money = _MONEY_COLUMNS.get(table, "NULL") if name == names[-1] else "NULL"
+            marks.append(rows.selectExpr(f"'{table.name}'", f"'{name}'", money))
+    counts = [F.expr(f"count_if(figure = '{name}') AS {name}") for name in names]
     total = F.sum("money").cast(MONEY_SUM).alias("money")
     return reduce(DataFrame.union, marks).groupBy("table_name").agg(*counts, total)

@@ -22,10 +22,14 @@ def orphans(children: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(named, orders.select("order_id"), "order_id", "left_anti")
 
 
+def _lines_per_order(items: DataFrame) -> DataFrame:
+    """Reduces a very large order before the shuffle. Spark would drop a plain ``distinct``."""
+    return items.groupBy("order_id").agg(F.count("*").alias("lines"))
+
+
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    # Spark would drop a plain distinct here, and shuffle every line of a very large order.
-    counted = items.groupBy("order_id").agg(F.count("*").alias("lines"))
-    return orders.join(counted, "order_id", "left").filter("lines IS NULL").drop("lines")
+    counted = orders.join(_lines_per_order(items), "order_id", "left")
+    return counted.filter("lines IS NULL").drop("lines")
 
 
 def mismatched_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -39,28 +43,25 @@ def negative_orders(orders: DataFrame) -> DataFrame:
     return orders.filter("total < 0 OR subtotal < 0 OR tax < 0")
 
 
-def _counts(**checks: DataFrame) -> DataFrame:
-    return union_all(
-        rows.agg(F.lit(name).alias("check_name"), F.count("*").alias("count"))
-        for name, rows in checks.items()
-    )
+def _count(check_name: str, rows: DataFrame, weight: str = "1") -> DataFrame:
+    return rows.selectExpr(f"'{check_name}' AS check_name", f"coalesce(sum({weight}), 0) AS count")
 
 
 def quality_report(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Three counts that should all be zero."""
-    counts = _counts(
-        orphaned_order_items=orphans(items, orders),
-        payment_amount_mismatches=mismatched_payments(payments, orders),
-        negative_amounts=negative_orders(orders),
-    )
-    return counts.selectExpr("*", "0L AS expected", "count = 0 AS passed")
+    orphaned = _lines_per_order(items).join(orders, "order_id", "left_anti")
+    counts = [
+        _count("orphaned_order_items", orphaned, weight="lines"),
+        _count("payment_amount_mismatches", mismatched_payments(payments, orders)),
+        _count("negative_amounts", negative_orders(orders)),
+    ]
+    return union_all(counts).selectExpr("*", "0L AS expected", "count = 0 AS passed")
 
 
 def consistency_check(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """A status and a message each for orders without items and for mismatched payments."""
-    counts = _counts(
-        orders_without_items=orders_without_items(orders, items),
-        payment_amount_mismatches=mismatched_payments(payments, orders),
+    counts = _count("orders_without_items", orders_without_items(orders, items)).union(
+        _count("payment_amount_mismatches", mismatched_payments(payments, orders))
     )
     messages = [
         F.when(F.col("check_name") == name, F.format_string(message, "count"))

@@ -20,12 +20,15 @@ WHERE total IS NOT NULL
 GROUP BY ALL
 ORDER BY day DESC, location_code;
 
+-- Lines and payments are reduced per order before a join, in case one order has very many.
 CREATE OR REPLACE VIEW {analytics}.menu_performance AS
-SELECT category, item_name, count(*) AS times_ordered,
-       sum(qty) AS total_quantity_sold, sum(extended_price) AS total_revenue,
-       double(sum(unit_price)) / count(*) AS avg_unit_price,
-       double(sum(extended_price)) / count(*) AS avg_extended_price
-FROM {analytics}.order_items
+SELECT category, item_name, sum(lines) AS times_ordered, sum(units) AS total_quantity_sold,
+       CAST(sum(charged) AS decimal(20,2)) AS total_revenue,
+       double(sum(listed)) / sum(lines) AS avg_unit_price,
+       double(sum(charged)) / sum(lines) AS avg_extended_price
+FROM (SELECT order_id, category, item_name, count(*) AS lines, sum(qty) AS units,
+             sum(unit_price) AS listed, sum(extended_price) AS charged
+      FROM {analytics}.order_items GROUP BY ALL)
 LEFT SEMI JOIN (SELECT order_id FROM {analytics}.order_headers WHERE total IS NOT NULL)
   USING (order_id)
 GROUP BY ALL
@@ -60,6 +63,8 @@ FROM (SELECT 'orders_without_items' AS check_name, 'without items' AS problem, c
         USING (order_id)
       WHERE lines IS NULL
       UNION ALL
-      SELECT 'payment_amount_mismatches', 'where payment amount != order total', count(*)
-      FROM {analytics}.payments JOIN {analytics}.order_headers USING (order_id)
+      SELECT 'payment_amount_mismatches', 'where payment amount != order total',
+             coalesce(sum(times), 0)
+      FROM (SELECT order_id, amount, count(*) AS times FROM {analytics}.payments GROUP BY ALL)
+      JOIN {analytics}.order_headers USING (order_id)
       WHERE abs(amount - total) > 0.01);

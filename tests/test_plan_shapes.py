@@ -31,7 +31,7 @@ def skewed(spark):
     return spark.range(100_000).selectExpr("id", "if(id % 2 = 0, 'hot', string(id)) AS key")
 
 
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(skewed, settings, plan):
+def test_a_hot_key_is_split_even_between_two_aggregates_by_it(skewed, settings, plan):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,9 +41,10 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(skewed, settin
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    joined = lookup(skewed, skewed.groupBy("key").count(), "key").agg(F.max("id"), F.max("count"))
-    assert joined.collect() == [(99_999, 50_000)]
-    assert "skew=true" in plan(joined)
+    joined = lookup(skewed, skewed.groupBy("key").count(), "key")
+    regrouped = joined.groupBy("key").max("id", "count").groupBy().max()
+    assert regrouped.collect() == [(99_999, 50_000)]
+    assert "skew=true" in plan(regrouped)
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(skewed, settings, monkeypatch):
