@@ -2,36 +2,47 @@
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from orderlog.llm.arrays import from_binary, offsets, to_binary
 
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 1_000_000
 REMEMBERED_BYTES = 16 << 20
-CHUNKS_PER_CALL = 2_000
+CHUNKS_PER_STRING, STRINGS_PER_CALL = 64, 16
+PUNCTUATION = ".,!?;:"
 
 
 class TextEncoder:
     """Gives the ids that ``tokenizers`` gives with ``add_special_tokens=False``.
 
-    A byte-level tokenizer starts a new token wherever white space follows a visible character.
-    Texts are cut there into chunks, whose ids are remembered. Any other tokenizer gets whole texts.
+    No token of a byte-level tokenizer reaches past the end of a word. Texts are cut there into
+    chunks, whose ids are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _starts_anew_at_spaces(self._tokenizer)
+        self._may_cut = _starts_anew_after_words(self._tokenizer)
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
+        if not self._may_cut:
+            return self._tokenize(texts)
         data, text_bounds = from_binary(texts)
-        is_cut = _word_ends(data) if self._cuts_at_spaces else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = to_binary(data, cuts).dictionary_encode()
@@ -46,39 +57,63 @@ class TextEncoder:
         if len(self._chunks) > REMEMBERED_CHUNKS or self._chunks.nbytes > REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        calls = range(0, len(new), CHUNKS_PER_CALL)
-        encoded = [self._tokenize(new[at : at + CHUNKS_PER_CALL]) for at in calls]
+        data, bounds = from_binary(chunks)
+        unknown = np.flatnonzero(places < 0)
+        # Chunks that start with a space are put side by side, where they can be joined.
+        unknown = unknown[np.argsort(data[bounds[unknown]], kind="stable")]
+        places[unknown] = len(self._chunks) + np.arange(len(unknown))
+        new = chunks.take(unknown)
         self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_chunks(new)])
         return self._ids.take(places)
 
-    def _tokenize(self, chunks: pa.Array) -> pa.Array:
-        strings = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(strings))
-        return pa.LargeListArray.from_arrays(offsets(counts), pa.array(found.ids, pa.uint32()))
-
-
-def _starts_anew_at_spaces(tokenizer: Tokenizer) -> bool:
+    def _tokenize_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Few long strings are quicker than many short ones, so chunks are joined at safe cuts."""
+        data, bounds = from_binary(chunks)
+        apart = ~_safe_cuts(data)[bounds]
+        apart[::CHUNKS_PER_STRING] = apart[-1] = True
+        ids, _ = self._tokenize(to_binary(data, bounds[apart]))
+        firsts = offsets(self._token_bytes[ids].astype(np.int64)).searchsorted(bounds)
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(strings), STRINGS_PER_CALL)
+        calls = (strings[at : at + STRINGS_PER_CALL] for at in starts)
+        encode = self._tokenizer.encode_batch_fast
+        lists = [found.ids for some in calls for found in encode(some, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, lists), np.int64)
+        return np.fromiter(chain.from_iterable(lists), np.uint32), offsets(lengths)
+
+
+def _starts_anew_after_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and isinstance(tokenizer.model, models.BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and all(token.content.isascii() and not (token.lstrip or token.rstrip) for token in added)
+        and all(set(token.content).isdisjoint(f" \n{PUNCTUATION}") for token in added)
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """True before each space or line feed that follows a character known not to be white space.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """True before the bytes at which a byte-level tokenizer is sure to start anew.
 
-    Those are printable ASCII, and the two-byte characters from U+00C0 on.
+    These are a space or line feed after a visible character (printable ASCII, or two bytes from
+    U+00C0 on), punctuation after an ASCII letter, and an ASCII letter after such a line feed.
     """
-    visible = np.zeros(len(data) + 1, bool)
-    visible[1:] = (data > 0x20) & (data < 0x7F)
-    visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    visible[:-1] &= (data == 0x20) | (data == 0x0A)
-    return visible
+    folded, line_feeds = data | 0x20, data == 0x0A
+    letters = (folded >= ord("a")) & (folded <= ord("z"))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:] = (data > 0x20) & (data < 0x7F)
+    cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    cuts[:-1] &= (data == 0x20) | line_feeds
+    cuts[1:-1] |= cuts[:-2] & line_feeds[:-1] & letters[1:]
+    for mark in PUNCTUATION.encode():
+        cuts[1:-1] |= letters[:-1] & (data[1:] == mark)
+    return cuts

@@ -49,7 +49,7 @@ def test_ids_equal_those_of_whole_texts(tokenizer_file, monkeypatch, name):
     definition = tokenizer_file.with_name(name).read_text(encoding="utf-8")
     tokenizer, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
 
-    @settings(max_examples=400, deadline=None, database=None, derandomize=True)
+    @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1))
     def compare(texts):
         ids, bounds = encoder.encode(pa.array(["cut off", *texts])[1:])
@@ -73,7 +73,8 @@ def test_the_tree_places_like_a_search_of_all_bins(sizes, capacity):
 def test_odd_rows_come_back_from_their_sequences(spark, scratch, tokenizer_file):
     pieces = cut_pieces(documents(spark, ODD_ROWS), str(tokenizer_file), capacity=64, end_id=0)
     packed = scratch.stage(pack(pieces, 64, scratch, pool_pieces=300)).rows
-    rows, sequences = packed.collect(), dict(assemble_sequences(packed)["sequence_id", "ids"].collect())
+    rows = packed.collect()
+    sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     assert assert_gapless(rows, 64) == len(sequences)
     found = [
         (*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)])
