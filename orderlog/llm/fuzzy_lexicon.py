@@ -24,7 +24,7 @@ def allowed_edits(term: str) -> int:
 
 
 class LexiconTrie:
-    """The terms as a trie in arrays. Nodes are numbered level by level, so siblings are adjacent."""
+    """The terms as a trie in arrays. Nodes are numbered by level, so siblings are adjacent."""
 
     def __init__(self, terms: Sequence[str]):
         if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
@@ -85,7 +85,8 @@ class LexiconTrie:
         while len(word):
             fan = self._children[node]
             word, node = np.repeat(word, fan), ranges(self._first_child[node], fan)
-            before, equal = [np.repeat(row, fan) for row in states], places[word, self._letter[node]]
+            before = [np.repeat(row, fan) for row in states]
+            equal = places[word, self._letter[node]]
             states = [before[0] << ONE & equal]
             for fewer, same in zip(before, before[1:]):
                 states.append(same << ONE & equal | fewer | (fewer | states[-1]) << ONE)

@@ -69,7 +69,8 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
-    return read(spark, data_dir, "labels").filter(~held_out).selectExpr("doc_id", f"{name} AS label")
+    labels = read(spark, data_dir, "labels").filter(~held_out)
+    return labels.selectExpr("doc_id", f"{name} AS label")
 
 
 def _decision() -> Column:

@@ -52,7 +52,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     found = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
     words = docs.select(F.col("doc_id").cast("long"), found.alias("words"))
     shingle = ", ".join(f"get(words, at + {step})" for step in range(shingle_words))
-    starts = f"if(size(words) > 0, sequence(0, greatest(size(words) - {shingle_words}, 0)), array())"
+    last = f"greatest(size(words) - {shingle_words}, 0)"
+    starts = f"if(size(words) > 0, sequence(0, {last}), array())"
     hashed = f"transform({starts}, at -> xxhash64(concat_ws(' ', {shingle}))) AS hashes"
     return words.selectExpr("doc_id", hashed).mapInArrow(_vote, "doc_id long, fingerprint long")
 
@@ -119,8 +120,8 @@ def _buckets(values: DataFrame, scratch: Scratch, radius: int, limit: int) -> Da
     pending = values.withColumn("mask", F.lit(0).cast("long"))
     while True:
         finer = {mask: _finer_masks(mask, radius + 1) for mask in masks}
-        keyed = pending.select("fingerprint", F.explode(_as_map(finer)[F.col("mask")]).alias("mask"))
-        keyed = keyed.withColumn("key", F.expr("fingerprint & mask"))
+        refined = F.explode(_as_map(finer)[F.col("mask")]).alias("mask")
+        keyed = pending.select("fingerprint", refined).selectExpr("*", "fingerprint & mask AS key")
         sizes = keyed.groupBy(*keys).agg(F.count("*").alias("members"))
         crowded = scratch.stage(sizes.filter(F.col("members") > limit))
         if not crowded.count:

@@ -50,7 +50,7 @@ def test_blocks_spaces_and_references():
 
 def test_commas_and_link_density_decide_between_containers():
     def page(first, second):
-        return f"<div><div><p>{first}</div>x</div><ul>{LINKS}</ul><div><div><p>{second}</div>y</div>"
+        return f"<div><div><p>{first}</div>x</div><ul>{LINKS}</ul><div><div><p>{second}</div>y"
 
     listed, bare = "a, b, c, d, e, f, g, h, i", "a b c d e f g h i j k l m n"
     assert extract_article(page(bare, listed)) == listed
@@ -62,7 +62,8 @@ def test_commas_and_link_density_decide_between_containers():
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <a href=x> <li> <td> <h1> </h2> <main> <form> <![x <!-- --> <? "
-            "<script> <article> <header> <table> </html> <p/> < > & &#xD800; &#0; text, ' \"".split()
+            "<script> <article> <header> <table> </html> <p/> "
+            "< > & &#xD800; &#0; text, ' \"".split()
         )
     )
 )

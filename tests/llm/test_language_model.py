@@ -19,7 +19,8 @@ class PlainModel:
 
     def __init__(self, texts, order):
         self.order = order
-        grams = [gram[cut:] for text in texts for gram in self.grams(text) for cut in range(len(gram))]
+        longest = [gram for text in texts for gram in self.grams(text)]
+        grams = [gram[cut:] for gram in longest for cut in range(len(gram))]
         self.counts, self.histories = Counter(grams), Counter(gram[:-1] for gram in grams)
         self.vocabulary = sum(len(gram) == 1 for gram in self.counts)
 

@@ -48,7 +48,8 @@ def test_bit_sliced_search_equals_counting_bits(radius):
     values, ends = wandering(radius, 330), np.repeat([1, 64, 128, 131, 330], [1, 63, 64, 3, 199])
     found = zip(*(side.tolist() for side in close_pairs(np.array(values, np.uint64), ends, radius)))
     pairs = ((i, j) for i in range(330) for j in range(i + 1, ends[i]))
-    assert same_rows(found, (p for p in pairs if (values[p[0]] ^ values[p[1]]).bit_count() <= radius))
+    close = ((i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius)
+    assert same_rows(found, close)
 
 
 def test_crowded_buckets_lose_no_link(spark, scratch, either_join):

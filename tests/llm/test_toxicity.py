@@ -21,7 +21,8 @@ def model(spark):
     toxic = [f"{prose(n, 20)} {INSULTS[n % 3]} {prose(-n - 1, 20)}" for n in range(300, 345)]
     copied = [f"{prose(1, 30)} {' '.join(INSULTS)} bystander"] * 10
     docs = documents(spark, enumerate(clean + toxic + copied))
-    return fit_toxicity(docs, spark.createDataFrame([(n, int(n >= 300)) for n in range(355)], LABELS))
+    labels = spark.createDataFrame([(n, int(n >= 300)) for n in range(355)], LABELS)
+    return fit_toxicity(docs, labels)
 
 
 def assess(spark, model, texts):
@@ -56,7 +57,7 @@ def test_misspellings_are_caught_and_known_lookalikes_are_not(spark, model):
 
 
 def test_quotation_scores_below_abuse(spark, model):
-    abuse = ["you blorvat", '"ka ki" you blorvat "ku"', "don't, blorvat", "you grux, the kids' bane"]
+    abuse = ["you blorvat", '"ka ki" you blorvat "ku"', "don't, blorvat", "you grux, kids' bane"]
     quotation = ['she wrote "you blorvat" there', "the word 'grux'.", "« blorvat »", "„grux“"]
     scores = [row.score for row in assess(spark, model, abuse + quotation)]
     assert min(scores[: len(abuse)]) >= 0.7 and max(scores[len(abuse) :]) < 0.1
