@@ -74,7 +74,7 @@ class LanguageProfiles:
         Words without letters, or in a script of no language, favour none.
         """
         buckets, bounds, scripts = _spell(vocabulary)
-        candidates = self.uses_script[:, scripts] & (np.diff(bounds) > 2)
+        candidates = self.uses_script.take(scripts, axis=1) & (np.diff(bounds) > 2)
         placed = candidates.any(axis=0)
         scores = np.where(placed & ~candidates, np.float32(RULED_OUT), np.float32(0))
         for language in np.flatnonzero(candidates.any(axis=1)):
