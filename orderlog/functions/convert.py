@@ -14,12 +14,14 @@ from orderlog.schema import BIGINT, INTEGER, MONEY, TEXT, TIME, UUID, Field
 
 UUID_PATTERN = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 WHOLE_NUMBER_PATTERN = r"^[+-]?\d+\z"
-NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})?\z"
 USUAL_TIME_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}\+00:00\z"
-# Group 1 is the local date and time, group 2 the offset from UTC.
+# Groups 1 to 7 are the year down to the fraction of a second, group 8 the offset from UTC. The
+# form without separators needs a time, since eight digits alone are just a number.
 ISO_8601_PATTERN = (
-    r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"(?:Z|([+-](?:0\d|1[0-7])(?::?[0-5]\d)?))?\z"
+    r"^(?=\d{4}-\d\d-|\d{8}T)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?)?"
+    r"(?:Z|([+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)))?\z"
 )
 
 
@@ -45,7 +47,10 @@ def to_rounded_integer(text: str) -> Column:
 
 def to_utc_time(text: str) -> Column:
     """ISO-8601 text as a UTC time with microseconds. Text without a zone is UTC already."""
-    local, offset = (f"regexp_extract({text}, r'{ISO_8601_PATTERN}', {group})" for group in (1, 2))
+    # Absent parts leave separators at the end. Any other text loses its date, and fails the cast.
+    spelt = f"regexp_replace({text}, r'{ISO_8601_PATTERN}|(?s).+', '$1-$2-$3T$4:$5:$6.$7')"
+    local = f"trim(TRAILING 'T:.' FROM {spelt})"
+    offset = f"regexp_extract({text}, r'{ISO_8601_PATTERN}', 8)"
     any_form = f"convert_timezone('UTC' || {offset}, 'UTC', try_cast({local} AS {TIME}))"
     return _if_matches(text, USUAL_TIME_PATTERN, f"try_cast({text} AS {TIME})", any_form)
 

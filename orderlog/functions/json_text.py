@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import secrets
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
@@ -28,6 +30,24 @@ _KINDS = {
     "VOID": "null",
 }
 
+# Drawn anew by each process, so that no input can hold it.
+_TOKEN = f"x{secrets.token_hex(6)}"
+# Spark reads a bare number with a fraction or an exponent through a double, which changes it.
+_INEXACT = r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+_UP_TO_INEXACT = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON in which such numbers are tagged strings. Invalid text stays invalid."""
+    return F.regexp_replace(text, _UP_TO_INEXACT + _INEXACT, f'$1"{_TOKEN}$2{_TOKEN}"')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """A value read from shielded JSON, with its numbers as they were written."""
+    for tag in (f'"{_TOKEN}', f'{_TOKEN}"', _TOKEN):
+        text = F.replace(text, F.lit(tag))
+    return text
+
 
 def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add the column ``name``: ``text`` as ``data_type``, or null if it is anything but that."""
@@ -44,8 +64,13 @@ def with_json_fields(
 def with_json_columns(
     rows: DataFrame, prefix: str, text: Column, fields: Sequence[str]
 ) -> DataFrame:
-    """Like ``with_json_fields``, but with one text column ``prefix + field`` per field."""
-    parsed = _parsed_once(text, _struct_of(fields, "string"))
+    """Like ``with_json_fields``, but with one text column ``prefix + field`` per field.
+
+    A field that is a number gives the text that it was written as.
+    """
+    named = rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+)'
+    quoted = F.regexp_replace(text, rf'(?="\w++"\s*+:\s*+[\d-]){named}{_INEXACT}', '$1"$2"')
+    parsed = _parsed_once(quoted, _struct_of(fields, "string"))
     return rows.select("*", F.inline(parsed).alias(*(prefix + field for field in fields)))
 
 
@@ -59,15 +84,15 @@ def _parsed_once(text: Column, data_type: str) -> Column:
 
     Catalyst does not push filters through an explode, and so cannot copy the parse into every
     condition on its result. ``from_json`` ignores whatever follows the first value, so the text
-    is parsed inside a list, which must have one element and be followed by a closing mark.
+    is parsed inside a list, which must have one element and be followed by a secret mark.
     """
 
     def if_whole(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["found"]) == 1)
+        whole = parsed[_TOKEN] & parsed["error"].isNull() & (F.size(parsed["found"]) == 1)
         return F.when(whole, parsed["found"][0])
 
-    schema = f"found array<{data_type}>, closed boolean, error string"
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
+    schema = f"found array<{data_type}>, {_TOKEN} boolean, error string"
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit(f'],"{_TOKEN}":true}}'))
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), if_whole)
 
 

@@ -6,6 +6,7 @@ moves times that fall into a daylight-saving gap. Nothing here depends on that z
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -15,17 +16,21 @@ from orderlog.schema import TIME
 
 MICROS_PER_SECOND = 1_000_000
 EPOCH = datetime(1970, 1, 1)
+MAX_DAY_RANGES = 32
 
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def as_utc(value: datetime) -> datetime:
+    """The UTC time without its zone. A value without a zone is taken as UTC."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime) -> Column:
-    """A literal time. A value without a zone is taken as UTC."""
-    if value.tzinfo:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast(TIME)
+    """A literal time."""
+    return F.lit(as_utc(value).isoformat()).cast(TIME)
 
 
 def duration(value: timedelta) -> Column:
@@ -44,6 +49,26 @@ def start_of_minute(name: str) -> Column:
     return F.timestamp_add("MINUTE", F.minute(name), start_of_hour(name))
 
 
+def day_number(name: str) -> Column:
+    return F.unix_date(F.to_date(name))
+
+
+def on_days(name: str, day_numbers: Iterable[int]) -> Column:
+    """A condition that Parquet statistics can decide, true at least on the given days.
+
+    Neighbouring days form one range; beyond MAX_DAY_RANGES, the oldest ranges are joined.
+    """
+    ranges: list[list[int]] = []
+    for day in sorted(day_numbers, reverse=True):
+        if ranges and (ranges[-1][0] == day + 1 or len(ranges) == MAX_DAY_RANGES):
+            ranges[-1][0] = day
+        else:
+            ranges.append([day, day + 1])
+    midnight = f"CAST(date_from_unix_date({{}}) AS {TIME})".format
+    tests = [f"{name} >= {midnight(first)} AND {name} < {midnight(end)}" for first, end in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def monday_of(name: str) -> Column:
     return F.trunc(F.to_date(name), "week")
 

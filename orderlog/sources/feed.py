@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.functions.convert import to_utc_time, to_uuid, to_whole_number
-from orderlog.functions.json_text import with_json_fields
+from orderlog.functions.json_text import shield_numbers, unshield_numbers, with_json_fields
 from orderlog.schema import FEED_LINES
 from orderlog.session import spread
 from orderlog.storage.files import SharedPath
@@ -19,6 +19,8 @@ ID_PREFIX = "id: "
 BATCH_SIZE = 50
 RUN_EVENTS = 5000
 RUN_TIME = timedelta(seconds=300)
+# Why a run ended.
+END_OF_INPUT, MAX_EVENTS, TIMEOUT = "end_of_input", "max_events", "timeout"
 HEADER_FIELDS = ("offset", "event_id", "event_type", "ts", "partition_key")
 WELL_FORMED = (
     "event_offset IS NOT NULL AND event_id IS NOT NULL"
@@ -58,21 +60,28 @@ def with_envelope(rows: DataFrame, text: Column, payload: bool = True) -> DataFr
         (F.isnotnull("_event") & has_fields).alias("is_event"),
         to_whole_number("_event.offset").alias("event_offset"),
         to_uuid("_event.event_id").alias("event_id"),
-        "_event.event_type",
+        unshield_numbers(F.col("_event.event_type")).alias("event_type"),
         to_utc_time("_event.ts").alias("ts"),
-        "_event.partition_key",
+        unshield_numbers(F.col("_event.partition_key")).alias("partition_key"),
     ]
     if payload:
         columns.append(_payload_json(text, F.col("_event.payload")).alias("payload"))
-    parsed = with_json_fields(rows, "_event", text, fields).select(*rows.columns, *columns)
-    return parsed.withColumn("well_formed", F.expr(WELL_FORMED))
+    parsed = with_json_fields(rows, "_event", shield_numbers(text), fields)
+    return parsed.select(*rows.columns, *columns).withColumn("well_formed", F.expr(WELL_FORMED))
 
 
 def _payload_json(event: Column, parsed: Column) -> Column:
     """``from_json`` strips the quotes off a payload that is a string; those few are read again."""
     exact = F.try_variant_get(F.try_parse_json(event), "$.payload", "variant")
-    requoted = F.when(parsed.isNotNull() & event.rlike(_QUOTED_PAYLOAD), F.to_json(exact))
-    return F.coalesce(requoted, parsed, F.lit("{}"))
+    is_string = event.rlike(_QUOTED_PAYLOAD) & (F.schema_of_variant(exact) == "STRING")
+    requoted = F.when(parsed.isNotNull() & is_string, F.to_json(exact))
+    return unshield_numbers(F.coalesce(requoted, parsed, F.lit("{}")))
+
+
+def parse_data_lines(lines: DataFrame, payload: bool = True) -> DataFrame:
+    """Every line that announces data, with the columns of ``with_envelope``."""
+    data_lines = lines.filter(F.col("line").startswith(DATA_PREFIX))
+    return with_envelope(data_lines, after_prefix(DATA_PREFIX), payload)
 
 
 def parse_events(lines: DataFrame, payload: bool = True) -> DataFrame:
@@ -80,6 +89,4 @@ def parse_events(lines: DataFrame, payload: bool = True) -> DataFrame:
 
     Other lines are dropped and never joined to their neighbours. Repeated events stay.
     """
-    data_lines = lines.filter(F.col("line").startswith(DATA_PREFIX))
-    parsed = with_envelope(data_lines, after_prefix(DATA_PREFIX), payload)
-    return parsed.filter("is_event").drop("is_event")
+    return parse_data_lines(lines, payload).filter("is_event").drop("is_event")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.convert import to_whole_number
-from orderlog.functions.json_text import with_json_fields
+from orderlog.functions.json_text import shield_numbers, with_json_fields
 from orderlog.schema import EVENT_COLUMNS
 from orderlog.sources.feed import with_envelope
 
@@ -19,9 +19,11 @@ def read_pages(pages: DataFrame) -> DataFrame:
     A page without entries keeps one row with a null position. ``readable`` tells whether the
     body is one complete object with a list of events.
     """
-    parsed = with_json_fields(pages, "page", F.col("body"), ["events"], "array<string>")
+    # The entries keep their numbers shielded until their envelopes are read.
+    body = shield_numbers(F.col("body"))
+    parsed = with_json_fields(pages, "page", body, ["events"], "array<string>")
     # A string that spells out an event is no event, but from_json would strip its quotes.
-    exact = F.try_variant_get(F.try_parse_json("body"), "$.events", "array<variant>")
+    exact = F.try_variant_get(F.try_parse_json(body), "$.events", "array<variant>")
     requoted = F.when(
         F.col("page.events").isNotNull() & F.col("body").rlike(_OBJECT_INSIDE_A_STRING),
         F.transform(exact, lambda entry: F.to_json(entry)),

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from orderlog.functions import convert
 from orderlog.operators.validation import validate
-from orderlog.schema import FEED_LINES
+from orderlog.schema import FEED_LINES, FEED_PAGES
 from orderlog.sources.capture import load_capture, numbered_lines, read_capture
 from orderlog.sources.feed import parse_events
-from tests.samples import created, data_line, feed, frame, item, paid, rated, uid
+from orderlog.sources.pages import read_pages
+from tests.samples import START, created, data_line, feed, frame, item, paid, rated, uid
 
 CONVERSIONS = {
     convert.to_uuid: {uid(1).upper(): uid(1), uid(1) + "\n": None, uid(1)[:-1]: None, "": None},
@@ -25,6 +26,8 @@ CONVERSIONS = {
         "1.5E2": Decimal("150.00"),
         "99999999.994": Decimal("99999999.99"),
         "99999999.995": None,
+        "1e0002": Decimal("100.00"),
+        "1e-4000": Decimal("0.00"),
         "1,50": None,
         "1e-999999999": None,
         "NaN": None,
@@ -37,6 +40,12 @@ CONVERSIONS = {
         "2025-03-09 02:30Z": datetime(2025, 3, 9, 2, 30),
         "2025-03-08T21:30:00-05:00": datetime(2025, 3, 9, 2, 30),
         "2025-03-09T08:00+0530": datetime(2025, 3, 9, 2, 30),
+        "2025-03-09T20:30+18:00": datetime(2025, 3, 9, 2, 30),
+        "20251110T120000Z": datetime(2025, 11, 10, 12),
+        "20251110T010203.04-01": datetime(2025, 11, 10, 2, 2, 3, 40000),
+        "2025-11-10T12:00:00,5Z": datetime(2025, 11, 10, 12, 0, 0, 500000),
+        "2025-11-10T12Z": datetime(2025, 11, 10, 12),
+        "20251110": None,
         "2025-03-09": datetime(2025, 3, 9),
         "2025-02-30T00:00:00.000000+00:00": None,
         "2025-03-09T02:30:00+25:00": None,
@@ -58,9 +67,10 @@ def test_conversions(spark, conversion):
 
 def test_only_one_complete_non_empty_object_is_an_event(spark):
     good = data_line(1, created(1))
-    tails = ["}", "]", "]}", " x", ",{}", good[6:]]
+    tails = ["}", "]", "]}", " x", ",{}", good[6:], '],"closed":true} junk']
     texts = ["", "{ }", "[]", "null", "0", '"ping"', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     texts += ['{"payload": {"a": tru}, "offset": 1}', '{"payload": {"a" 1}, "offset": 1}']
+    texts += ["{1.5: 2}", '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5e}', '{"a": 1.5.5}', '{"a": -.5}']
     dropped = [good[:-1], good.replace(" ", "", 1), " " + good, good.upper(), "id: 5", ""]
     dropped += [good + tail for tail in tails] + ["data: " + text for text in texts]
     kept = [good, good, good + " \r", 'data:  { "other": null }']
@@ -84,6 +94,22 @@ def test_payloads_keep_their_json_value(spark):
     assert [json.loads(row.payload) for row in rows] == payloads
 
 
+def test_bare_numbers_keep_their_digits_in_lines_and_pages(spark):
+    payloads = ['{"a":12345678901234567.89,"b":[1e400,-0.10],"c":"x\\":1.10,"}', "1.10"]
+    events = [f'{{"partition_key": 2.50, "payload": {payload} }}' for payload in payloads]
+    page = frame(spark, FEED_PAGES, [(1, START, 0, 9, f'{{"events": [{", ".join(events)}]}}')])
+    for rows in (parsed(spark, *(f"data: {event}" for event in events)), read_pages(page)):
+        found = rows.select("partition_key", "payload").collect()
+        assert found == [("2.50", payload) for payload in payloads]
+
+
+def test_bare_numbers_convert_like_quoted_ones(spark):
+    line = data_line(1, item(1, 1, unit_price="PRICE", item_name="NAME"))
+    line = line.replace('"PRICE"', "1.00499999999999999999").replace('"NAME"', "1.10")
+    row = validate(parsed(spark, line)).first()
+    assert (row.unit_price, row.item_name, row.reason) == (Decimal("1.00"), "1.10", None)
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     cases = [
         (data_line(1, item(1, 1, qty="two"), ts=None), "bad_envelope"),
