@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlog.functions.numbers import ratio
 from orderlog.functions.times import moment, seconds_between, start_of_hour
 from orderlog.storage.scratch import Scratch
 
@@ -22,13 +23,16 @@ WEEKLY_DECAY = 0.85
 # How many orders' worth of evidence the chain's profile and the product of profiles are given.
 PROFILE_PRIOR_ORDERS = 20
 HOUR_PRIOR_ORDERS = 30
-# The chain's pattern comes from this many weeks; its trend moves the level by this much at most.
-RECENT_WEEKS = 12
 MAX_GROWTH = 0.25
 
 
-def forecast_demand(orders: DataFrame, start: datetime, scratch: Scratch) -> DataFrame:
-    """Forecast and actual orders for the 168 hours from ``start``, learned from earlier orders."""
+def forecast_demand(
+    orders: DataFrame, start: datetime, scratch: Scratch, max_growth: float = MAX_GROWTH
+) -> DataFrame:
+    """Forecast and actual orders for the 168 hours from ``start``, learned from all earlier orders.
+
+    The chain's trend moves the level by at most the share ``max_growth``, up or down.
+    """
     if start != start.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"a forecast starts on the hour, not at {start}")
     hours = (seconds_between(moment(start), F.col("hour")) / 3600).cast("bigint")
@@ -60,6 +64,7 @@ def forecast_demand(orders: DataFrame, start: datetime, scratch: Scratch) -> Dat
     )
 
     by_day, by_hour, growth = _chain_pattern(past)
+    growth = min(max(growth, 1 - max_growth), 1 + max_growth)
     smooth = _seen() * _share("day", by_day) * _share("hour_of_day", by_hour)
     correction = (F.col("seen") + HOUR_PRIOR_ORDERS) / (F.col("smooth") + HOUR_PRIOR_ORDERS)
     return slots.withColumn("smooth", smooth).select(
@@ -71,20 +76,23 @@ def forecast_demand(orders: DataFrame, start: datetime, scratch: Scratch) -> Dat
 
 
 def _chain_pattern(past: DataFrame) -> tuple[list[float], list[float], float]:
-    """The chain's recent shares by weekday and by hour, and the growth to expect next week."""
-    counts = np.zeros((RECENT_WEEKS, HOURS_PER_WEEK))
-    recent = past.filter(F.col("week") >= -RECENT_WEEKS).groupBy("week", "slot").sum("count")
-    for week, slot, count in recent.collect():
-        counts[week, slot] = count
-    week_shape = counts.sum(axis=0).reshape(7, 24) + 1 / HOURS_PER_WEEK
-    week_shape /= week_shape.sum()
-
-    growth, weeks = 1.0, np.flatnonzero(counts.any(axis=1))
-    if len(weeks) > 2:
-        totals = counts[weeks].sum(axis=1)
-        trend = np.polyval(np.polyfit(weeks, totals, 1), RECENT_WEEKS)
-        lately = np.average(totals, weights=WEEKLY_DECAY ** (RECENT_WEEKS - weeks))
-        growth = float(np.clip(trend / lately, 1 - MAX_GROWTH, 1 + MAX_GROWTH))
+    """The chain's shares by weekday and by hour, and the growth to expect next week.
+
+    Every week counts, by its decay. The trend is a least-squares line with the same weights.
+    """
+    weighted = past.withColumn("weight", F.pow(WEEKLY_DECAY, -1 - F.col("week")))
+    week_shape = np.full(HOURS_PER_WEEK, 1 / HOURS_PER_WEEK)
+    for slot, seen in weighted.groupBy("slot").agg(F.expr("sum(weight * count)")).collect():
+        week_shape[slot] += seen
+    week_shape = week_shape.reshape(7, 24) / week_shape.sum()
+
+    weeks = weighted.groupBy("week", "weight").agg(F.sum("count").alias("orders"))
+    terms = ("week", "orders", "week * week", "week * orders")
+    means = [ratio(F.expr(f"sum(weight * {term})"), F.sum("weight")) for term in terms]
+    count, week, orders, square, product = weeks.agg(F.count("*"), *means).first()
+    growth = 1.0
+    if count > 2 and orders and square > week**2:
+        growth -= week * (product - week * orders) / (square - week**2) / orders
     return week_shape.sum(axis=1).tolist(), week_shape.sum(axis=0).tolist(), growth
 
 

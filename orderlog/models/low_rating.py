@@ -21,12 +21,22 @@ LONGEST_WAIT_MINUTES = 180
 LARGE_ORDER_LINES = 5
 
 
-def order_features(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Categories that describe each order. The wait until payment is binned per service type."""
+def order_features(
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    longest_wait_minutes: int = LONGEST_WAIT_MINUTES,
+    large_order_lines: int = LARGE_ORDER_LINES,
+) -> DataFrame:
+    """Categories that describe each order. The wait until payment is binned per service type.
+
+    Waits above ``longest_wait_minutes`` count as unknown, and all orders of ``large_order_lines``
+    or more as one size.
+    """
     sizes = items.groupBy("order_id").agg(F.count("*").alias("lines"))
     paid = payments.groupBy("order_id").agg(F.min("processed_at").alias("paid_at"))
     minutes = seconds_between(F.col("order_ts"), F.col("paid_at")).cast("double") / 60
-    doublings = F.when(minutes.between(0, LONGEST_WAIT_MINUTES), F.log2(minutes + 1))
+    doublings = F.when(minutes.between(0, longest_wait_minutes), F.log2(minutes + 1))
     return (
         orders.join(sizes, "order_id", "left")
         .join(paid, "order_id", "left")
@@ -37,7 +47,7 @@ def order_features(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
             "location_code",
             F.concat_ws("/", "service_type", F.floor(doublings * 3)).alias("wait"),
             F.concat_ws("/", "service_type", F.floor(doublings)).alias("rough_wait"),
-            F.least(F.zeroifnull("lines"), F.lit(LARGE_ORDER_LINES)).cast("string").alias("size"),
+            F.least(F.zeroifnull("lines"), F.lit(large_order_lines)).cast("string").alias("size"),
         )
     )
 

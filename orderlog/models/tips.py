@@ -20,16 +20,19 @@ LOCATION_PRIOR_ORDERS = 100
 MAX_RATE = 1.0
 
 
-def score_tips(orders: DataFrame, learn_before: datetime, scratch: Scratch) -> DataFrame:
+def score_tips(
+    orders: DataFrame, learn_before: datetime, scratch: Scratch, max_rate: float = MAX_RATE
+) -> DataFrame:
     """Learn from the paid orders before a moment; give the later ones a ``predicted_tip``.
 
-    An unseen location gets its service type's rate, and an unseen service type the chain's.
+    An unseen location gets its service type's rate, and an unseen service type the chain's. In
+    learning, a tip counts as at most ``max_rate`` times its subtotal.
     """
     usable = orders.filter(is_paid() & (F.col("subtotal") > 0) & (F.col("tip") >= 0)).withColumn(
         "outlet", F.struct("service_type", "location_code")
     )
     is_past = F.col("order_ts") < moment(learn_before)
-    rate = F.least(ratio("tip", "subtotal"), F.lit(MAX_RATE))
+    rate = F.least(ratio("tip", "subtotal"), F.lit(max_rate))
     outlets = usable.filter(is_past).groupBy("outlet")
     learned = scratch.stage(
         outlets.agg(F.sum(rate).alias("rates"), F.count("*").alias("n")),

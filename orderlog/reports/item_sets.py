@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.numbers import ratio
 from orderlog.operators.keyed import lookup, union_all
-from orderlog.operators.ordered import slice_count
 from orderlog.reports.baskets import Baskets, item_pairs
 from orderlog.storage.scratch import Scratch
 
 MIN_SUPPORT = Fraction("0.0005")
 MIN_BASKETS = 3
-# Spark's FP-growth recurses once per dish of a basket, and overflows the stack not far above this.
-LARGEST_FOR_FP_GROWTH = 250
 
 
 def frequent_item_sets(
@@ -29,11 +26,9 @@ def frequent_item_sets(
 ) -> DataFrame:
     """All sets of two or more dishes that are in enough baskets. Large baskets count in full."""
     needed = max(min_baskets, math.ceil(min_support * baskets.count))
-    whole = _whole_baskets(baskets, needed, scratch)
-    if whole.filter(F.size("dishes") > LARGEST_FOR_FP_GROWTH).count():
-        found = _grow_size_by_size(whole, item_pairs(baskets), needed, scratch)
-    else:
-        found = _fp_growth(whole, baskets.count, needed)
+    pruned = _without_rare_dishes(baskets, needed, scratch)
+    whole = pruned.rows.groupBy("order_id").agg(F.flatten(F.collect_list("dishes")).alias("dishes"))
+    found = _grow_size_by_size(whole, item_pairs(pruned), needed, scratch)
     return found.select(
         F.array_join(F.sort_array("items"), " | ").alias("item_set"),
         F.size("items").alias("set_size"),
@@ -42,21 +37,13 @@ def frequent_item_sets(
     )
 
 
-def _whole_baskets(baskets: Baskets, needed: int, scratch: Scratch) -> DataFrame:
-    """One row per basket. Of a large menu only frequent dishes stay; the support bounds those."""
-    if baskets.tiles == 1:
-        return baskets.rows
-    lines = baskets.rows.select("order_id", F.explode("dishes").alias("dish"))
-    frequent = F.collect_list(F.when(F.col("count") >= needed, F.col("dish"))).alias("dishes")
-    counted = lookup(lines, baskets.dish_counts(), "dish")
-    return scratch.stage(counted.groupBy("order_id").agg(frequent)).rows
-
-
-def _fp_growth(whole: DataFrame, count: int, needed: int) -> DataFrame:
-    # Half a basket less keeps floating-point rounding from raising the threshold.
-    support = min(1.0, (needed - 0.5) / max(count, 1))
-    miner = FPGrowth(itemsCol="dishes", minSupport=support, numPartitions=slice_count(whole, count))
-    return miner.fit(whole).freqItemsets.filter((F.size("items") > 1) & (F.col("freq") >= needed))
+def _without_rare_dishes(baskets: Baskets, needed: int, scratch: Scratch) -> Baskets:
+    """Only frequent dishes can be in a frequent set, and the support bounds how many there are."""
+    lines = baskets.rows.select("order_id", "tile", F.explode("dishes").alias("dish"))
+    frequent = baskets.dish_counts().filter(F.col("count") >= needed)
+    kept = lookup(lines, frequent, "dish", "left_semi").groupBy("order_id", "tile")
+    rows = kept.agg(F.collect_list("dish").alias("dishes"))
+    return replace(baskets, rows=scratch.stage(rows).rows)
 
 
 def _grow_size_by_size(
