@@ -9,18 +9,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderlog import schema
 from orderlog.functions.times import utc_now
-from orderlog.plans import backfill, compaction, deletion, exports, recovery, retention
-from orderlog.plans.ingest import INGEST_TABLES, ingest
+from orderlog.plans import backfill, compaction, corrections, deletion, exports, recovery, retention
+from orderlog.plans.backlog import drain_backlog, receive_text
+from orderlog.plans.ingest import INGEST_TABLES, LEDGERS, ingest
+from orderlog.plans.position import LateLines
+from orderlog.plans.quarantine import replay_quarantine
 from orderlog.plans.scheduled import scheduled_run
 from orderlog.plans.strict import RetriesExhausted, ingest_strict
 from orderlog.reports.monitoring import store_status
 from orderlog.session import build_session
-from orderlog.sources.capture import numbered_lines, read_capture
+from orderlog.sources.capture import read_capture
 from orderlog.sources.feed import FeedUnavailable, read_feed
 from orderlog.sources.inbox import file_stream, stream_inbox
 from orderlog.sources.tables import read_table, table_path
@@ -43,17 +47,25 @@ def load(store: Warehouse, options: Options) -> DataFrame:
 
 def ingest_feed(store: Warehouse, options: Options) -> DataFrame:
     """Apply the unread lines of a captured feed."""
+    job = ingest_strict if options.strict else ingest
+    apply = partial(job, store, apply_late=options.apply_late)
     if options.text:
-        lines = numbered_lines(read_capture(store.spark.read, options.path), Scratch(store.spark))
-    else:
-        lines = read_feed(store.spark, options.path)
-    (ingest_strict if options.strict else ingest)(store, lines)
+        receive_text(store, read_capture(store.spark.read, options.path))
+    drain_backlog(store, apply)
+    if not options.text:
+        apply(read_feed(store.spark, options.path))
     return status(store, options)
 
 
 def run(store: Warehouse, options: Options) -> dict:
     """One scheduled run: ingest, quality and health checks, view refresh and cleanup."""
-    return asdict(scheduled_run(store, options.path, options.now, options.days))
+    rules = {"apply_late": options.apply_late, **_limits(options)}
+    return asdict(scheduled_run(store, options.path, options.now, options.days, **rules))
+
+
+def _limits(options: Options) -> dict:
+    max_time = None if options.max_seconds is None else timedelta(seconds=options.max_seconds)
+    return {"max_events": options.max_events, "max_time": max_time}
 
 
 def stream(store: Warehouse, options: Options) -> dict | None:
@@ -64,11 +76,12 @@ def stream(store: Warehouse, options: Options) -> dict | None:
         job = ingest_text_stream(text, store, checkpoint)
     else:
         lines = stream_inbox(spark, options.path, schema.FEED_LINES.schema, options.batch_files)
-        job = ingest_stream(lines, store, checkpoint)
+        job = ingest_stream(
+            lines, store, checkpoint, folder=options.path, apply_late=options.apply_late
+        )
     if options.every:
         return job.start(processingTime=options.every).awaitTermination()
-    max_time = None if options.max_seconds is None else timedelta(seconds=options.max_seconds)
-    summary = job.run(options.max_events, max_time)
+    summary = job.run(**_limits(options))
     return asdict(summary) | {"events_per_second": summary.events_per_second}
 
 
@@ -91,6 +104,34 @@ def delete_orders(store: Warehouse, options: Options) -> DataFrame:
     return changed.groupBy("table_name", "action").count()
 
 
+def void_payments(store: Warehouse, options: Options) -> dict:
+    """Delete and audit the payments in a table of ids, or else all double charges."""
+    if options.ids:
+        requests = store.spark.read.parquet(options.ids)
+    else:
+        requests = corrections.double_charges(*map(store.read, (schema.PAYMENTS, schema.ORDERS)))
+    voided = corrections.void_payments(store, requests, Scratch(store.spark), options.now)
+    return {"voided": voided.count()}
+
+
+def correct_orders(store: Warehouse, options: Options) -> DataFrame:
+    """Check, apply and audit a table of corrected orders."""
+    corrected = store.spark.read.parquet(options.path)
+    outcomes = corrections.correct_orders(store, corrected, Scratch(store.spark), options.now)
+    return outcomes.groupBy("outcome").count()
+
+
+def restore_orders(store: Warehouse, options: Options) -> DataFrame:
+    """Put back lost orders and unaudited changes to their money from the audit trail."""
+    outcomes = corrections.restore_orders(store, Scratch(store.spark), options.now)
+    return outcomes.groupBy("outcome").count()
+
+
+def release(store: Warehouse, options: Options) -> DataFrame:
+    """Apply the quarantined events whose order has arrived since."""
+    return replay_quarantine(store, Scratch(store.spark), options.now).groupBy("outcome").count()
+
+
 def cleanup(store: Warehouse, options: Options) -> dict:
     """Delete the raw events that are past their retention."""
     return {"deleted_events": retention.expire_raw_log(store, options.now, options.days)}
@@ -98,7 +139,8 @@ def cleanup(store: Warehouse, options: Options) -> dict:
 
 def compact(store: Warehouse, _options: Options) -> dict:
     """Rewrite the tables without their outdated rows, and list the folders that can be freed."""
-    compaction.compact(store, (schema.EVENT_STAGING, *INGEST_TABLES), 1, math.inf)
+    tables = (schema.EVENT_STAGING, *INGEST_TABLES, *LEDGERS, *schema.TOTALS_TABLES)
+    compaction.compact(store, tables, 1, math.inf)
     return {"unused_folders": compaction.unused_folders(store)}
 
 
@@ -143,17 +185,24 @@ _ARGUMENTS = {
     "--checkpoint": {"help": "by default a folder in the store"},
     "--batch-files": {"type": int, "help": "most files per batch"},
     "--every": {"help": "trigger interval, such as '1 minute'"},
-    "--max-events": {"type": int, "help": "stop after the batch that reaches this count"},
+    "--max-events": {"type": int, "help": "take at most this many events"},
+    "--apply-late": {"action": "store_true", "help": "take lines that are behind applied ones"},
+    "--ids": {"help": "a Parquet table with a payment_id column"},
     "--max-seconds": {"type": float, "help": "start no batch after this long"},
 }
+_RUN_OPTIONS = "--max-events --max-seconds --apply-late"
 _COMMANDS = {
     "load": (load, "path"),
-    "ingest": (ingest_feed, "path --text --strict"),
-    "run": (run, "path --days"),
-    "stream": (stream, "path --text --checkpoint --batch-files --every --max-events --max-seconds"),
+    "ingest": (ingest_feed, "path --text --strict --apply-late"),
+    "run": (run, f"path --days {_RUN_OPTIONS}"),
+    "stream": (stream, f"path --text --checkpoint --batch-files --every {_RUN_OPTIONS}"),
     "backfill-pages": (backfill_pages, "path"),
     "drain-staging": (drain_staging, ""),
     "delete-orders": (delete_orders, "path"),
+    "void-payments": (void_payments, "--ids"),
+    "correct-orders": (correct_orders, "path"),
+    "restore-orders": (restore_orders, ""),
+    "release": (release, ""),
     "cleanup": (cleanup, "--days"),
     "compact": (compact, ""),
     "reset-raw-log": (reset_raw_log, ""),
@@ -184,7 +233,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = options.handler(Warehouse(build_session(), options.store, options.prefix), options)
-    except (FeedUnavailable, RetriesExhausted, ConcurrentCommit) as error:
+    except (FeedUnavailable, LateLines, RetriesExhausted, ConcurrentCommit) as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, DataFrame):
         result.show(options.rows, truncate=False)

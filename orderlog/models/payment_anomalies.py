@@ -1,7 +1,8 @@
 """Ranking payments by how far they are from normal for their location and method.
 
 Normal is the median and the 10th-to-90th-percentile spread of a few signals, which the anomalies
-themselves hardly move. A group with too few payments is measured against the whole chain.
+themselves hardly move. A location's norm leans on that of its method, and this on the chain's, the
+more the fewer payments it rests on.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.functions.numbers import ratio
+from orderlog.functions.numbers import percentage, ratio
 from orderlog.functions.times import seconds_between
-from orderlog.operators.keyed import lookup
+from orderlog.operators.keyed import broadcast_if_few, last_by_key, lookup
 from orderlog.operators.ordered import in_order
 from orderlog.storage.scratch import Scratch
 
@@ -23,7 +24,8 @@ MIN_SPREAD = {
     "unusual_tip": 0.02,
     "unusual_delay": 0.25,
 }
-MIN_GROUP_PAYMENTS = 30
+# A norm is pulled towards the next wider one as if by this many payments.
+PRIOR_PAYMENTS = 10
 # The deviation, in spreads, given to a payment that has no order total to be compared with.
 NO_TOTAL_DEVIATION = 10.0
 
@@ -36,14 +38,11 @@ def rank_payments(
 ) -> DataFrame:
     """Every payment with its ``score``, its strongest signal as ``reason``, and its rank from 1."""
     signals = scratch.stage(_signals(payments, orders, items))
-    sketches = [F.percentile_approx(name, _PERCENTILES, 500).alias(name) for name in MIN_SPREAD]
-    norm = F.struct(*sketches)
-    groups = signals.rows.groupBy("group").agg(
-        F.when(F.count("*") >= MIN_GROUP_PAYMENTS, norm).alias("norm")
-    )
-    compared = lookup(signals.rows, scratch.stage(groups).rows, "group").withColumn(
-        "norm", F.coalesce("norm", signals.rows.agg(norm).scalar())
-    )
+    norm = F.struct(*map(_norm, MIN_SPREAD))
+    compared = signals.rows.withColumn("chain_norm", signals.rows.agg(norm).scalar())
+    for level in ("method", "group"):
+        norms = scratch.stage(signals.rows.groupBy(level).agg(norm.alias(f"{level}_norm")))
+        compared = lookup(compared, broadcast_if_few(norms.rows, norms.count), level)
 
     deviations = {name: _deviation(name) for name in MIN_SPREAD}
     deviations["no_order_total"] = F.col("no_total").cast("double") * NO_TOTAL_DEVIATION
@@ -63,6 +62,29 @@ def rank_payments(
     return ranked.select("rank", *scored.rows.columns)
 
 
+def review_yield(ranked: DataFrame, reviews: DataFrame, bands: int = 20) -> DataFrame:
+    """For each equal band of the ranking, the share of reviewed payments found irregular.
+
+    A payment's latest decided review counts. The ranking never sees the reviews, so this shows how
+    far down the list reviewing pays.
+    """
+    decided = reviews.filter("irregular IS NOT NULL")
+    verdicts = last_by_key(decided, "payment_id", ["reviewed_at", "review_id"])
+    band = F.expr(f"(rank - 1) * {bands} div {max(ranked.count(), 1)} + 1 AS band")
+    reviewed, irregular = F.count("irregular"), F.count_if("irregular")
+    return (
+        ranked.join(verdicts, "payment_id", "left")
+        .groupBy(band)
+        .agg(
+            F.count("*").alias("payments"),
+            F.min("score").alias("lowest_score"),
+            reviewed.alias("reviewed"),
+            irregular.alias("found_irregular"),
+            percentage(irregular, reviewed).alias("irregular_rate"),
+        )
+    )
+
+
 def _signals(payments: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     paid = payments.groupBy("order_id").agg(F.sum("amount").alias("paid"))
     rung = items.groupBy("order_id").agg(F.sum("extended_price").alias("rung"))
@@ -72,6 +94,7 @@ def _signals(payments: DataFrame, orders: DataFrame, items: DataFrame) -> DataFr
         "payment_id",
         "order_id",
         "amount",
+        "method",
         F.struct("location_code", "method").alias("group"),
         F.col("total").isNull().alias("no_total"),
         _signed_log(F.col("amount")).alias("unusual_amount"),
@@ -90,8 +113,23 @@ def _relative_gap(one: Column, other: Column) -> Column:
     return ratio(one - other, F.greatest(F.abs(one), F.abs(other)))
 
 
+def _norm(signal: str) -> Column:
+    found = F.percentile_approx(signal, _PERCENTILES, 500)
+    spread = (found[2] - found[0]) / _NORMAL_WIDTH
+    parts = F.count(signal).alias("count"), found[1].alias("median"), spread.alias("spread")
+    return F.struct(*parts).alias(signal)
+
+
+def _shrunk(signal: str, figure: str) -> Column:
+    value = F.col(f"chain_norm.{signal}.{figure}")
+    for level in ("method", "group"):
+        own = F.col(f"{level}_norm.{signal}")
+        total = F.zeroifnull(own["count"] * own[figure]) + PRIOR_PAYMENTS * value
+        value = total / (own["count"] + PRIOR_PAYMENTS)
+    return value
+
+
 def _deviation(signal: str) -> Column:
     """How many spreads the signal is from its median; 0 where it cannot be measured."""
-    low, median, high = (F.col(f"norm.{signal}")[index] for index in range(len(_PERCENTILES)))
-    spread = F.greatest((high - low) / _NORMAL_WIDTH, F.lit(MIN_SPREAD[signal]))
-    return F.zeroifnull(F.abs(F.col(signal) - median) / spread)
+    spread = F.greatest(_shrunk(signal, "spread"), F.lit(MIN_SPREAD[signal]))
+    return F.zeroifnull(F.abs(F.col(signal) - _shrunk(signal, "median")) / spread)

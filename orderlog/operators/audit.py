@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from orderlog.functions.convert import typed
 from orderlog.functions.json_text import json_object, with_json_fields
 from orderlog.operators.keyed import last_by_key, lookup, union_all
 from orderlog.operators.normalize import IS_NEW, ORDER_HEADER
+from orderlog.operators.ordered import in_order
 from orderlog.schema import MONEY, ORDER_MONEY, ORDERS, PAYMENT_CAPTURED, PAYMENTS, Table
+from orderlog.storage.scratch import Staged
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 # The names under which the audited tables appear in the trail.
@@ -72,6 +76,14 @@ def next_audit_id(audit_log: DataFrame, at_least: int = 1) -> int:
     return at_least if taken is None else taken + 1
 
 
+def with_next_ids(entries: Staged, sequence: Sequence[str], audit_log: DataFrame) -> DataFrame:
+    """The entries with the ids that follow the stored ones, in the unique order of ``sequence``."""
+    numbered = in_order(entries.rows, sequence, number="audit_id", row_count=entries.count)
+    if "line_no" not in numbered.columns:
+        numbered = numbered.withColumn("line_no", F.lit(None))
+    return numbered.withColumn("audit_id", F.col("audit_id") + (next_audit_id(audit_log) - 1))
+
+
 def order_changes(audit_log: DataFrame) -> DataFrame:
     """The entries that record a change to an order, with ``record_id`` renamed ``order_id``."""
     return audit_log.filter(

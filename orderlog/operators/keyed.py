@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Up to this many fixed-width keys are broadcast: a few tens of megabytes.
 BROADCAST_KEYS = 500_000
+# More keys are sent as a Bloom filter of 64-bit words, whose number has this fixed bound.
+FILTER_WORDS, KEYS_PER_WORD = 1 << 22, 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,16 +33,23 @@ def _one_by_key(rows: DataFrame, key: str, choose, order: Sequence[str]) -> Data
     return rows.groupBy(key).agg(choose(rest, F.struct(*order)).alias("row")).select(key, "row.*")
 
 
-def lookup(rows: DataFrame, unique: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, unique: DataFrame, key: str, how: str = "inner", nulls_by: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with at most one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     no later step counts on the join's partitioning. Joining on a copy of the key ensures both,
-    as Spark cannot tell that the copy is partitioned like the key itself.
+    as Spark cannot tell that the copy is partitioned like the key itself. Rows with a null key
+    match nothing; ``nulls_by`` names a column by which they are spread over all tasks.
     """
     copy = F.greatest(key, key)
     renamed = unique.withColumn("_key", copy).drop(key)
-    return rows.join(renamed, copy == F.col("_key"), how).drop("_key")
+    condition = copy == F.col("_key")
+    if nulls_by:
+        salt = F.when(F.isnull(key), F.hash(nulls_by)).otherwise(0)
+        condition &= salt == F.isnull("_key").cast("int")
+    return rows.join(renamed, condition, how).drop("_key")
 
 
 def are_few(key_count: int) -> bool:
@@ -55,9 +64,15 @@ def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, key: str, batch_size: int) -> DataFrame:
     """At least those stored rows whose key occurs in the batch.
 
-    A small batch filters the stored table during its scan, so that the join which follows does
-    not shuffle the whole table. A large batch leaves that work to the join.
+    The stored table is filtered during its scan, so that the join which follows does not shuffle
+    all of it: by the keys themselves if they are few, and else by a Bloom filter of them.
     """
-    if not are_few(batch_size):
-        return stored
-    return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
+    if are_few(batch_size):
+        return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
+    words = min(batch_size // KEYS_PER_WORD + 1, FILTER_WORDS)
+    word = f"pmod(shiftright(xxhash64({key}), 18), {words})"
+    draws = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in (0, 6, 12))
+    bits = " | ".join(f"shiftleft(1L, {draw})" for draw in draws)
+    bloom = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    may_occur = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return stored.join(F.broadcast(bloom), may_occur, "left_semi")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.operators.keyed import first_by_key, narrow_to_batch
+from orderlog.operators.keyed import first_by_key
 from orderlog.operators.validation import NO_ORDER
 from orderlog.schema import ORDER_CREATED, ORDER_MONEY, PAYMENT_CAPTURED, REJECTED_EVENTS, Route
 
@@ -22,11 +22,12 @@ IS_NAMED_TOO_EARLY = "NOT was_stored AND (created_line IS NULL OR first_line < c
 _BEFORE_ITS_ORDER = "order_id = absent_id AND (absent_until IS NULL OR line_no < absent_until)"
 
 
-def fold_orders(valid: DataFrame, stored: DataFrame, batch_size: int) -> DataFrame:
+def fold_orders(valid: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per order that the valid events name, as it stands after all of them.
 
-    Besides the order's columns: ``was_stored`` before, ``was_paid`` in this batch, the
-    ``created_line`` of its first creation and the ``first_line`` that names it.
+    Besides the order's columns: ``was_stored`` before and the row that was ``stored``, ``was_paid``
+    in this batch, the ``created_line`` of its first creation and the ``first_line`` that names it.
+    Of a stored order that no event pays, the id alone is enough.
     """
     creation = f"CASE WHEN event_type = '{ORDER_CREATED}' THEN line_no END"
     payment = f"CASE WHEN event_type = '{PAYMENT_CAPTURED}' THEN line_no END"
@@ -39,9 +40,7 @@ def fold_orders(valid: DataFrame, stored: DataFrame, batch_size: int) -> DataFra
         F.expr(f"min_by(struct(received_at, {header}), {creation}) AS created"),
         F.expr(f"max_by(struct(received_at, {money}), {payment}) AS paid"),
     )
-    before = narrow_to_batch(stored, events, "order_id", batch_size).selectExpr(
-        "order_id", "true AS found", "struct(*) AS stored"
-    )
+    before = stored.selectExpr("order_id", "true AS found", "struct(*) AS stored")
     # If an order's last payment came before its creation, so did all its other payments.
     joined = folded.join(before, "order_id", "left").selectExpr(
         "*",
@@ -56,6 +55,7 @@ def fold_orders(valid: DataFrame, stored: DataFrame, batch_size: int) -> DataFra
         """CASE WHEN was_paid THEN paid.received_at
                 WHEN was_stored THEN stored.updated_at
                 ELSE created.received_at END AS updated_at""",
+        "stored",
         "was_stored",
         "was_paid",
         "created_line",
@@ -85,12 +85,11 @@ def refused_events(validated: DataFrame, absent: DataFrame) -> DataFrame:
     return invalid.select(*REJECTED_EVENTS.columns).union(orphans.select(*REJECTED_EVENTS.columns))
 
 
-def new_rows(accepted: DataFrame, route: Route, stored: DataFrame, batch_size: int) -> DataFrame:
+def new_rows(accepted: DataFrame, route: Route, stored: DataFrame) -> DataFrame:
     """The first accepted event of each key that is not stored, as a row with its ``line_no``."""
     (key,) = route.table.key
     *given, stored_at = route.table.columns
     rows = accepted.filter(F.col("event_type") == route.event_type).selectExpr(
         "line_no", *given, f"received_at AS {stored_at}"
     )
-    known = narrow_to_batch(stored.select(key), rows, key, batch_size)
-    return first_by_key(rows, key, ["line_no"]).join(known, key, "left_anti")
+    return first_by_key(rows, key, ["line_no"]).join(stored.select(key), key, "left_anti")

@@ -19,6 +19,7 @@ def with_outcome(
     raw_log: DataFrame,
     scratch: Scratch,
     closed: DataFrame | None = None,
+    offset_range: Column | None = None,
 ) -> DataFrame:
     """Add each well-formed event's ``outcome``; ``arrival`` is their unique order.
 
@@ -26,11 +27,14 @@ def with_outcome(
     the other events it is 'known_id' if the id is stored or came earlier, and else 'loaded'.
 
     Normally few keys are contested. The events then pass through without a shuffle and reach the
-    log in their original order, which keeps its files prunable by offset and time.
+    log in their original order, which keeps its files prunable by offset and time. Given a
+    condition that all the events' offsets meet, stored offsets outside it are not read.
     """
     offsets = raw_log.select("event_offset")
     if closed is not None:
         offsets = offsets.union(closed.select("event_offset"))
+    if offset_range is not None:
+        offsets = offsets.filter(offset_range)
     rules = (
         ("event_offset", offsets, KNOWN_OFFSET),
         ("event_id", raw_log.select("event_id"), KNOWN_ID),
@@ -84,5 +88,6 @@ def as_events(raw_log: DataFrame) -> DataFrame:
         F.col("ingested_at").alias("received_at"),
         F.col("payload").alias("line"),
         *EVENT_COLUMNS,
+        F.lit(True).alias("is_event"),
         F.lit(True).alias("well_formed"),
     )

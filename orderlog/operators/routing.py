@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.operators.keyed import union_all
+from orderlog.operators.keyed import lookup, union_all
 from orderlog.schema import ROUTES, Route
 
 
@@ -25,3 +25,11 @@ def stored_records(
         rows.select(F.lit(route.event_type), *route.table.key).toDF("event_type", "row_id")
         for route, rows in zip(ROUTES, (orders, items, payments, feedback))
     )
+
+
+def with_is_stored(events: DataFrame, records: DataFrame, unique_column: str) -> DataFrame:
+    """Add whether ``stored_records`` has the event's ``row_id``; never so if that is null."""
+    record = F.when(F.isnotnull("row_id"), F.struct("event_type", "row_id")).alias("record")
+    stored = records.select(record, F.lit(True).alias("is_stored"))
+    found = lookup(events.select("*", record), stored, "record", "left", nulls_by=unique_column)
+    return found.drop("record").fillna({"is_stored": False})

@@ -18,11 +18,31 @@ def net_totals(
 
     The first column after the key must count the group's rows. Groups left without any are removed.
     """
+    return filled_groups(table, _summed(table, _signed(table, plus, minus)))
+
+
+def touched_totals(
+    table: Table, stored: DataFrame, plus: Iterable[DataFrame], minus: Iterable[DataFrame] = ()
+) -> DataFrame:
+    """The new totals of only those groups that occur in ``plus`` or ``minus``, emptied ones too."""
+    changes = _signed(table, plus, minus).withColumn("touched", F.lit(1))
+    every = changes.unionByName(stored, allowMissingColumns=True)
+    return _summed(table, every).filter("touched > 0").drop("touched")
+
+
+def filled_groups(table: Table, totals: DataFrame) -> DataFrame:
+    return totals.filter(F.col(table.omit(*table.key)[0].name) > 0)
+
+
+def _signed(table: Table, plus: Iterable[DataFrame], minus: Iterable[DataFrame]) -> DataFrame:
     measures = [field.name for field in table.omit(*table.key)]
-    signed = [
+    return union_all(
         totals.selectExpr(*table.key, *(f"{sign}{name} AS {name}" for name in measures))
         for sign, frames in (("+", plus), ("-", minus))
         for totals in frames
-    ]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
-    return union_all(signed).groupBy(*table.key).agg(*sums).filter(F.col(measures[0]) > 0)
+    )
+
+
+def _summed(table: Table, totals: DataFrame) -> DataFrame:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in table.key]
+    return totals.groupBy(*table.key).agg(*sums)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.convert import typed
 from orderlog.functions.json_text import with_json_columns
-from orderlog.schema import ROUTES, TEXT, Route
+from orderlog.schema import ROUTES, TEXT, Field, Route
 
 BAD_ENVELOPE = "bad_envelope"
 BAD_VALUE = "bad_value"
@@ -26,26 +26,37 @@ def validate(events: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """
     fields = {field.name: field for route in ROUTES for field in route.fields}
     routed = F.col("event_type").isin([route.event_type for route in routes])
-    parsed = with_json_columns(events, "given_", F.when(routed, F.col("payload")), list(fields))
     cases = [f"WHEN NOT well_formed THEN '{BAD_ENVELOPE}'"]
-    cases += [f"WHEN event_type = '{route.event_type}' THEN {_reason(route)}" for route in routes]
+    cases += [f"WHEN event_type = '{r.event_type}' THEN {_reason(r.fields)}" for r in routes]
+    payload, reason = F.when(routed, F.col("payload")), f"CASE {' '.join(cases)} END"
+    return _with_fields(events, payload, list(fields.values()), reason)
+
+
+def checked_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
+    """Add the typed ``fields`` of a JSON object, and the first ``reason`` to refuse it."""
+    return _with_fields(rows, text, fields, _reason(fields))
+
+
+def _with_fields(rows: DataFrame, text: Column, fields: Sequence[Field], reason: str) -> DataFrame:
+    names = [field.name for field in fields]
     return (
-        parsed.select("*", *(typed(f"given_{name}", field) for name, field in fields.items()))
-        .withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
-        .select(*events.columns, *fields, "reason")
+        with_json_columns(rows, "given_", text, names)
+        .select("*", *(typed(f"given_{field.name}", field) for field in fields))
+        .withColumn("reason", F.expr(reason))
+        .select(*rows.columns, *names, "reason")
     )
 
 
-def _reason(route: Route) -> str:
-    """SQL for the first broken rule of one event type. A null value passes its check."""
+def _reason(fields: Sequence[Field]) -> str:
+    """SQL for the first rule that one of the fields breaks. A null value passes its check."""
     broken = {
         BAD_VALUE: [
             f"given_{field.name} IS NOT NULL AND {field.name} IS NULL"
-            for field in route.fields
+            for field in fields
             if field.type != TEXT
         ],
-        MISSING_VALUE: [f"{field.name} IS NULL" for field in route.fields if field.required],
-        FAILED_CHECK: [f"NOT ({field.check})" for field in route.fields if field.check],
+        MISSING_VALUE: [f"{field.name} IS NULL" for field in fields if field.required],
+        FAILED_CHECK: [f"NOT ({field.check})" for field in fields if field.check],
     }
     cases = [f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in broken.items() if tests]
     return f"CASE {' '.join(cases)} END"

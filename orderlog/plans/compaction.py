@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable
 from itertools import takewhile
 
 from orderlog.plans.refresh import SUMMARIES, is_current
 from orderlog.schema import Table
 from orderlog.storage.files import SharedPath
-from orderlog.storage.store import APPEND, PART, Change, Part, Snapshot, Store, delete
+from orderlog.storage.store import APPEND, PART, Change, Part, Snapshot, Store, bulk_append, delete
 
 MAX_SMALL_PARTS = 32
 SMALL_BYTES = 2**30
 
+_ONE_DAY = re.compile(r"-\d{4}-\d\d-\d\d$")
+
 
 def compact(
     store: Store,
@@ -22,8 +26,9 @@ def compact(
 ) -> None:
     """Merge a table's latest small folders once there are more than ``max_parts`` of them.
 
-    Large folders are left alone, so the cost does not grow with the table. Pass an infinite
-    ``small_bytes`` to rewrite tables whole, which also sheds their updated and deleted rows.
+    Large folders are left alone, so the cost does not grow with the table. Tables that expire are
+    merged into one folder per day, which is then left alone too. Pass an infinite ``small_bytes``
+    to rewrite tables whole, which also sheds their updated, deleted and expired rows.
     """
     base, changes = store.snapshot(), []
     for table in tables:
@@ -38,6 +43,8 @@ def compact(
 
 def _latest_small_parts(base: Snapshot, table: Table, small_bytes: float) -> list[Part]:
     def is_small(part: Part) -> bool:
+        if _ONE_DAY.search(part.id):
+            return math.isinf(small_bytes)
         return SharedPath(base.spark, base.path(table, part)).size() < small_bytes
 
     return list(takewhile(is_small, reversed(base.parts(table))))[::-1]
@@ -48,8 +55,7 @@ def _merged(base: Snapshot, table: Table, parts: list[Part]) -> list[Change]:
 
     Most updates follow their row closely and are settled by the merge, so few such keys remain.
     """
-    rows = base.live_rows(table, parts).hint("rebalance")
-    merged = Change(table, rows, retires=frozenset(part.id for part in parts))
+    merged = bulk_append(table, base.live_rows(table, parts), frozenset(part.id for part in parts))
     older = base.parts(table)[: -len(parts)]
     if not older or all(part.kind == APPEND for part in parts):
         return [merged]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlog.functions.times import moment, utc_now
 from orderlog.operators import audit
 from orderlog.operators.keyed import broadcast_if_few, union_all
-from orderlog.operators.ordered import in_order
+from orderlog.plans.refresh import keep_replaced
 from orderlog.schema import AUDIT_LOG, FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, Table
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Snapshot, Store, append, delete, upsert
@@ -36,6 +36,8 @@ def delete_orders(
         changes = [delete(table, affected[table]) for table in (ORDERS, ORDER_ITEMS, PAYMENTS)]
         changes.append(upsert(FEEDBACK, affected[FEEDBACK].withColumn("order_id", F.lit(None))))
         changes.append(append(AUDIT_LOG, _audit_entries(base, affected, now or utc_now(), scratch)))
+        for table, old_rows in affected.items():
+            changes += keep_replaced(base, table, old_rows)
         store.commit(base, changes)
     return union_all(
         rows.select(
@@ -62,6 +64,4 @@ def _audit_entries(
         )
     )
     sequence = ["record_id", "table_name", "row_id"]
-    numbered = in_order(entries.rows, sequence, number="place", row_count=entries.count)
-    last_id = audit.next_audit_id(base.read(AUDIT_LOG)) - 1
-    return numbered.withColumns({"audit_id": F.col("place") + last_id, "line_no": F.lit(None)})
+    return audit.with_next_ids(entries, sequence, base.read(AUDIT_LOG))

@@ -1,8 +1,11 @@
 """The ingest job: feed lines into the raw log, the order tables, the audit trail and quarantine.
 
 Lines are parsed and validated once, into a scratch table. Every stored table's share is worked
-out from that, and all of them are committed together with the last line's number. Lines at or
-below that number are skipped from then on, which makes a rerun harmless.
+out from that, and all of them are committed together with a record of the lines. Those lines are
+skipped from then on, which makes a rerun harmless.
+
+Of the stored tables, a batch reads key columns, the raw log's offsets only within its own range,
+and whole orders only on the days whose orders it pays. None of them is shuffled whole.
 """
 
 from __future__ import annotations
@@ -13,41 +16,59 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.functions.json_text import may_spell
+from orderlog.functions.times import day_number, on_days
 from orderlog.operators import audit, normalize, raw_log
-from orderlog.operators.keyed import broadcast_if_few
-from orderlog.operators.ordered import in_order
+from orderlog.operators.keyed import are_few, broadcast_if_few, narrow_to_batch
 from orderlog.operators.processors import Processors
+from orderlog.operators.threshold import kth_greatest
 from orderlog.operators.validation import validate
+from orderlog.plans.position import (
+    APPLIED_LINES,
+    ORDERS_POSITION,
+    RAW_LOG_POSITION,
+    Reading,
+    start_reading,
+)
+from orderlog.plans.refresh import keep_replaced
 from orderlog.schema import (
     AUDIT_LOG,
+    BIGINT,
     EVENTS_RAW,
     ORDER_ROUTE,
     ORDER_TABLES,
     ORDERS,
+    PAYMENT_CAPTURED,
     PAYMENT_ROUTE,
     RAW_LOG_REFUSALS,
     REJECTED_EVENTS,
     ROUTES,
     STORED_TABLES,
+    TEXT,
     Route,
     Table,
 )
 from orderlog.session import run_together
-from orderlog.sources.feed import parse_events, read_feed
+from orderlog.sources.feed import parse_data_lines, parse_events, read_feed
 from orderlog.storage.scratch import Scratch
-from orderlog.storage.store import Change, Snapshot, Store, append, upsert
+from orderlog.storage.store import Change, Snapshot, Store, append, by_day, upsert
 
 INGEST_TABLES = (*STORED_TABLES, REJECTED_EVENTS)
+# Per commit, the well-formed events of each type that no processor knows.
+UNKNOWN_TYPES = Table.of("unknown_event_types", version=BIGINT, event_type=TEXT, count=BIGINT)
+LEDGERS = (APPLIED_LINES, RAW_LOG_REFUSALS, UNKNOWN_TYPES)
 
-# The raw log has a position of its own, so that it can be reset and refilled alone.
-RAW_LOG_POSITION = "raw_log_line"
-ORDERS_POSITION = "orders_line"
+# Marks. The two counters run over the store's whole life.
+EVENTS_READ, LINES_DROPPED, LAST_EVENT_LINE = "events_read", "lines_dropped", "last_event_line"
+FILLED_TABLES = "filled_tables"
 AUDIT_SHIFT = "audit_id_shift"
+
+TYPES_TO_NAME = 20
 _AUDIT_ID_HEADROOM = 2**62
+_LINES_PER_EVENT = 5
 
 log = logging.getLogger(__name__)
 
@@ -82,21 +103,43 @@ class Targets:
     def event_types(self) -> list[str]:
         return [route.event_type for route in self.routes] + self.processors.event_types
 
+    @property
+    def positions(self) -> list[str]:
+        return list(_steps(self))
+
+    @property
+    def filled(self) -> list[str]:
+        """The names of the tables that share the orders' position."""
+        every = (*self.tables, *self.processors.tables)
+        return sorted({table.name for table in every} - {EVENTS_RAW.name})
+
+    def may_concern(self, lines: DataFrame) -> DataFrame:
+        """The lines, less those that plainly hold nothing for these targets."""
+        if self.takes_every_type:
+            return lines
+        return lines.filter(may_spell(F.col("line"), *self.event_types))
+
+    def is_wanted(self) -> Column:
+        return F.lit(True) if self.takes_every_type else F.col("event_type").isin(self.event_types)
+
+    def is_unknown(self) -> Column:
+        known = [*(route.event_type for route in ROUTES), *self.processors.event_types]
+        return F.col("well_formed") & ~F.col("event_type").isin(known)
+
 
 @dataclass(frozen=True)
 class Batch:
-    """Staged, validated events, with bounds on their number and on their line numbers."""
+    """Staged, validated events, with counts, and with bounds on their lines and offsets."""
 
     events: DataFrame
     size: int
+    dropped: int
+    unknown: int
     first_line: int
     last_line: int
-
-    def after(self, position: int | None) -> Batch:
-        if position is None or position < self.first_line:
-            return self
-        later = self.events.filter(F.col("line_no") > position)
-        return replace(self, events=later, first_line=position + 1)
+    last_event_line: int
+    first_offset: int | None = None
+    last_offset: int | None = None
 
 
 @dataclass
@@ -118,73 +161,135 @@ def ingest(
     tables: Collection[Table] = INGEST_TABLES,
     processors: Processors | None = None,
     marks: Mapping[str, Any] | None = None,
+    max_events: int | None = None,
+    apply_late: bool = False,
 ) -> int:
     """Apply the lines that the store has not seen, and return how many events they held.
 
-    Successive calls must bring rising line numbers; within a call, row order does not matter.
-    ``tables`` narrows the job. Give one store the same tables every time, since all but the raw
-    log share a read position. The caller's own ``marks`` are committed with the batch.
+    Within a call, row order does not matter. An unseen event behind the lines of earlier calls
+    raises ``LateLines``, unless ``apply_late`` lets it count as arriving now. ``max_events`` stops
+    at that many. ``tables`` narrows the job; all but the raw log share a read position, so a store
+    refuses another choice of them. The caller's own ``marks`` are committed with the batch.
     """
-    base = store.snapshot()
     targets = Targets(tables, processors or Processors())
     with Scratch(store.spark) as scratch:
-        batch = stage_batch(scratch, parse_events(unread_lines(base, lines, targets)), targets)
+        reading = open_feed(store.snapshot(), lines, targets, scratch, apply_late)
+        unread = reading.unread(lines)
+        if max_events is not None:
+            unread = _first_events(unread, max_events, targets, scratch)
+        batch = stage_batch(scratch, parse_data_lines(targets.may_concern(unread)), targets)
         if batch.size:
-            commit_batch(store, base, batch, targets, scratch, Update(marks=dict(marks or {})))
+            commit_batch(store, reading, batch, targets, scratch, Update(marks=dict(marks or {})))
         return batch.size
 
 
-def last_line(snapshot: Snapshot) -> int:
-    """The greatest line number that was applied to any table, or 0."""
-    return max(snapshot.marks.get(mark) or 0 for mark in (RAW_LOG_POSITION, ORDERS_POSITION))
+def open_feed(
+    base: Snapshot, lines: DataFrame, targets: Targets, scratch: Scratch, apply_late: bool = False
+) -> Reading:
+    """Start reading ``lines``, having made sure that none of them would be passed over."""
+    filled = base.marks.get(FILLED_TABLES, targets.filled)
+    if ORDERS_POSITION in targets.positions and filled != targets.filled:
+        raise ValueError(f"this store's read position is for {filled}, not for {targets.filled}")
+    return start_reading(base, lines, targets.positions, scratch, apply_late)
 
 
-def unread_lines(base: Snapshot, lines: DataFrame, targets: Targets) -> DataFrame:
-    """The lines past the read position, less those that plainly hold nothing for ``targets``."""
-    if not targets.takes_every_type:
-        lines = lines.filter(may_spell(F.col("line"), *targets.event_types))
-    positions = [base.marks.get(mark) for mark in _steps(targets)]
-    return lines if None in positions else lines.filter(F.col("line_no") > min(positions))
+def _first_events(lines: DataFrame, count: int, targets: Targets, scratch: Scratch) -> DataFrame:
+    """The lines up to event number ``count``, or all of them if no event follows it.
 
-
-def stage_batch(scratch: Scratch, events: DataFrame, targets: Targets) -> Batch:
-    """Validate the events and write them to scratch, so that no JSON is parsed twice."""
-    if not targets.takes_every_type:
-        events = events.filter(F.col("event_type").isin(targets.event_types))
+    A long backlog is not parsed whole: a window of lines is widened until it holds enough events.
+    """
+    if count < 1:
+        raise ValueError(f"an event limit must be at least 1, got {count}")
+
+    def first(rows: DataFrame, size: int) -> DataFrame | None:
+        flipped = kth_greatest(rows.selectExpr("~line_no AS flipped"), "flipped", size)
+        return None if flipped is None else lines.filter(F.col("line_no") <= ~flipped)
+
+    size = count + 1
+    while True:
+        size *= _LINES_PER_EVENT
+        window = first(lines, size)
+        parsed = parse_events(targets.may_concern(lines if window is None else window), False)
+        events = scratch.stage(parsed.filter(targets.is_wanted()).select("line_no"))
+        if events.count > count:
+            return first(events.rows, count)
+        if window is None:
+            return lines
+
+
+def stage_batch(scratch: Scratch, data_lines: DataFrame, targets: Targets) -> Batch:
+    """Validate parsed lines and write them to scratch, so that no JSON is parsed twice."""
+    is_event = F.col("is_event")
+    rows = data_lines.filter(~is_event | targets.is_wanted())
     if targets.routes:
-        events = validate(events, targets.routes)
+        rows = validate(rows, targets.routes)
     if REJECTED_EVENTS not in targets.tables:
-        events = events.drop("line")
+        rows = rows.drop("line")
+    offsets = {"first_offset": F.min("event_offset"), "last_offset": F.max("event_offset")}
     if EVENTS_RAW not in targets.tables and not targets.processors.event_types:
-        events = events.drop("event_offset", "event_id", "ts", "partition_key", "payload")
-    known = [*(route.event_type for route in ROUTES), *targets.processors.event_types]
+        rows, offsets = rows.drop("event_offset", "event_id", "ts", "partition_key", "payload"), {}
     staged = scratch.stage(
-        events,
-        first=F.min("line_no"),
-        last=F.max("line_no"),
-        unknown=F.count_if(~F.col("event_type").isin(known)),
+        rows,
+        size=F.count_if(is_event),
+        dropped=F.count_if(~is_event),
+        unknown=F.count_if(targets.is_unknown()),
+        first_line=F.min(F.when(is_event, F.col("line_no"))),
+        last_line=F.max("line_no"),
+        last_event_line=F.max(F.when(is_event, F.col("line_no"))),
+        **offsets,
     )
-    if unknown := staged.observed["unknown"]:
-        log.warning("%d events have a type that no processor knows", unknown)
-    return Batch(staged.rows, staged.count, staged.observed["first"], staged.observed["last"])
+    batch = Batch(staged.rows.filter(is_event).drop("is_event"), **staged.observed)
+    if batch.dropped:
+        log.warning("dropped %d data lines that hold no readable event", batch.dropped)
+    if batch.unknown:
+        names = type_names(batch.events.filter(targets.is_unknown()))
+        log.warning("%d events have a type that no processor knows: %s", batch.unknown, names)
+    return batch
+
+
+def type_names(events: DataFrame) -> list[str]:
+    """The first TYPES_TO_NAME distinct event types, for a message."""
+    types = events.select("event_type").distinct().orderBy("event_type").limit(TYPES_TO_NAME)
+    return [row.event_type for row in types.collect()]
+
+
+def unknown_types_since(earlier: Snapshot, now: Snapshot) -> DataFrame:
+    return now.read(UNKNOWN_TYPES).filter(F.col("version") > earlier.version)
 
 
 def commit_batch(
-    store: Store, base: Snapshot, batch: Batch, targets: Targets, scratch: Scratch, also: Update
+    store: Store, reading: Reading, batch: Batch, targets: Targets, scratch: Scratch, also: Update
 ) -> None:
     """Commit all effects of a staged batch, and whatever is in ``also``, as one."""
-    steps = {
-        mark: partial(step, base, batch.after(base.marks.get(mark)), targets, scratch)
-        for mark, step in _steps(targets).items()
-        if base.marks.get(mark) is None or base.marks[mark] < batch.last_line
-    }
-    total = Update(list(also.changes), also.marks | dict.fromkeys(steps, batch.last_line))
-    for update in run_together(store.spark, list(steps.values())):
+    base = reading.base
+    record, moved = reading.advance_to(batch.last_line)
+    total = Update([record, *also.changes], also.marks | moved)
+    total.marks[EVENTS_READ] = base.marks.get(EVENTS_READ, 0) + batch.size
+    total.marks[LINES_DROPPED] = base.marks.get(LINES_DROPPED, 0) + batch.dropped
+    total.marks[LAST_EVENT_LINE] = batch.last_event_line
+    if ORDERS_POSITION in targets.positions:
+        total.marks[FILLED_TABLES] = targets.filled
+    if batch.unknown:
+        types = batch.events.filter(targets.is_unknown()).groupBy("event_type").count()
+        version = F.lit(base.version + 1)
+        total.changes.append(append(UNKNOWN_TYPES, types.withColumn("version", version)))
+
+    steps = [
+        partial(step, base, replace(batch, events=reading.unread(batch.events, position)))
+        for position, step in _steps(targets).items()
+        if position in moved or reading.missed is not None
+    ]
+    for update in run_together(store.spark, [partial(step, targets, scratch) for step in steps]):
         total.changes += update.changes
         total.marks |= update.marks
     store.commit(base, total.changes, total.marks)
 
 
+def stored_among(base: Snapshot, table: Table, rows: DataFrame, row_count: int) -> DataFrame:
+    """At least those rows of a stored table whose key occurs in ``rows``."""
+    return base.read(table, lambda stored: narrow_to_batch(stored, rows, *table.key, row_count))
+
+
 def _steps(targets: Targets) -> dict[str, Callable[..., Update]]:
     """The independent halves of ingest that ``targets`` calls for, by their position mark."""
     steps = {}
@@ -204,10 +309,14 @@ def _raw_log_update(base: Snapshot, batch: Batch, _: Targets, scratch: Scratch)
     """
     events = batch.events.filter("well_formed")
     stored, closed = base.read(EVENTS_RAW), base.read(RAW_LOG_REFUSALS)
-    judged = raw_log.with_outcome(events, F.col("line_no"), batch.size, stored, scratch, closed)
+    offsets = F.col("event_offset").between(batch.first_offset, batch.last_offset)
+    arrival = F.col("line_no")
+    judged = raw_log.with_outcome(events, arrival, batch.size, stored, scratch, closed, offsets)
     added = raw_log.as_raw_rows(judged, F.col("received_at"))
     refused = judged.filter(F.col("outcome") == raw_log.KNOWN_ID)
-    return Update([append(EVENTS_RAW, added), append(RAW_LOG_REFUSALS, refused)])
+    # Small batches are sorted into days later, by compaction, which leaves large ones alone.
+    days = None if are_few(batch.size) else by_day(EVENTS_RAW)
+    return Update([Change(EVENTS_RAW, added, split_by=days), append(RAW_LOG_REFUSALS, refused)])
 
 
 def dispatch_update(base: Snapshot, batch: Batch, targets: Targets, scratch: Scratch) -> Update:
@@ -224,9 +333,11 @@ def _order_tables_update(
 ) -> Update:
     routed = F.col("event_type").isin([route.event_type for route in targets.routes])
     valid = batch.events.filter(routed & F.col("reason").isNull())
-    orders = normalize.fold_orders(valid, base.read(ORDERS), batch.size)
-    if not targets.any_of(ORDERS, AUDIT_LOG):
-        orders = orders.drop(*ORDERS.columns[1:])
+    if targets.any_of(ORDERS, AUDIT_LOG):
+        orders = normalize.fold_orders(valid, _named_orders(base, valid, batch.size, scratch))
+    else:
+        orders = normalize.fold_orders(valid, stored_among(base, ORDERS, valid, batch.size))
+        orders = orders.drop("stored", *ORDERS.columns[1:])
     folded = scratch.stage(
         orders,
         absent=F.expr(f"count_if({normalize.IS_NAMED_TOO_EARLY})"),
@@ -236,13 +347,16 @@ def _order_tables_update(
     accepted = normalize.accepted_events(valid, absent)
 
     def new_rows(route: Route) -> DataFrame:
-        return normalize.new_rows(accepted, route, base.read(route.table), batch.size)
+        known = stored_among(base, route.table, valid, batch.size)
+        return normalize.new_rows(accepted, route, known)
 
     update = Update()
     if ORDERS in targets.tables:
         update.changes.append(append(ORDERS, folded.rows.filter(normalize.IS_NEW)))
         if folded.observed["updated"]:
-            update.changes.append(upsert(ORDERS, folded.rows.filter(normalize.IS_UPDATED)))
+            updated = folded.rows.filter(normalize.IS_UPDATED)
+            update.changes.append(upsert(ORDERS, updated))
+            update.changes += keep_replaced(base, ORDERS, updated.select("stored.*"))
     for route in targets.routes:
         if route is not ORDER_ROUTE and route.table in targets.tables:
             update.changes.append(append(route.table, new_rows(route)))
@@ -256,6 +370,20 @@ def _order_tables_update(
     return update
 
 
+def _named_orders(base: Snapshot, valid: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """The stored orders that the events name: whole if one of them pays it, else just the id."""
+    is_payment = F.col("event_type") == PAYMENT_CAPTURED
+    named = valid.groupBy("order_id").agg(F.bool_or(is_payment).alias("gets_paid"))
+    dated = stored_among(base, ORDERS, valid, size).select("order_id", "order_ts")
+    paid_days = F.collect_set(F.when(F.col("gets_paid"), day_number("order_ts")))
+    known = scratch.stage(dated.join(named, "order_id"), days=paid_days)
+    paid = broadcast_if_few(known.rows.filter("gets_paid").select("order_id"), known.count)
+    on_paid_days = on_days("order_ts", known.observed["days"])
+    whole = base.read(ORDERS, lambda rows: rows.filter(on_paid_days).join(paid, "order_id", "semi"))
+    others = known.rows.filter("NOT gets_paid").select("order_id")
+    return whole.unionByName(others, allowMissingColumns=True)
+
+
 def _with_audit_ids(
     entries: DataFrame, base: Snapshot, batch: Batch, scratch: Scratch
 ) -> tuple[DataFrame, int | None]:
@@ -273,5 +401,4 @@ def _with_audit_ids(
         audit_id = (F.col("line_no") - batch.first_line) * 2 + F.col("step") + first_id
         return entries.withColumn("audit_id", audit_id), first_id - 2 * batch.first_line
     staged = scratch.stage(entries)
-    numbered = in_order(staged.rows, ["line_no", "step"], number="place", row_count=staged.count)
-    return numbered.withColumn("audit_id", F.col("place") + (first_id - 1)), None
+    return audit.with_next_ids(staged, ["line_no", "step"], base.read(AUDIT_LOG)), None

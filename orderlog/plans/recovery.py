@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from orderlog.operators.processors import Processors
 from orderlog.operators.raw_log import as_events
-from orderlog.plans.ingest import RAW_LOG_POSITION, Targets, dispatch_update, stage_batch
+from orderlog.plans.ingest import Targets, dispatch_update, stage_batch
+from orderlog.plans.position import APPLIED_LINES, RAW_LOG_POSITION
 from orderlog.schema import EVENTS_RAW, ORDER_TABLES, RAW_LOG_REFUSALS, REJECTED_EVENTS
 from orderlog.storage.scratch import Scratch
-from orderlog.storage.store import Snapshot, Store, truncate
+from orderlog.storage.store import Snapshot, Store, replace, truncate
 
 
 def reset_raw_log(store: Store) -> None:
@@ -18,8 +19,10 @@ def reset_raw_log(store: Store) -> None:
     The next ingest fills the log from the first line it is given. The order tables keep their own
     position, so they see none of those lines twice. A stream needs a new checkpoint to start over.
     """
-    emptied = [truncate(EVENTS_RAW), truncate(RAW_LOG_REFUSALS)]
-    store.commit(store.snapshot(), emptied, {RAW_LOG_POSITION: None})
+    base = store.snapshot()
+    others = base.read(APPLIED_LINES).filter(f"position <> '{RAW_LOG_POSITION}'")
+    emptied = [truncate(EVENTS_RAW), truncate(RAW_LOG_REFUSALS), replace(APPLIED_LINES, others)]
+    store.commit(base, emptied, {RAW_LOG_POSITION: None})
 
 
 def replay_raw_log(raw_log: DataFrame, target: Store, processors: Processors | None = None) -> None:

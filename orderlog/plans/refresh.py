@@ -2,20 +2,37 @@
 
 A summary remembers the store version it reflects. A refresh adds the totals of the rows written
 since and subtracts those of the rows they replaced, so a late payment corrects its order's old
-hour without the rest of the history being aggregated again.
+hour. Jobs that replace rows save the old ones for this, so history is not read to find them, and
+only the groups that changed are written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlog.operators.totals import net_totals
+from orderlog import schema
+from orderlog.functions.business import is_paid
+from orderlog.operators.keyed import lookup, narrow_to_batch
+from orderlog.operators.totals import filled_groups, touched_totals
 from orderlog.reports import views
-from orderlog.schema import BIGINT, FEEDBACK, MONEY_SUM, ORDER_ITEMS, ORDERS, TEXT, TIME, Table
-from orderlog.storage.store import Snapshot, Store, replace
+from orderlog.schema import FEEDBACK, ORDER_ITEMS, ORDERS, Table
+from orderlog.storage.store import (
+    APPEND,
+    DELETE,
+    PART,
+    Change,
+    Snapshot,
+    Store,
+    append,
+    replace,
+    truncate,
+    upsert,
+)
 
 
 @dataclass(frozen=True)
@@ -33,69 +50,55 @@ class Summary:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The view's rows as of the last refresh."""
-        return self.present(snapshot.read(self.table))
-
-
-HOURLY_SALES = Summary(
-    Table.of(
-        "hourly_sales_totals",
-        key=("hour", "location_code", "service_type"),
-        hour=TIME,
-        location_code=TEXT,
-        service_type=TEXT,
-        order_count=BIGINT,
-        subtotal=MONEY_SUM,
-        tax=MONEY_SUM,
-        tip=MONEY_SUM,
-        total=MONEY_SUM,
-        subtotal_count=BIGINT,
-        tax_count=BIGINT,
-        tip_count=BIGINT,
-    ),
-    (ORDERS,),
-    views.hourly_totals,
-    views.present_hourly,
-)
-DAILY_SALES = Summary(
-    Table.of(
-        "daily_sales_totals",
-        key=("day", "location_code"),
-        day=TIME,
-        location_code=TEXT,
-        order_count=BIGINT,
-        total_revenue=MONEY_SUM,
-        total_tips=MONEY_SUM,
-        total_tips_count=BIGINT,
-    ),
-    (ORDERS,),
-    views.daily_totals,
-    views.present_daily,
-)
-MENU_PERFORMANCE = Summary(
-    Table.of(
-        "menu_performance_totals",
-        key=("category", "item_name"),
-        category=TEXT,
-        item_name=TEXT,
-        times_ordered=BIGINT,
-        total_quantity_sold=BIGINT,
-        total_revenue=MONEY_SUM,
-        unit_price_sum=MONEY_SUM,
-    ),
-    (ORDER_ITEMS, ORDERS),
-    views.menu_totals,
-    views.present_menu,
+        return self.present(filled_groups(self.table, snapshot.read(self.table)))
+
+    def changed_totals(self, then: Snapshot, now: Snapshot) -> DataFrame:
+        """The new totals of the groups that changed between two states."""
+        added, removed = map(self.totals, _changed_rows(then, now, *self.sources))
+        return touched_totals(self.table, now.read(self.table), [added], [removed])
+
+
+class _MenuSummary(Summary):
+    def changed_totals(self, then: Snapshot, now: Snapshot) -> DataFrame:
+        """Changed lines count if their order is paid now; old ones, if it flipped between the two.
+
+        Each table is scanned once, and only rows of the orders concerned get past the scan.
+        """
+        lines = _signed(*_changed_rows(then, now, ORDER_ITEMS))
+        paid = _signed(*_changed_rows(then, now, ORDERS)).filter(is_paid())
+        flips = paid.groupBy("order_id").agg(F.sum("sign").alias("sign")).filter("sign <> 0")
+        near = partial(narrow_to_batch, key="order_id", batch_size=max(lines.count(), paid.count()))
+        orders = now.read(ORDERS, only=partial(near, batch=lines))
+        old_lines = then.read(ORDER_ITEMS, only=partial(near, batch=flips))
+        counted = views.paid_lines(lines, orders).unionByName(lookup(old_lines, flips, "order_id"))
+        change = views.dish_totals(counted, weight=F.col("sign"))
+        return touched_totals(self.table, now.read(self.table), [change])
+
+
+HOURLY_SALES = Summary(schema.HOURLY_TOTALS, (ORDERS,), views.hourly_totals, views.present_hourly)
+DAILY_SALES = Summary(schema.DAILY_TOTALS, (ORDERS,), views.daily_totals, views.present_daily)
+MENU_PERFORMANCE = _MenuSummary(
+    schema.MENU_TOTALS, (ORDER_ITEMS, ORDERS), views.menu_totals, views.present_menu
 )
 SATISFACTION_SUMMARY = Summary(
-    Table.of(
-        "satisfaction_totals", key=("day",), day=TIME, **dict.fromkeys(views.SCORE_TOTALS, BIGINT)
-    ),
-    (FEEDBACK,),
-    views.satisfaction_totals,
-    views.present_satisfaction,
+    schema.SATISFACTION_TOTALS, (FEEDBACK,), views.satisfaction_totals, views.present_satisfaction
 )
 SUMMARIES = (HOURLY_SALES, DAILY_SALES, MENU_PERFORMANCE, SATISFACTION_SUMMARY)
 
+_REPLACED = {
+    source: Table(f"{source.name}_replaced", source.fields)
+    for summary in SUMMARIES
+    for source in summary.sources
+}
+
+
+def keep_replaced(base: Snapshot, table: Table, old_rows: DataFrame) -> list[Change]:
+    """What to commit beside an update or deletion so that summaries can subtract its old rows.
+
+    Without it they are still right, but must search the table for those rows.
+    """
+    return [append(_REPLACED[table], old_rows)] if _stored_from(base, table) else []
+
 
 def refresh(store: Store, summaries: Sequence[Summary] = SUMMARIES) -> Snapshot:
     """Update the summaries whose sources changed, all in one commit, and return the new state."""
@@ -103,10 +106,11 @@ def refresh(store: Store, summaries: Sequence[Summary] = SUMMARIES) -> Snapshot:
     stale = [summary for summary in summaries if not is_current(store, now, summary)]
     if not stale:
         return now
-    changes = [
-        replace(summary.table, _current_totals(summary, _last_refreshed(store, now, summary), now))
-        for summary in stale
-    ]
+    changes = [_update(summary, _last_refreshed(store, now, summary), now) for summary in stale]
+    for source, saved in _REPLACED.items():
+        readers = _stored_from(now, source)
+        if all(summary in stale or is_current(store, now, summary) for summary in readers):
+            changes.append(truncate(saved))
     return store.commit(now, changes, {summary.mark: now.version for summary in stale})
 
 
@@ -115,21 +119,30 @@ def is_current(store: Store, now: Snapshot, summary: Summary) -> bool:
     return all(then.parts(source) == now.parts(source) for source in summary.sources)
 
 
+def _stored_from(snapshot: Snapshot, table: Table) -> list[Summary]:
+    return [each for each in SUMMARIES if table in each.sources and each.mark in snapshot.marks]
+
+
 def _last_refreshed(store: Store, now: Snapshot, summary: Summary) -> Snapshot:
     return store.snapshot(now.marks.get(summary.mark, 0))
 
 
-def _current_totals(summary: Summary, then: Snapshot, now: Snapshot) -> DataFrame:
-    """Start afresh the first time and after a source was rewritten; otherwise apply the changes.
+def _update(summary: Summary, then: Snapshot, now: Snapshot) -> Change:
+    """Start afresh the first time and after a source was rewritten; otherwise apply the changes."""
+    if then.version and all(now.extends(then, source) for source in summary.sources):
+        return upsert(summary.table, summary.changed_totals(then, now))
+    return replace(summary.table, summary.totals(*map(now.read, summary.sources)))
 
-    With two sources, one is moved to its new state at a time while the other stands still.
-    """
-    if not then.version or not all(now.extends(then, source) for source in summary.sources):
-        return summary.totals(*(now.read(source) for source in summary.sources))
-    inputs = {source: then.read(source) for source in summary.sources}
-    plus, minus = [now.read(summary.table)], []
-    for source in summary.sources:
-        for terms, changed in ((plus, now.gained_since), (minus, now.lost_since)):
-            terms.append(summary.totals(*(inputs | {source: changed(then, source)}).values()))
-        inputs[source] = now.read(source)
-    return net_totals(summary.table, plus, minus)
+
+def _changed_rows(then: Snapshot, now: Snapshot, source: Table) -> tuple[DataFrame, DataFrame]:
+    """Rows to add and rows to take away, which lead from one state of a table to the other."""
+    new = now.parts_since(then, source)
+    saved = [part for part in now.parts(_REPLACED[source]) if part.version > then.version]
+    if {part.version for part in new if part.kind != APPEND} != {part.version for part in saved}:
+        return now.gained_since(then, source), now.lost_since(then, source)
+    written = now.scan(source, [part for part in new if part.kind != DELETE])
+    return written.drop(PART), now.scan(_REPLACED[source], saved).drop(PART)
+
+
+def _signed(added: DataFrame, removed: DataFrame) -> DataFrame:
+    return added.selectExpr("*", "1L AS sign").unionByName(removed.selectExpr("*", "-1L AS sign"))

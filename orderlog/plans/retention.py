@@ -1,59 +1,82 @@
-"""Keeping the raw log small, by age or by count. No other table is touched."""
+"""Keeping the raw log small, by age or by count. No other data table is touched."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlog.functions.times import moment
+from orderlog.functions.times import as_utc, moment
 from orderlog.reports.log_reading import BUFFER_CAPACITY, is_among_newest
-from orderlog.schema import EVENTS_RAW
-from orderlog.storage.store import PART, Change, Snapshot, Store
+from orderlog.schema import EVENTS_RAW, RAW_LOG_REFUSALS, Table
+from orderlog.session import run_together
+from orderlog.storage.store import PART, Change, Part, Snapshot, Store
 
 RETENTION_DAYS = 7
+# The mark that counts all events ever expired.
+EVENTS_EXPIRED = "events_expired"
 
 
-def expire_raw_log(store: Store, now: datetime, days: float = RETENTION_DAYS) -> int:
+def expire_raw_log(
+    store: Store,
+    now: datetime,
+    days: float = RETENTION_DAYS,
+    marks: Mapping[str, Any] | None = None,
+) -> int:
     """Delete events ingested more than ``days`` before ``now``, and return how many.
 
-    Rows exactly at the cutoff stay, as do rows without an ingestion time.
+    Rows exactly at the cutoff stay, as do rows without an ingestion time. The log's refusals
+    expire with it. No data is written: a folder is retired once all its rows have expired, and
+    until then the cutoff filters its reads. The caller's ``marks`` are committed too.
     """
     if days < 0:
         raise ValueError(f"retention must not be negative, got {days} days")
-    expired = F.col("ingested_at") < moment(now - timedelta(days=days))
-    return _delete_events(store, store.snapshot(), expired)
+    base, cutoff = store.snapshot(), as_utc(now) - timedelta(days=days)
+    tables = (EVENTS_RAW, RAW_LOG_REFUSALS)
+    searches = [partial(_affected, base, t, F.col(t.expires_by) < moment(cutoff)) for t in tables]
+    found = run_together(store.spark, searches)
+    changes = [
+        Change(table, None, retires=whole, expires={part.id: cutoff.isoformat() for part in mixed})
+        for table, (count, whole, mixed) in zip(tables, found)
+        if count
+    ]
+    expired = found[0][0]
+    if changes:
+        counter = {EVENTS_EXPIRED: base.marks.get(EVENTS_EXPIRED, 0) + expired}
+        store.commit(base, changes, {**(marks or {}), **counter})
+    return expired
 
 
 def trim_raw_log(store: Store, capacity: int = BUFFER_CAPACITY) -> int:
-    """Delete all but the ``capacity`` events with the greatest offsets, and return how many."""
+    """Delete all but the ``capacity`` events with the greatest offsets, and return how many.
+
+    Only the folders that hold both doomed rows and others are rewritten.
+    """
     base = store.snapshot()
-    return _delete_events(store, base, ~is_among_newest(base.read(EVENTS_RAW), capacity))
+    stays = is_among_newest(base.read(EVENTS_RAW), capacity)
+    count, whole, mixed = _affected(base, EVENTS_RAW, ~stays)
+    if count:
+        kept = base.scan(EVENTS_RAW, mixed).filter(stays) if mixed else None
+        store.commit(base, [Change(EVENTS_RAW, kept, retires=whole | {part.id for part in mixed})])
+    return count
 
 
-def _delete_events(store: Store, base: Snapshot, doomed: Column) -> int:
-    """Rewrite only the folders that hold both doomed rows and others.
+def _affected(
+    base: Snapshot, table: Table, doomed: Column
+) -> tuple[int, frozenset[str], list[Part]]:
+    """The number of doomed rows, the folders that hold only such, and those that hold others too.
 
-    What is rewritten is split by day of ingestion, so that later cleanups can let go of whole
-    days and rewrite no more than the one that the cutoff falls in.
+    The condition is pushed into the scan, so files without doomed rows are skipped by their
+    statistics. One row per affected folder is fetched.
     """
-    parts = base.parts(EVENTS_RAW)
-    affected = (
-        base.scan(EVENTS_RAW, parts)
-        .groupBy(PART)
-        .agg(F.count_if(doomed).alias("doomed"), F.count("*").alias("size"))
-        .filter("doomed > 0")
-        .collect()
-    )
-    if affected:
-        mixed = {folder[PART] for folder in affected if folder.doomed < folder.size}
-        kept = base.scan(EVENTS_RAW, [part for part in parts if part.id in mixed])
-        rewrite = Change(
-            EVENTS_RAW,
-            kept.filter(~F.coalesce(doomed, F.lit(False))) if mixed else None,
-            retires=frozenset(folder[PART] for folder in affected),
-            split_by=F.to_date("ingested_at"),
-        )
-        store.commit(base, [rewrite])
-    return sum(folder.doomed for folder in affected)
+    parts = base.parts(table)
+    counts = dict(base.scan(table, parts).filter(doomed).groupBy(PART).count().collect())
+    affected = [part for part in parts if part.id in counts]
+    others = base.scan(table, affected).filter(~F.coalesce(doomed, F.lit(False)))
+    mixed = {row[PART] for row in others.select(PART).distinct().collect()} if counts else set()
+    whole = frozenset(counts) - mixed
+    return sum(counts.values()), whole, [part for part in affected if part.id in mixed]

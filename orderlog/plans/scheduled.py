@@ -3,27 +3,44 @@
 from __future__ import annotations
 
 import logging
+import math
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from orderlog.plans.compaction import compact
-from orderlog.plans.ingest import INGEST_TABLES, ingest
-from orderlog.plans.refresh import refresh
-from orderlog.plans.retention import RETENTION_DAYS, expire_raw_log
+from pyspark.sql import Row
+
+from orderlog.plans import ingest as ingestion
+from orderlog.plans.compaction import compact, unused_folders
+from orderlog.plans.refresh import SUMMARIES, refresh
+from orderlog.plans.retention import EVENTS_EXPIRED, RETENTION_DAYS, expire_raw_log
 from orderlog.plans.retry import RETRIES, RETRY_DELAY, with_retries
 from orderlog.reports.monitoring import ingest_health, warn_if_silent
 from orderlog.reports.quality import quality_report
-from orderlog.schema import EVENTS_RAW, ORDER_ITEMS, ORDERS, PAYMENTS, RAW_LOG_REFUSALS
+from orderlog.schema import EVENTS_RAW, ORDER_ITEMS, ORDERS, PAYMENTS
 from orderlog.session import run_together
-from orderlog.sources.feed import read_feed
+from orderlog.sources.feed import (
+    BATCH_SIZE,
+    END_OF_INPUT,
+    MAX_EVENTS,
+    RUN_EVENTS,
+    TIMEOUT,
+    read_feed,
+)
 from orderlog.storage.store import Snapshot, Store
 
+# The version at which an unfinished run began. A retry goes on with that run and reports all of it.
+OPEN_RUN = "run_began_at"
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
+    """What a run did and found. Its seconds are those of the call that finished it."""
+
     events_processed: int
     orphaned_order_items: int
     payment_amount_mismatches: int
@@ -34,46 +51,109 @@ class RunReport:
     status: str
     deleted_events: int
     kept_events: int
+    stop_reason: str
+    last_line_no: int | None
+    batches_processed: int
+    dropped_lines: int
+    unknown_types: list[str]
+    execution_time_seconds: float
+    events_per_second: float
+    unused_folders: int
 
 
 def scheduled_run(
     store: Store,
     feed_path: str,
     now: datetime | None = None,
-    retention_days: float = RETENTION_DAYS,
+    retention_days: float | None = RETENTION_DAYS,
     retries: int = RETRIES,
     retry_delay: timedelta = RETRY_DELAY,
+    max_events: int | None = None,
+    max_time: timedelta | None = None,
+    apply_late: bool = False,
 ) -> RunReport:
     """Check the feed, ingest it, then check quality and health, refresh the views and clean up.
 
     Each task is retried on its own, and none starts unless those before it succeeded. Findings are
-    logged and reported; they do not fail the run. ``now`` defaults to the log's latest ingestion.
+    logged and reported; they do not fail the run. ``now`` defaults to the log's latest ingestion,
+    and ``retention_days=None`` skips the cleanup. Ingest takes at most ``max_events`` events and
+    starts no commit after ``max_time``; the next run goes on from there.
     """
-    task = partial(with_retries, retries=retries, delay=retry_delay)
+    started, task = time.monotonic(), partial(with_retries, retries=retries, delay=retry_delay)
     lines = task("feed check", partial(read_feed, store.spark, feed_path))
-    events_processed = task("ingest", partial(ingest, store, lines))
+    before = store.snapshot(store.snapshot().marks.get(OPEN_RUN))
+    run = {OPEN_RUN: before.version}
 
+    def counted(mark: str) -> int:
+        return store.snapshot().marks.get(mark, 0) - before.marks.get(mark, 0)
+
+    def ingest_rest() -> str:
+        room = None if max_events is None else max_events - counted(ingestion.EVENTS_READ)
+        deadline = None if max_time is None else started + max_time.total_seconds()
+        apply = partial(ingestion.ingest, store, lines, marks=run, apply_late=apply_late)
+        return _ingest_within(apply, room, deadline)
+
+    stop_reason = task("ingest", ingest_rest)
     merged = store.snapshot()
-    recent = ingest_health(merged.read(EVENTS_RAW), now)
-    quality, health, _ = run_together(
+    quality, health, unknown_types, _ = run_together(
         store.spark,
         [
             partial(task, "quality check", partial(_quality_counts, merged)),
-            partial(task, "health check", partial(warn_if_silent, recent)),
+            partial(task, "health check", partial(_health, merged, now)),
+            partial(ingestion.type_names, ingestion.unknown_types_since(before, merged)),
             partial(task, "view refresh", partial(refresh, store)),
         ],
     )
 
     now = now or health.last_ingestion
-    deleted = task("cleanup", partial(expire_raw_log, store, now, retention_days)) if now else 0
-    task("compaction", partial(compact, store, [*INGEST_TABLES, RAW_LOG_REFUSALS]))
-    return RunReport(
-        events_processed=events_processed,
+    if now and retention_days is not None:
+        task("cleanup", partial(expire_raw_log, store, now, retention_days, run))
+    written = [*ingestion.INGEST_TABLES, *ingestion.LEDGERS, *(each.table for each in SUMMARIES)]
+    task("compaction", partial(compact, store, written))
+    events, seconds = counted(ingestion.EVENTS_READ), time.monotonic() - started
+    report = RunReport(
+        events_processed=events,
         **quality,
         **health.asDict(),
-        deleted_events=deleted,
+        deleted_events=counted(EVENTS_EXPIRED),
         kept_events=store.read(EVENTS_RAW).count(),
+        stop_reason=stop_reason,
+        last_line_no=merged.marks.get(ingestion.LAST_EVENT_LINE),
+        batches_processed=math.ceil(events / BATCH_SIZE),
+        dropped_lines=counted(ingestion.LINES_DROPPED),
+        unknown_types=unknown_types,
+        execution_time_seconds=seconds,
+        events_per_second=events / seconds,
+        unused_folders=len(unused_folders(store)),
     )
+    if store.snapshot().marks.get(OPEN_RUN) is not None:
+        task("closing", lambda: store.commit(store.snapshot(), [], {OPEN_RUN: None}))
+    log.info("%s", report)
+    return report
+
+
+def _ingest_within(apply: Callable[..., int], room: int | None, deadline: float | None) -> str:
+    """Ingest until the input, the ``room`` for events or the time is used up, and say which.
+
+    Against a deadline, each commit is sized to the time left at the pace of the one before.
+    """
+    paced = None if deadline is None else RUN_EVENTS
+    while room is None or room > 0:
+        limit = min((size for size in (room, paced) if size is not None), default=None)
+        began = time.monotonic()
+        events, ended = apply(max_events=limit), time.monotonic()
+        if events != limit:
+            return END_OF_INPUT
+        room = None if room is None else room - events
+        if deadline is not None:
+            paced = int(events * (deadline - ended) / (ended - began))
+            if paced < BATCH_SIZE and room != 0:
+                return TIMEOUT
+    return MAX_EVENTS
+
+
+def _health(snapshot: Snapshot, now: datetime | None) -> Row:
+    return warn_if_silent(ingest_health(snapshot.read(EVENTS_RAW), now))
 
 
 def _quality_counts(snapshot: Snapshot) -> dict[str, int]:

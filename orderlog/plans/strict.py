@@ -12,17 +12,17 @@ import logging
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlog.operators.graph import chain_ends
 from orderlog.operators.keyed import broadcast_if_few, lookup, union_all
 from orderlog.operators.ordered import in_order
 from orderlog.operators.validation import NO_ORDER
-from orderlog.plans.ingest import Targets, Update, commit_batch, stage_batch, unread_lines
+from orderlog.plans.ingest import Targets, Update, commit_batch, open_feed, stage_batch
 from orderlog.plans.retry import RETRIES
-from orderlog.schema import BIGINT, EVENTS_RAW, ORDER_CREATED, ORDERS, STORED_TABLES, TEXT, Table
-from orderlog.sources.feed import BATCH_SIZE, parse_events
+from orderlog.schema import BIGINT, EVENTS_RAW, ORDER_CREATED, ORDERS, TEXT, Table
+from orderlog.sources.feed import BATCH_SIZE, parse_data_lines
 from orderlog.storage.scratch import Scratch, Staged
 from orderlog.storage.store import Snapshot, Store, append
 
@@ -49,7 +49,11 @@ class RetriesExhausted(RuntimeError):
 
 
 def ingest_strict(
-    store: Store, lines: DataFrame, batch_size: int = BATCH_SIZE, retries: int | None = RETRIES
+    store: Store,
+    lines: DataFrame,
+    batch_size: int = BATCH_SIZE,
+    retries: int | None = RETRIES,
+    apply_late: bool = False,
 ) -> None:
     """Apply the unread lines in batches of ``batch_size`` events, and record each batch's fate.
 
@@ -57,9 +61,10 @@ def ingest_strict(
     attempts are not played out one by one: joins find the batches that fail, and one commit
     stores all the others.
     """
-    base, targets = store.snapshot(), Targets(STORED_TABLES)
+    base, targets = store.snapshot(), Targets()
     with Scratch(store.spark) as scratch:
-        feed = stage_batch(scratch, parse_events(unread_lines(base, lines, targets)), targets)
+        reading = open_feed(base, lines, targets, scratch, apply_late)
+        feed = stage_batch(scratch, parse_data_lines(reading.unread(lines)), targets)
         if not feed.size:
             return
         keys = feed.events.select(
@@ -83,7 +88,7 @@ def ingest_strict(
         kept = scratch.stage(feed.events.join(clean_lines, "line_no", "left_semi"))
         batch = replace(feed, events=kept.rows, size=kept.count, **reached.observed)
         record = Update([append(STRICT_BATCHES, reached.rows)])
-        commit_batch(store, base, batch, targets, scratch, record)
+        commit_batch(store, reading, batch, targets, scratch, record)
 
     if retries is not None and failed.count > retries:
         raise RetriesExhausted(f"{retries + 1} batches were rolled back by line {batch.last_line}")
@@ -96,15 +101,13 @@ def _failed_batches(
 ) -> Staged:
     """The first ``violation`` of every batch that fails.
 
-    Each pass adds the batches whose orders were lost with those found before. The n-th failure
-    depends on earlier ones only, so a limit on retries is also a limit on passes.
+    Each pass judges every batch against those that the pass before left standing. A batch's fate
+    depends on earlier batches only, so the passes settle from the front, and the failures are
+    right as far as two passes agree on them.
     """
-    valid = events.filter("reason IS NULL")
-    own = scratch.stage(
-        _first_violations(
-            events.filter("reason IS NOT NULL"), _repeated_ids(valid, base.read(EVENTS_RAW))
-        )
-    )
+    valid, invalid = events.filter("reason IS NULL"), events.filter("reason IS NOT NULL")
+    own = scratch.stage(_first_violations(invalid))
+    claims = scratch.stage(_contested_claims(valid, base.read(EVENTS_RAW))).rows
     creation = F.when(F.col("event_type") == ORDER_CREATED, F.col("line_no"))
     mentions = (
         valid.filter("order_id IS NOT NULL")
@@ -122,14 +125,22 @@ def _failed_batches(
         early = lookup(unstored, created, "order_id", "left").filter(
             "coalesce(line_no < least(exists_from, created_line), true)"
         )
-        known = failed.count
-        failed = scratch.stage(
-            _first_violations(own.rows, early.withColumn("reason", F.lit(NO_ORDER)))
-        )
-        if failed.count == known or (retries is not None and passes > retries):
+        orphans, before = early.withColumn("reason", F.lit(NO_ORDER)), failed
+        repeats = _repeated_ids(claims, before.rows)
+        failed = scratch.stage(_first_violations(own.rows, orphans, repeats))
+        if _agree(before, failed, retries):
             return failed
 
 
+def _agree(one: Staged, other: Staged, retries: int | None) -> bool:
+    """Whether the same batches fail, up to the one that uses up the retries."""
+    numbers = [failed.rows.select("batch_no") for failed in (one, other)]
+    if retries is None:
+        return one.count == other.count and numbers[0].subtract(numbers[1]).isEmpty()
+    firsts = [batches.sort("batch_no").take(retries + 1) for batches in numbers]
+    return firsts[0] == firsts[1]
+
+
 def _chained_to(failed: DataFrame, mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """Batches at the end of a chain from a failed one, each needing an order only the last made.
 
@@ -148,14 +159,39 @@ def _chained_to(failed: DataFrame, mentions: DataFrame, scratch: Scratch) -> Dat
     return doomed.selectExpr("node AS batch_no")
 
 
-def _repeated_ids(events: DataFrame, raw_log: DataFrame) -> DataFrame:
-    """Events under a new offset whose id is stored, or first came under another offset."""
+def _contested_claims(events: DataFrame, raw_log: DataFrame) -> DataFrame:
+    """Each batch's first event under the new offsets at which some id could be a repeat."""
     new = events.join(raw_log, "event_offset", "left_anti")
-    firsts = new.groupBy("event_id").agg(F.min_by("event_offset", "line_no").alias("first_offset"))
-    stored = raw_log.select("event_id", F.col("event_offset").alias("stored_offset"))
+    stored = raw_log.selectExpr("event_id", "true AS is_stored")
+    moved = F.expr("min(event_offset) < max(event_offset) AS moved")
+    ids = new.groupBy("event_id").agg(moved).join(stored, "event_id", "left")
+    contested = ids.filter("moved OR is_stored").drop("moved")
+    offsets = lookup(new, contested, "event_id").select("event_offset").distinct()
+    claims = (
+        lookup(new, offsets, "event_offset")
+        .groupBy("batch_no", "event_offset")
+        .agg(F.min("line_no").alias("line_no"), F.min_by("event_id", "line_no").alias("event_id"))
+    )
+    return lookup(claims, contested, "event_id", "left")
+
+
+def _repeated_ids(claims: DataFrame, failed: DataFrame) -> DataFrame:
+    """Events that would enter the raw log with an id that it holds by then.
+
+    A batch meets the stored log, the earlier batches that did not fail, and its own events.
+    """
+
+    def first_standing(rows: DataFrame, key: str) -> DataFrame:
+        standing = rows.join(failed, "batch_no", "left_anti")
+        return standing.groupBy(key).agg(F.min("line_no").alias(f"{key}_line"))
+
+    entering = lookup(claims, first_standing(claims, "event_offset"), "event_offset", "left")
+    entering = entering.filter("coalesce(line_no <= event_offset_line, true)")
+    in_batch = F.min("line_no").over(Window.partitionBy("batch_no", "event_id"))
     return (
-        lookup(new, firsts.join(stored, "event_id", "left"), "event_id")
-        .filter("event_offset <> coalesce(stored_offset, first_offset)")
+        lookup(entering, first_standing(entering, "event_id"), "event_id", "left")
+        .withColumn("first_line", F.least("event_id_line", in_batch))
+        .filter("is_stored OR first_line < line_no")
         .withColumn("reason", F.lit(REPEATED_EVENT_ID))
     )
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.operators import customer_scores
+from orderlog.operators.keyed import lookup, union_all
 from orderlog.operators.processors import Processors
 from orderlog.plans import backfill, landing, recovery, scheduled, strict
-from orderlog.plans.ingest import INGEST_TABLES, ingest, ingest_feed
-from orderlog.queries.results import one_row, tally
+from orderlog.plans.ingest import INGEST_TABLES, ingest, ingest_feed, unknown_types_since
+from orderlog.plans.quarantine import replay_quarantine
+from orderlog.queries.results import figure, one_row, tally
 from orderlog.reports.quarantine import triage
 from orderlog.schema import (
     AUDIT_LOG,
@@ -23,11 +25,13 @@ from orderlog.schema import (
     FEEDBACK,
     FEEDBACK_SUBMITTED,
     MONEY,
+    MONEY_SUM,
     ORDER_ITEMS,
     ORDER_TABLES,
     ORDERS,
     PAYMENTS,
     REJECTED_EVENTS,
+    STEADY_FEED_LINES,
     STORED_TABLES,
     Table,
 )
@@ -35,6 +39,13 @@ from orderlog.sources.feed import parse_events
 from orderlog.sources.tables import read_for_parsing, table_path, working_copy
 from orderlog.storage.scratch import Scratch
 
+CATCH_UP_RUNS = 3
+_RUN_FINDINGS = (
+    "events_processed orphaned_order_items payment_amount_mismatches negative_amounts "
+    "recent_events last_ingestion event_types status deleted_events kept_events"
+).split()
+_RUN_COUNTS = ("events_processed", "last_line_no", "batches_processed", "dropped_lines")
+
 
 def _after_ingest(spark: SparkSession, data_dir: str, table: Table, *given: Table) -> DataFrame:
     """Starting from the ``given`` tables, ingest the feed into ``table`` alone and read it."""
@@ -68,7 +79,33 @@ def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled run from end to end, and its report in one row."""
     store, feed = working_copy(spark, data_dir, *STORED_TABLES), table_path(data_dir, FEED_LINES)
     report = scheduled.scheduled_run(store, feed, retry_delay=timedelta(seconds=1))
-    return one_row(spark, asdict(report))
+    return one_row(spark, {name: getattr(report, name) for name in _RUN_FINDINGS})
+
+
+def backlog_catch_up(spark: SparkSession, data_dir: str, runs: int = CATCH_UP_RUNS) -> DataFrame:
+    """Work off the feed in limited scheduled runs that resume one another; one row per run.
+
+    Nothing is expired meanwhile, so a repeat is recognised however many runs later it comes.
+    """
+    store, feed = working_copy(spark, data_dir, *STORED_TABLES), table_path(data_dir, FEED_LINES)
+    backlog = parse_events(read_for_parsing(spark, data_dir, FEED_LINES), payload=False).count()
+    max_events = max(1, math.ceil(backlog / runs))
+    names = F.array_join(F.sort_array(F.collect_set("event_type")), ",")
+    rows = []
+    for run_no in range(1, max(1, math.ceil(backlog / max_events)) + 1):
+        before = store.snapshot()
+        report = scheduled.scheduled_run(
+            store, feed, retention_days=None, retry_delay=timedelta(0), max_events=max_events
+        )
+        after = store.snapshot()
+        orders = after.read(ORDERS).selectExpr(
+            "count(*) AS orders_after",
+            f"CAST(coalesce(sum(total), 0) AS {MONEY_SUM}) AS revenue_after",
+        )
+        counts = [figure(getattr(report, name) or 0).alias(name) for name in _RUN_COUNTS]
+        unknown = unknown_types_since(before, after).agg(names).scalar().alias("unknown_types")
+        rows.append(orders.select(figure(run_no).alias("run_no"), *counts, unknown, "*"))
+    return union_all(rows).filter("events_processed > 0")
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +121,15 @@ def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage(*map(store.snapshot().read, filled))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, then release the events that came before their order; one row per such event."""
+    store = working_copy(spark, data_dir, *STORED_TABLES)
+    ingest(store, read_for_parsing(spark, data_dir, FEED_LINES))
+    outcomes = replay_quarantine(store, Scratch(spark))
+    totals = store.read(ORDERS).selectExpr("order_id", "total AS order_total")
+    return lookup(outcomes, totals, "order_id", "left")
+
+
 def raw_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log after the feed, with each offset and each event id once."""
     return _after_ingest(spark, data_dir, EVENTS_RAW, EVENTS_RAW)
@@ -137,13 +183,18 @@ def atomic_batch_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_report(store.snapshot())
 
 
-def strict_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_feed_ingest(spark: SparkSession, data_dir: str, feed: Table = FEED_LINES) -> DataFrame:
     """Ingest without a quarantine, retrying to the feed's end; one row per batch of 50 events."""
     store = working_copy(spark, data_dir, *STORED_TABLES)
-    strict.ingest_strict(store, read_for_parsing(spark, data_dir, FEED_LINES), retries=None)
+    strict.ingest_strict(store, read_for_parsing(spark, data_dir, feed), retries=None)
     return store.read(strict.STRICT_BATCHES)
 
 
+def strict_steady_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``strict_feed_ingest`` on the capture with few violations, where most batches commit."""
+    return strict_feed_ingest(spark, data_dir, STEADY_FEED_LINES)
+
+
 def custom_event_processors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch the raw log with a loyalty processor added and the feedback one replaced.
 

@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlog.operators.keyed import union_all
-from orderlog.plans import deletion, recovery, retention
+from orderlog.operators.keyed import lookup, narrow_to_batch, union_all
+from orderlog.plans import corrections, deletion, recovery, retention
 from orderlog.plans.ingest import ingest
 from orderlog.plans.refresh import (
     DAILY_SALES,
@@ -30,6 +30,7 @@ from orderlog.schema import (
     ORDER_MONEY,
     ORDER_TABLES,
     ORDERS,
+    PAYMENTS,
     REJECTED_EVENTS,
     ROUTES,
 )
@@ -105,6 +106,24 @@ def order_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return deletion.delete_orders(store, requests, Scratch(spark))
 
 
+def double_charge_void(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete and audit the payments that repeat a charge; one row per deleted payment."""
+    store, scratch = working_copy(spark, data_dir, PAYMENTS, ORDERS, AUDIT_LOG), Scratch(spark)
+    repeats = scratch.stage(corrections.double_charges(store.read(PAYMENTS), store.read(ORDERS)))
+    voided = corrections.void_payments(store, repeats.rows, scratch)
+    left = narrow_to_batch(store.read(PAYMENTS), voided, "order_id", repeats.count)
+    paid = left.groupBy("order_id").agg(F.sum("amount").alias("paid_after"))
+    payment, entry = ("payment_id", "order_id", "amount"), ("audit_id", "old_values")
+    balanced = lookup(voided.join(repeats.rows, "payment_id"), paid, "order_id")
+    return balanced.select(*payment, "kept_payment_id", "paid_after", *entry)
+
+
+def order_restore_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair lost and silently changed orders from the audit trail; one row per such order."""
+    store = working_copy(spark, data_dir, ORDERS, AUDIT_LOG)
+    return corrections.restore_orders(store, Scratch(spark))
+
+
 def _before_and_after_feed(
     spark: SparkSession, data_dir: str, summary: Summary
 ) -> tuple[DataFrame, DataFrame]:

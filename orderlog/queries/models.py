@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlog.models import demand, low_rating, segments, tips
-from orderlog.models.payment_anomalies import rank_payments
-from orderlog.schema import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS
+from orderlog.models.payment_anomalies import rank_payments, review_yield
+from orderlog.schema import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENT_REVIEWS, PAYMENTS
 from orderlog.sources.tables import read_table, read_tables
 from orderlog.storage.scratch import Scratch
 
@@ -45,3 +45,9 @@ def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payments, ranked for review from the most unusual down, each with its main reason."""
     tables = read_tables(spark, data_dir, PAYMENTS, ORDERS, ORDER_ITEMS)
     return rank_payments(*tables, Scratch(spark))
+
+
+def payment_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often reviewers objected in each twentieth of the anomaly ranking."""
+    reviews = read_table(spark, data_dir, PAYMENT_REVIEWS)
+    return review_yield(payment_anomalies(spark, data_dir), reviews)

@@ -53,13 +53,15 @@ def location_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_routing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that each event type goes to. Types without one are also logged as a warning."""
     routing = log_checks.routing_report(read_table(spark, data_dir, EVENTS_RAW))
+    routing = Scratch(spark).stage(routing).rows
     log_checks.warn_about_unknown_types(routing)
     return routing
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields of each event type, by JSON kind."""
-    return log_checks.payload_field_drift(read_for_parsing(spark, data_dir, EVENTS_RAW))
+    raw_log = read_for_parsing(spark, data_dir, EVENTS_RAW)
+    return log_checks.payload_field_drift(raw_log, Scratch(spark))
 
 
 def raw_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

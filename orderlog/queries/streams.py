@@ -20,15 +20,18 @@ from orderlog.schema import (
     STORED_TABLES,
     Table,
 )
-from orderlog.sources.feed import RUN_EVENTS, RUN_TIME, parse_events
+from orderlog.sources.feed import END_OF_INPUT, RUN_TIME, parse_events
 from orderlog.sources.inbox import Replay, stream_in_place
 from orderlog.sources.tables import read_for_parsing, read_table, table_path, working_copy
 from orderlog.storage.files import SharedPath
 from orderlog.storage.scratch import Scratch
+from orderlog.storage.store import Store
 from orderlog.streaming import feed, orders, raw_log
-from orderlog.streaming.job import END_OF_INPUT
+from orderlog.streaming.job import StreamJob
 
 BATCHES = 2
+# A frame has four lines, so a limit of one event per this many lines makes about three runs.
+LINES_PER_RUN_EVENT = 10
 
 
 class _Playback(Scratch):
@@ -51,6 +54,10 @@ class _Playback(Scratch):
     def ordered(self, table: Table, by: str, columns: Sequence[str] = ()) -> DataFrame:
         return self.replay(table, by, columns).deliver().stream
 
+    def ingest(self, lines: Replay, store: Store, *targets: Sequence) -> StreamJob:
+        stream, folder = lines.stream, lines.inbox
+        return feed.ingest_stream(stream, store, self.checkpoint, *targets, folder=folder)
+
     def unordered(self, table: Table, *columns: str) -> DataFrame:
         """A table of many files is streamed where it lies; a single file is split first."""
         path = table_path(self.data_dir, table)
@@ -67,8 +74,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = working_copy(spark, data_dir, *STORED_TABLES)
     with _Playback(spark, data_dir) as playback:
-        lines = playback.replay(FEED_LINES, "line_no", batches=3).deliver()
-        job = feed.ingest_stream(lines.stream, store, playback.checkpoint)
+        job = playback.ingest(playback.replay(FEED_LINES, "line_no", batches=3).deliver(), store)
         job.run(max_time=timedelta(0))
         job.run()
 
@@ -95,11 +101,12 @@ def stream_raw_log_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.snapshot()
     with _Playback(spark, data_dir) as playback:
         lines = playback.replay(FEED_LINES, "line_no")
-        job = feed.ingest_stream(lines.stream, store, playback.checkpoint, [EVENTS_RAW])
+        job = playback.ingest(lines, store, [EVENTS_RAW])
+        max_events = read_table(spark, data_dir, FEED_LINES).count() // LINES_PER_RUN_EVENT + 1
         caught_up = False
         while not (lines.finished and caught_up):
             lines.deliver(batches=1)
-            caught_up = job.run(RUN_EVENTS, RUN_TIME).stop_reason == END_OF_INPUT
+            caught_up = job.run(max_events, RUN_TIME).stop_reason == END_OF_INPUT
     return store.snapshot().gained_since(before, EVENTS_RAW).drop("payload", "ingested_by")
 
 
@@ -124,8 +131,8 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales kept current straight from the feed, starting without stored orders."""
     store = working_copy(spark, data_dir)
     with _Playback(spark, data_dir) as playback:
-        lines = playback.ordered(FEED_LINES, "line_no")
-        feed.ingest_stream(lines, store, playback.checkpoint, [ORDERS], [HOURLY_SALES]).run()
+        lines = playback.replay(FEED_LINES, "line_no").deliver()
+        playback.ingest(lines, store, [ORDERS], [HOURLY_SALES]).run()
     return HOURLY_SALES.read(store.snapshot())
 
 

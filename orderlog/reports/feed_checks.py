@@ -11,7 +11,14 @@ from orderlog.operators.graph import chain_ends
 from orderlog.operators.keyed import lookup
 from orderlog.operators.ordered import in_order
 from orderlog.reports.monitoring import latest_offset
-from orderlog.sources.feed import BATCH_SIZE, ID_PREFIX, after_prefix, parse_events
+from orderlog.sources.feed import (
+    BATCH_SIZE,
+    DATA_PREFIX,
+    ID_PREFIX,
+    after_prefix,
+    parse_events,
+    with_envelope,
+)
 from orderlog.sources.pages import page_cursors
 from orderlog.storage.scratch import Scratch
 
@@ -21,14 +28,12 @@ ANNOUNCED_OFFSET_PATTERN = r"^[0-9]{1,18}\z"
 def run_summary(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Events, seconds, events per second and batches of each reader run."""
     seconds = seconds_between(F.min("received_at"), F.max("received_at")).cast("double")
-    spans = lines.groupBy("run_id").agg(seconds.alias("execution_time_seconds"))
-    counts = parse_events(lines, payload=False).groupBy("run_id").count()
-    events = F.zeroifnull("count")
-    return spans.join(counts, "run_id", "left").select(
-        "run_id",
+    events = F.count_if("is_event")
+    parsed = with_envelope(lines, after_prefix(DATA_PREFIX), payload=False)
+    return parsed.groupBy("run_id").agg(
         events.alias("events_processed"),
-        "execution_time_seconds",
-        F.zeroifnull(ratio(events, "execution_time_seconds")).alias("events_per_second"),
+        seconds.alias("execution_time_seconds"),
+        F.zeroifnull(ratio(events, seconds)).alias("events_per_second"),
         F.ceil(events / batch_size).alias("batches_processed"),
     )
 
@@ -49,7 +54,7 @@ def lost_frames(lines: DataFrame, scratch: Scratch) -> DataFrame:
         marks.rows, ["line_no"], group_by=["run_id"], following=["delivered"], row_count=marks.count
     ).filter("NOT delivered AND following.delivered IS NOT TRUE")
     seen = marks.rows.filter("delivered").selectExpr("event_offset", "true AS seen").distinct()
-    return lookup(lost, seen, "event_offset", "left").selectExpr(
+    return lookup(lost, seen, "event_offset", "left", nulls_by="line_no").selectExpr(
         "line_no",
         "run_id",
         "event_offset AS announced_offset",

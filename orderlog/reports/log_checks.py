@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.business import is_location_code
@@ -13,8 +13,9 @@ from orderlog.functions.numbers import percentage
 from orderlog.operators import audit
 from orderlog.operators.keyed import lookup
 from orderlog.operators.ordered import in_order
-from orderlog.operators.routing import by_route, stored_records
+from orderlog.operators.routing import by_route, stored_records, with_is_stored
 from orderlog.schema import ROUTES
+from orderlog.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +81,7 @@ def location_key_check(raw_log: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def payload_field_drift(raw_log: DataFrame) -> DataFrame:
+def payload_field_drift(raw_log: DataFrame, scratch: Scratch) -> DataFrame:
     """Each type's top-level payload fields by JSON kind, to spot new, lost or retyped fields."""
     objects = with_json(raw_log, "fields", F.col("payload"), "map<string, variant>")
     # Of a repeated name the last value counts. An added null entry stands for the event itself,
@@ -98,9 +99,10 @@ def payload_field_drift(raw_log: DataFrame) -> DataFrame:
         F.min("event_offset").alias("first_offset"),
         F.max("event_offset").alias("last_offset"),
     )
-    events = F.max(F.when(F.col("field").isNull(), F.col("event_count")))
-    share = percentage("event_count", events.over(Window.partitionBy("event_type")))
-    return counts.withColumn("share", share).filter("field IS NOT NULL")
+    counts = scratch.stage(counts).rows
+    events = counts.filter("field IS NULL").selectExpr("event_type", "event_count AS events")
+    named = lookup(counts.filter("field IS NOT NULL"), events, "event_type")
+    return named.select(*counts.columns, percentage("event_count", "events").alias("share"))
 
 
 def missing_records(
@@ -127,5 +129,6 @@ def missing_records(
         .select("order_id", F.lit(True).alias("order_deleted"))
         .distinct()
     )
-    missing = events.join(records, ["event_type", "row_id"], "left_anti").select(*events.columns)
-    return lookup(missing, deleted, "order_id", "left").fillna({"order_deleted": False})
+    missing = with_is_stored(events, records, "event_offset").filter("NOT is_stored")
+    explained = lookup(missing.drop("is_stored"), deleted, "order_id", "left", "event_offset")
+    return explained.fillna({"order_deleted": False})

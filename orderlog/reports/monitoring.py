@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderlog.functions.times import duration, moment, start_of_minute
+from orderlog.functions.times import EPOCH, duration, moment, start_of_minute
 
 HEALTH_PERIOD = timedelta(minutes=5)
 RATE_PERIOD = timedelta(hours=1)
@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 
 def _now(raw_log: DataFrame, now: datetime | None) -> Column:
-    return moment(now) if now else raw_log.agg(F.max("ingested_at")).scalar()
+    """A literal, so that a bound derived from it reaches the scan."""
+    return moment(now or last_ingestion(raw_log) or EPOCH)
 
 
 def _latest_offset() -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlog.functions.business import TOLERANCE, is_paid, line_price, order_total, sales_tax
 from orderlog.functions.convert import to_uuid
 from orderlog.functions.numbers import or_zero
+from orderlog.operators.keyed import narrow_to_batch
 from orderlog.schema import MONEY_SUM
 
 
@@ -34,7 +35,7 @@ def order_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
 def requested_order_metrics(requests: DataFrame, items: DataFrame) -> DataFrame:
     """``order_metrics`` for each distinct UUID among typed-in ids, known or not."""
     ids = requests.select(to_uuid("order_id").alias("order_id")).dropna().distinct()
-    return order_metrics(ids, items)
+    return order_metrics(ids, narrow_to_batch(items, ids, "order_id", requests.count()))
 
 
 def single_order_metrics(items: DataFrame, order_id: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.operators.keyed import lookup
-from orderlog.operators.routing import by_route, stored_records
+from orderlog.operators.routing import by_route, stored_records, with_is_stored
 from orderlog.operators.validation import NO_ORDER, validate
 from orderlog.sources.feed import parse_events
 
@@ -25,12 +25,9 @@ def triage(
     """
     events = validate(parse_events(rejected.selectExpr("line_no", "line", "reason AS refused_for")))
     keyed = events.withColumn("row_id", by_route(lambda route: F.col(*route.table.key)))
-    records = stored_records(orders, items, payments, feedback).selectExpr(
-        "struct(event_type, row_id) AS record", "true AS is_stored"
-    )
-    keyed = keyed.withColumn("record", F.struct("event_type", "row_id"))
-    keyed = lookup(keyed, records, "record", "left")
-    keyed = lookup(keyed, orders.selectExpr("order_id", "true AS has_order"), "order_id", "left")
+    keyed = with_is_stored(keyed, stored_records(orders, items, payments, feedback), "line_no")
+    present = orders.selectExpr("order_id", "true AS has_order")
+    keyed = lookup(keyed, present, "order_id", "left", nulls_by="line_no")
     action = (
         F.when(F.col("is_stored"), "none")
         .when(F.col("has_order") & (F.col("refused_for") == NO_ORDER), "resend")

@@ -14,6 +14,7 @@ from orderlog.functions.business import DETRACTOR_UP_TO, PROMOTER_FROM, SATISFIE
 from orderlog.functions.numbers import percentage, ratio
 from orderlog.functions.times import start_of_day, start_of_hour
 from orderlog.operators.keyed import lookup
+from orderlog.schema import MONEY_SUM
 
 SCORE_TOTALS = {
     "feedback_count": "count(*)",
@@ -100,15 +101,16 @@ def menu_performance(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def menu_totals(items: DataFrame, orders: DataFrame) -> DataFrame:
-    return (
-        paid_lines(items, orders)
-        .groupBy("category", "item_name")
-        .agg(
-            F.count("*").alias("times_ordered"),
-            F.sum("qty").alias("total_quantity_sold"),
-            F.sum("extended_price").alias("total_revenue"),
-            F.sum("unit_price").alias("unit_price_sum"),
-        )
+    return dish_totals(paid_lines(items, orders), weight=F.lit(1))
+
+
+def dish_totals(lines: DataFrame, weight: Column) -> DataFrame:
+    """Totals per dish, in which a line with the ``weight`` -1 is taken out."""
+    return lines.groupBy("category", "item_name").agg(
+        F.sum(weight).alias("times_ordered"),
+        F.sum(weight * F.col("qty")).alias("total_quantity_sold"),
+        F.sum(weight * F.col("extended_price")).cast(MONEY_SUM).alias("total_revenue"),
+        F.sum(weight * F.col("unit_price")).cast(MONEY_SUM).alias("unit_price_sum"),
     )
 
 

@@ -31,12 +31,18 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns and key, and the catalog database (``area``) it belongs to."""
+    """A table's name, columns and key, and the catalog database (``area``) it belongs to.
+
+    ``expires_by`` names the time that retention goes by. Bulk writes are laid out in the order of
+    ``clustered_by``, so that a filter on it skips most files.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     area: str = "analytics"
+    expires_by: str | None = None
+    clustered_by: str | None = None
 
     @classmethod
     def of(cls, name: str, /, *, key: tuple[str, ...] = (), **types: str) -> Table:
@@ -74,6 +80,13 @@ FEED_PAGES = Table.of(
 
 ORDER_DELETIONS = Table.of("order_deletions", order_id=TEXT, requested_at=TIME)
 
+# A second capture of the same weeks, with few violations.
+STEADY_FEED_LINES = Table("steady_feed_lines", FEED_LINES.fields, FEED_LINES.key)
+
+PAYMENT_REVIEWS = Table.of(
+    "payment_reviews", review_id=BIGINT, payment_id=UUID, reviewed_at=TIME, irregular=BOOLEAN
+)
+
 EVENT_STAGING = Table(
     "event_staging",
     area="staging",
@@ -95,6 +108,8 @@ EVENTS_RAW = Table(
     "events_raw",
     area="raw_data",
     key=("event_offset",),
+    expires_by="ingested_at",
+    clustered_by="ingested_at",
     fields=(
         Field("event_offset", BIGINT, required=True),
         Field("event_id", UUID, required=True),
@@ -110,6 +125,7 @@ EVENTS_RAW = Table(
 ORDERS = Table(
     "order_headers",
     key=("order_id",),
+    clustered_by="order_ts",
     fields=(
         Field("order_id", UUID, required=True),
         Field("visit_id", UUID),
@@ -194,12 +210,61 @@ AUDIT_LOG = Table(
 )
 
 REJECTED_EVENTS = Table.of(
-    "rejected_events", line_no=BIGINT, received_at=TIME, event_type=TEXT, reason=TEXT, line=TEXT
+    "rejected_events",
+    key=("line_no",),
+    line_no=BIGINT,
+    received_at=TIME,
+    event_type=TEXT,
+    reason=TEXT,
+    line=TEXT,
+)
+
+RAW_LOG_REFUSALS = Table(
+    "raw_log_refusals",
+    (*EVENTS_RAW.pick("event_offset", "event_id"), *FEED_LINES.pick("line_no", "received_at")),
+    key=("event_offset",),
+    expires_by="received_at",
 )
 
-RAW_LOG_REFUSALS = Table.of(
-    "raw_log_refusals", key=("event_offset",), event_offset=BIGINT, event_id=UUID, line_no=BIGINT
+# The stored summaries hold additive totals; the first column after the key counts the rows.
+HOURLY_TOTALS = Table.of(
+    "hourly_sales_totals",
+    key=("hour", "location_code", "service_type"),
+    hour=TIME,
+    location_code=TEXT,
+    service_type=TEXT,
+    order_count=BIGINT,
+    **dict.fromkeys(("subtotal", "tax", "tip", "total"), MONEY_SUM),
+    **dict.fromkeys(("subtotal_count", "tax_count", "tip_count"), BIGINT),
+)
+DAILY_TOTALS = Table.of(
+    "daily_sales_totals",
+    key=("day", "location_code"),
+    day=TIME,
+    location_code=TEXT,
+    order_count=BIGINT,
+    total_revenue=MONEY_SUM,
+    total_tips=MONEY_SUM,
+    total_tips_count=BIGINT,
+)
+MENU_TOTALS = Table.of(
+    "menu_performance_totals",
+    key=("category", "item_name"),
+    category=TEXT,
+    item_name=TEXT,
+    times_ordered=BIGINT,
+    total_quantity_sold=BIGINT,
+    total_revenue=MONEY_SUM,
+    unit_price_sum=MONEY_SUM,
+)
+SATISFACTION_TOTALS = Table.of(
+    "satisfaction_totals",
+    key=("day",),
+    day=TIME,
+    **dict.fromkeys(("feedback_count", "rating_sum", "nps_sum"), BIGINT),
+    **dict.fromkeys(("satisfied", "promoters", "detractors"), BIGINT),
 )
+TOTALS_TABLES = (HOURLY_TOTALS, DAILY_TOTALS, MENU_TOTALS, SATISFACTION_TOTALS)
 
 ORDER_TABLES = (ORDERS, ORDER_ITEMS, PAYMENTS, FEEDBACK)
 STORED_TABLES = (EVENTS_RAW, *ORDER_TABLES, AUDIT_LOG)

@@ -45,7 +45,7 @@ class Replay:
         self, rows: DataFrame, scratch: Scratch, order_by: Sequence[str] = (), batches: int = 2
     ):
         self._spark = rows.sparkSession
-        self._waiting, self._inbox = scratch.new_path("waiting"), scratch.new_path("inbox")
+        self._waiting, self.inbox = scratch.new_path("waiting"), scratch.new_path("inbox")
         splits = rows.rdd.getNumPartitions()
         if order_by:
             files = max(splits, batches * self._spark.sparkContext.defaultParallelism)
@@ -53,13 +53,13 @@ class Replay:
         elif splits < batches:
             rows = rows.repartition(batches)
         rows.write.parquet(self._waiting)
-        SharedPath(self._spark, self._inbox).make_folder()
+        SharedPath(self._spark, self.inbox).make_folder()
 
         self._files = SharedPath(self._spark, f"{self._waiting}/part-*").matches()
         self._files.sort(key=lambda name: int(name.split("-")[1]))
         self._files_per_batch = math.ceil(len(self._files) / batches)
         self._delivered, self._start_millis = 0, int(time.time() * 1000)
-        self.stream = stream_inbox(self._spark, self._inbox, rows.schema, self._files_per_batch)
+        self.stream = stream_inbox(self._spark, self.inbox, rows.schema, self._files_per_batch)
 
     @property
     def finished(self) -> bool:
@@ -72,6 +72,6 @@ class Replay:
             file = SharedPath(self._spark, f"{self._waiting}/{name}")
             # The file source takes files in the order of their modification times.
             file.set_modified(self._start_millis + self._delivered)
-            file.move_to(SharedPath(self._spark, f"{self._inbox}/{name}"))
+            file.move_to(SharedPath(self._spark, f"{self.inbox}/{name}"))
             self._delivered += 1
         return self

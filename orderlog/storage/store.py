@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlog.functions.times import moment
 from orderlog.schema import Table
 from orderlog.session import run_together
 from orderlog.storage.files import SharedPath
@@ -30,22 +32,33 @@ from orderlog.storage.files import SharedPath
 PART = "part"
 APPEND, UPSERT, DELETE = "append", "upsert", "delete"
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job committed after this one took its snapshot. Nothing was changed."""
 
 
 class Part(NamedTuple):
-    """A folder of rows. Ids sort by age. Only adopted parts, kept elsewhere, have a path."""
+    """A folder of rows. Ids sort by age. Only adopted parts, kept elsewhere, have a path.
+
+    Rows older than ``expired_before``, an ISO time, no longer count.
+    """
 
     id: str
     kind: str
     path: str | None = None
+    expired_before: str | None = None
+
+    @property
+    def version(self) -> int:
+        """The commit that it was written for."""
+        return int(self.id.split("-")[0])
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to write to a table, and which of its present parts stop counting."""
+    """Rows to write to a table, and which of its present parts stop counting, or expire in part."""
 
     table: Table
     rows: DataFrame | None
@@ -53,12 +66,27 @@ class Change:
     retires: frozenset[str] = frozenset()
     retires_all: bool = False
     split_by: Column | None = None
+    expires: Mapping[str, str] = field(default_factory=dict)
 
 
 def append(table: Table, rows: DataFrame) -> Change:
     return Change(table, rows)
 
 
+def bulk_append(table: Table, rows: DataFrame, retires: frozenset[str] = frozenset()) -> Change:
+    """Rows of many days, laid out so that reads can skip files and retention can drop days."""
+    if table.clustered_by:
+        order = (table.clustered_by, *table.key)
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        rows = rows.hint("rebalance")
+    return Change(table, rows, retires=retires, split_by=by_day(table))
+
+
+def by_day(table: Table) -> Column | None:
+    return F.to_date(table.expires_by) if table.expires_by else None
+
+
 def upsert(table: Table, rows: DataFrame) -> Change:
     """Rows that take the place of older ones with the same key."""
     return Change(table, rows, UPSERT)
@@ -92,12 +120,16 @@ class Snapshot:
     def path(self, table: Table, part: Part) -> str:
         return part.path or f"{self.root}/{table.name}/{PART}={part.id}"
 
-    def read(self, table: Table) -> DataFrame:
-        return self.live_rows(table, self.parts(table)).drop(PART)
+    def read(self, table: Table, only: RowFilter | None = None) -> DataFrame:
+        """The table's rows. ``only`` thins them out right at the scan, ahead of any shuffle."""
+        return self.live_rows(table, self.parts(table), only).drop(PART)
 
-    def live_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def live_rows(
+        self, table: Table, parts: Sequence[Part], only: RowFilter | None = None
+    ) -> DataFrame:
         """The rows of ``parts`` that no later one of them has updated or deleted."""
         rows = self.scan(table, [part for part in parts if part.kind != DELETE])
+        rows = only(rows) if only else rows
         revising = [part for part in parts[1:] if part.kind != APPEND]
         return self._join_revisions(table, rows, revising, "left_anti") if revising else rows
 
@@ -130,7 +162,17 @@ class Snapshot:
         return rows.alias("old").join(revisions.alias("new"), F.expr(revises(table)), how)
 
     def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """Every row written to ``parts``, with the id of its part."""
+        """Every unexpired row written to ``parts``, with the id of its part."""
+        scans = []
+        for cutoff in dict.fromkeys(part.expired_before for part in parts) or [None]:
+            rows = self._files(table, [part for part in parts if part.expired_before == cutoff])
+            if cutoff:
+                time = F.col(table.expires_by)
+                rows = rows.filter(time.isNull() | (time >= moment(datetime.fromisoformat(cutoff))))
+            scans.append(rows)
+        return reduce(DataFrame.unionByName, scans)
+
+    def _files(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         scans = [
             self.spark.read.schema(table.schema).parquet(part.path).withColumn(PART, F.lit(part.id))
             for part in parts
@@ -200,7 +242,11 @@ class Store:
         tables = dict(base.tables)
         for change, written in zip(changes, run_together(self.spark, writes)):
             present = [] if change.retires_all else tables.get(change.table.name, [])
-            kept = [part for part in present if part.id not in change.retires]
+            kept = [
+                part._replace(expired_before=change.expires.get(part.id, part.expired_before))
+                for part in present
+                if part.id not in change.retires
+            ]
             tables[change.table.name] = kept + written
         return self._publish(base, tables, {**base.marks, **(marks or {})})
 

@@ -14,15 +14,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlog.schema import EVENT_STAGING, REJECTED_EVENTS, STORED_TABLES, Table
+from orderlog.schema import (
+    EVENT_STAGING,
+    REJECTED_EVENTS,
+    STORED_TABLES,
+    TIME,
+    TOTALS_TABLES,
+    Table,
+)
 from orderlog.storage.files import SharedPath
-from orderlog.storage.store import APPEND, DELETE, PART, Part, Snapshot, Store, append, revises
+from orderlog.storage.store import APPEND, DELETE, PART, Part, Snapshot, Store, bulk_append, revises
 
 WAREHOUSE_TABLES = (EVENT_STAGING, *STORED_TABLES)
 VIEWS = ("hourly_sales", "daily_sales", "menu_performance", "satisfaction_summary")
 AREAS = ("raw_data", "staging", "analytics")
 
-_NAMED_TABLES = (*WAREHOUSE_TABLES, REJECTED_EVENTS)
+_NAMED_TABLES = (*WAREHOUSE_TABLES, REJECTED_EVENTS, *TOTALS_TABLES)
 
 
 class Warehouse(Store):
@@ -37,13 +44,15 @@ class Warehouse(Store):
         super().__init__(spark, root)
         self.databases = {area: prefix + area for area in AREAS}
         self._committed = self.name_of("committed_parts")
-        self._partitions: set[str] = set()
 
         for area in AREAS:
             self._create_area(area)
         absent = [table for table in _NAMED_TABLES if not self._is_declared(table)]
         for table in absent:
             self._create_parts_table(table)
+        self._partitions = {
+            table: set() if table in absent else self._registered(table) for table in _NAMED_TABLES
+        }
         self._show(self.snapshot())
         self._create_views(absent)
 
@@ -53,8 +62,8 @@ class Warehouse(Store):
     def load(self, rows: Mapping[Table, DataFrame]) -> None:
         """Copy in existing rows, unchecked and unaudited, where a table was never written."""
         base = self.snapshot()
-        if loads := [append(table, rows[table]) for table in rows if table.name not in base.tables]:
-            self.commit(base, loads)
+        if new := [table for table in rows if table.name not in base.tables]:
+            self.commit(base, [bulk_append(table, rows[table]) for table in new])
 
     def adopt(self, paths: Mapping[Table, str]) -> Snapshot:
         """The catalog can only name files below the root, so a warehouse copies what it adopts."""
@@ -94,17 +103,32 @@ class Warehouse(Store):
         return snapshot
 
     def _show(self, snapshot: Snapshot) -> None:
-        """Register the snapshot's new folders, then switch all tables over to it at once."""
-        listed = []
+        """Register the new folders, switch all tables over at once, and unregister the retired."""
+        listed, live = [], {}
         for table in _NAMED_TABLES:
-            ids = ", ".join(_quoted(part.id) for part in snapshot.parts(table))
+            parts = snapshot.parts(table)
+            live[table] = {part.id for part in parts}
+            self._alter(table, "ADD IF NOT EXISTS", " ", live[table] - self._partitions[table])
+            ids = ", ".join(_quoted(part.id) for part in parts)
             listed.append(f"CAST(array({ids}) AS array<string>) AS {table.name}")
-            if new := [part for part in snapshot.parts(table) if part.id not in self._partitions]:
-                partitions = " ".join(f"PARTITION ({PART} = {_quoted(part.id)})" for part in new)
-                name = self._parts_table(table)
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-                self._partitions.update(part.id for part in new)
+            if table.expires_by:
+                cutoffs = [(part.id, part.expired_before) for part in parts if part.expired_before]
+                pairs = ", ".join(_quoted(text) for pair in cutoffs for text in pair)
+                listed.append(f"CAST(map({pairs}) AS map<string, {TIME}>) AS {table.name}_cutoffs")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._committed} AS SELECT {', '.join(listed)}")
+        # The tables are external, so dropping a partition leaves its files alone.
+        for table in _NAMED_TABLES:
+            self._alter(table, "DROP IF EXISTS", ", ", self._partitions[table] - live[table])
+        self._partitions = live
+
+    def _alter(self, table: Table, action: str, separator: str, ids: set[str]) -> None:
+        if ids:
+            partitions = separator.join(f"PARTITION ({PART} = {_quoted(each)})" for each in ids)
+            self.spark.sql(f"ALTER TABLE {self._parts_table(table)} {action} {partitions}")
+
+    def _registered(self, table: Table) -> set[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._parts_table(table)}").collect()
+        return {row.partition.removeprefix(f"{PART}=") for row in listed}
 
     def _is_declared(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table.name, table.area))
@@ -120,9 +144,11 @@ class Warehouse(Store):
             )
 
         rows = f"SELECT {', '.join(table.columns)} FROM {committed_except(DELETE)} old"
-        if not table.key:
-            return rows
-        return f"{rows} LEFT ANTI JOIN {committed_except(APPEND)} new ON {revises(table)}"
+        rows += f" LEFT ANTI JOIN {committed_except(APPEND)} new ON {revises(table)}"
+        if table.expires_by:
+            cutoff = f"try_element_at((SELECT {table.name}_cutoffs FROM {self._committed}), {PART})"
+            rows += f" WHERE ({table.expires_by} < {cutoff}) IS NOT TRUE"
+        return rows
 
 
 def _quoted(text: str) -> str:

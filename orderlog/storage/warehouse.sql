@@ -45,6 +45,38 @@ WHERE rating IS NOT NULL AND nps IS NOT NULL
 GROUP BY ALL
 ORDER BY day DESC;
 
+-- The same four as of their last refresh, read from the stored totals alone.
+CREATE OR REPLACE VIEW {analytics}.stored_hourly_sales AS
+SELECT hour, location_code, service_type, order_count,
+       if(subtotal_count > 0, subtotal, NULL) AS subtotal, if(tax_count > 0, tax, NULL) AS tax,
+       if(tip_count > 0, tip, NULL) AS tip, total, double(total) / order_count AS avg_order_value
+FROM {analytics}.hourly_sales_totals
+WHERE order_count > 0;
+
+CREATE OR REPLACE VIEW {analytics}.stored_daily_sales AS
+SELECT day, location_code, order_count, total_revenue,
+       double(total_revenue) / order_count AS avg_order_value,
+       if(total_tips_count > 0, total_tips, NULL) AS total_tips,
+       try_divide(double(total_tips), total_tips_count) AS avg_tip
+FROM {analytics}.daily_sales_totals
+WHERE order_count > 0;
+
+CREATE OR REPLACE VIEW {analytics}.stored_menu_performance AS
+SELECT category, item_name, times_ordered, total_quantity_sold, total_revenue,
+       double(unit_price_sum) / times_ordered AS avg_unit_price,
+       double(total_revenue) / times_ordered AS avg_extended_price
+FROM {analytics}.menu_performance_totals
+WHERE times_ordered > 0;
+
+CREATE OR REPLACE VIEW {analytics}.stored_satisfaction_summary AS
+SELECT day, feedback_count,
+       rating_sum / feedback_count AS avg_rating, nps_sum / feedback_count AS avg_nps,
+       100 * satisfied / feedback_count AS satisfaction_rate,
+       100 * promoters / feedback_count AS promoter_rate,
+       100 * detractors / feedback_count AS detractor_rate
+FROM {analytics}.satisfaction_totals
+WHERE feedback_count > 0;
+
 CREATE FUNCTION IF NOT EXISTS {analytics}.get_latest_offset() RETURNS bigint
 RETURN SELECT coalesce(max(event_offset), 0) FROM {raw_data}.events_raw;
 

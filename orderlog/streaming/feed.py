@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.functions.times import MICROS_PER_SECOND, epoch_micros
 from orderlog.operators.processors import Processors
+from orderlog.plans.backlog import FEED_BACKLOG, drain_backlog, receive_text
 from orderlog.plans.compaction import compact
-from orderlog.plans.ingest import INGEST_TABLES, ingest, last_line
+from orderlog.plans.ingest import INGEST_TABLES, LAST_EVENT_LINE, LEDGERS, Targets, ingest
+from orderlog.plans.position import least_position
 from orderlog.plans.refresh import Summary, refresh
-from orderlog.schema import EVENT_COLUMNS, EVENTS_RAW, FEED_LINES, RAW_LOG_REFUSALS, Table
-from orderlog.sources.capture import numbered_lines
-from orderlog.sources.feed import parse_events
-from orderlog.storage.scratch import Scratch
+from orderlog.schema import EVENT_COLUMNS, EVENTS_RAW, FEED_LINES, Table
+from orderlog.sources.feed import parse_events, read_feed
 from orderlog.storage.store import Store, append
-from orderlog.streaming.job import LARGE_STATE, StreamJob, batch_marks, writing
+from orderlog.streaming.job import LARGE_STATE, LimitedSink, StreamJob, writing
 
 DEDUPLICATED_EVENTS = Table(
     "deduplicated_events", (*FEED_LINES.omit("line"), *EVENTS_RAW.pick(*EVENT_COLUMNS))
@@ -34,40 +35,67 @@ def ingest_stream(
     tables: Collection[Table] = INGEST_TABLES,
     summaries: Sequence[Summary] = (),
     processors: Processors | None = None,
+    folder: str | None = None,
+    apply_late: bool = False,
 ) -> StreamJob:
-    """Apply lines that arrive in ``line_no`` order, and keep ``summaries`` current.
+    """Apply a stream of feed lines, and keep ``summaries`` current.
 
     Each batch is one run of the batch ingest job, so the tables end up the same wherever batches
-    end. The stored tables are the memory: no event is too late, and the stream keeps no state.
-    """
+    end. The stored tables are the memory: no event is too old, and the stream keeps no state.
 
-    def apply(batch: DataFrame, _batch_id: int) -> int:
-        events = ingest(store, batch, tables, processors)
+    If ``lines`` streams the files of a ``folder``, name it: files may then be picked up in any
+    order, since a batch also takes the earlier lines that lie there. Lines that turn up only after
+    later ones were applied fail the stream, unless ``apply_late``.
+    """
+    targets = Targets(tables, processors or Processors())
+    written = [*tables, *LEDGERS, *targets.processors.tables, *(each.table for each in summaries)]
+    apply = partial(ingest, store, tables=tables, processors=processors, apply_late=apply_late)
+
+    def take(batch: DataFrame | None, max_events: int | None) -> int:
+        events = drain_backlog(store, partial(apply, max_events=max_events), max_events)
+        if batch is not None:
+            if folder:
+                position = least_position(store.snapshot(), targets.positions)
+                batch = _with_earlier_lines(batch, read_feed(store.spark, folder), position)
+            events += apply(batch, max_events=max_events and max_events - events)
+            if events == max_events:
+                base = store.snapshot()
+                rest = batch.filter(F.col("line_no") > base.marks[LAST_EVENT_LINE])
+                store.commit(base, [append(FEED_BACKLOG, rest)])
         refresh(store, summaries)
-        compact(store, [*tables, RAW_LOG_REFUSALS, *(processors.tables if processors else ())])
+        compact(store, written)
         return events
 
-    return StreamJob(lines, apply, checkpoint)
+    return _feed_job(lines, take, checkpoint)
+
+
+def _with_earlier_lines(batch: DataFrame, present: DataFrame, position: int | None) -> DataFrame:
+    """The batch, and all ``present`` lines between the store's position and the batch's end."""
+    line_no = F.col("line_no")
+    ahead = present.filter(line_no <= batch.agg(F.max(line_no)).first()[0])
+    if position is None:
+        return ahead
+    return ahead.filter(line_no > position).unionByName(batch.filter(line_no <= position))
 
 
 def ingest_text_stream(text: DataFrame, store: Store, checkpoint: str) -> StreamJob:
     """Apply plain capture files, from ``read_capture``, to all tables as they arrive.
 
-    Text has no line numbers, so each batch's lines are numbered on from the last line applied.
+    Text has no line numbers, so each batch's lines are numbered on from the last line taken.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> int:
-        base = store.snapshot()
-        marks = batch_marks(base, "text_ingest", batch_id)
-        if marks is None:
-            return 0
-        with Scratch(store.spark) as scratch:
-            lines = numbered_lines(batch, scratch, after=last_line(base))
-            events = ingest(store, lines, marks=marks)
-        compact(store, [*INGEST_TABLES, RAW_LOG_REFUSALS])
+    def take(batch: DataFrame | None, max_events: int | None) -> int:
+        if batch is not None:
+            receive_text(store, batch)
+        events = drain_backlog(store, partial(ingest, store, max_events=max_events), max_events)
+        compact(store, [*INGEST_TABLES, *LEDGERS])
         return events
 
-    return StreamJob(text, apply, checkpoint)
+    return _feed_job(text, take, checkpoint)
+
+
+def _feed_job(lines: DataFrame, take: LimitedSink, checkpoint: str) -> StreamJob:
+    return StreamJob(lines, lambda batch, _id: take(batch, None), checkpoint, limited_sink=take)
 
 
 def deduplicate_stream(

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlog.plans.compaction import compact
 from orderlog.schema import Table
+from orderlog.session import is_single_machine
+from orderlog.sources.feed import END_OF_INPUT, MAX_EVENTS, TIMEOUT
 from orderlog.storage.scratch import Scratch
 from orderlog.storage.store import Change, Snapshot, Store
 
-END_OF_INPUT, MAX_EVENTS, TIMEOUT = "end_of_input", "max_events", "timeout"
-
 # For state that grows with the data: keep it on disk, and upload only what each batch changed.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +32,8 @@ _BETWEEN_TRIGGERS = "Waiting for next trigger"
 _POLL_SECONDS = 0.05
 
 BatchSink = Callable[[DataFrame, int], int | None]
+# Takes a batch, or None for what earlier runs held over, and applies at most so many events.
+LimitedSink = Callable[[DataFrame | None, int | None], int]
 BatchPlan = Callable[[DataFrame, Snapshot, Scratch], tuple[list[Change], dict[str, Any]]]
 
 
@@ -59,6 +61,7 @@ class StreamJob:
     checkpoint: str
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    limited_sink: LimitedSink | None = None
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start in the background, for example with ``processingTime="1 minute"``."""
@@ -69,26 +72,38 @@ class StreamJob:
             return writer.start(checkpointLocation=self.checkpoint)
 
     def run(self, max_events: int | None = None, max_time: timedelta | None = None) -> RunSummary:
-        """Work off the input that is there now, or stop after the batch that reaches a limit."""
+        """Work off the input that is there now, or stop at a limit.
+
+        No batch starts after ``max_time``. A job with a ``limited_sink`` takes no more than
+        ``max_events``; any other stops after the batch that reaches them.
+        """
         summary, started = RunSummary(), time.monotonic()
 
         def counting_sink(batch: DataFrame, batch_id: int) -> None:
-            summary.events_processed += self.sink(batch, batch_id) or 0
+            if self.limited_sink and max_events is not None:
+                events = self.limited_sink(batch, max_events - summary.events_processed)
+            else:
+                events = self.sink(batch, batch_id)
+            summary.events_processed += events or 0
             summary.batches_processed += 1
 
+        def limit_reached() -> str | None:
+            if max_events is not None and summary.events_processed >= max_events:
+                return MAX_EVENTS
+            overdue = max_time is not None and time.monotonic() - started > max_time.total_seconds()
+            return TIMEOUT if overdue and summary.batches_processed else None
+
+        if self.limited_sink and (held_over := self.limited_sink(None, max_events)):
+            summary.events_processed, summary.batches_processed = held_over, 1
         counted = replace(self, sink=counting_sink)
         if max_events is None and max_time is None:
             counted._run_available()
         else:
-            while summary.stop_reason == END_OF_INPUT:
+            batches_before = None
+            while not limit_reached() and summary.batches_processed != batches_before:
                 batches_before = summary.batches_processed
                 counted._run_one_batch()
-                if summary.batches_processed == batches_before:
-                    break
-                if max_events is not None and summary.events_processed >= max_events:
-                    summary.stop_reason = MAX_EVENTS
-                elif max_time is not None and time.monotonic() - started > max_time.total_seconds():
-                    summary.stop_reason = TIMEOUT
+            summary.stop_reason = limit_reached() or END_OF_INPUT
         summary.execution_time_seconds = time.monotonic() - started
         return summary
 
@@ -113,8 +128,10 @@ class StreamJob:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves unset. A query copies them when it starts."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    wanted = {"spark.sql.shuffle.partitions": cores, **settings}
+    wanted = dict(settings)
+    # The checkpoint fixes the partitions for good, so a cluster's present size must not set them.
+    if is_single_machine(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in wanted.items() if not spark.conf.get(key, None)}
     for key, value in unset.items():
         spark.conf.set(key, value)

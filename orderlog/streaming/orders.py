@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlog.functions.times import duration, epoch_micros, from_epoch_micros
 from orderlog.operators import audit
 from orderlog.operators.keyed import lookup, narrow_to_batch
-from orderlog.operators.totals import net_totals
+from orderlog.operators.totals import net_totals, touched_totals
 from orderlog.reports.views import SCORE_TOTALS, present_satisfaction, score_totals
 from orderlog.schema import BIGINT, MONEY, MONEY_SUM, ORDERS, TEXT, TIME, UUID, Field, Table
 from orderlog.storage.scratch import Scratch
@@ -71,8 +71,8 @@ def satisfaction_stream(
             orders.select("order_id", "location_code"), answers.rows, "order_id", answers.count
         )
         located = lookup(answers.rows, locations, "order_id", "left")
-        totals = net_totals(LOCATION_SATISFACTION, [base.read(LOCATION_SATISFACTION), located])
-        return [replace(LOCATION_SATISFACTION, totals)], {}
+        totals = touched_totals(LOCATION_SATISFACTION, base.read(LOCATION_SATISFACTION), [located])
+        return [upsert(LOCATION_SATISFACTION, totals)], {}
 
     return StreamJob(feedback, exactly_once(store, LOCATION_SATISFACTION, plan), checkpoint)
 

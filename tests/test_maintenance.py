@@ -28,6 +28,7 @@ from orderlog.schema import (
     ORDER_TABLES,
     ORDERS,
     PAYMENTS,
+    RAW_LOG_REFUSALS,
     REJECTED_EVENTS,
 )
 from tests.compare import assert_same_rows
@@ -35,6 +36,7 @@ from tests.samples import (
     START,
     Hostile,
     created,
+    data_line,
     envelope,
     feed,
     frame,
@@ -65,12 +67,30 @@ def test_retention_keeps_the_cutoff_and_rows_without_a_time(stocked, crash):
     assert [expire_raw_log(store, START), expire_raw_log(store, START)] == [1, 0]
     assert keys(store, EVENTS_RAW) == [1, 2, 3, 4]
 
+    compact(store, [EVENTS_RAW], max_parts=0)
     by_day = store.snapshot().parts(EVENTS_RAW)
+    compact(store, [EVENTS_RAW], max_parts=0)
     assert expire_raw_log(store, START, days=2) == 1
     assert set(store.snapshot().parts(EVENTS_RAW)) < set(by_day)
     assert keys(store, EVENTS_RAW) == [2, 3, 4]
 
 
+def test_cleanups_write_no_data_and_spare_rows_that_come_later(stocked, tmp_path):
+    store = stocked({EVENTS_RAW: [raw_row(n, ingested_at=START + n * TICK) for n in range(5)]})
+    files = set(tmp_path.rglob("*.parquet"))
+    assert [expire_raw_log(store, START + n * TICK, days=0) for n in (1, 3, 2)] == [1, 2, 0]
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert keys(stocked({EVENTS_RAW: [raw_row(9)]}), EVENTS_RAW) == [3, 4, 9]
+
+
+def test_refusals_expire_with_the_log(spark, store):
+    lines = feed(created(1), data_line(2, created(2), event_id=uid(10**9 + 1)))
+    ingest(store, frame(spark, FEED_LINES, lines), [EVENTS_RAW])
+    assert keys(store, RAW_LOG_REFUSALS) == [2]
+    assert expire_raw_log(store, START + 8 * DAY) == 1
+    assert keys(store, RAW_LOG_REFUSALS) == []
+
+
 def test_trimming_counts_rows_not_offsets(stocked):
     store = stocked({EVENTS_RAW: [raw_row(offset) for offset in (-5, 1, 2, 900, 2**50)]})
     assert [trim_raw_log(store, 3), trim_raw_log(store, 3)] == [2, 0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlog.models.demand import forecast_demand
 from orderlog.models.low_rating import order_features, score_low_ratings
+from orderlog.models.payment_anomalies import rank_payments
 from orderlog.models.segments import location_segments
 from orderlog.models.tips import score_tips
 from orderlog.queries import models
@@ -177,3 +178,32 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
         uid(200): "paid_differs_from_total",
         uid(201): "no_order_total",
     }
+
+
+def test_anomaly_scores_change_smoothly_with_the_size_of_a_group(spark, scratch):
+    orders, payments = [], []
+    for size, usual in ((29, 100), (30, 100), (31, 100), (900, 10)):
+        for number in range(1000 * size, 1001 * size):
+            bill = Decimal(usual if number % 1000 else 1000)
+            orders.append(order_row(number, str(bill), location_code=f"LOC-ON-{size:03d}"))
+            payments.append(payment_row(number, number, amount=bill))
+    given = {PAYMENTS: payments, ORDERS: orders, ORDER_ITEMS: []}
+    ranked = rank_payments(*(frame(spark, *table) for table in given.items()), scratch)
+    scores = dict(ranked.select("payment_id", "score").collect())
+    outliers = [scores[uid(1000 * size)] for size in (29, 30, 31)]
+    assert outliers == sorted(outliers, reverse=True) and outliers[0] < 1.02 * outliers[-1]
+
+
+def test_reviewers_object_most_to_the_top_of_the_ranking(spark, large):
+    top, *rest = models.payment_review_yield(spark, large).sort("band").collect()
+    assert len(rest) == 19 and all(abs(band.payments - top.payments) <= 1 for band in rest)
+    elsewhere = sum(band.found_irregular for band in rest) / sum(band.reviewed for band in rest)
+    assert top.irregular_rate > 3 * 100 * elsewhere
+
+
+def test_orders_of_thirty_weeks_ago_reach_the_pattern_of_the_chain(spark, scratch):
+    old = [order_row(n, order_ts=SPLIT - timedelta(weeks=30, hours=-3)) for n in range(200)]
+    new = order_row(200, order_ts=SPLIT - timedelta(weeks=1), location_code="LOC-ON-002")
+    forecast = forecast_demand(frame(spark, ORDERS, [*old, new]), SPLIT, scratch)
+    hours = forecast.filter("location_code = 'LOC-ON-002'").sort("hour").collect()
+    assert hours[3].forecast_orders > 10 * hours[4].forecast_orders

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlog.operators.keyed import lookup
+from orderlog.operators import keyed
+from orderlog.operators.keyed import lookup, narrow_to_batch
 from orderlog.operators.ordered import in_order
 from orderlog.operators.validation import validate
+from orderlog.plans.ingest import ingest as apply_lines
+from orderlog.plans.refresh import DAILY_SALES, HOURLY_SALES, MENU_PERFORMANCE, refresh
 from orderlog.queries import ingest, monitoring, quality, sales
-from orderlog.schema import FEED_LINES
+from orderlog.schema import EVENTS_RAW, FEED_LINES, ORDER_ITEMS, ORDERS
 from orderlog.sources.feed import parse_events
-from orderlog.sources.tables import read_table
+from orderlog.sources.tables import read_table, working_copy
+from orderlog.storage.scratch import Scratch
+from tests.samples import START, feed, frame, item, item_row, order_row, paid, raw_row, write_tables
 
 
 @pytest.fixture
@@ -72,7 +78,7 @@ def test_validation_stays_small_enough_for_the_jit(spark, hostile_dir, plan):
         (sales.hourly_sales, "IsNotNull(total)", "order_id"),
         (sales.menu_performance, "IsNotNull(total)", "menu_item_id"),
         (ingest.feed_parse, "StringStartsWith(line,data: )", "payload"),
-        (monitoring.ingest_rate, "IsNotNull(ingested_at)", "payload"),
+        (monitoring.ingest_rate, "GreaterThan(ingested_at,2025", "payload"),
         (monitoring.event_page, "LessThanOrEqual(event_offset", "ingested_by"),
         (quality.orders_as_of, "LessThanOrEqual(logged_at", "old_values"),
     ],
@@ -81,3 +87,49 @@ def test_filters_and_projections_reach_the_scan(spark, hostile_dir, plan, query,
     text = plan(query(spark, hostile_dir))
     assert pushed in " ".join(re.findall("PushedFilters: .*", text))
     assert not_read not in " ".join(re.findall("ReadSchema: .*", text))
+
+
+def scans_of(table, text: str) -> list[str]:
+    """The scans in a formatted plan that read the table's history."""
+    return [node for node in text.split("\n\n") if f"/{table.name}.parquet]" in node]
+
+
+def test_a_small_batch_and_its_refresh_read_little_history(spark, tmp_path, monkeypatch, plan):
+    history = {
+        EVENTS_RAW: [raw_row(1)],
+        ORDERS: [order_row(n, order_ts=START - timedelta(days=n)) for n in range(9)],
+        ORDER_ITEMS: [item_row(1, 1)],
+    }
+    store = working_copy(spark, str(write_tables(tmp_path, history)), *history)
+    then, staged, stage = refresh(store), [], Scratch.stage
+
+    def explaining(scratch, rows, **aggregates):
+        staged.append(plan(rows))
+        return stage(scratch, rows, **aggregates)
+
+    monkeypatch.setattr(Scratch, "stage", explaining)
+    apply_lines(store, frame(spark, FEED_LINES, feed(paid(3, 1), item(5, 2), first_line=70)))
+
+    ingest_plans = "\n\n".join(staged)
+    [offsets] = [scan for scan in scans_of(EVENTS_RAW, ingest_plans) if "event_offset" in scan]
+    assert "GreaterThanOrEqual(event_offset,70), LessThanOrEqual(event_offset,71)" in offsets
+    [wide] = [scan for scan in scans_of(ORDERS, ingest_plans) if "subtotal" in scan]
+    assert re.findall(r"\(order_ts,([\d-]+)", wide) == ["2025-11-07", "2025-11-08"]
+
+    now = store.snapshot()
+    for summary, scans in ((HOURLY_SALES, 0), (DAILY_SALES, 0), (MENU_PERFORMANCE, 1)):
+        changed = summary.changed_totals(then, now)
+        assert {len(scans_of(table, plan(changed))) for table in (ORDERS, ORDER_ITEMS)} == {scans}
+        assert changed.count() == 1
+
+
+def test_a_large_batch_filters_the_stored_table_without_shuffling_it(spark, monkeypatch, plan):
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
+    narrowed = narrow_to_batch(spark.range(100_000), spark.range(1000), "id", 1000)
+    assert "BroadcastHashJoin" in plan(narrowed) and "hashpartitioning(id" not in plan(narrowed)
+    assert narrowed.filter("id < 1000").count() == 1000 and narrowed.count() < 3000
+
+
+def test_lines_are_narrowed_to_the_requests_before_they_are_summed(spark, hostile_dir, plan):
+    text = plan(sales.order_metrics_lookup(spark, hostile_dir), "simple")
+    assert text.index("partial_sum") < text.index("LeftSemi")

@@ -145,7 +145,7 @@ def test_runs_stop_at_their_limits_and_resume(spark, tmp_path, store, checkpoint
         summary = job.run(**limits)
         outcomes.append((summary.events_processed, summary.stop_reason))
         assert store.read(EVENTS_RAW).count() == sum(count for count, _ in outcomes)
-    assert outcomes == [(4, "max_events"), (2, "timeout"), (1, "end_of_input"), (0, "end_of_input")]
+    assert outcomes == [(3, "max_events"), (1, "timeout"), (3, "max_events"), (0, "end_of_input")]
 
 
 def test_text_files_are_applied_once_across_a_failure(spark, tmp_path, store, checkpoint, crash):

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from orderlog.plans.strict import STRICT_BATCHES, RetriesExhausted, ingest_strict
-from orderlog.queries.ingest import strict_feed_ingest
+from orderlog.queries.ingest import strict_feed_ingest, strict_steady_ingest
 from orderlog.schema import AUDIT_LOG, EVENTS_RAW, FEED_LINES, ORDER_ITEMS, ORDERS, REJECTED_EVENTS
 from tests.compare import fetch
 from tests.model import Model, read_event
@@ -65,19 +67,39 @@ def test_a_long_cascade_of_lost_orders_is_followed_to_its_end(spark, store):
     assert [row.order_id for row in store.read(ORDERS).collect()] == [uid(900)]
 
 
-def test_the_whole_feed_equals_playing_the_batches_one_by_one(spark, data_root):
+def played_one_by_one(tables: Model, events: list, batch_size: int) -> list[str]:
+    statuses = []
+    for start in range(0, len(events), batch_size):
+        tried = tables.copy().apply_lines(events[start : start + batch_size])
+        failed = tried.rejected or tried.refused_offsets
+        statuses.append("rolled_back" if failed else "committed")
+        tables = tables if failed else tried
+    return statuses
+
+
+def test_ids_of_rolled_back_batches_leave_no_trace(spark, store):
+    def resent(offset: int, number: int, **changes) -> str:
+        return data_line(offset, created(number, **changes), event_id=uid(number))
+
+    draw = random.Random(1)
+    corrected = [resent(101, 101, service_type="x"), resent(102, 102), resent(103, 101), created(9)]
+    lines = feed(*corrected, *(resent(draw.randrange(30), draw.randrange(30)) for _ in range(60)))
+    ingest_strict(store, frame(spark, FEED_LINES, lines), batch_size=2, retries=None)
+    statuses = [row.status for row in store.read(STRICT_BATCHES).sort("batch_no").collect()]
+    assert statuses[:2] == ["rolled_back", "committed"]
+    assert statuses == played_one_by_one(Model(), lines, 2)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(strict_feed_ingest, "feed_lines"), (strict_steady_ingest, "steady_feed_lines")],
+)
+def test_the_whole_feed_equals_playing_the_batches_one_by_one(spark, data_root, query, table):
     folder = data_root / "sf0.01"
-    events = [row for row in fetch(folder, "FROM feed_lines ORDER BY 1") if read_event(row[3])]
+    events = [row for row in fetch(folder, f"FROM {table} ORDER BY 1") if read_event(row[3])]
     tables = Model(
         events_raw={row[0]: {"event_id": row[1]} for row in fetch(folder, "FROM events_raw")},
         order_headers={row[0]: {} for row in fetch(folder, "FROM order_headers")},
     )
-    expected = []
-    for start in range(0, len(events), 50):
-        tried = tables.copy().apply_lines(events[start : start + 50])
-        failed = tried.rejected or tried.refused_offsets
-        expected.append("rolled_back" if failed else "committed")
-        tables = tables if failed else tried
-
-    result = strict_feed_ingest(spark, str(folder)).sort("batch_no").collect()
-    assert [row.status for row in result] == expected
+    result = query(spark, str(folder)).sort("batch_no").collect()
+    assert [row.status for row in result] == played_one_by_one(tables, events, 50)

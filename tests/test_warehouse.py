@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 
 from orderlog.cli import main
+from orderlog.plans.compaction import compact
 from orderlog.plans.deletion import delete_orders
 from orderlog.plans.ingest import ingest
+from orderlog.plans.refresh import refresh
+from orderlog.plans.retention import expire_raw_log
 from orderlog.reports import views
 from orderlog.reports.monitoring import latest_offset
 from orderlog.reports.orders import single_order_metrics
 from orderlog.reports.quality import consistency_check
 from orderlog.schema import EVENTS_RAW, FEED_LINES, ORDER_DELETIONS, ORDER_TABLES, ORDERS
 from orderlog.storage.store import Store
-from orderlog.storage.warehouse import WAREHOUSE_TABLES, Warehouse
+from orderlog.storage.warehouse import VIEWS, WAREHOUSE_TABLES, Warehouse
 from tests.compare import assert_same_rows
-from tests.samples import Hostile, created, data_line, frame, uid, write_tables
+from tests.samples import START, Hostile, created, data_line, frame, uid, write_tables
 
 
 def test_names_follow_every_commit(spark, tmp_path, scratch):
@@ -29,7 +33,10 @@ def test_names_follow_every_commit(spark, tmp_path, scratch):
 
     ingest(warehouse, tables[FEED_LINES])
     delete_orders(warehouse, tables[ORDER_DELETIONS], scratch)
-    version = warehouse.snapshot().version
+    assert expire_raw_log(warehouse, START, days=0.01)
+    compact(warehouse, [ORDERS], 1, math.inf)
+    assert spark.table("t_analytics.order_headers_parts").filter(f"order_id = '{uid(1)}'").isEmpty()
+    version = refresh(warehouse).version
     Warehouse(spark, warehouse.root, "t_").load(given)
     assert warehouse.snapshot().version == version
 
@@ -46,6 +53,7 @@ def test_names_follow_every_commit(spark, tmp_path, scratch):
         f"calculate_order_metrics('{known}')": single_order_metrics(items, known),
         f"calculate_order_metrics('{uid(999)}')": single_order_metrics(items, uid(999)),
     }
+    expected |= {f"stored_{view}": expected[f"t_analytics.{view}"] for view in VIEWS}
     for name, rows in expected.items():
         by_name = spark.sql(f"SELECT * FROM {name}")
         assert by_name.dtypes == rows.dtypes
