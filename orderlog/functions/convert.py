@@ -55,9 +55,8 @@ def to_utc_time(text: str) -> Column:
     return _if_matches(text, USUAL_TIME_PATTERN, f"try_cast({text} AS {TIME})", any_form)
 
 
-def _if_matches(text: str, pattern: str, value: str, otherwise: str | None = None) -> Column:
-    fallback = f"ELSE {otherwise}" if otherwise else ""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} {fallback} END")
+def _if_matches(text: str, pattern: str, value: str, otherwise: str = "NULL") -> Column:
+    return F.expr(f"if({text} RLIKE r'{pattern}', {value}, {otherwise})")
 
 
 _CONVERSIONS = {
