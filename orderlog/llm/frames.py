@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import bounded_slices
@@ -16,6 +16,7 @@ from orderlog.storage.scratch import Scratch, Staged
 
 # Text that a task works on at a time. Its arrays take a few dozen times as much memory.
 SLICE_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BROADCAST_ROWS = 500_000
 HEAVY_GROUPS = 20_000
 
@@ -37,6 +38,21 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, let Spark hand over one slice of text at a time.
+
+    Its default batches are held several times over outside the heap, in the JVM and in Python.
+    """
+    if not spark.conf.get(ARROW_BATCH_SETTING, None):
+        spark.conf.set(ARROW_BATCH_SETTING, SLICE_BYTES)
+
+
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], returns: str) -> DataFrame:
+    """``mapInArrow`` on batches of bounded size."""
+    _bound_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(work, returns)
+
+
 def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Column:
@@ -45,6 +61,7 @@ def map_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, limit)])
 
+    _bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(in_slices, returns)(readable(text))
 
 

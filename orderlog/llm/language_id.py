@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import code_points, mix, ngram_hashes, offsets, ranges, run_starts, sums
-from orderlog.llm.frames import map_texts, readable, text_slices
+from orderlog.llm.frames import SLICE_BYTES, map_batches, map_texts, readable, text_slices
 from orderlog.llm.words import Words, fold, split_words
 
 UNDETERMINED = "und"
@@ -26,7 +26,6 @@ SWITCH_PENALTY = 12.0
 NGRAM_ORDER, NGRAM_BITS = 4, 17
 NGRAMS = 1 << NGRAM_BITS
 MAX_LANGUAGES = 256
-SLICE_BYTES = 8 << 20
 
 # A language is a candidate for a script that at least this share of its words is written in.
 MIN_SCRIPT_SHARE = 0.01
@@ -106,7 +105,7 @@ def fit_languages(docs: DataFrame) -> LanguageProfiles:
             cells = np.flatnonzero(counts)
             yield pa.record_batch({"cell": language * len(counts) + cells, "count": counts[cells]})
 
-    partial = labelled.mapInArrow(count, "cell long, count double")
+    partial = map_batches(labelled, count, "cell long, count double")
     table = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((max(len(languages), 1), NGRAMS + SCRIPTS))
     counts.flat[table["cell"].to_numpy()] = table["count"].to_numpy()
@@ -137,7 +136,7 @@ def identify_language(
     if nothing was learned. A text wholly in unknown scripts gets the commonest language and
     score 0. Long texts count whole. The result depends on no other row or column.
     """
-    limit = SLICE_BYTES // max(1, len(profiles.languages) // 8)
+    limit = SLICE_BYTES // max(1, len(profiles.languages) // 16)
     return map_texts(text, lambda texts: _identify(texts, profiles, switch_penalty), RESULT, limit)
 
 

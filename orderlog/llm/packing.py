@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import offsets, ranges, to_binary
-from orderlog.llm.frames import readable, text_slices
+from orderlog.llm.frames import map_batches, readable, text_slices
 from orderlog.llm.tokenization import TextEncoder
 from orderlog.storage.scratch import Scratch
 
@@ -57,7 +57,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class OpenBins:

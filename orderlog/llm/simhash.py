@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import bounded_slices, offsets, ranges, sums
-from orderlog.llm.frames import ascii_lower, join_groups
+from orderlog.llm.frames import ascii_lower, join_groups, map_batches
 from orderlog.operators.graph import connected_components
 from orderlog.storage.scratch import Scratch
 
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     last = f"greatest(size(words) - {shingle_words}, 0)"
     starts = f"if(size(words) > 0, sequence(0, {last}), array())"
     hashed = f"transform({starts}, at -> xxhash64(concat_ws(' ', {shingle}))) AS hashes"
-    return words.selectExpr("doc_id", hashed).mapInArrow(_vote, "doc_id long, fingerprint long")
+    return map_batches(words.selectExpr("doc_id", hashed), _vote, "doc_id long, fingerprint long")
 
 
 def _list_slices(lists: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
