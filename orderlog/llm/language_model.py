@@ -28,7 +28,7 @@ from orderlog.llm.words import Words, split_words
 
 ADDED_COUNT = 0.1
 BACKOFF_SCALE, BACKOFF_POWER = 8.0, 0.75
-BLOCK_BYTES, ROW_BYTES = 6 << 20, 16
+BLOCK_BYTES, ROW_BYTES = 4 << 20, 16
 LANE_TOKENS = 128
 ROOT = 0
 # No word holds white space, so this token is distinct from all of them.
@@ -110,7 +110,7 @@ def _training_totals(rows: DataFrame) -> tuple[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 2 * BLOCK_BYTES):
+            for part in text_slices(batch["text"], 3 * BLOCK_BYTES):
                 tokens = _tokens(batch["text"][part])
                 keys = tokens.hashes().view(np.int64)
                 yield pa.record_batch({"token": keys, "uses": np.bincount(tokens.ids)})
