@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import bounded_slices
+from orderlog.operators.keyed import narrow_to_batch
 from orderlog.storage.scratch import Scratch, Staged
 
 # Text that a task works on at a time. Its arrays take a few dozen times as much memory.
@@ -83,14 +84,18 @@ def join_groups(rows: DataFrame, groups: Staged, keys: list[str]) -> DataFrame:
     return light.unionByName(rows.join(heavy, keys))
 
 
-def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_labels(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """``(doc_id, text, label)`` for the documents that ``labels (doc_id, label)`` marks 0 or 1.
 
-    Other labels and null ids are ignored. If an id's labels disagree, it counts as 1.
+    Other labels and null ids are ignored. If an id's labels disagree, it counts as 1. The corpus
+    is scanned once, and unlabelled documents are left out before any shuffle.
     """
-    known = labels.filter("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    texts = docs.select("doc_id", readable("text").alias("text"))
-    return texts.join(broadcast_if_few(known, labels.count()), "doc_id")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    known = labels.filter("label IN (0, 1)").groupBy(doc_id).agg(F.expr("int(max(label)) AS label"))
+    texts, count = docs.select(doc_id, readable("text").alias("text")), labels.count()
+    if count > BROADCAST_ROWS:
+        texts = narrow_to_batch(texts, known, "doc_id", count)
+    return scratch.stage(texts.join(broadcast_if_few(known, count), "doc_id")).rows
 
 
 def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import distinct, mix, ngram_hashes, offsets, run_starts, sums
-from orderlog.llm.frames import bounded_sample, map_texts, text_slices, with_labels
+from orderlog.llm.frames import bounded_sample, map_batches, map_texts, text_slices, with_labels
 from orderlog.llm.logistic import fit_logistic, sigmoid
 from orderlog.llm.words import split_words
+from orderlog.storage.scratch import Scratch
 
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
@@ -84,11 +85,12 @@ def fit_quality(
     into probabilities. Null ids and labels are ignored. Without labels every text scores 0.5;
     with one class only, scores lean to that class.
     """
-    examples = with_labels(docs, labels)
-    counts = _class_counts(examples)
-    sample = bounded_sample(examples, sample_rows, sample_bytes)
     listed = map_texts(F.col("text"), _feature_lists, "array<int>", SLICE_BYTES)
-    table = sample.select("draw", "label", listed.alias("features")).toArrow().sort_by("draw")
+    with Scratch(docs.sparkSession) as scratch:
+        examples = with_labels(docs, labels, scratch)
+        counts = _class_counts(examples)
+        sample = bounded_sample(examples, sample_rows, sample_bytes)
+        table = sample.select("draw", "label", listed.alias("features")).toArrow().sort_by("draw")
     rows = [features.values.to_numpy() for features in table["features"]]
     classes = table["label"].to_numpy()
 
@@ -142,7 +144,7 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "docs": totals[cells]})
 
-    partial = examples.select("text", "label").mapInArrow(count, "cell long, docs long")
+    partial = map_batches(examples.select("text", "label"), count, "cell long, docs long")
     table = partial.groupBy("cell").agg(F.sum("docs").alias("docs")).toArrow()
     counts = np.zeros(2 * FEATURES)
     counts[table["cell"].to_numpy()] = table["docs"].to_numpy()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import distinct, offsets
-from orderlog.llm.frames import bounded_sample, map_texts, text_slices, with_labels
+from orderlog.llm.frames import bounded_sample, map_batches, map_texts, text_slices, with_labels
 from orderlog.llm.fuzzy_lexicon import MAX_TERM_LETTERS, NO_TERM, LexiconTrie
 from orderlog.llm.logistic import fit_logistic, sigmoid
 from orderlog.llm.words import Words, fold, split_words
@@ -26,7 +26,6 @@ from orderlog.storage.scratch import Scratch, Staged
 
 LEXICON_TERMS, LOOKALIKE_WORDS = 20_000, 200_000
 SAMPLE_ROWS, SAMPLE_BYTES = 20_000, 64 << 20
-SLICE_BYTES = 8 << 20
 
 # Before any counts: the odds that a word is abusive, and the toxic share of such a word's uses.
 TERM_ODDS, TERM_PRECISION = 1e-3, 0.95
@@ -110,7 +109,7 @@ def assess_toxicity(text: Column, model: ToxicityModel) -> Column:
     Null and empty texts have no hits and score like any short text without them. Long texts are
     searched whole. The result depends on no other row or column.
     """
-    return map_texts(text, model.assess, RESULT, SLICE_BYTES)
+    return map_texts(text, model.assess, RESULT)
 
 
 def fit_toxicity(
@@ -129,28 +128,26 @@ def fit_toxicity(
     Its four logistic weights are fitted to at most ``sample_rows`` rows and ``sample_bytes`` of
     text. Null ids and labels are ignored. Without toxic examples only the seeds are found.
     """
-    examples = with_labels(docs, labels)
-    partial = examples.select("text", "label").mapInArrow(
-        _count_words, "word string, clean long, toxic long"
-    )
-    totals = {"clean": F.sum("clean"), "toxic": F.sum("toxic")}
     with Scratch(docs.sparkSession) as scratch:
-        summed = partial.groupBy("word").agg(*(sum_.alias(name) for name, sum_ in totals.items()))
-        counts = scratch.stage(summed, **totals)
+        examples = with_labels(docs, labels, scratch)
+        counts = _word_counts(examples, scratch)
         weights = _learn_terms(counts, examples, lexicon_terms)
         weights |= dict.fromkeys(map(fold, seed_terms), 1.0)
         trie, exact = LexiconTrie(list(weights)), np.array(list(weights.values()))
         trust, lookalikes = _neighbours(counts.rows, trie, len(weights), lookalike_words, scratch)
-    model = ToxicityModel(list(weights), trie, exact, exact * trust, lookalikes)
+        model = ToxicityModel(list(weights), trie, exact, exact * trust, lookalikes)
+        return _calibrated(model, bounded_sample(examples, sample_rows, sample_bytes))
+
 
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     def describe(texts: pa.Array) -> pa.Array:
         return pa.array(model.examine(texts)[0].tolist(), pa.list_(pa.float64()))
 
-    features = map_texts(F.col("text"), describe, "array<double>", SLICE_BYTES).alias("features")
-    sample = bounded_sample(examples, sample_rows, sample_bytes)
+    features = map_texts(F.col("text"), describe, "array<double>").alias("features")
     table = sample.select("draw", "label", features).toArrow().sort_by("draw")
     design = np.array(table["features"].to_pylist()).reshape(-1, len(DEFAULT_LINK))
-    return replace(model, link=fit_logistic(design, table["label"].to_numpy(), DEFAULT_LINK, 0.3))
+    link = fit_logistic(design, table["label"].to_numpy(), DEFAULT_LINK, pull=0.3)
+    return replace(model, link=link)
 
 
 def _separate(words: str) -> str:
@@ -195,10 +192,18 @@ def _abuse_in_context(
     )
 
 
+def _word_counts(examples: DataFrame, scratch: Scratch) -> Staged:
+    """For each word, the ``clean`` and the ``toxic`` documents that hold it; and their totals."""
+    texts = examples.select("text", "label")
+    partial = map_batches(texts, _count_words, "word string, clean long, toxic long")
+    totals = {"clean": F.sum("clean"), "toxic": F.sum("toxic")}
+    summed = partial.groupBy("word").agg(*(total.alias(name) for name, total in totals.items()))
+    return scratch.stage(summed, **totals)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, the clean and the toxic documents that hold it."""
     for batch in batches:
-        for part in text_slices(batch["text"], SLICE_BYTES):
+        for part in text_slices(batch["text"]):
             words = _tokens(batch["text"][part])
             size = len(words.vocabulary)
             owners, entries = np.divmod(distinct(words.owners() * size + words.ids), size)
