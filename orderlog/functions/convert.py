@@ -45,13 +45,19 @@ def to_rounded_integer(text: str) -> Column:
     return _if_matches(text, NUMBER_PATTERN, f"try_cast(try_cast({text} AS decimal(10,0)) AS int)")
 
 
-def to_utc_time(text: str) -> Column:
-    """ISO-8601 text as a UTC time with microseconds. Text without a zone is UTC already."""
+def to_utc_time(text: str, shortcut: bool = False) -> Column:
+    """ISO-8601 text as a UTC time with microseconds. Text without a zone is UTC already.
+
+    ``shortcut`` reads the feed's usual form faster, at the price of more generated code. Among
+    the many fields of a payload, that would be too much for the JIT compiler.
+    """
     # Absent parts leave separators at the end. Any other text loses its date, and fails the cast.
     spelt = f"regexp_replace({text}, r'{ISO_8601_PATTERN}|(?s).+', '$1-$2-$3T$4:$5:$6.$7')"
-    local = f"trim(TRAILING 'T:.' FROM {spelt})"
-    offset = f"regexp_extract({text}, r'{ISO_8601_PATTERN}', 8)"
-    any_form = f"convert_timezone('UTC' || {offset}, 'UTC', try_cast({local} AS {TIME}))"
+    local = f"try_cast(trim(TRAILING 'T:.' FROM {spelt}) AS {TIME})"
+    zone = f"'UTC' || regexp_extract({text}, r'{ISO_8601_PATTERN}', 8)"
+    any_form = f"convert_timezone({zone}, 'UTC', {local})"
+    if not shortcut:
+        return F.expr(any_form)
     return _if_matches(text, USUAL_TIME_PATTERN, f"try_cast({text} AS {TIME})", any_form)
 
 

@@ -61,7 +61,7 @@ def with_envelope(rows: DataFrame, text: Column, payload: bool = True) -> DataFr
         to_whole_number("_event.offset").alias("event_offset"),
         to_uuid("_event.event_id").alias("event_id"),
         unshield_numbers(F.col("_event.event_type")).alias("event_type"),
-        to_utc_time("_event.ts").alias("ts"),
+        to_utc_time("_event.ts", shortcut=True).alias("ts"),
         unshield_numbers(F.col("_event.partition_key")).alias("partition_key"),
     ]
     if payload:

@@ -51,6 +51,8 @@ CONVERSIONS = {
         "2025-03-09T02:30:00+25:00": None,
         "2025": None,
         "now": None,
+        "": None,
+        "2025-03-09\n": None,
     },
 }
 
