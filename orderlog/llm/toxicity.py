@@ -30,7 +30,7 @@ SAMPLE_ROWS, SAMPLE_BYTES = 20_000, 64 << 20
 # Before any counts: the odds that a word is abusive, and the toxic share of such a word's uses.
 TERM_ODDS, TERM_PRECISION = 1e-3, 0.95
 MIN_TERM_WEIGHT = 0.05
-# A toxic document counts only for this many of its suspect words, the best attested.
+# A term must be among this many best-attested ones of some toxic document.
 TERMS_THAT_EXPLAIN = 3
 
 WINDOW = 6
@@ -216,31 +216,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _learn_terms(counts: Staged, examples: DataFrame, limit: int) -> dict[str, float]:
     """Words with the chance that they are abusive and not spread at random, best attested first.
 
-    Every rare word of a much-copied toxic text looks abusive, but only beside better terms. So
-    at most half of a word's evidence may come from documents that better terms explain.
+    Every rare word of a much-copied toxic text looks abusive, but only beside better terms. So a
+    word stays only if some toxic document needs it to explain its label.
     """
-    if not counts.observed["toxic"] or not counts.observed["clean"]:
+    toxic, clean = counts.observed["toxic"], counts.observed["clean"]
+    if not toxic or not clean:
         return {}
-    base = counts.observed["toxic"] / sum(counts.observed.values())
-    per_toxic = math.log(TERM_PRECISION / base)
-    per_clean = math.log((1 - TERM_PRECISION) / (1 - base))
-
-    def odds(toxic, clean):
-        return math.log(TERM_ODDS) + toxic * per_toxic + clean * per_clean
-
-    overall, least = odds(F.col("toxic"), F.col("clean")), math.log(MIN_TERM_WEIGHT)
-    likely = counts.rows.filter(F.length("word").between(2, MAX_TERM_LETTERS) & (overall >= least))
-    suspects = likely.orderBy(overall.desc(), "word").limit(limit).collect()
-    explained = _documents_explained({row.word: n for n, row in enumerate(suspects)}, examples)
-    judged = {
-        row.word: odds(min(row.toxic, 2 * explained.get(rank, 0)), row.clean)
-        for rank, row in enumerate(suspects)
-    }
-    return {word: float(sigmoid(value)) for word, value in judged.items() if value >= least}
+    base = toxic / (toxic + clean)
+    odds = (
+        math.log(TERM_ODDS)
+        + F.col("toxic") * math.log(TERM_PRECISION / base)
+        + F.col("clean") * math.log((1 - TERM_PRECISION) / (1 - base))
+    )
+    likely = F.length("word").between(2, MAX_TERM_LETTERS) & (odds >= math.log(MIN_TERM_WEIGHT))
+    rated = counts.rows.filter(likely).select("word", odds.alias("odds"))
+    suspects = rated.orderBy(F.desc("odds"), "word").limit(limit).collect()
+    needed = _leading_somewhere({row.word: rank for rank, row in enumerate(suspects)}, examples)
+    return {suspects[rank].word: float(sigmoid(suspects[rank].odds)) for rank in needed}
 
 
-def _documents_explained(ranks: dict[str, int], examples: DataFrame) -> dict[int, int]:
-    """By rank, the toxic documents in which a suspect is among the leading ones."""
+def _leading_somewhere(ranks: dict[str, int], examples: DataFrame) -> list[int]:
+    """The ranks of the suspects that are among the leading ones of some toxic document."""
 
     def ranked(texts: pa.Array) -> pa.Array:
         words = _tokens(texts)
@@ -251,8 +247,8 @@ def _documents_explained(ranks: dict[str, int], examples: DataFrame) -> dict[int
         return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
 
     leading = F.slice(map_texts(F.col("text"), ranked, "array<long>"), 1, TERMS_THAT_EXPLAIN)
-    credits = examples.filter("label = 1").select(F.explode(leading).alias("rank"))
-    return dict(credits.groupBy("rank").count().collect())
+    rows = examples.filter("label = 1").select(F.explode(leading)).distinct().collect()
+    return sorted(rank for (rank,) in rows)
 
 
 def _neighbours(
