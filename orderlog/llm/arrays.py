@@ -55,7 +55,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def ngram_hashes(symbols: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For n = 1 .. ``longest``, a hash of the n symbols that end at each place, wrapping round."""
+    """For n = 1 .. ``longest``, a hash of the n symbols that end at each place, wrapping around."""
     hashes = symbols
     yield hashes
     for _ in range(1, longest):

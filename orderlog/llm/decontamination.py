@@ -1,7 +1,7 @@
 """Finds benchmark items inside documents, also where some of their words were changed.
 
 An item that may suffer k edits is split into k + 1 pieces, of which at least one must survive
-unchanged. Exact hits of the pieces are found by hashing, and the text round each hit is verified
+unchanged. Exact hits of the pieces are found by hashing, and the text around each hit is verified
 with Myers' bit-parallel edit distance. An edit inserts, deletes or replaces a word; case,
 punctuation and spacing do not count. The corpus is scanned and never shuffled.
 """

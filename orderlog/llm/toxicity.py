@@ -1,8 +1,8 @@
-"""Toxicity from a lexicon of abusive terms, their misspellings, and the words round them.
+"""Toxicity from a lexicon of abusive terms, their misspellings, and the words around them.
 
 The lexicon is learned from all labelled documents and may be seeded. A word that is a term, or is
-within a few edits of one, is a hit. The window round a hit scores it as quotation or as abuse, and
-a logistic model turns the hits of a document into a probability.
+within a few edits of one, is a hit. The window around a hit scores it as quotation or as abuse,
+and a logistic model turns the hits of a document into a probability.
 """
 
 from __future__ import annotations
