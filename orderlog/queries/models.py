@@ -48,6 +48,6 @@ def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often reviewers objected in each twentieth of the anomaly ranking."""
+    """How often the back office found fault in each twentieth of the anomaly ranking."""
     reviews = read_table(spark, data_dir, PAYMENT_REVIEWS)
     return review_yield(payment_anomalies(spark, data_dir), reviews)

@@ -194,7 +194,7 @@ def test_anomaly_scores_change_smoothly_with_the_size_of_a_group(spark, scratch)
     assert outliers == sorted(outliers, reverse=True) and outliers[0] < 1.02 * outliers[-1]
 
 
-def test_reviewers_object_most_to_the_top_of_the_ranking(spark, large):
+def test_irregular_payments_gather_at_the_top_of_the_ranking(spark, large):
     top, *rest = models.payment_review_yield(spark, large).sort("band").collect()
     assert len(rest) == 19 and all(abs(band.payments - top.payments) <= 1 for band in rest)
     elsewhere = sum(band.found_irregular for band in rest) / sum(band.reviewed for band in rest)
