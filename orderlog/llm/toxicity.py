@@ -32,6 +32,8 @@ TERM_ODDS, TERM_PRECISION = 1e-3, 0.95
 MIN_TERM_WEIGHT = 0.05
 # A term must be among this many best-attested ones of some toxic document.
 TERMS_THAT_EXPLAIN = 3
+# Each document that it explains so vouches for at most this many of its toxic documents.
+VOUCHED_PER_DOCUMENT = 4
 
 WINDOW = 6
 OPENING, CLOSING = "“", "”"
@@ -229,14 +231,19 @@ def _learn_terms(counts: Staged, examples: DataFrame, limit: int) -> dict[str, f
         + F.col("clean") * math.log((1 - TERM_PRECISION) / (1 - base))
     )
     likely = F.length("word").between(2, MAX_TERM_LETTERS) & (odds >= math.log(MIN_TERM_WEIGHT))
-    rated = counts.rows.filter(likely).select("word", odds.alias("odds"))
+    rated = counts.rows.filter(likely).select("word", "toxic", odds.alias("odds"))
     suspects = rated.orderBy(F.desc("odds"), "word").limit(limit).collect()
     needed = _leading_somewhere({row.word: rank for rank, row in enumerate(suspects)}, examples)
-    return {suspects[rank].word: float(sigmoid(suspects[rank].odds)) for rank in needed}
+    weights = {}
+    for rank, explained in needed:
+        word, uses, full_odds = suspects[rank]
+        unvouched = max(0, uses - VOUCHED_PER_DOCUMENT * explained)
+        weights[word] = float(sigmoid(full_odds - unvouched * math.log(TERM_PRECISION / base)))
+    return weights
 
 
-def _leading_somewhere(ranks: dict[str, int], examples: DataFrame) -> list[int]:
-    """The ranks of the suspects that are among the leading ones of some toxic document."""
+def _leading_somewhere(ranks: dict[str, int], examples: DataFrame) -> list[tuple[int, int]]:
+    """The ranks that are among the leading ones of some toxic documents, and of how many."""
 
     def ranked(texts: pa.Array) -> pa.Array:
         words = _tokens(texts)
@@ -247,8 +254,8 @@ def _leading_somewhere(ranks: dict[str, int], examples: DataFrame) -> list[int]:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
 
     leading = F.slice(map_texts(F.col("text"), ranked, "array<long>"), 1, TERMS_THAT_EXPLAIN)
-    rows = examples.filter("label = 1").select(F.explode(leading)).distinct().collect()
-    return sorted(rank for (rank,) in rows)
+    credited = examples.filter("label = 1").select(F.explode(leading).alias("rank"))
+    return sorted(credited.groupBy("rank").count().collect())
 
 
 def _neighbours(
