@@ -23,6 +23,7 @@ from orderlog.llm.words import Words, fold, split_words
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
+STRETCH_WORDS = 64
 NGRAM_ORDER, NGRAM_BITS = 4, 17
 NGRAMS = 1 << NGRAM_BITS
 MAX_LANGUAGES = 256
@@ -174,15 +175,30 @@ def _profile(texts: pa.Array) -> np.ndarray:
     return np.concatenate([ngrams[:NGRAMS], np.bincount(scripts, uses, SCRIPTS)])
 
 
+def stretches(words: Words, scores: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of runs of words that can be labelled apart from one another.
+
+    A word that favours one language by more than two switches has it on every best path. Texts
+    are cut at such words, about STRETCH_WORDS apart; the word belongs to the runs on both sides.
+    """
+    contenders = (scores >= scores.max(axis=0) - 2 * penalty).sum(axis=0)
+    certain = np.flatnonzero((contenders == 1)[words.ids])
+    places = certain - words.bounds[words.bounds.searchsorted(certain, "right") - 1]
+    cuts = certain[run_starts(certain - places % STRETCH_WORDS) & (places >= STRETCH_WORDS)]
+    starts = np.sort(np.concatenate([words.bounds[:-1], cuts]))
+    return starts, np.sort(np.concatenate([words.bounds[1:], cuts + 1])) - starts
+
+
 def viterbi(words: Words, scores: np.ndarray, priors: np.ndarray, penalty: float) -> np.ndarray:
     """The best language for each word, given ``scores`` by language and vocabulary entry.
 
-    All texts advance together, one word per step. They are taken longest first, so those still
-    running are always the first few. Every switch costs the same, so a path either stays or comes
-    from the leader of the step before.
+    The stretches of all texts advance together, one word per step. They are taken longest first,
+    so those still running are always the first few. Every switch costs the same, so a path either
+    stays or comes from the leader of the step before.
     """
-    order = np.argsort(-words.lengths, kind="stable")
-    starts, lengths = words.bounds[order], words.lengths[order]
+    starts, lengths = stretches(words, scores, penalty)
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = starts[order], lengths[order]
     running = (-lengths).searchsorted(-np.arange(lengths.max(initial=0))).tolist()
     best = np.repeat(priors[:, None], len(order), axis=1)
     trail = []

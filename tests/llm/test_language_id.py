@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlog.llm import queries
 from orderlog.llm.arrays import offsets
-from orderlog.llm.language_id import fit_languages, identify_language, viterbi
+from orderlog.llm.language_id import fit_languages, identify_language, stretches, viterbi
 from orderlog.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 
@@ -42,6 +42,24 @@ def test_viterbi_equals_trying_every_labelling():
         assert total(ids, labels[start:end]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("languages, penalty", [(1, 1.0), (2, 0.0), (3, 0.4), (5, 0.9)])
+def test_long_texts_are_labelled_in_short_stretches_as_if_whole(languages, penalty):
+    draw, lengths = np.random.default_rng(2), np.array([0, 5000, 65, 0, 64, 129, 1, 700])
+    scores, priors = draw.normal(size=(languages, 400)), draw.normal(size=languages)
+    words = Words([""] * 400, draw.integers(400, size=lengths.sum()), offsets(lengths))
+    switches = penalty * (1 - np.eye(languages))
+    labels = viterbi(words, scores, priors, penalty)
+
+    assert stretches(words, scores, penalty)[1].max() < 400
+    for start, end in itertools.pairwise(np.unique(words.bounds)):
+        ids, path, best = words.ids[start:end], labels[start:end], priors
+        for word in ids:
+            best = (best - switches).max(axis=1) + scores[:, word]
+        entry = (priors - switches[path[0]]).max()
+        total = entry + scores[path, ids].sum() - switches[path[:-1], path[1:]].sum()
+        assert total == pytest.approx(best.max(), abs=1e-8)
+
+
 def test_mixed_text_is_labelled_span_by_span(spark, profiles):
     mixed = f"{prose(90, 30)} {prose(91, 60, 'bb')}\n{prose(92, 1, 'cc')}"
     one_stray_word = f"{prose(93, 20)} öl {prose(94, 20)}"
