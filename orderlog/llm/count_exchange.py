@@ -1,25 +1,60 @@
-"""Tells each block of a corpus the corpus-wide counts of its own keys, in two shuffles.
+"""Tells each block of a corpus the corpus-wide counts of its own keys.
 
 A block sends its distinct 64-bit keys and their local counts to the shards that own them. A shard
-adds up what it receives and answers each request in the order asked, so keys travel only once.
-However frequent a key is, it takes one entry per block. No table of all keys is ever in one place.
+adds up what it receives and answers each request in the order asked, so keys travel only one way.
+No table of all keys is ever in one place.
+
+A frequent key is in every block. So that no shard hears from more than a fixed number of them,
+the blocks form cohorts, each with shards of its own. Those shards learn the other cohorts' counts
+by asking in their turn, as if they were blocks. Each such level takes two shuffles.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from orderlog.llm.arrays import from_binary, offsets, run_starts, to_binary
 
 REQUESTS = "block long, shard long, gaps binary, counts binary"
 REPLIES = "block long, shard long, counts binary"
+COHORT_BLOCKS = 8192
+
+
+@dataclass(frozen=True)
+class Level:
+    """Who asks whom. The keys fall into ``ranges``, each of which ``peers`` blocks hold.
+
+    Blocks are numbered ``peer * ranges + range`` and shards ``cohort * shards + finer range``.
+    """
+
+    peers: int
+    cohort_blocks: int = COHORT_BLOCKS
+    shards_per_block: int = 1
+    ranges: int = 1
 
+    @property
+    def shards(self) -> int:
+        """The shards of one cohort."""
+        return self.ranges * min(self.peers, self.cohort_blocks) * self.shards_per_block
 
-def make_requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    def owners(self, block: int, keys: np.ndarray) -> np.ndarray:
+        within = (keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+        return block // self.ranges // self.cohort_blocks * self.shards + within.view(np.int64)
+
+    def above(self) -> Level | None:
+        """The level at which this one's shards ask, unless they have heard from all blocks."""
+        cohorts = math.ceil(self.peers / self.cohort_blocks)
+        return Level(cohorts, self.cohort_blocks, ranges=self.shards) if cohorts > 1 else None
+
+
+def make_requests(block: int, keys: np.ndarray, counts: np.ndarray, level: Level) -> pa.Table:
     """One row per shard that owns some of the sorted ``keys``, which are sent as their gaps."""
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    owners = level.owners(block, keys)
     firsts = np.flatnonzero(run_starts(owners))
     gaps, bounds = np.diff(keys, prepend=np.uint64(0)), np.append(firsts, len(keys))
     gaps[firsts] = keys[firsts]
@@ -33,19 +68,51 @@ def make_requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int)
     )
 
 
-def answer_requests(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("shard").applyInArrow(_answer, REPLIES)
+def answer_requests(requests: DataFrame, level: Level) -> DataFrame:
+    """One reply per request, with the counts of its keys over all blocks."""
 
+    # Each use needs a projection of its own, or Spark takes the two for an ambiguous self-join.
+    def by_shard() -> GroupedData:
+        return requests.toDF(*requests.columns).groupBy("shard")
 
-def _answer(requests: pa.Table) -> pa.Table:
+    above = level.above()
+    if above is None:
+        return by_shard().applyInArrow(_answer, REPLIES)
+
+    def ask_above(heard: pa.Table) -> pa.Table:
+        keys, entries, _ = _asked_keys(heard)
+        return make_requests(heard["shard"][0].as_py(), keys, _totals(heard, entries), above)
+
+    replies = answer_requests(by_shard().applyInArrow(ask_above, REQUESTS), above)
+    return by_shard().cogroup(replies.groupBy("block")).applyInArrow(_pass_down, REPLIES)
+
+
+def _asked_keys(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, each asked key's entry among them, and the requests' bounds."""
     gaps, bounds = unpack_numbers(requests["gaps"].combine_chunks())
     keys = np.cumsum(gaps)
     keys -= np.repeat(keys[bounds[:-1]] - gaps[bounds[:-1]], np.diff(bounds))
-    found, entry = np.unique(keys, return_inverse=True)
-    totals = np.zeros(len(found), np.uint64)
-    np.add.at(totals, entry, unpack_numbers(requests["counts"].combine_chunks())[0])
-    answers = pack_numbers(totals[entry], bounds)
-    return pa.table({"block": requests["block"], "shard": requests["shard"], "counts": answers})
+    return *np.unique(keys, return_inverse=True), bounds
+
+
+def _totals(requests: pa.Table, entries: np.ndarray) -> np.ndarray:
+    totals = np.zeros(entries.max() + 1, np.uint64)
+    np.add.at(totals, entries, unpack_numbers(requests["counts"].combine_chunks())[0])
+    return totals
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    _, entries, bounds = _asked_keys(requests)
+    return _replies(requests, _totals(requests, entries)[entries], bounds)
+
+
+def _pass_down(requests: pa.Table, from_above: pa.Table) -> pa.Table:
+    _, entries, bounds = _asked_keys(requests)
+    return _replies(requests, read_replies(from_above)[entries], bounds)
+
+
+def _replies(requests: pa.Table, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return requests.select(["block", "shard"]).append_column("counts", pack_numbers(counts, bounds))
 
 
 def read_replies(replies: pa.Table) -> np.ndarray:

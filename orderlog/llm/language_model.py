@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import distinct, ngram_hashes, sums
-from orderlog.llm.count_exchange import REQUESTS, answer_requests, make_requests, read_replies
+from orderlog.llm.count_exchange import (
+    COHORT_BLOCKS,
+    REQUESTS,
+    Level,
+    answer_requests,
+    make_requests,
+    read_replies,
+)
 from orderlog.llm.frames import readable, text_slices
 from orderlog.llm.words import Words, split_words
 
@@ -41,21 +48,26 @@ RESULT = (
 
 
 def score_texts(
-    docs: DataFrame, train: Column, order: int = 2, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    train: Column,
+    order: int = 2,
+    block_bytes: int = BLOCK_BYTES,
+    cohort_blocks: int = COHORT_BLOCKS,
 ) -> DataFrame:
     """Learn n-grams up to ``order`` from the rows where ``train`` holds, and score every row.
 
     Tokens are the words between white space, with A-Z lower-cased, and one end token. Returns
     ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and
     the text's log10 probability under single tokens (``base_score``) and the model (``score``).
-    N-grams are told apart by 64-bit hashes. ``block_bytes`` sets only the memory of a task.
+    N-grams are told apart by 64-bit hashes. ``block_bytes``, and the ``cohort_blocks`` whose counts
+    meet in one task, bound the memory of tasks and do not change the result.
 
     Null and empty texts are one end token, and long ones count whole. A null ``train`` is false.
     Each row is counted and scored, also if it is repeated or its id is null. Without training
     rows every score is 0, and an empty table gives an empty result.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or cohort_blocks < 2:
+        raise ValueError("order must be at least 1 and cohort_blocks at least 2")
     rows = docs.select(
         F.col("doc_id").cast("long"),
         readable("text").alias("text"),
@@ -64,6 +76,7 @@ def score_texts(
     train_tokens, vocabulary = _training_totals(rows)
     size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
+    level = Level(blocks, cohort_blocks, shards_per_block=order)
 
     def ask(block: pa.Table) -> pa.Table:
         tokens = _tokens(block["text"].combine_chunks())
@@ -73,7 +86,7 @@ def score_texts(
         keys = distinct(keys)
         counts = np.zeros(len(keys), np.int64)
         counts[keys.searchsorted(seen)] = times
-        return make_requests(block["block"][0].as_py(), keys, counts, shards=blocks * order)
+        return make_requests(block["block"][0].as_py(), keys, counts, level)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         tokens = _tokens(block["text"].combine_chunks())
@@ -95,7 +108,7 @@ def score_texts(
     def dealt() -> DataFrame:
         return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
-    replies = answer_requests(dealt().groupBy("block").applyInArrow(ask, REQUESTS))
+    replies = answer_requests(dealt().groupBy("block").applyInArrow(ask, REQUESTS), level)
     return dealt().groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, RESULT)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlog.llm import queries
-from orderlog.llm.count_exchange import pack_numbers, unpack_numbers
+from orderlog.llm.count_exchange import Level, pack_numbers, unpack_numbers
 from orderlog.llm.language_model import BACKOFF_POWER, BACKOFF_SCALE, score_texts
 from tests.llm.corpus import ODD_ROWS, documents, plain_words, prose
 
@@ -67,6 +67,23 @@ def test_the_automaton_equals_the_recursive_definition(spark, order, block_bytes
     assert_equal_to_plain(found.collect(), rows, lambda n: n is not None and n % 4, order)
 
 
+@pytest.mark.parametrize("cohort_blocks", [3, 10])
+def test_counts_relayed_between_cohorts_give_the_same_scores(spark, cohort_blocks):
+    rows = ODD_ROWS + [(100 + n, prose(n % 50, n % 13)) for n in range(150)]
+    found = score_texts(documents(spark, rows), F.col("doc_id") % 4 != 0, 2, 7000, cohort_blocks)
+    assert_equal_to_plain(found.collect(), rows, lambda n: n is not None and n % 4, 2)
+
+
+def test_a_key_of_every_block_reaches_no_shard_more_often_than_a_cohort_has_blocks():
+    key = np.array([2**64 - 5], np.uint64)
+    level, askers = Level(1001, cohort_blocks=10, shards_per_block=2), range(1001)
+    while level:
+        askers = Counter(int(level.owners(block, key)[0]) for block in askers)
+        assert max(askers.values()) <= 10
+        level = level.above()
+    assert len(askers) == 1
+
+
 def test_probabilities_add_up_to_one():
     model = PlainModel(["a b a c", "b a", ""], 3)
     for history in [(" start",), ("b", "a"), ("c", "c"), ("a", "unseen")]:
