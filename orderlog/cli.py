@@ -161,7 +161,9 @@ def replay(store: Warehouse, options: Options) -> dict:
 
 def export_pages(store: Warehouse, options: Options) -> dict:
     """Write the raw log as JSON pages to a new folder."""
-    return {"pages": exports.export_pages(store.read(schema.EVENTS_RAW), options.path).count()}
+    with Scratch(store.spark) as scratch:
+        index = exports.export_pages(store.read(schema.EVENTS_RAW), options.path, scratch)
+        return {"pages": index.count()}
 
 
 def status(store: Warehouse, options: Options) -> DataFrame:

@@ -51,7 +51,7 @@ def in_order(
     points = rows.select(*group_by, *order_by)
     group_hash = F.xxhash64(F.lit(0), *group_by)
     cuts, cut_groups = _cuts(points, group_hash, rows.count() if row_count is None else row_count)
-    sliced = _with_slice(rows, points.schema, cuts)
+    sliced = with_slice(rows, points.schema, cuts)
 
     # Per added column: its value within the slice, and what the rest of the group contributes.
     local, carried = {}, {}
@@ -106,9 +106,10 @@ def _cuts(points: DataFrame, group_hash: Column, row_count: int) -> tuple[list[s
     return [point for point, _ in cuts], {group for _, group in cuts}
 
 
-def _with_slice(rows: DataFrame, point_type: StructType, cuts: list[str]) -> DataFrame:
+def with_slice(rows: DataFrame, point_type: StructType, cuts: list[str]) -> DataFrame:
     """Add ``_slice``, the number of cuts at or before the row, by a binary search.
 
+    The cuts are JSON objects of ``point_type``, in order.
     Each step is a plain projection, which Spark compiles; a loop in ``aggregate`` it would not.
     """
     sliced = rows.withColumns({"_slice": F.lit(0), "_point": F.struct(*point_type.names)})

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlog.functions.json_text import json_object, with_json, with_json_fields
-from orderlog.operators.ordered import in_order
+from orderlog.operators.ordered import in_order, slice_count, with_slice
 from orderlog.reports.estimates import daily_visit_sketches
 from orderlog.reports.log_reading import DEFAULT_PAGE_SIZE, check_page_size
 from orderlog.reports.orders import order_facts
@@ -21,6 +23,7 @@ from orderlog.schema import (
     UUID,
     Table,
 )
+from orderlog.storage.scratch import Scratch, Staged
 from orderlog.storage.store import Store, replace
 
 ORDER_FACTS = Table.of(
@@ -57,24 +60,25 @@ def publish_visit_sketches(store: Store) -> DataFrame:
     return store.commit(base, [replace(VISIT_SKETCHES, sketches)]).read(VISIT_SKETCHES)
 
 
-def export_pages(raw_log: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def export_pages(
+    raw_log: DataFrame, folder: str, scratch: Scratch, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """Write the log to a new folder as the paged endpoint would serve it, one page per line.
 
     Returns the index of the pages: each one's cursors, size and time range.
     """
     check_page_size(page_size)
     events = raw_log.filter("event_offset > 0").select(*EVENT_COLUMNS)
-    numbered = in_order(events, ["event_offset"], number="place", previous=["event_offset"])
-    paged = numbered.withColumn("page_no", F.expr(f"(place - 1) div {page_size} + 1"))
+    index = scratch.stage(page_index(events, page_size))
+    page_bodies(events, index, page_size).write.text(folder)
+    return index.rows
 
-    in_sequence = F.sort_array(F.collect_list(F.struct("event_offset", "json")))
-    listed = F.array_join(in_sequence["json"], ",")
-    body = F.concat(
-        F.lit('{"events":['), listed, F.lit('],"next_since":'), F.max("event_offset"), F.lit("}")
-    )
-    _as_json(paged).groupBy("page_no").agg(body.alias("body")).select("body").write.text(folder)
 
-    return paged.groupBy("page_no").agg(
+def page_index(events: DataFrame, page_size: int) -> DataFrame:
+    """One row per page, from the offsets and times of the events alone."""
+    times = events.select("event_offset", "ts")
+    numbered = in_order(times, ["event_offset"], number="place", previous=["event_offset"])
+    return numbered.groupBy(F.expr(f"(place - 1) div {page_size} + 1").alias("page_no")).agg(
         F.min(F.zeroifnull("previous.event_offset")).alias("since"),
         F.max("event_offset").alias("next_since"),
         F.count("*").alias("event_count"),
@@ -83,6 +87,24 @@ def export_pages(raw_log: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_
     )
 
 
+def page_bodies(events: DataFrame, index: Staged, page_size: int) -> DataFrame:
+    """The text of each page. The log is sliced between pages, so payloads are shuffled once."""
+    pages_per_slice = max(1, math.ceil(index.count / slice_count(events, index.count * page_size)))
+    last_pages = index.rows.filter(f"page_no % {pages_per_slice} = 0 AND page_no < {index.count}")
+    cut = F.to_json(F.struct((F.col("next_since") + 1).alias("event_offset")))
+    cuts = sorted(last_pages.select("page_no", cut).collect())
+    sliced = with_slice(events, events.select("event_offset").schema, [text for _, text in cuts])
+
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy("event_offset"))
+    paged = _as_json(sliced).withColumn("page", F.floor((place - 1) / page_size))
+    in_sequence = F.sort_array(F.collect_list(F.struct("event_offset", "json")))
+    listed = F.array_join(in_sequence["json"], ",")
+    body = F.concat(
+        F.lit('{"events":['), listed, F.lit('],"next_since":'), F.max("event_offset"), F.lit("}")
+    )
+    return paged.groupBy("_slice", "page").agg(body.alias("body")).select("body")
+
+
 def _as_json(raw_log: DataFrame) -> DataFrame:
     """Add each event as ``json`` on one line.
 

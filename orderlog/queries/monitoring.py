@@ -83,7 +83,8 @@ def event_page(
 
 def event_pages_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole raw log as JSON pages; one row per page."""
-    return export_pages(read_table(spark, data_dir, EVENTS_RAW), Scratch(spark).new_path("pages"))
+    raw_log, scratch = read_table(spark, data_dir, EVENTS_RAW), Scratch(spark)
+    return export_pages(raw_log, scratch.new_path("pages"), scratch)
 
 
 def retained_buffer(

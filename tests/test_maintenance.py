@@ -203,7 +203,7 @@ def test_exported_pages_restore_the_log(spark, store, scratch, tmp_path, tiny_sl
     rows = [raw_row(n * n, payloads[n % 4], ts=START + n * TICK) for n in range(1, 26)]
     raw_log = frame(spark, EVENTS_RAW, rows)
 
-    export_pages(raw_log, str(tmp_path / "pages"), page_size=10)
+    export_pages(raw_log, str(tmp_path / "pages"), scratch, page_size=10)
 
     bodies = [row.value for row in spark.read.text(str(tmp_path / "pages")).collect()]
     pages = sorted(map(json.loads, bodies), key=lambda page: page["next_since"])
@@ -216,9 +216,9 @@ def test_exported_pages_restore_the_log(spark, store, scratch, tmp_path, tiny_sl
     assert_same_rows(back, given, EVENT_COLUMNS)
 
 
-def test_an_unreadable_payload_is_exported_as_text(spark, tmp_path):
+def test_an_unreadable_payload_is_exported_as_text(spark, scratch, tmp_path):
     payloads = ['{"cut": ', "{} x", ""]
     rows = [raw_row(offset, text) for offset, text in enumerate([*payloads, "null"], 1)]
-    export_pages(frame(spark, EVENTS_RAW, rows), str(tmp_path / "pages"))
+    export_pages(frame(spark, EVENTS_RAW, rows), str(tmp_path / "pages"), scratch)
     page = json.loads(spark.read.text(str(tmp_path / "pages")).first().value)
     assert [event["payload"] for event in page["events"]] == [*payloads, None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from orderlog.operators import keyed
 from orderlog.operators.keyed import lookup, narrow_to_batch
 from orderlog.operators.ordered import in_order
 from orderlog.operators.validation import validate
+from orderlog.plans.exports import page_bodies, page_index
 from orderlog.plans.ingest import ingest as apply_lines
 from orderlog.plans.refresh import DAILY_SALES, HOURLY_SALES, MENU_PERFORMANCE, refresh
 from orderlog.queries import ingest, monitoring, quality, sales
@@ -133,3 +135,13 @@ def test_a_large_batch_filters_the_stored_table_without_shuffling_it(spark, monk
 def test_lines_are_narrowed_to_the_requests_before_they_are_summed(spark, hostile_dir, plan):
     text = plan(sales.order_metrics_lookup(spark, hostile_dir), "simple")
     assert text.index("partial_sum") < text.index("LeftSemi")
+
+
+def test_exported_payloads_are_shuffled_once_into_whole_pages(spark, scratch, tiny_slices, plan):
+    offsets = [n**3 for n in range(1, 200)] + [2**63 - 1]
+    events = frame(spark, EVENTS_RAW, [raw_row(1, "{}") | {"event_offset": n} for n in offsets])
+    bodies = page_bodies(events, scratch.stage(page_index(events, 3)), 3)
+    assert plan(bodies, "simple").count("Exchange") == 1
+    pages = [json.loads(row.body)["events"] for row in bodies.collect()]
+    listed = sorted([event["offset"] for event in page] for page in pages)
+    assert listed == [offsets[start : start + 3] for start in range(0, len(offsets), 3)]
