@@ -15,18 +15,23 @@ MAX_EDITS = 2
 # The most (word, node) pairs, or cells of the words' letter tables, that are held at a time.
 FRONTIER_LIMIT = 1 << 19
 NO_TERM = -1
+# A term that ends in this sign is a stem: it stands for all words that begin with it.
+STEM = "-"
 ONE = np.uint64(1)
 
 
 def allowed_edits(term: str) -> int:
     """Short terms lie close to too many ordinary words to allow as many edits as long ones."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else MAX_EDITS
+    letters = len(term.removesuffix(STEM))
+    return 0 if letters < 5 else 1 if letters < 9 else MAX_EDITS
 
 
 class LexiconTrie:
     """The terms as a trie in arrays. Nodes are numbered by level, so siblings are adjacent."""
 
     def __init__(self, terms: Sequence[str]):
+        self.is_stem = np.array([term.endswith(STEM) for term in terms], bool)
+        terms = [term.removesuffix(STEM) for term in terms]
         if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
             raise ValueError(f"a term has 1 to {MAX_TERM_LETTERS} characters")
         prefixes = {term[:end] for term in terms for end in range(1, len(term) + 1)}
@@ -42,7 +47,8 @@ class LexiconTrie:
         self._term_edits = np.array([allowed_edits(term) for term in terms], np.int64)
         self._edits_below = np.zeros(len(nodes), np.int64)
         for number, term in enumerate(terms):
-            self._term[nodes[term]] = number
+            if self._term[nodes[term]] == NO_TERM or self.is_stem[number]:
+                self._term[nodes[term]] = number
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
             self._edits_below[path] = np.maximum(self._edits_below[path], allowed_edits(term))
         self._shortest = min((len(term) - allowed_edits(term) for term in terms), default=1)
@@ -52,16 +58,21 @@ class LexiconTrie:
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the closest term within its allowed edits (or NO_TERM), and the edits.
 
-        Of equally close terms, the one listed first is taken.
+        A stem is as close as the closest beginning of the word, and replaces a whole term of the
+        same letters. Of equally close terms, the one listed first is taken.
         """
         terms, edits = np.full(len(words), NO_TERM), np.zeros(len(words), np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        eligible = np.flatnonzero((lengths >= self._shortest) & (lengths <= self._longest))
+        may_end = (lengths <= self._longest) | self.is_stem.any()
+        eligible = np.flatnonzero((lengths >= self._shortest) & may_end)
+        # One letter more than any term can match rules out whole terms; the rest changes nothing.
+        reach = self._longest + 1
         step = max(1, FRONTIER_LIMIT // self._width)
         for start in range(0, len(eligible), step):
             some = eligible[start : start + step]
-            letters = code_points("".join([words[word] for word in some.tolist()]))
-            found_edits, found = np.divmod(self._walk(letters, lengths[some]), len(self._term))
+            letters = code_points("".join([words[word][:reach] for word in some.tolist()]))
+            best = self._walk(letters, lengths[some].clip(max=reach))
+            found_edits, found = np.divmod(best, len(self._term))
             close = found_edits <= MAX_EDITS
             terms[some[close]], edits[some[close]] = found[close], found_edits[close]
         return terms, edits
@@ -93,7 +104,8 @@ class LexiconTrie:
 
             ends = np.flatnonzero(self._term[node] != NO_TERM)
             term = self._term[node[ends]]
-            edits = sum(row[ends] & accepting[word[ends]] == 0 for row in states)
+            final = np.where(self.is_stem[term], ~np.uint64(0), accepting[word[ends]])
+            edits = sum(row[ends] & final == 0 for row in states)
             close = edits <= self._term_edits[term]
             np.minimum.at(best, word[ends[close]], (edits * len(self._term) + term)[close])
 

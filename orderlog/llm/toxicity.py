@@ -1,6 +1,7 @@
 """Toxicity from a lexicon of abusive terms, their misspellings, and the words around them.
 
-The lexicon is learned from all labelled documents and may be seeded. A word that is a term, or is
+The lexicon is learned from all labelled documents and may be seeded. Its terms are whole words,
+and stems such as "idiot-" that cover inflections and compounds. A word that is a term, or is
 within a few edits of one, is a hit. The window around a hit scores it as quotation or as abuse,
 and a logistic model turns the hits of a document into a probability.
 """
@@ -14,12 +15,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlog.llm.arrays import distinct, offsets
 from orderlog.llm.frames import bounded_sample, map_batches, map_texts, text_slices, with_labels
-from orderlog.llm.fuzzy_lexicon import MAX_TERM_LETTERS, NO_TERM, LexiconTrie
+from orderlog.llm.fuzzy_lexicon import MAX_TERM_LETTERS, NO_TERM, STEM, LexiconTrie
 from orderlog.llm.logistic import fit_logistic, sigmoid
 from orderlog.llm.words import Words, fold, split_words
 from orderlog.storage.scratch import Scratch, Staged
@@ -34,6 +35,7 @@ MIN_TERM_WEIGHT = 0.05
 TERMS_THAT_EXPLAIN = 3
 # Each document that it explains so vouches for at most this many of its toxic documents.
 VOUCHED_PER_DOCUMENT = 4
+STEM_LETTERS = range(3, 11)
 
 WINDOW = 6
 OPENING, CLOSING = "“", "”"
@@ -76,7 +78,7 @@ class ToxicityModel:
         """Per text, the features (1, total evidence, strongest hit, length) and the hits."""
         words = _tokens(texts)
         terms, edits = self.trie.nearest(words.vocabulary)
-        for entry in np.flatnonzero(edits).tolist():
+        for entry in np.flatnonzero(terms != NO_TERM).tolist():
             if words.vocabulary[entry] in self.lookalikes:
                 terms[entry] = NO_TERM
         hits = np.flatnonzero((terms != NO_TERM)[words.ids])
@@ -128,7 +130,8 @@ def fit_toxicity(
     Words are counted over all of them. The model holds ``seed_terms``, at most ``lexicon_terms``
     learned terms and at most ``lookalike_words`` harmless neighbours, the best attested of each.
     Its four logistic weights are fitted to at most ``sample_rows`` rows and ``sample_bytes`` of
-    text. Null ids and labels are ignored. Without toxic examples only the seeds are found.
+    text. Null ids and labels are ignored. Without toxic examples only the seeds are found; a seed
+    that ends in a hyphen is a stem.
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = with_labels(docs, labels, scratch)
@@ -136,7 +139,7 @@ def fit_toxicity(
         weights = _learn_terms(counts, examples, lexicon_terms)
         weights |= dict.fromkeys(map(fold, seed_terms), 1.0)
         trie, exact = LexiconTrie(list(weights)), np.array(list(weights.values()))
-        trust, lookalikes = _neighbours(counts.rows, trie, len(weights), lookalike_words, scratch)
+        trust, lookalikes = _neighbours(counts.rows, trie, lookalike_words, scratch)
         model = ToxicityModel(list(weights), trie, exact, exact * trust, lookalikes)
         return _calibrated(model, bounded_sample(examples, sample_rows, sample_bytes))
 
@@ -216,10 +219,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn_terms(counts: Staged, examples: DataFrame, limit: int) -> dict[str, float]:
-    """Words with the chance that they are abusive and not spread at random, best attested first.
+    """Terms with the chance that they are abusive and not spread at random, best attested first.
 
     Every rare word of a much-copied toxic text looks abusive, but only beside better terms. So a
-    word stays only if some toxic document needs it to explain its label.
+    term stays only if some toxic document needs it to explain its label.
     """
     toxic, clean = counts.observed["toxic"], counts.observed["clean"]
     if not toxic or not clean:
@@ -230,51 +233,99 @@ def _learn_terms(counts: Staged, examples: DataFrame, limit: int) -> dict[str, f
         + F.col("toxic") * math.log(TERM_PRECISION / base)
         + F.col("clean") * math.log((1 - TERM_PRECISION) / (1 - base))
     )
-    likely = F.length("word").between(2, MAX_TERM_LETTERS) & (odds >= math.log(MIN_TERM_WEIGHT))
-    rated = counts.rows.filter(likely).select("word", "toxic", odds.alias("odds"))
-    suspects = rated.orderBy(F.desc("odds"), "word").limit(limit).collect()
+    words = counts.rows.filter(F.length("word").between(2, MAX_TERM_LETTERS))
+    likely = words.filter(odds >= math.log(MIN_TERM_WEIGHT)).union(_stems(words).filter(odds >= 0))
+    rated = likely.select("word", "toxic", odds.alias("odds"))
+    # Of two stems with the same forms, the longer sorts first.
+    suspects = _unnested(rated.orderBy(F.desc("odds"), F.desc("word")).limit(limit).collect())
     needed = _leading_somewhere({row.word: rank for rank, row in enumerate(suspects)}, examples)
     weights = {}
-    for rank, explained in needed:
-        word, uses, full_odds = suspects[rank]
-        unvouched = max(0, uses - VOUCHED_PER_DOCUMENT * explained)
-        weights[word] = float(sigmoid(full_odds - unvouched * math.log(TERM_PRECISION / base)))
+    for rank, explained, holding in needed:
+        term, uses, full_odds = suspects[rank]
+        # A document may hold many forms of a stem, and vouches for only one of them.
+        vouched = holding if term.endswith(STEM) else VOUCHED_PER_DOCUMENT * explained
+        unvouched = max(0, uses - vouched)
+        weights[term] = float(sigmoid(full_odds - unvouched * math.log(TERM_PRECISION / base)))
     return weights
 
 
-def _leading_somewhere(ranks: dict[str, int], examples: DataFrame) -> list[tuple[int, int]]:
-    """The ranks that are among the leading ones of some toxic documents, and of how many."""
+def _stems(counts: DataFrame) -> DataFrame:
+    """For each beginning of a word, its mostly ``clean`` and its mostly ``toxic`` forms.
+
+    Forms are counted, not their uses: it takes many of them to say what an unseen one will mean.
+    """
+    letters = F.explode(F.lit(list(STEM_LETTERS))).alias("letters")
+    forms = counts.select("*", letters).filter("letters <= length(word)")
+    stem = F.concat(F.left("word", "letters"), F.lit(STEM)).alias("word")
+    return forms.groupBy(stem).agg(
+        F.expr("count_if(clean >= toxic) AS clean"), F.expr("count_if(toxic > clean) AS toxic")
+    )
+
+
+def _stems_of(word: str) -> list[str]:
+    letters = word.removesuffix(STEM)
+    return [letters[:size] + STEM for size in STEM_LETTERS if size <= len(letters)]
+
+
+def _unnested(suspects: list[Row]) -> list[Row]:
+    """Of stems that begin with one another the first stays, and no word that a stem covers."""
+    chosen, shorter = set(), set()
+    for term in (row.word for row in suspects if row.word.endswith(STEM)):
+        if term not in shorter and chosen.isdisjoint(_stems_of(term)):
+            chosen.add(term)
+            shorter.update(_stems_of(term))
+
+    def stays(term: str) -> bool:
+        return term in chosen if term.endswith(STEM) else chosen.isdisjoint(_stems_of(term))
+
+    return [row for row in suspects if stays(row.word)]
+
+
+def _leading_somewhere(ranks: dict[str, int], examples: DataFrame) -> list[Row]:
+    """The ranks of the leading words of toxic documents: in how many they lead, and occur."""
+    openings = {term[: STEM_LETTERS[0]] for term in ranks if term.endswith(STEM)}
+
+    def rank_of(word: str) -> int:
+        if word[: STEM_LETTERS[0]] in openings:
+            word = next((stem for stem in _stems_of(word) if stem in ranks), word)
+        return ranks.get(word, -1)
 
     def ranked(texts: pa.Array) -> pa.Array:
         words = _tokens(texts)
-        rank = np.array([ranks.get(word, -1) for word in words.vocabulary], np.int64)[words.ids]
-        pairs = distinct((words.owners() * len(ranks) + rank)[rank >= 0])
-        owners, found = np.divmod(pairs, len(ranks))
+        rank = np.fromiter(map(rank_of, words.vocabulary), np.int64)
+        pairs = distinct((words.owners() * len(rank) + words.ids)[rank[words.ids] >= 0])
+        owners, entries = np.divmod(pairs, len(rank))
         bounds = offsets(np.bincount(owners, minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), rank[entries])
 
-    leading = F.slice(map_texts(F.col("text"), ranked, "array<long>"), 1, TERMS_THAT_EXPLAIN)
-    credited = examples.filter("label = 1").select(F.explode(leading).alias("rank"))
-    return sorted(credited.groupBy("rank").count().collect())
+    found = F.sort_array(map_texts(F.col("text"), ranked, "array<long>")).alias("ranks")
+    toxic = examples.filter("label = 1").select(found)
+    led = toxic.withColumn("last_leader", F.array_max(F.slice("ranks", 1, TERMS_THAT_EXPLAIN)))
+    held = led.select("last_leader", F.explode(F.array_distinct("ranks")).alias("rank"))
+    explained = F.expr("count_if(rank <= last_leader) AS explained")
+    credited = held.groupBy("rank").agg(explained, F.count("*").alias("holding"))
+    return sorted(credited.filter("explained > 0").collect())
 
 
 def _neighbours(
-    counts: DataFrame, trie: LexiconTrie, terms: int, limit: int, scratch: Scratch
+    counts: DataFrame, trie: LexiconTrie, limit: int, scratch: Scratch
 ) -> tuple[np.ndarray, frozenset[str]]:
     """How far to trust a new misspelling of each term, and the lookalikes known to be harmless.
 
-    Unseen neighbours of a term are expected to behave like those that were seen only once.
+    Unseen neighbours of a term are expected to behave like those that were seen only once. A word
+    that begins with a stem needs one clean document more than a misspelling to count as harmless.
     """
 
-    def misspelt_term(words: pa.Array) -> pa.Array:
+    def nearest(words: pa.Array) -> pa.Array:
         term, edits = trie.nearest(words.to_pylist())
-        return pa.array(term, mask=edits == 0)
+        differs = (edits > 0) | np.isin(term, np.flatnonzero(trie.is_stem))
+        return pa.StructArray.from_arrays([pa.array(term, mask=~differs), edits], ["term", "edits"])
 
-    near = counts.withColumn("term", map_texts(F.col("word"), misspelt_term, "long"))
-    near = scratch.stage(near.filter("term IS NOT NULL")).rows
-    once = near.filter("clean + toxic = 1").groupBy("term")
-    trust = np.ones(terms)
+    near = counts.withColumn("near", map_texts(F.col("word"), nearest, "term long, edits long"))
+    near = scratch.stage(near.filter("near.term IS NOT NULL")).rows
+    once = near.filter("near.edits > 0 AND clean + toxic = 1").groupBy("near.term")
+    trust = np.ones(len(trie.is_stem))
     for term, share in once.agg(F.expr("(sum(toxic) + 0.25) / (count(*) + 0.25D)")).collect():
         trust[term] = share
-    harmless = near.filter("clean > toxic").orderBy(F.desc("clean"), "word").limit(limit)
-    return trust, frozenset(harmless.select("word").toArrow()["word"].to_pylist())
+    harmless = near.filter("clean > toxic + int(near.edits = 0)").orderBy(F.desc("clean"), "word")
+    return trust, frozenset(harmless.limit(limit).select("word").toArrow()["word"].to_pylist())

@@ -43,6 +43,37 @@ def test_the_trie_walk_equals_comparing_with_every_term(terms, words):
         assert (edits, term) == min(close, default=(0, NO_TERM))
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.dictionaries(st.text("ab", min_size=3, max_size=11), st.sampled_from(["", "-"]), max_size=6),
+    st.lists(st.text("abé", min_size=2, max_size=16), max_size=15),
+)
+def test_a_stem_is_as_close_as_the_closest_beginning_of_a_word(marks, words):
+    words += [edited for term in marks for edited in (term[:-1], f"é{term}ab", term + "é" * 80)]
+    trie = LexiconTrie([term + mark for term, mark in marks.items()])
+    for word, found, edits in zip(words, *trie.nearest(words), strict=True):
+        close = []
+        for number, (term, mark) in enumerate(marks.items()):
+            row = edit_table_row(term, word, free_start=False)
+            distance = min(row) if mark else row[-1]
+            close += [(distance, number)] * (distance <= allowed_edits(term))
+        assert (edits, found) == min(close, default=(0, NO_TERM))
+
+
+def test_unseen_forms_of_a_learned_stem_are_caught(spark):
+    endings = [first + second for first in "bdgklm" for second in "aeiou"]
+    clean = [prose(n, 40) + " zorbling" * (n % 50 == 0) for n in range(300)]
+    toxic = [f"{prose(n, 20)} zorb{ending} {prose(-n, 20)}" for n, ending in enumerate(endings)]
+    one_topic = ["zorbba " + " ".join(f"knit{ending}" for ending in endings)]
+    docs = documents(spark, enumerate(clean + toxic + one_topic))
+    labels = spark.createDataFrame([(n, int(n >= 300)) for n in range(331)], LABELS)
+    model = fit_toxicity(docs, labels)
+    words = ["zorbish", "Zorbheadedness!", "zorbling", "absorb", "knitwear"]
+    found = assess(spark, model, [f"{prose(7, 30)} {word}" for word in words])
+    assert [row.score >= 0.7 for row in found] == [True, True, False, False, False]
+    assert found[0].hits[0][:3] == ("zorbish", "zorb-", 0)
+
+
 def test_the_lexicon_is_sure_of_the_insults_alone_and_holds_no_bystander(model):
     sure = [term for term, weight in zip(model.terms, model.exact_weights) if weight > 0.9]
     assert sorted(sure) == sorted(INSULTS) and "bystander" not in model.terms
