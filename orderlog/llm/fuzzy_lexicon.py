@@ -17,7 +17,7 @@ FRONTIER_LIMIT = 1 << 19
 NO_TERM = -1
 # A term that ends in this sign is a stem: it stands for all words that begin with it.
 STEM = "-"
-ONE = np.uint64(1)
+ONE, ALL_BITS = np.uint64(1), ~np.uint64(0)
 
 
 def allowed_edits(term: str) -> int:
@@ -26,6 +26,11 @@ def allowed_edits(term: str) -> int:
     return 0 if letters < 5 else 1 if letters < 9 else MAX_EDITS
 
 
+def _letter_sets(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The letters of each word as 64 bits. Letters that share a bit count as one."""
+    return np.bitwise_or.reduceat(ONE << (letters % 64).astype(np.uint64), offsets(lengths)[:-1])
+
+
 class LexiconTrie:
     """The terms as a trie in arrays. Nodes are numbered by level, so siblings are adjacent."""
 
@@ -46,11 +51,14 @@ class LexiconTrie:
         self._term = np.full(len(nodes), NO_TERM)
         self._term_edits = np.array([allowed_edits(term) for term in terms], np.int64)
         self._edits_below = np.zeros(len(nodes), np.int64)
+        self._shared_letters = np.full(len(nodes), ALL_BITS)
+        sets = _letter_sets(code_points("".join(terms)), np.fromiter(map(len, terms), np.int64))
         for number, term in enumerate(terms):
             if self._term[nodes[term]] == NO_TERM or self.is_stem[number]:
                 self._term[nodes[term]] = number
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
             self._edits_below[path] = np.maximum(self._edits_below[path], allowed_edits(term))
+            self._shared_letters[path] &= sets[number]
         self._shortest = min((len(term) - allowed_edits(term) for term in terms), default=1)
         self._longest = max((len(term) + allowed_edits(term) for term in terms), default=0)
         self._width = max(len(self._alphabet), *Counter(map(len, nodes)).values())
@@ -81,22 +89,26 @@ class LexiconTrie:
         """Run all words' automata down the trie; give each word's least ``edits * nodes + term``.
 
         Bit i of ``states[e]`` says that the path to a node is within e edits of the word's first
-        i letters. A branch is left as soon as no state within its terms' edits remains.
+        i letters. A branch is left as soon as no state within its terms' edits remains. It is not
+        entered if all its terms have more letters that the word lacks than edits to supply them.
         """
         word = np.arange(len(lengths))
         column = self._alphabet.searchsorted(letters).clip(max=len(self._alphabet) - 1)
         bits = (ONE << ranges(1, lengths).astype(np.uint64)) * (self._alphabet[column] == letters)
         places = np.zeros((len(word), len(self._alphabet)), np.uint64)
         np.add.at(places.ravel(), np.repeat(word, lengths) * len(self._alphabet) + column, bits)
-        accepting = ONE << lengths.astype(np.uint64)
+        accepting, lacking = ONE << lengths.astype(np.uint64), ~_letter_sets(letters, lengths)
 
         best = np.full(len(word), (MAX_EDITS + 1) * len(self._term))
         node = np.zeros(len(word), np.int64)
         states = [np.full(len(word), (2 << edits) - 1, np.uint64) for edits in range(MAX_EDITS + 1)]
         while len(word):
             fan = self._children[node]
-            word, node = np.repeat(word, fan), ranges(self._first_child[node], fan)
-            before = [np.repeat(row, fan) for row in states]
+            origin, node = np.repeat(np.arange(len(fan)), fan), ranges(self._first_child[node], fan)
+            missing = np.bitwise_count(self._shared_letters[node] & lacking[word][origin])
+            entered = np.flatnonzero(missing <= self._edits_below[node])
+            origin, node = origin[entered], node[entered]
+            word, before = word[origin], [row[origin] for row in states]
             equal = places[word, self._letter[node]]
             states = [before[0] << ONE & equal]
             for fewer, same in zip(before, before[1:]):
@@ -104,7 +116,7 @@ class LexiconTrie:
 
             ends = np.flatnonzero(self._term[node] != NO_TERM)
             term = self._term[node[ends]]
-            final = np.where(self.is_stem[term], ~np.uint64(0), accepting[word[ends]])
+            final = np.where(self.is_stem[term], ALL_BITS, accepting[word[ends]])
             edits = sum(row[ends] & final == 0 for row in states)
             close = edits <= self._term_edits[term]
             np.minimum.at(best, word[ends[close]], (edits * len(self._term) + term)[close])
