@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -48,11 +49,16 @@ FURNITURE_ROLES = frozenset(
     "search".split()
 )
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disqus foot footer form gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies copyright disqus foot footer form gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice pager pagination paywall "
+    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
+# The furniture names that layouts also give to a wrapper of the whole page.
+WRAPPER_NAMES = frozenset("form header sidebar".split())
+# What follows these words in a name is a state or a topic, as in "has-comments" or "tag-social".
+QUALIFIERS = frozenset("category has no tag with without".split())
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,6 +70,7 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.25
+MENU_LINK_DENSITY = 0.7
 
 
 def main_text(html: Column) -> Column:
@@ -79,6 +86,16 @@ def main_text(html: Column) -> Column:
     )
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words that say what an element is. A heading's id only repeats its text."""
+    sources = ("class", "itemprop") if tag in HEADINGS else ("class", "itemprop", "id")
+    names: set[str] = set()
+    for label in " ".join(attributes.get(source) or "" for source in sources).split():
+        words = map(str.lower, NAME_WORD.findall(label))
+        names.update(takewhile(lambda word: word not in QUALIFIERS, words))
+    return names
+
+
 class Element:
     """A node of the page, with the characters, link characters and points of all below it."""
 
@@ -89,9 +106,11 @@ class Element:
         self.characters = self.link_characters = 0
         self.points = 0.0
 
-        labels = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        names = {word.lower() for word in NAME_WORD.findall(labels)}
-        declared = tag in ("article", "main") or attributes.get("role") == "main"
+        # Highlighted code has classes such as "comment".
+        self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
+        names = _names(tag, attributes) if attributes and not self.in_code else set()
+        self.is_main = tag == "main" or attributes.get("role") == "main"
+        declared = self.is_main or tag == "article"
         self.is_article = declared or not names.isdisjoint(ARTICLE_NAMES)
         self.in_article = declared or bool(parent and parent.in_article)
         self.removed = (
@@ -104,8 +123,10 @@ class Element:
         )
         # An article's own header holds its title.
         signs = (names | {tag}) - ({"header"} if self.in_article or self.is_article else set())
-        is_page = tag in ("html", "body", "main")
-        self.suspect = not is_page and not signs.isdisjoint(FURNITURE_NAMES)
+        is_page = self.is_main or tag in ("html", "body")
+        signs = set() if is_page else signs & FURNITURE_NAMES
+        self.suspect = bool(signs)
+        self.in_furniture = not signs <= WRAPPER_NAMES or bool(parent and parent.in_furniture)
 
     @property
     def link_density(self) -> float:
@@ -180,7 +201,7 @@ def extract_article(html: str) -> str:
     kept = set()
     for element in page.elements:
         beside = element.parent is best.parent and _continues(element, best)
-        if element is best or beside or element.parent in kept:
+        if element is best or beside or element.parent in kept and not _is_menu(element, best):
             kept.add(element)
     return "\n".join(text for block, text in blocks if block in kept)
 
@@ -188,23 +209,42 @@ def extract_article(html: str) -> str:
 def _remove_suspects(elements: list[Element]) -> None:
     """Remove forms, headers and what is named like furniture, unless it wraps the article.
 
-    Layouts do wrap whole pages in a form or in a "has-sidebar" class. The article's place is
-    taken from ``main``, or else from the first top heading that stands beside a paragraph.
+    Layouts do wrap whole pages in a form or in a "sidebar-left" class. The article's place is
+    taken from ``main``, or else from the first top heading that stands in an ``article`` or beside
+    a paragraph. Failing both, it is looked for among the wrapped paragraphs.
     """
     present = [element for element in elements if not element.removed]
     with_prose = {element.parent for element in present if element.tag == "p"}
-    landmarks = [element for element in present if element.tag == "main"] or [
+    titles = [
         element
         for element in present
-        if element.tag == "h1" and element.parent in with_prose and not element.parent.suspect
+        if element.tag == "h1"
+        and not element.parent.suspect
+        and (element.parent in with_prose or element.in_article and not element.in_furniture)
     ]
-    wrapper = landmarks[0] if landmarks else None
+    titles.sort(key=lambda title: title.in_furniture)
+    landmarks = [element for element in present if element.is_main] or titles
+    wrapper = landmarks[0] if landmarks else _wrapped_prose(present)
     while wrapper:
         wrapper.suspect, wrapper = False, wrapper.parent
     for element in present[1:]:
         element.removed = element.suspect or element.parent.removed
 
 
+def _wrapped_prose(present: list[Element]) -> Element | None:
+    """If all paragraphs lie in suspects: the element named as an article that holds the most."""
+    enclosed, holders = set(), Counter()
+    for element in present:
+        if element.suspect or element.parent in enclosed:
+            enclosed.add(element)
+        if element.tag == "p":
+            if element not in enclosed:
+                return None
+            if element.parent.is_article and not (element.parent.suspect or element.in_furniture):
+                holders[element.parent] += 1
+    return max(holders, key=holders.get, default=None)
+
+
 def _score_blocks(page: Page) -> list[tuple[Element, str]]:
     """Give each block's points to its ancestors, and return the blocks with their texts."""
     blocks = []
@@ -238,6 +278,13 @@ def _merit(container: Element) -> float:
     return container.score + ARTICLE_BONUS * container.is_article * (1 - container.link_density)
 
 
+def _is_menu(element: Element, best: Element) -> bool:
+    """Whether a lesser part of the kept text is mostly links, and not declared to be article."""
+    is_group = element.tag in ("div", "ol", "section", "ul")
+    is_lesser = element.characters < best.characters and not element.in_article
+    return is_group and is_lesser and element.link_density > MENU_LINK_DENSITY
+
+
 def _continues(sibling: Element, best: Element) -> bool:
     """Whether a sibling of the best container is more of the same article."""
     if sibling.link_density > MAX_LINK_DENSITY:

@@ -34,12 +34,30 @@ COMMENTS = f"<div class='comment'><p>{CHATTER}</p></div>" * 20
         f"<article><header><h1>Title</h1></header><div><p>{FIRST}<p>{SECOND}</div></article>",
         f"<div><h1>Title</h1><div><div><p>{FIRST}</div></div><div><div><p>{SECOND}</div></div>",
         f"<article>{BODY}</artic",
+        f"<div class='post tag-social has-comments category-ads'>{BODY}</div>{COMMENTS}",
+        f"<div class='sidebar-left'><article><header><h1>Title</header><div><p>{FIRST}<p>{SECOND}",
+        f"<form><div role='main'><h2>Title</h2><p>{FIRST}<p>{SECOND}</div>{COMMENTS}</form>",
+        f"<form><div id='story'><h2>Title</h2><p>{FIRST}<p>{SECOND}</div>{COMMENTS}</form>",
+        f"<div class='promo'><div><h1>Sale</h1>{f'<p>{CHATTER}' * 5}</div></div><div>{BODY}</div>",
+        f"<body><div><a href='/'>Home page</a> | <a href='/a'>About us</a></div>{BODY}</body>",
+        f"<article>{BODY}<div itemprop='comment'><p>{CHATTER}</div></article>",
     ],
 )
 def test_layouts_give_the_article_alone(page):
     assert extract_article(page) == f"Title\n{FIRST}\n{SECOND}"
 
 
+def test_names_of_headings_and_code_are_no_furniture():
+    code = "<pre>x = 1 <span class='hl-comment'># one</span></pre>"
+    page = f"<article><p>{FIRST}</p><h2 id='related-work'>Related work</h2>{code}</article>"
+    assert extract_article(page) == f"{FIRST}\nRelated work\nx = 1 # one"
+
+
+def test_comments_alone_are_no_article():
+    page = f"<form><p>Sign up</form><div id='comments'><article><p>{CHATTER}</article></div>"
+    assert extract_article(page) == ""
+
+
 def test_blocks_spaces_and_references():
     page = (
         "<article><h2> A&amp;B </h2><p><b>un<i>broken</i>\n\t word<br>more<p>&#233;&#x1F600;&lt;p>"
