@@ -1,173 +1,168 @@
 """Finds benchmark items inside documents, also where some of their words were changed.
 
-An item that may suffer k edits is split into k + 1 pieces, of which at least one must survive
-unchanged. Exact hits of the pieces are found by hashing, and the text around each hit is verified
-with Myers' bit-parallel edit distance. An edit inserts, deletes or replaces a word; case,
-punctuation and spacing do not count. The corpus is scanned and never shuffled.
+Items are split into one piece more than they may have edits; exact hits of the pieces are verified
+with Myers' distance (see ``piece_index``). An edit inserts, deletes or replaces a word; case,
+punctuation and spacing do not count.
+
+A benchmark of measured, small size travels to the tasks as one index, and the corpus is only
+scanned. A larger one stays a table whose pieces are joined to the hits. Both give the same result.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.llm.arrays import ngram_hashes
-from orderlog.llm.frames import map_texts, readable
-from orderlog.llm.words import fold, split_words
+from orderlog.llm.arrays import bounded_slices
+from orderlog.llm.frames import (
+    SLICE_BYTES,
+    join_salted,
+    map_batches,
+    map_texts,
+    readable,
+    text_slices,
+)
+from orderlog.llm.piece_index import PieceFilter, PieceIndex, word_symbols
+from orderlog.operators.keyed import narrow_to_batch
+from orderlog.storage.scratch import Scratch, Staged
 
 EDIT_RATE = 0.2
 MIN_WORDS = 5
-INDEX_BYTES = 16 << 20
-FILTER_BITS = 22
+INDEX_BYTES, ITEM_OVERHEAD = 16 << 20, 16
 MATCHES = "array<struct<edits: int, item_id: long>>"
-MATCHES_TYPE = pa.list_(pa.struct([("edits", pa.int32()), ("item_id", pa.int64())]))
 
-PUNCTUATION = regex.compile(r"[^\p{L}\p{M}\p{N}\n]+")
-# In scripts that are written without spaces, each character counts as a word.
-UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]")
+Indexer = Callable[[pa.Array], PieceIndex]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, and its ``matches`` as ``benchmark_matches``.
+    """For every row: ``doc_id``, ``contaminated``, and its ``matches`` as in ``with_matches``.
 
     Null and empty texts are clean, and long ones are searched whole. Each row is judged on its
     own, also if its id is null or repeated. Without documents the result is empty.
     """
-    matches = benchmark_matches(F.col("text"), benchmark, **options)
-    found = docs.select("doc_id", matches.alias("matches"))
-    return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "matches")
+    found = with_matches(docs, F.col("doc_id"), benchmark, **options)
+    return found.selectExpr("carried AS doc_id", "size(matches) > 0 AS contaminated", "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs``, with all columns, that ``find_contamination`` finds clean."""
-    return docs.filter(F.size(benchmark_matches(F.col("text"), benchmark, **options)) == 0)
+    found = with_matches(docs, F.struct("*"), benchmark, **options)
+    return found.filter("size(matches) = 0").select("carried.*")
 
 
-def benchmark_matches(
-    text: Column,
+def with_matches(
+    docs: DataFrame,
+    carried: Column,
     benchmark: DataFrame,
     edit_rate: float = EDIT_RATE,
     min_words: int = MIN_WORDS,
     index_bytes: int = INDEX_BYTES,
-) -> Column:
-    """The items of ``benchmark (item_id, text)`` in a text: ``(edits, item_id)``, closest first.
+) -> DataFrame:
+    """For every row, ``carried`` and the items of ``benchmark (item_id, text)`` in its text.
 
-    An item of n words matches with up to ``edit_rate * n`` edits, rounded down. Null items and
-    those under ``min_words``, which clean text holds by chance, match nothing; repeated rows count
-    once, and an empty benchmark matches nothing. The items are sent to the tasks as indexes of
-    about ``index_bytes`` of text each, as many as it takes.
+    ``matches`` lists them as ``(edits, item_id)``, closest first. An item of n words matches with
+    up to ``edit_rate * n`` edits, rounded down. Null items and those under ``min_words``, which
+    clean text holds by chance, match nothing; repeated rows count once, and an empty benchmark
+    matches nothing. A benchmark above ``index_bytes`` is joined and never gathered in one place.
     """
-    if not 0 <= edit_rate < 1 or min_words < 1:
-        raise ValueError("edit_rate must lie in [0, 1) and min_words be at least 1")
+    if not 0 <= edit_rate < 1 or min(min_words, index_bytes) < 1:
+        raise ValueError("edit_rate must lie in [0, 1); min_words and index_bytes must be positive")
+    indexer = partial(PieceIndex, edit_rate=edit_rate, min_words=min_words)
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
-    found = []
-    for part in range(parts):
-        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = PieceIndex(some.distinct().toArrow(), edit_rate, min_words)
-        found.append(map_texts(text, index.search, MATCHES))
-    return F.sort_array(reduce(F.concat, found))
-
-
-def _plain(words: str) -> str:
-    return UNSPACED.sub(r" \g<0> ", PUNCTUATION.sub(" ", fold(words)))
-
-
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of all texts end to end, and the bounds of each text."""
-    words = split_words(texts).resplit(_plain)
-    return words.hashes()[words.ids], words.bounds
-
-
-class PieceIndex:
-    """The pieces of some benchmark items, by length and hash."""
-
-    def __init__(self, items: pa.Table, edit_rate: float, min_words: int):
-        self._item_ids = items["item_id"].to_pylist()
-        self._words, self._bounds = _symbols(items["text"].combine_chunks())
-        sizes = np.diff(self._bounds).tolist()
-        self._budgets = [int(edit_rate * size) for size in sizes]
-
-        by_length = defaultdict(list)
-        for item, (size, budget) in enumerate(zip(sizes, self._budgets)):
-            if size >= min_words:
-                cuts = [size * piece // (budget + 1) for piece in range(budget + 2)]
-                for start, end in zip(cuts, cuts[1:]):
-                    by_length[end - start].append((item, end))
-
-        # A piece's entry says how far a match can reach before and after the piece's end.
-        self._lengths = set(by_length)
-        self._pieces: dict[int, list[tuple[int, int, int]]] = {}
-        self._maybe_piece = np.zeros(1 << FILTER_BITS, bool)
-        for length, hashes in self._runs(self._words):
-            for item, end in by_length[length]:
-                key, budget = int(hashes[self._bounds[item] + end - 1]), self._budgets[item]
-                reach = (item, end + budget, sizes[item] - end + budget)
-                self._pieces.setdefault(key, []).append(reach)
-                self._maybe_piece[key >> (64 - FILTER_BITS)] = True
-
-    def _runs(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The hashes of all runs of words, for each length that some piece has."""
-        runs = enumerate(ngram_hashes(words, max(self._lengths, default=1)), 1)
-        return ((length, hashes) for length, hashes in runs if length in self._lengths)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        words, bounds = _symbols(texts)
-        windows = defaultdict(list)
-        for _, hashes in self._runs(words):
-            hits = np.flatnonzero(self._maybe_piece[hashes >> np.uint64(64 - FILTER_BITS)])
-            owners = bounds.searchsorted(hits, "right") - 1
-            for text, end, key in zip(owners.tolist(), (hits + 1).tolist(), hashes[hits].tolist()):
-                for item, before, after in self._pieces.get(key, ()):
-                    window = max(end - before, bounds[text]), min(end + after, bounds[text + 1])
-                    windows[text, item].append(window)
-
-        matches: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
-        for (text, item), spans in windows.items():
-            pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
-            edits = min(fewest_edits(pattern, words[a:b].tolist()) for a, b in _merged(spans))
-            if edits <= self._budgets[item]:
-                matches[text].append((edits, self._item_ids[item]))
-        return pa.array(matches, MATCHES_TYPE)
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
-    """Overlapping spans as one, so that no word is verified twice for an item."""
-    merged: list[list[int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
-
-
-def fewest_edits(pattern: Sequence[int], text: Sequence[int]) -> int:
-    """The least edit distance between ``pattern`` and any stretch of ``text`` (Myers, 1999).
-
-    One column of the distance table is held as two bit vectors: the rows at which it rises and
-    falls. Python's integers let them be as long as the pattern.
-    """
-    places: dict[int, int] = defaultdict(int)
-    for row, symbol in enumerate(pattern):
-        places[symbol] |= 1 << row
-    rows, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
-    rises, falls = rows, 0
-    distance = least = len(pattern)
-    for symbol in text:
-        equal = places.get(symbol, 0)
-        unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(unchanged | rises), rises & unchanged
-        distance += bool(grows & last_row) - bool(shrinks & last_row)
-        least = min(least, distance)
-        rises = (shrinks << 1 | ~(unchanged | grows << 1)) & rows
-        falls = grows << 1 & unchanged & rows
-    return least
+    size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD)).first()[0] or 0
+    if size <= index_bytes:
+        matches = _scanned(items.distinct().toArrow(), indexer)
+        return docs.select(carried.alias("carried"), matches.alias("matches"))
+
+    scratch = Scratch(docs.sparkSession)
+    digest = F.unhex(F.sha2(readable("text"), 256)).alias("digest")
+    texts = docs.select(digest, readable("text").alias("text"))
+    items = scratch.stage(items.distinct().withColumn("item", F.monotonically_increasing_id())).rows
+    candidates = _candidates(texts, items, indexer, scratch)
+    parts = math.ceil(size / min(index_bytes, SLICE_BYTES))
+    found = scratch.stage(_verified(texts, items, candidates, parts, indexer, scratch)).rows
+    rows = docs.select("doc_id", digest, carried.alias("carried"))
+    return join_salted(rows, found, "digest", "doc_id", scratch, "left").selectExpr(
+        "carried", "coalesce(matches, array()) AS matches"
+    )
+
+
+def _scanned(items: pa.Table, indexer: Indexer) -> Column:
+    index, item_ids = indexer(items["text"].combine_chunks()), items["item_id"].combine_chunks()
+
+    def search(texts: pa.Array) -> pa.Array:
+        text, item, edits = index.search(texts)
+        matches = pa.StructArray.from_arrays([edits, item_ids.take(item)], ["edits", "item_id"])
+        bounds = text.searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, matches)
+
+    return F.sort_array(map_texts(F.col("text"), search, MATCHES))
+
+
+def _candidates(texts: DataFrame, items: DataFrame, indexer: Indexer, scratch: Scratch) -> Staged:
+    """The pairs ``(digest, item)`` that share a piece. A filter thins the runs before the join."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                index = indexer(batch["text"][part])
+                item, keys = batch["item"][part].take(index.owners), index.keys.view(np.int64)
+                yield pa.record_batch({"item": item, "key": keys, "length": index.lengths})
+
+    cuts = map_batches(items, cut, "item long, key long, length long")
+    pieces = scratch.stage(cuts, lengths=F.collect_set("length"))
+    sieve = PieceFilter(pieces.observed["lengths"], pieces.count)
+    by_cell = pieces.rows.groupBy(F.shiftrightunsigned("key", sieve.shift).alias("cell"))
+    cells = by_cell.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
+    sieve.cells[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                for holders, _, keys in sieve.hits(*word_symbols(batch["text"][part])):
+                    digests = batch["digest"][part].take(holders)
+                    yield pa.record_batch({"digest": digests, "key": keys.view(np.int64)})
+
+    hits = scratch.stage(map_batches(texts, sift, "digest binary, key long").distinct()).rows
+    shared = join_salted(hits, pieces.rows, "key", "digest", scratch)
+    return scratch.stage(shared.select("digest", "item").distinct())
+
+
+def _verified(
+    texts: DataFrame,
+    items: DataFrame,
+    candidates: Staged,
+    parts: int,
+    indexer: Indexer,
+    scratch: Scratch,
+) -> DataFrame:
+    """``(digest, matches)``. A text meets its candidates from one of ``parts`` at a time."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch["bytes"].to_numpy(), SLICE_BYTES):
+                named = pa.RecordBatch.from_struct_array(batch["items"][part].flatten())
+                named = named.take(np.unique(named["item"].to_numpy(), return_index=True)[1])
+                text, item, edits = indexer(named["text"]).search(batch["text"][part])
+                found = named.select(["item", "item_id"]).take(item)
+                found = found.append_column("digest", batch["digest"][part].take(text))
+                yield found.append_column("edits", pa.array(edits))
+
+    wanted = join_salted(candidates.rows, items, "item", "digest", scratch)
+    lists = wanted.groupBy("digest", F.pmod(F.xxhash64("item"), F.lit(parts))).agg(
+        F.expr("collect_list(struct(item, item_id, text)) AS items"),
+        F.expr("sum(octet_length(text)) AS bytes"),
+    )
+    suspects = narrow_to_batch(texts, candidates.rows, "digest", candidates.count).distinct()
+    cases = lists.join(suspects, "digest").selectExpr(
+        "digest", "text", "items", "bytes + octet_length(text) AS bytes"
+    )
+    found = map_batches(cases, verify, "item long, item_id long, digest binary, edits int")
+    matches = F.expr("sort_array(collect_list(struct(edits, item_id))) AS matches")
+    return found.distinct().groupBy("digest").agg(matches)

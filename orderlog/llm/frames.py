@@ -20,6 +20,7 @@ SLICE_BYTES = 4 << 20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BROADCAST_ROWS = 500_000
 HEAVY_GROUPS = 20_000
+ROWS_PER_SALT = 100_000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -84,6 +85,23 @@ def join_groups(rows: DataFrame, groups: Staged, keys: list[str]) -> DataFrame:
     return light.unionByName(rows.join(heavy, keys))
 
 
+def join_salted(
+    rows: DataFrame, partners: DataFrame, key: str, by: str, scratch: Scratch, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join for hot keys whose ``partners`` are too many or too wide to broadcast.
+
+    The rows of each of the heaviest keys are dealt by their column ``by`` into shares of about
+    ROWS_PER_SALT, and every share gets the key's partners. Only the share counts are broadcast.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    heaviest = sizes.filter("salts > 1").orderBy(F.desc("salts"), key).limit(HEAVY_GROUPS)
+    heavy, salts = F.broadcast(scratch.stage(heaviest).rows), F.coalesce("salts", F.lit(1))
+    own_salt, all_salts = F.pmod(F.xxhash64(by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = rows.join(heavy, key, "left").withColumn("salts", own_salt)
+    copied = partners.join(heavy, key, "left").withColumn("salts", all_salts)
+    return dealt.join(copied, [key, "salts"], how).drop("salts")
+
+
 def with_labels(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """``(doc_id, text, label)`` for the documents that ``labels (doc_id, label)`` marks 0 or 1.
 

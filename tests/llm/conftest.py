@@ -16,4 +16,5 @@ def either_join(request, monkeypatch, settings):
     if request.param == "shuffled":
         monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
         monkeypatch.setattr(frames, "HEAVY_GROUPS", 2)
+        monkeypatch.setattr(frames, "ROWS_PER_SALT", 1)
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

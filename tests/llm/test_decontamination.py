@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlog.llm import queries
-from orderlog.llm.decontamination import fewest_edits, find_contamination
+from orderlog.llm import decontamination, queries
+from orderlog.llm.decontamination import INDEX_BYTES, drop_contaminated, find_contamination
+from orderlog.llm.piece_index import fewest_edits
 from tests.llm.corpus import ODD_ROWS, documents, edit_table_row, prose, same_rows
 
 ITEMS = "item_id long, text string"
@@ -34,13 +35,14 @@ def test_pieces_miss_no_match(spark, edit_rate, index_bytes):
     docs = documents(spark, enumerate(map(" ".join, texts)))
     benchmark = documents(spark, enumerate(map(" ".join, items)), ITEMS)
     found = find_contamination(docs, benchmark, edit_rate=edit_rate, index_bytes=index_bytes)
-    for (_, contaminated, matches), text in zip(found.collect(), texts, strict=True):
+    for (_, contaminated, matches), text in zip(sorted(found.collect()), texts, strict=True):
         edits = [min(edit_table_row(item, text, free_start=True)) for item in items]
         close = [(count, n) for n, count in enumerate(edits) if count <= edit_rate * len(items[n])]
         assert (contaminated, matches) == (bool(close), sorted(close))
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("index_bytes", [INDEX_BYTES, 1])
+def test_odd_rows_and_items(spark, index_bytes):
     # The benchmark items are made up.
     question, chinese = "Wie groß ist die Straße, die nach Süden führt?", "这条路通向哪里"
     items = [(1, question), (1, question), (2, None), (3, ""), (4, "one"), (None, chinese)]
@@ -51,13 +53,34 @@ def test_odd_rows_and_items(spark):
     ]
     halves = [(23, "wie groß ist die"), (24, "Straße die nach Süden führt")]
     docs = documents(spark, ODD_ROWS + leaks + halves)
-    found = find_contamination(docs, documents(spark, items, ITEMS)).collect()
+    benchmark = documents(spark, items, ITEMS)
+    found = find_contamination(docs, benchmark, index_bytes=index_bytes).collect()
     assert len(found) == docs.count()
     flagged = [(row.doc_id, *map(tuple, row.matches)) for row in found if row.contaminated]
     assert same_rows(flagged, [(20, (0, 1)), (21, (1, 1)), (22, (0, None))])
     assert not find_contamination(docs, documents(spark, [], ITEMS)).filter("contaminated").count()
 
 
+def test_a_large_benchmark_is_never_gathered(spark, either_join, monkeypatch):
+    monkeypatch.delattr(decontamination, "_scanned")
+    # The items are made up. They all open alike, as those from one template do.
+    opening = prose(0, 10, "bb")
+    items = [(n, f"{opening} {prose(n, 20)}") for n in range(1, 30)]
+    clean = [(100 + n, f"{opening} {prose(n, 20, 'cc')}") for n in range(20)] + ODD_ROWS
+    copies = [(200 + n, f"before {items[0][1]} after") for n in range(20)]
+    docs, benchmark = documents(spark, clean + copies), documents(spark, items, ITEMS)
+    kept = drop_contaminated(docs, benchmark, index_bytes=1000)
+    assert kept.columns == docs.columns
+    assert same_rows(kept.collect(), documents(spark, clean).collect())
+
+
+def test_joining_with_nothing_to_find(spark):
+    docs, benchmark = documents(spark, ODD_ROWS), documents(spark, [(1, prose(1, 9))], ITEMS)
+    assert find_contamination(docs.limit(0), benchmark, index_bytes=1).collect() == []
+    too_short = documents(spark, [(1, "one")], ITEMS)
+    assert drop_contaminated(docs, too_short, index_bytes=1).count() == len(ODD_ROWS)
+
+
 def test_sample_documents(spark, sample_dir):
     items = [row.text.casefold() for row in queries.read(spark, sample_dir, "benchmark").collect()]
     docs = queries.read(spark, sample_dir, "documents").collect()
