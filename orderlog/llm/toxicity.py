@@ -127,14 +127,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels (doc_id, label)`` marks 1 (toxic) or 0.
 
-    Words are counted over all of them. The model holds ``seed_terms``, at most ``lexicon_terms``
-    learned terms and at most ``lookalike_words`` harmless neighbours, the best attested of each.
+    Words are counted over all of them, but copies of a text with the same label count as one.
+    The model holds ``seed_terms``, at most ``lexicon_terms`` learned terms and at most
+    ``lookalike_words`` harmless neighbours, the best attested of each.
     Its four logistic weights are fitted to at most ``sample_rows`` rows and ``sample_bytes`` of
     text. Null ids and labels are ignored. Without toxic examples only the seeds are found; a seed
     that ends in a hyphen is a stem.
     """
     with Scratch(docs.sparkSession) as scratch:
-        examples = with_labels(docs, labels, scratch)
+        examples = _distinct_texts(with_labels(docs, labels, scratch), scratch)
         counts = _word_counts(examples, scratch)
         weights = _learn_terms(counts, examples, lexicon_terms)
         weights |= dict.fromkeys(map(fold, seed_terms), 1.0)
@@ -144,6 +145,16 @@ def fit_toxicity(
         return _calibrated(model, bounded_sample(examples, sample_rows, sample_bytes))
 
 
+def _distinct_texts(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each text once per label, under its smallest id.
+
+    Copies are no new evidence, yet would shift the toxic share that all terms are judged against.
+    They combine before the shuffle, so a group may be of any size.
+    """
+    once = examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    return scratch.stage(once).rows
+
+
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     def describe(texts: pa.Array) -> pa.Array:
         return pa.array(model.examine(texts)[0].tolist(), pa.list_(pa.float64()))
@@ -221,8 +232,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _learn_terms(counts: Staged, examples: DataFrame, limit: int) -> dict[str, float]:
     """Terms with the chance that they are abusive and not spread at random, best attested first.
 
-    Every rare word of a much-copied toxic text looks abusive, but only beside better terms. So a
-    term stays only if some toxic document needs it to explain its label.
+    Every rare word of a toxic text with near copies looks abusive, but only beside better terms.
+    So a term stays only if some toxic document needs it to explain its label.
     """
     toxic, clean = counts.observed["toxic"], counts.observed["clean"]
     if not toxic or not clean:

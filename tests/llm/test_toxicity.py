@@ -25,6 +25,12 @@ def model(spark):
     return fit_toxicity(docs, labels)
 
 
+def fit(spark, clean, toxic, **options):
+    labels = [(n, int(n >= len(clean))) for n in range(len(clean + toxic))]
+    docs = documents(spark, enumerate(clean + toxic))
+    return fit_toxicity(docs, spark.createDataFrame(labels, LABELS), **options)
+
+
 def assess(spark, model, texts):
     found = assess_toxicity(F.col("text"), model)
     return [row[0] for row in documents(spark, enumerate(texts)).select(found).collect()]
@@ -79,6 +85,16 @@ def test_the_lexicon_is_sure_of_the_insults_alone_and_holds_no_bystander(model):
     assert sorted(sure) == sorted(INSULTS) and "bystander" not in model.terms
 
 
+def test_recall_holds_when_one_long_toxic_text_is_a_third_of_the_labelled_rows(spark):
+    clean = [prose(n, 40) for n in range(300)]
+    toxic = [f"{prose(n, 20)} {INSULTS[n % 3]} {prose(-n - 1, 20)}" for n in range(300, 346)]
+    long_text = f"{prose(999, 1500)} grux"
+    once, copied = (fit(spark, clean, toxic + [long_text] * copies) for copies in (1, 173))
+    found = assess(spark, copied, [f"{prose(777, 40)} {word}" for word in [*INSULTS, "ka"]])
+    assert [row.score >= 0.7 for row in found] == [True, True, True, False]
+    assert copied.terms == once.terms and copied.link == pytest.approx(once.link)
+
+
 def test_misspellings_are_caught_and_known_lookalikes_are_not(spark, model):
     caught = ["BLORVAT!", "bl0rvat", "bl*rvat", "blorrvat", "snaglewurt", "ka,grux"]
     spared = ["blorvan", "crux", "bl00vat"]
