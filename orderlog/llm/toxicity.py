@@ -15,11 +15,18 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlog.llm.arrays import distinct, offsets
-from orderlog.llm.frames import bounded_sample, map_batches, map_texts, text_slices, with_labels
+from orderlog.llm.arrays import distinct
+from orderlog.llm.frames import (
+    bounded_sample,
+    join_groups,
+    map_batches,
+    map_texts,
+    text_slices,
+    with_labels,
+)
 from orderlog.llm.fuzzy_lexicon import MAX_TERM_LETTERS, NO_TERM, STEM, LexiconTrie
 from orderlog.llm.logistic import fit_logistic, sigmoid
 from orderlog.llm.words import Words, fold, split_words
@@ -128,8 +135,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels (doc_id, label)`` marks 1 (toxic) or 0.
 
     Words are counted over all of them, but copies of a text with the same label count as one.
-    The model holds ``seed_terms``, at most ``lexicon_terms`` learned terms and at most
-    ``lookalike_words`` harmless neighbours, the best attested of each.
+    The model holds ``seed_terms``, every learned term and the ``lookalike_words`` best-attested
+    harmless neighbours. Learning more than ``lexicon_terms`` terms raises a ValueError.
     Its four logistic weights are fitted to at most ``sample_rows`` rows and ``sample_bytes`` of
     text. Null ids and labels are ignored. Without toxic examples only the seeds are found; a seed
     that ends in a hyphen is a stem.
@@ -137,7 +144,7 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         examples = _distinct_texts(with_labels(docs, labels, scratch), scratch)
         counts = _word_counts(examples, scratch)
-        weights = _learn_terms(counts, examples, lexicon_terms)
+        weights = _learn_terms(counts, examples, lexicon_terms, scratch)
         weights |= dict.fromkeys(map(fold, seed_terms), 1.0)
         trie, exact = LexiconTrie(list(weights)), np.array(list(weights.values()))
         trust, lookalikes = _neighbours(counts.rows, trie, lookalike_words, scratch)
@@ -146,13 +153,13 @@ def fit_toxicity(
 
 
 def _distinct_texts(examples: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each text once per label, under its smallest id.
+    """Each text once per label, under its smallest id and a unique ``example`` number.
 
     Copies are no new evidence, yet would shift the toxic share that all terms are judged against.
     They combine before the shuffle, so a group may be of any size.
     """
     once = examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
-    return scratch.stage(once).rows
+    return scratch.stage(once.withColumn("example", F.monotonically_increasing_id())).rows
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
@@ -229,7 +236,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": spelt, "clean": clean, "toxic": toxic})
 
 
-def _learn_terms(counts: Staged, examples: DataFrame, limit: int) -> dict[str, float]:
+def _learn_terms(
+    counts: Staged, examples: DataFrame, limit: int, scratch: Scratch
+) -> dict[str, float]:
     """Terms with the chance that they are abusive and not spread at random, best attested first.
 
     Every rare word of a toxic text with near copies looks abusive, but only beside better terms.
@@ -245,14 +254,16 @@ def _learn_terms(counts: Staged, examples: DataFrame, limit: int) -> dict[str, f
         + F.col("clean") * math.log((1 - TERM_PRECISION) / (1 - base))
     )
     words = counts.rows.filter(F.length("word").between(2, MAX_TERM_LETTERS))
-    likely = words.filter(odds >= math.log(MIN_TERM_WEIGHT)).union(_stems(words).filter(odds >= 0))
-    rated = likely.select("word", "toxic", odds.alias("odds"))
-    # Of two stems with the same forms, the longer sorts first.
-    suspects = _unnested(rated.orderBy(F.desc("odds"), F.desc("word")).limit(limit).collect())
-    needed = _leading_somewhere({row.word: rank for rank, row in enumerate(suspects)}, examples)
+    # The greater candidate is the better one: of two stems with the same forms, the longer.
+    candidate = F.struct(odds.alias("odds"), "word", "toxic").alias("candidate")
+    whole = words.filter(odds >= math.log(MIN_TERM_WEIGHT)).withColumn("candidate", candidate)
+    stems = _stems(words).filter(odds >= 0).withColumn("candidate", candidate)
+    covered = _covered_words(counts.rows, whole, stems, scratch)
+    needed = scratch.stage(_leading_somewhere(covered, examples))
+    if needed.count > limit:
+        raise ValueError(f"the labels call for {needed.count} terms, but lexicon_terms is {limit}")
     weights = {}
-    for rank, explained, holding in needed:
-        term, uses, full_odds = suspects[rank]
+    for (full_odds, term, uses), explained, holding in sorted(needed.rows.collect(), reverse=True):
         # A document may hold many forms of a stem, and vouches for only one of them.
         vouched = holding if term.endswith(STEM) else VOUCHED_PER_DOCUMENT * explained
         unvouched = max(0, uses - vouched)
@@ -265,57 +276,58 @@ def _stems(counts: DataFrame) -> DataFrame:
 
     Forms are counted, not their uses: it takes many of them to say what an unseen one will mean.
     """
-    letters = F.explode(F.lit(list(STEM_LETTERS))).alias("letters")
-    forms = counts.select("*", letters).filter("letters <= length(word)")
-    stem = F.concat(F.left("word", "letters"), F.lit(STEM)).alias("word")
-    return forms.groupBy(stem).agg(
+    forms = _with_stems(counts, F.col("word"))
+    return forms.groupBy(F.col("stem").alias("word")).agg(
         F.expr("count_if(clean >= toxic) AS clean"), F.expr("count_if(toxic > clean) AS toxic")
     )
 
 
-def _stems_of(word: str) -> list[str]:
-    letters = word.removesuffix(STEM)
-    return [letters[:size] + STEM for size in STEM_LETTERS if size <= len(letters)]
-
-
-def _unnested(suspects: list[Row]) -> list[Row]:
-    """Of stems that begin with one another the first stays, and no word that a stem covers."""
-    chosen, shorter = set(), set()
-    for term in (row.word for row in suspects if row.word.endswith(STEM)):
-        if term not in shorter and chosen.isdisjoint(_stems_of(term)):
-            chosen.add(term)
-            shorter.update(_stems_of(term))
-
-    def stays(term: str) -> bool:
-        return term in chosen if term.endswith(STEM) else chosen.isdisjoint(_stems_of(term))
-
-    return [row for row in suspects if stays(row.word)]
-
+def _with_stems(rows: DataFrame, word: Column) -> DataFrame:
+    """Each row once for every ``stem`` that its word begins with."""
+    letters = F.explode(F.lit(list(STEM_LETTERS))).alias("letters")
+    cut = rows.select("*", letters).filter(F.col("letters") <= F.length(word))
+    return cut.withColumn("stem", F.concat(F.left(word, "letters"), F.lit(STEM)))
 
-def _leading_somewhere(ranks: dict[str, int], examples: DataFrame) -> list[Row]:
-    """The ranks of the leading words of toxic documents: in how many they lead, and occur."""
-    openings = {term[: STEM_LETTERS[0]] for term in ranks if term.endswith(STEM)}
 
-    def rank_of(word: str) -> int:
-        if word[: STEM_LETTERS[0]] in openings:
-            word = next((stem for stem in _stems_of(word) if stem in ranks), word)
-        return ranks.get(word, -1)
+def _covered_words(
+    counts: DataFrame, whole: DataFrame, stems: DataFrame, scratch: Scratch
+) -> Staged:
+    """The words of toxic documents that a ``candidate`` stands for, each with that one.
 
-    def ranked(texts: pa.Array) -> pa.Array:
-        words = _tokens(texts)
-        rank = np.fromiter(map(rank_of, words.vocabulary), np.int64)
-        pairs = distinct((words.owners() * len(rank) + words.ids)[rank[words.ids] >= 0])
-        owners, entries = np.divmod(pairs, len(rank))
-        bounds = offsets(np.bincount(owners, minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), rank[entries])
-
-    found = F.sort_array(map_texts(F.col("text"), ranked, "array<long>")).alias("ranks")
-    toxic = examples.filter("label = 1").select(found)
-    led = toxic.withColumn("last_leader", F.array_max(F.slice("ranks", 1, TERMS_THAT_EXPLAIN)))
-    held = led.select("last_leader", F.explode(F.array_distinct("ranks")).alias("rank"))
-    explained = F.expr("count_if(rank <= last_leader) AS explained")
-    credited = held.groupBy("rank").agg(explained, F.count("*").alias("holding"))
-    return sorted(credited.filter("explained > 0").collect())
+    A stem gives way to a better one that begins with it. Of the stems that are left a word takes
+    its shortest, and it stands for itself only if it has none.
+    """
+    nested = _with_stems(stems, F.substring_index("word", STEM, 1)).groupBy("stem")
+    best = nested.agg(F.max("candidate").alias("candidate"), F.max("toxic").alias("members"))
+    unbeaten = scratch.stage(best.filter("candidate.word = stem"))
+    forms = join_groups(_with_stems(counts.filter("toxic > 0"), F.col("word")), unbeaten, ["stem"])
+    last_resort = whole.withColumn("letters", F.lit(STEM_LETTERS.stop))
+    choices = forms.dropna(subset="candidate").unionByName(last_resort, allowMissingColumns=True)
+    chosen = F.min_by("candidate", "letters").alias("candidate")
+    return scratch.stage(choices.groupBy("word").agg(chosen, F.max("toxic").alias("members")))
+
+
+def _leading_somewhere(covered: Staged, examples: DataFrame) -> DataFrame:
+    """The candidates that lead toxic documents: in how many they lead, and occur."""
+    toxic = examples.filter("label = 1").select("example", "text")
+    words = map_batches(toxic, _list_words, "example long, word string")
+    found = join_groups(words, covered, ["word"]).dropna(subset="candidate")
+    # Each form of a stem takes up one of the leading places.
+    place = F.rank().over(Window.partitionBy("example").orderBy(F.desc("candidate")))
+    held = found.select("example", "candidate", place.alias("place")).distinct()
+    explained = F.count_if(F.col("place") <= TERMS_THAT_EXPLAIN).alias("explained")
+    credited = held.groupBy("candidate").agg(explained, F.count("*").alias("holding"))
+    return credited.filter("explained > 0")
+
+
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            words = _tokens(batch["text"][part])
+            size = len(words.vocabulary)
+            owners, entries = np.divmod(distinct(words.owners() * size + words.ids), size)
+            spelt = pa.array(words.vocabulary, pa.string()).take(entries)
+            yield pa.record_batch({"example": batch["example"][part].take(owners), "word": spelt})
 
 
 def _neighbours(

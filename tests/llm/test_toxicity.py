@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,6 +97,28 @@ def test_recall_holds_when_one_long_toxic_text_is_a_third_of_the_labelled_rows(s
     assert copied.terms == once.terms and copied.link == pytest.approx(once.link)
 
 
+def test_no_number_of_bystanders_displaces_a_real_term(spark, either_join):
+    endings = [first + second for first in "bdgklm" for second in "aeiou"]
+    clean = [prose(n, 400) for n in range(2000)]
+    toxic = [f"{prose(n, 20)} zorb{ending}" for n, ending in enumerate(endings[::3])]
+    toxic += [f"{prose(n, 20)} quibnock" for n in range(10)]
+    # Near copies of a made-up text with 21,952 rare words, each better attested than those terms.
+    rare = " ".join(map("".join, itertools.product("абвгдежзиклмнопрстуфхцчшщэюя", repeat=3)))
+    toxic += [f"{rare} {' '.join(INSULTS)} {n}" for n in range(11)] + [" ".join(INSULTS)]
+    model = fit(spark, clean, toxic)
+    assert sorted(model.terms) == sorted([*INSULTS, "quibnock", "zorb-"])
+    found = assess(spark, model, [f"{prose(7, 20)} {word}" for word in ("zorbish", "quibnock")])
+    assert all(row.hits and row.score >= 0.7 for row in found)
+
+
+def test_a_lexicon_over_its_bound_is_refused_and_not_cut(spark):
+    clean = [prose(n, 40) for n in range(100)]
+    toxic = [f"{insult} {n}" for insult in INSULTS for n in range(5)]
+    assert sorted(fit(spark, clean, toxic, lexicon_terms=3).terms) == sorted(INSULTS)
+    with pytest.raises(ValueError, match="3 terms"):
+        fit(spark, clean, toxic, lexicon_terms=2)
+
+
 def test_misspellings_are_caught_and_known_lookalikes_are_not(spark, model):
     caught = ["BLORVAT!", "bl0rvat", "bl*rvat", "blorrvat", "snaglewurt", "ka,grux"]
     spared = ["blorvan", "crux", "bl00vat"]
