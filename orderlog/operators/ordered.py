@@ -22,6 +22,8 @@ MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 50_000
 SLICES_PER_CORE = 8
 SAMPLES_PER_SLICE = 20
+# A task may hold this many times a core's even share of the rows before they are dealt anew.
+MAX_IMBALANCE = 1.5
 
 
 def slice_count(rows: DataFrame, row_count: int) -> int:
@@ -31,6 +33,23 @@ def slice_count(rows: DataFrame, row_count: int) -> int:
     return max(1, min(wanted, MAX_SLICES))
 
 
+def spread_in_order(rows: DataFrame, column: str) -> DataFrame:
+    """Give every core a range of ``column`` if few tasks hold the rows, ahead of costly work.
+
+    A range cut from ordered files is such a case, however many tasks the scan has. Unlike
+    ``repartitionByRange``, this reads only ``column`` to find its bounds.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    points = rows.select(column)
+    tasks = points.groupBy(F.spark_partition_id()).count()
+    total, largest = tasks.agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= MAX_IMBALANCE * max(MIN_SLICE_ROWS, total / cores):
+        return rows
+    cuts, _ = _cuts(points, F.lit(0), total)
+    task = F.expr(f"int(bigint(_slice) * {cores} div {len(cuts) + 1})")
+    return with_slice(rows, points.schema, cuts).repartitionById(cores, task).select(*rows.columns)
+
+
 def in_order(
     rows: DataFrame,
     order_by: Sequence[str],

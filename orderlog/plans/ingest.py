@@ -11,6 +11,7 @@ and whole orders only on the days whose orders it pays. None of them is shuffled
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -23,6 +24,7 @@ from orderlog.functions.json_text import may_spell
 from orderlog.functions.times import day_number, on_days
 from orderlog.operators import audit, normalize, raw_log
 from orderlog.operators.keyed import are_few, broadcast_if_few, narrow_to_batch
+from orderlog.operators.ordered import spread_in_order
 from orderlog.operators.processors import Processors
 from orderlog.operators.threshold import kth_greatest
 from orderlog.operators.validation import validate
@@ -53,7 +55,7 @@ from orderlog.schema import (
 )
 from orderlog.session import run_together
 from orderlog.sources.feed import parse_data_lines, parse_events, read_feed
-from orderlog.storage.scratch import Scratch
+from orderlog.storage.scratch import Scratch, Staged
 from orderlog.storage.store import Change, Snapshot, Store, append, by_day, upsert
 
 INGEST_TABLES = (*STORED_TABLES, REJECTED_EVENTS)
@@ -68,7 +70,9 @@ AUDIT_SHIFT = "audit_id_shift"
 
 TYPES_TO_NAME = 20
 _AUDIT_ID_HEADROOM = 2**62
-_LINES_PER_EVENT = 5
+# A stretch of lines is taken a little longer than it should need to be, to spare a further one.
+_STRETCH_MARGIN, _SPARE_LINES = 1.02, 1_000
+_MAX_STRETCH_GROWTH = 5
 
 log = logging.getLogger(__name__)
 
@@ -175,9 +179,10 @@ def ingest(
     with Scratch(store.spark) as scratch:
         reading = open_feed(store.snapshot(), lines, targets, scratch, apply_late)
         unread = reading.unread(lines)
-        if max_events is not None:
-            unread = _first_events(unread, max_events, targets, scratch)
-        batch = stage_batch(scratch, parse_data_lines(targets.may_concern(unread)), targets)
+        if max_events is None:
+            batch = stage_batch(scratch, parse_data_lines(targets.may_concern(unread)), targets)
+        else:
+            batch = _first_events(unread, max_events, targets, scratch)
         if batch.size:
             commit_batch(store, reading, batch, targets, scratch, Update(marks=dict(marks or {})))
         return batch.size
@@ -193,52 +198,76 @@ def open_feed(
     return start_reading(base, lines, targets.positions, scratch, apply_late)
 
 
-def _first_events(lines: DataFrame, count: int, targets: Targets, scratch: Scratch) -> DataFrame:
-    """The lines up to event number ``count``, or all of them if no event follows it.
+def _first_events(lines: DataFrame, count: int, targets: Targets, scratch: Scratch) -> Batch:
+    """The batch of the lines up to event number ``count``, or of all if no event follows it.
 
-    A long backlog is not parsed whole: a window of lines is widened until it holds enough events.
+    A long backlog is not parsed whole, and no line twice: stretches of lines are staged until they
+    hold enough events, each sized by the yield of the one before.
     """
     if count < 1:
         raise ValueError(f"an event limit must be at least 1, got {count}")
 
-    def first(rows: DataFrame, size: int) -> DataFrame | None:
-        flipped = kth_greatest(rows.selectExpr("~line_no AS flipped"), "flipped", size)
-        return None if flipped is None else lines.filter(F.col("line_no") <= ~flipped)
-
-    size = count + 1
+    stretches, missing, size = [], count + 1, count + _SPARE_LINES
     while True:
-        size *= _LINES_PER_EVENT
-        window = first(lines, size)
-        parsed = parse_events(targets.may_concern(lines if window is None else window), False)
-        events = scratch.stage(parsed.filter(targets.is_wanted()).select("line_no"))
-        if events.count > count:
-            return first(events.rows, count)
-        if window is None:
-            return lines
+        end = _nth_line(lines, size)
+        stretch = lines if end is None else lines.filter(F.col("line_no") <= end)
+        parsed = parse_data_lines(targets.may_concern(spread_in_order(stretch, "line_no")))
+        stretches.append(scratch.stage(_validated(parsed, targets), events=F.count_if("is_event")))
+        found = stretches[-1].observed["events"]
+        missing -= found
+        if missing <= 0 or end is None:
+            break
+        growth = _STRETCH_MARGIN * missing / found if found else math.inf
+        size = math.ceil(size * min(growth, _MAX_STRETCH_GROWTH)) + _SPARE_LINES
+        lines = lines.filter(F.col("line_no") > end)
+
+    rows = scratch.read_all(stretches)
+    if missing <= 0:
+        rows = rows.filter(F.col("line_no") <= _nth_line(rows.filter("is_event"), count))
+    figures = [value.alias(name) for name, value in _batch_figures(rows, targets).items()]
+    return _as_batch(rows, rows.agg(*figures).first().asDict(), targets)
+
+
+def _nth_line(rows: DataFrame, n: int) -> int | None:
+    flipped = kth_greatest(rows.selectExpr("~line_no AS flipped"), "flipped", n)
+    return None if flipped is None else ~flipped
 
 
 def stage_batch(scratch: Scratch, data_lines: DataFrame, targets: Targets) -> Batch:
     """Validate parsed lines and write them to scratch, so that no JSON is parsed twice."""
-    is_event = F.col("is_event")
-    rows = data_lines.filter(~is_event | targets.is_wanted())
+    rows = _validated(data_lines, targets)
+    staged = scratch.stage(rows, **_batch_figures(rows, targets))
+    return _as_batch(staged.rows, staged.observed, targets)
+
+
+def _validated(data_lines: DataFrame, targets: Targets) -> DataFrame:
+    rows = data_lines.filter(~F.col("is_event") | targets.is_wanted())
     if targets.routes:
         rows = validate(rows, targets.routes)
     if REJECTED_EVENTS not in targets.tables:
         rows = rows.drop("line")
-    offsets = {"first_offset": F.min("event_offset"), "last_offset": F.max("event_offset")}
     if EVENTS_RAW not in targets.tables and not targets.processors.event_types:
-        rows, offsets = rows.drop("event_offset", "event_id", "ts", "partition_key", "payload"), {}
-    staged = scratch.stage(
-        rows,
-        size=F.count_if(is_event),
-        dropped=F.count_if(~is_event),
-        unknown=F.count_if(targets.is_unknown()),
-        first_line=F.min(F.when(is_event, F.col("line_no"))),
-        last_line=F.max("line_no"),
-        last_event_line=F.max(F.when(is_event, F.col("line_no"))),
-        **offsets,
-    )
-    batch = Batch(staged.rows.filter(is_event).drop("is_event"), **staged.observed)
+        rows = rows.drop("event_offset", "event_id", "ts", "partition_key", "payload")
+    return rows
+
+
+def _batch_figures(validated: DataFrame, targets: Targets) -> dict[str, Column]:
+    is_event = F.col("is_event")
+    figures = {
+        "size": F.count_if(is_event),
+        "dropped": F.count_if(~is_event),
+        "unknown": F.count_if(targets.is_unknown()),
+        "first_line": F.min(F.when(is_event, F.col("line_no"))),
+        "last_line": F.max("line_no"),
+        "last_event_line": F.max(F.when(is_event, F.col("line_no"))),
+    }
+    if "event_offset" in validated.columns:
+        figures |= {"first_offset": F.min("event_offset"), "last_offset": F.max("event_offset")}
+    return figures
+
+
+def _as_batch(staged: DataFrame, figures: Mapping[str, Any], targets: Targets) -> Batch:
+    batch = Batch(staged.filter("is_event").drop("is_event"), **figures)
     if batch.dropped:
         log.warning("dropped %d data lines that hold no readable event", batch.dropped)
     if batch.unknown:

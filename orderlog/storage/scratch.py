@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -37,6 +38,7 @@ class Staged:
     rows: DataFrame
     count: int
     observed: dict[str, Any]
+    path: str
 
 
 class Scratch:
@@ -66,4 +68,9 @@ class Scratch:
         watched.write.option("parquet.enable.dictionary", "false").parquet(path)
         observed = observation.get
         written = self.spark.read.schema(rows.schema).parquet(path)
-        return Staged(written, observed.pop("count"), observed)
+        return Staged(written, observed.pop("count"), observed, path)
+
+    def read_all(self, tables: Sequence[Staged]) -> DataFrame:
+        """The rows of staged tables with the same columns, as one scan."""
+        reader = self.spark.read.schema(tables[0].rows.schema)
+        return reader.parquet(*(table.path for table in tables))
