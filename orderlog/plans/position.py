@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.operators.keyed import broadcast_if_few, union_all
+from orderlog.operators.keyed import FILTER_WORDS, broadcast_if_few, union_all
 from orderlog.schema import BIGINT, TEXT, Table
 from orderlog.sources.feed import parse_events
 from orderlog.storage.scratch import Scratch
@@ -26,6 +26,7 @@ ORDERS_POSITION = "orders_line"
 
 APPLIED_LINES = Table.of("applied_lines", position=TEXT, block=BIGINT, bits=BIGINT)
 _BLOCK, _BIT = "shiftright(line_no, 6)", "shiftleft(1L, int(line_no & 63))"
+_IS_SET = f"{_BLOCK} = block AND bits & {_BIT} <> 0"
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ class Reading:
 
     def late(self, rows: DataFrame, positions: Sequence[str]) -> DataFrame:
         missed = self.missed.filter(F.col("position").isin(*positions))
-        return rows.join(missed, F.expr(f"{_BLOCK} = block AND bits & {_BIT} <> 0"), "left_semi")
+        return rows.join(missed, F.expr(_IS_SET), "left_semi")
 
     def advance_to(self, last_line: int) -> tuple[Change, dict[str, int]]:
         """The record and the marks that say that all lines up to ``last_line`` are applied."""
@@ -118,5 +119,15 @@ def start_reading(
     return reading
 
 
+def on_lines(rows: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows whose ``line_no`` occurs in ``lines``.
+
+    At 64 to a word, even many millions of numbers can be broadcast, so wide rows need no shuffle.
+    """
+    words = scratch.stage(_as_bits(lines))
+    chosen = F.broadcast(words.rows) if words.count <= FILTER_WORDS else words.rows
+    return rows.join(chosen, F.expr(_IS_SET), "left_semi")
+
+
 def _as_bits(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.expr(f"{_BLOCK} AS block")).agg(F.expr(f"bit_or({_BIT}) AS bits"))

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
+from orderlog.operators import keyed
 from orderlog.plans.strict import STRICT_BATCHES, RetriesExhausted, ingest_strict
 from orderlog.queries.ingest import strict_feed_ingest, strict_steady_ingest
 from orderlog.schema import AUDIT_LOG, EVENTS_RAW, FEED_LINES, ORDER_ITEMS, ORDERS, REJECTED_EVENTS
+from orderlog.storage.scratch import Scratch
 from tests.compare import fetch
 from tests.model import Model, read_event
 from tests.samples import created, data_line, feed, frame, item, paid, uid
@@ -90,6 +93,39 @@ def test_ids_of_rolled_back_batches_leave_no_trace(spark, store):
     assert statuses == played_one_by_one(Model(), lines, 2)
 
 
+def test_any_standing_creation_of_an_order_serves_later_batches(spark, store):
+    draw = random.Random(2)
+
+    def event(key: int) -> tuple:
+        order = key // 8 + draw.randrange(2)
+        kinds = [created(order), item(order, key), item(order, key, qty=0)]
+        return draw.choices(kinds, [4, 5, 1])[0]
+
+    lines = feed(*map(event, range(160)))
+    ingest_strict(store, frame(spark, FEED_LINES, lines), batch_size=2, retries=None)
+    statuses = [row.status for row in store.read(STRICT_BATCHES).sort("batch_no").collect()]
+    assert statuses == played_one_by_one(Model(), lines, 2)
+
+
+def test_a_large_feed_is_sifted_without_shuffling_payloads(
+    store, lines, settings, monkeypatch, capsys
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
+    plans, stage = [], Scratch.stage
+
+    def explaining(scratch, rows, **aggregates):
+        if "payload" in rows.columns:
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return stage(scratch, rows, **aggregates)
+
+    monkeypatch.setattr(Scratch, "stage", explaining)
+    ingest_strict(store, lines, batch_size=2, retries=None)
+    assert plans and not re.search(r"\bExchange", " ".join(plans))
+    assert_only_clean_batches_are_stored(store)
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [(strict_feed_ingest, "feed_lines"), (strict_steady_ingest, "steady_feed_lines")],
